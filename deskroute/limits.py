@@ -1,0 +1,32 @@
+"""Size limits on whatever is held in one process or sent to every task.
+
+Each limit is a session setting, so a cluster with more memory can raise it, for example with
+``--conf spark.deskroute.maxModelWeights=67108864``.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Limit:
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# Beyond this, stop words are removed by a join instead of a set lookup.
+STOP_WORDS = Limit("spark.deskroute.maxInlineStopWords", 20_000)
+
+# Beyond this, a lookup table is shuffled instead of broadcast.
+BROADCAST_ROWS = Limit("spark.deskroute.maxBroadcastRows", 100_000)
+
+# Beyond either of these, a linear model stays a table and scores by a join.
+COUNT_CELLS = Limit("spark.deskroute.maxCountCells", 6_000_000)
+MODEL_WEIGHTS = Limit("spark.deskroute.maxModelWeights", 16_777_216)
+
+# Control data: assignee names, releases, commands, tree nodes and partition lists.
+CONTROL_ROWS = Limit("spark.deskroute.maxControlRows", 1_000_000)

@@ -1,0 +1,67 @@
+"""Steps whose method depends on how large a frame is. All local reads pass through here."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from deskroute import limits
+from deskroute.errors import TooLarge
+from deskroute.limits import Limit
+
+
+def fetch_within(frame: DataFrame, limit: Limit) -> pa.Table | None:
+    """All rows of the frame in local memory, or None if there are more than the limit allows."""
+    allowed = limit.of(frame.sparkSession)
+    table = frame.limit(allowed + 1).toArrow()
+    return table if table.num_rows <= allowed else None
+
+
+def fetch(frame: DataFrame, what: str, limit: Limit = limits.CONTROL_ROWS) -> pa.Table:
+    """All rows of a frame that has to be small; an error names ``what`` if it is not."""
+    table = fetch_within(frame, limit)
+    if table is None:
+        raise TooLarge(f"more than {limit.of(frame.sparkSession)} {what}; see {limit.setting}")
+    return table
+
+
+def fetch_rows(frame: DataFrame, what: str) -> list[dict]:
+    return fetch(frame, what).to_pylist()
+
+
+def distinct_values(frame: DataFrame, column: Column | str) -> list:
+    """The sorted values of a column with few of them, such as a partition column."""
+    return sorted(fetch(frame.select(column).distinct(), "partitions").column(0).to_pylist())
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A frame of a few local rows. Going through Arrow gives Spark its exact size."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast once it has proved small; else leave it to a shuffle.
+
+    Spark cannot tell in advance how small an aggregate will be, and would start shuffling the
+    large side of the join meanwhile.
+    """
+    table = fetch_within(lookup, limits.BROADCAST_ROWS)
+    if table is None:
+        return lookup
+    return F.broadcast(lookup.sparkSession.createDataFrame(table, lookup.schema))
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a plain scan has so few splits that most of the cluster would wait for it."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores before costly text work. A large one is not shuffled."""
+    if leaves_cores_idle(scan):
+        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    return scan

@@ -1,0 +1,88 @@
+"""Small files on any file system that the cluster can reach, and a log of atomic commits."""
+
+import json
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+from deskroute.errors import ConcurrentWrite
+
+
+def unique_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex[:16]}"
+
+
+class Location:
+    """A path on the Hadoop file system that its scheme names."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path)]
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._hadoop_path)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create the file so that it appears whole or not at all. It never replaces a file."""
+        folder, _, _ = self.path.rpartition("/")
+        draft = Location(self.spark, f"{folder}/{unique_name('.draft')}")._hadoop_path
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft, self._hadoop_path):
+            raise ConcurrentWrite(f"{self.path} was written by someone else")
+
+
+class CommitLog:
+    """Numbered JSON records in a folder, of which the highest is in force.
+
+    Data is always written to a new place first and then named in a commit. A job that stops half
+    way therefore changes nothing that a reader sees, and nothing ever has to be overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = Location(spark, folder)
+
+    def latest_number(self) -> int:
+        """The number of the commit in force; 0 before the first."""
+        matches = (re.fullmatch(r"(\d+)\.json", name) for name in self._folder.names())
+        return max((int(match[1]) for match in matches if match), default=0)
+
+    def latest(self) -> tuple[int, dict]:
+        """The number and content of the commit in force; ``(0, {})`` before the first."""
+        number = self.latest_number()
+        return number, self.read(number) if number else {}
+
+    def read(self, number: int) -> dict:
+        return json.loads(self._file(number).read_text())
+
+    def commit(self, number: int, content: dict) -> None:
+        """Write commit ``number``; fails if another writer has taken that number."""
+        self._file(number).create_text(json.dumps(content))
+
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"

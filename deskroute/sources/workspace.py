@@ -1,0 +1,40 @@
+"""Working folders on the cluster's shared storage."""
+
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from deskroute.errors import DeskrouteError
+from deskroute.sources.files import unique_name
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise DeskrouteError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="deskroute-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that no other job uses."""
+    return f"{shared_folder(spark)}/deskroute/{unique_name(purpose)}"
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to the shared folder and return the written table.
+
+    This is for results that are read more than once. Unlike a cache it survives the loss of any
+    executor, and later steps get column pruning and a true size to plan their joins with.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, purpose)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
