@@ -36,13 +36,14 @@ def conform(messages: DataFrame) -> DataFrame:
     raw = F.col("raw")
     typed = {name: raw[key] for name, key in _KEYS.items()}
     typed |= {name: _instant(typed[name]) for name in _TIMES}
-    id_type = F.schema_of_variant(raw["id"])
-    typed["id"] = F.when(id_type == "BIGINT", raw["id"].try_cast("long"))
+    typed["id"] = F.when(F.schema_of_variant(raw["id"]) == "BIGINT", raw["id"].try_cast("long"))
 
+    # Only the few payloads that gave no id are parsed again, to tell a bad id from a missing one.
+    bad_id = F.col("id").isNull() & F.from_json("payload", record(id=TEXT))["id"].isNotNull()
     bad_times = [raw[_KEYS[name]].isNotNull() & F.col(name).isNull() for name in _TIMES]
     problem = (
         F.when(raw.isNull(), "bad_payload")
-        .when(~id_type.isin("BIGINT", "VOID"), "bad_id")
+        .when(bad_id, "bad_id")
         .when(F.greatest(*bad_times), "bad_time")
     )
     sound = {name: F.col(name) for name in TICKET.names}
