@@ -17,11 +17,11 @@ from deskroute.errors import DeskrouteError, ModelNotFound
 from deskroute.models.algorithms import ALGORITHMS, DEFAULT_ALGORITHM
 from deskroute.models.base import Model
 from deskroute.operators.routing import route
-from deskroute.operators.sizing import spread
 from deskroute.plans.assignments import Assignments
 from deskroute.plans.builds import retrain
 from deskroute.plans.corpus import merge_closures, validate
 from deskroute.plans.routing import route_backlog
+from deskroute.runtime.sizing import spread
 from deskroute.schemas import INCOMING_TICKET, TICKET, TICKET_MESSAGE, TICKET_UPDATE
 from deskroute.settings import labeled_source, load_settings, open_labeled
 from deskroute.sources.build_log import SessionLog
@@ -60,12 +60,14 @@ _OPTIONS = {
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
-    """Cross-validate, fit, store, measure and publish a model."""
+    """Cross-validate, fit, store, measure and publish a model; stop words make it clean first."""
     log = None
     if args.session_id is not None:
         log = SessionLog(spark, args.build_log or f"{args.models}/_build_log", args.session_id)
     source = partial(open_labeled, spark, labeled_source(args.source))
-    print(json.dumps(retrain(source, ModelStore(spark, args.models), args.algorithm, log).report()))
+    stop_list = read_stop_list(spark, args.stop_words) if args.stop_words else None
+    built = retrain(source, ModelStore(spark, args.models), args.algorithm, log, stop_list)
+    print(json.dumps(built.report()))
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -142,11 +144,9 @@ def _learn(spark: SparkSession, args: Arguments) -> None:
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep the tables of hourly load, reporter bursts and daily accuracy current."""
     tickets = stream_files(spark, args.source, INCOMING_TICKET)
-    routed = route(tickets, _model(spark, args), read_stop_list(spark, args.stop_words))
-    monitoring.update_assignee_load(routed, f"{args.output}/load")
-    monitoring.update_reporter_bursts(routed, f"{args.output}/bursts")
+    scored = route(tickets, _model(spark, args), read_stop_list(spark, args.stop_words))
     updates = stream_files(spark, args.updates, TICKET_UPDATE)
-    monitoring.update_routing_accuracy(routed, updates, f"{args.output}/accuracy")
+    monitoring.update_all(scored, updates, args.output)
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
@@ -175,7 +175,7 @@ def _model(spark: SparkSession, args: Arguments) -> Model:
 
 # Each command with its options; those in brackets may be left out.
 _COMMANDS = {
-    "build": (_build, "source models [algorithm] [session-id] [build-log]"),
+    "build": (_build, "source models [algorithm] [stop-words] [session-id] [build-log]"),
     "load": (_load, "models name"),
     "import": (_import, "source models name"),
     "validate": (_validate, "source output"),

@@ -1,6 +1,7 @@
 """The rules that turn a complaint as typed into the words that a model scores."""
 
 import re
+import string
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 # What a word looks like once the character rules have run.
 PLAIN_WORD = "[a-z]+"
 
+# Spelled out in patterns because Java then uses a lookup table, which is several times faster than
+# testing a character against two ranges.
+_LETTERS = string.ascii_letters
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty string."""
@@ -30,7 +35,7 @@ def strip_line_break_tags(text: Column) -> Column:
 
 def strip_symbols(text: Column) -> Column:
     """Blank out all but ASCII letters and digits, accented letters and line breaks included."""
-    return F.regexp_replace(text, "[^A-Za-z0-9 ]", " ")
+    return F.regexp_replace(text, f"[^{_LETTERS}{string.digits} ]", " ")
 
 
 def strip_digits(text: Column) -> Column:
@@ -66,8 +71,8 @@ CHARACTER_RULES: tuple[Callable[[Column], Column], ...] = (
 # character rules leave of them.
 _LOWERING_INTO_ASCII = {"\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i ", "\N{KELVIN SIGN}": "k"}
 
-# One non-letter, or a whole line-break tag. A quote inside the tag counts as its space.
-_NON_LETTER_OR_TAG = '[^a-zA-Z ](?:(?<=<)[bB][rR][ "]/>)?'
+# One non-letter, or a whole line-break tag, in which a quote counts as the space.
+_NON_LETTER_OR_TAG = f'[^{_LETTERS} ](?:(?<=<)[bB][rR][ "]/>)?'
 
 
 def split_plain(text: Column) -> Column:

@@ -14,11 +14,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskroute import limits
 from deskroute.functions.arrays import constant_array, first_position, sparse_indices, sparse_values
 from deskroute.operators.features import TICKET_BUCKET, Hashing, add_counts, count_terms
-from deskroute.operators.sizing import fetch, fetch_within
-from deskroute.sources.workspace import materialize
+from deskroute.runtime import limits
+from deskroute.runtime.sizing import fetch, fetch_within
+from deskroute.runtime.workspace import materialize
 
 
 @dataclass(frozen=True)

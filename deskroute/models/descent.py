@@ -26,19 +26,19 @@ class Descent:
         self._max_iterations = max_iterations
         self._tolerance = tolerance
         self._gradient = np.zeros_like(start)
-        self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
+        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_HISTORY)
 
     def report(self, loss: float, gradient: np.ndarray) -> None:
         """Take the loss and gradient at ``trial``, and choose the next trial point."""
         step = self.trial - self.point
-        expected = self._gradient @ step
-        if self.losses and not loss <= self.losses[-1] + _SUFFICIENT_DECREASE * expected:
+        expected = _dot(self._gradient, step)
+        if self.losses and loss > self.losses[-1] + _SUFFICIENT_DECREASE * expected:
             parabola_minimum = -expected / (2 * (loss - self.losses[-1] - expected))
             self._propose(step * np.clip(parabola_minimum, 0.1, 0.5))
             return
         change = gradient - self._gradient
-        if step @ change > 0:
-            self._history.append((step, change))
+        if (curvature := _dot(step, change)) > 0:
+            self._history.append((step, change, curvature))
         settled = bool(self.losses) and self.losses[-1] - loss <= self._tolerance * loss
         self.point, self._gradient = self.trial, gradient
         self.losses.append(float(loss))
@@ -49,18 +49,23 @@ class Descent:
 
     def _propose(self, step: np.ndarray) -> None:
         self.trial = self.point + step
-        self.done = -(self._gradient @ step) <= _NEGLIGIBLE_GAIN
+        self.done = -_dot(self._gradient, step) <= _NEGLIGIBLE_GAIN
 
     def _newton_step(self) -> np.ndarray:
         """The gradient times the inverse Hessian that the recent steps suggest."""
-        if not self._history:
-            return self._gradient / max(np.linalg.norm(self._gradient), self._tolerance)
         direction, shares = self._gradient.copy(), []
-        for step, change in reversed(self._history):
-            shares.append(step @ direction / (step @ change))
+        if not self._history:
+            return direction / max(_dot(direction, direction) ** 0.5, self._tolerance)
+        for step, change, curvature in reversed(self._history):
+            shares.append(_dot(step, direction) / curvature)
             direction -= shares[-1] * change
-        step, change = self._history[-1]
-        direction *= step @ change / (change @ change)
-        for step, change in self._history:
-            direction += step * (shares.pop() - change @ direction / (step @ change))
+        _, change, curvature = self._history[-1]
+        direction *= curvature / _dot(change, change)
+        for step, change, curvature in self._history:
+            direction += step * (shares.pop() - _dot(change, direction) / curvature)
         return direction
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    """The inner product without BLAS, whose threads cost far more than vectors this short."""
+    return float(np.einsum("i,i", a, b))

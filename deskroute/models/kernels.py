@@ -111,7 +111,7 @@ def count_cells(
     is_open: np.ndarray,
     shape: tuple[int, int, int, int],
 ) -> pa.RecordBatch:
-    """``tickets`` per ``cell``: an open node, bucket, term count and label, flattened by ``shape``."""
+    """``tickets`` per ``cell``: an open node, bucket, term count and label, as one number."""
     terms = terms_of(batch["buckets"], batch["counts"])
     labels, parts, keys = (batch[name].to_numpy() for name in ("label", "part", "row_key"))
     samples = {sapling.sample for sapling in saplings}
@@ -130,7 +130,9 @@ def count_cells(
     return pa.record_batch(list(np.unique(repeated, return_counts=True)), ["cell", "tickets"])
 
 
-def _tried_terms(terms: Terms, nodes: np.ndarray, tried: np.ndarray | None, width: int) -> np.ndarray:
+def _tried_terms(
+    terms: Terms, nodes: np.ndarray, tried: np.ndarray | None, width: int
+) -> np.ndarray:
     if tried is None:
         return np.arange(len(terms.rows))
     tried_somewhere = np.bincount(tried % width, minlength=width) > 0
@@ -165,7 +167,9 @@ def _purity(tickets: np.ndarray) -> np.ndarray:
     return (tickets**2).sum(axis=-1) / np.maximum(tickets.sum(axis=-1), 1)
 
 
-def sum_log_losses(batches: Iterable[pa.RecordBatch], trials: list[Trial]) -> Iterator[pa.RecordBatch]:
+def sum_log_losses(
+    batches: Iterable[pa.RecordBatch], trials: list[Trial]
+) -> Iterator[pa.RecordBatch]:
     """Per trial, one partition's ``sums``: the loss, and its gradient by intercept and weight."""
     width = len(trials[0].weights)
     sums = np.zeros((len(trials), 2 + width))

@@ -13,10 +13,10 @@ from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskroute.functions.arrays import constant_array, first_position, let, sum_of
+from deskroute.functions.arrays import first_position, let, sum_of
 from deskroute.models.base import Model
 from deskroute.operators.features import TICKET_BUCKET, Hashing, explode_terms
-from deskroute.operators.sizing import fetch
+from deskroute.runtime.sizing import fetch
 
 NAIVE_BAYES = "naive-bayes"
 ONE_VS_REST = "one-vs-rest"
@@ -34,28 +34,20 @@ def softplus(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
 
 
-class AffineMap:
-    """``weights @ counts + intercepts`` for each row's sparse vector of counts, in the JVM.
+def _affine_map(weights: np.ndarray, intercepts: np.ndarray) -> NaiveBayesModel:
+    """A transformer whose raw prediction is ``weights @ features + intercepts``, in the JVM.
 
-    Spark ML has no transformer for a given matrix, but the raw prediction of its multinomial
-    Naive Bayes model is exactly this product, so one is built around the numbers.
+    Spark ML has no transformer for a given matrix, but its multinomial Naive Bayes model computes
+    exactly this product, so one is built around the numbers.
     """
-
-    def __init__(self, weights: np.ndarray, intercepts: np.ndarray):
-        self._product = NaiveBayesModel(
-            NaiveBayesModel._new_java_obj(
-                "org.apache.spark.ml.classification.NaiveBayesModel",
-                "affine_map",
-                DenseVector(intercepts),
-                DenseMatrix(*weights.shape, weights.ravel(order="F")),
-                DenseMatrix(0, 0, []),
-            )
-        )
-        self._product.setProbabilityCol("").setPredictionCol("")
-
-    def apply(self, frame: DataFrame, counts: str, output: str) -> DataFrame:
-        product = self._product.copy().setFeaturesCol(counts).setRawPredictionCol(output)
-        return product.transform(frame).withColumn(output, vector_to_array(output))
+    java_model = NaiveBayesModel._new_java_obj(
+        "org.apache.spark.ml.classification.NaiveBayesModel",
+        "affine_map",
+        DenseVector(intercepts),
+        DenseMatrix(*weights.shape, weights.ravel(order="F")),
+        DenseMatrix(0, 0, []),
+    )
+    return NaiveBayesModel(java_model).setProbabilityCol("").setPredictionCol("")
 
 
 class ScoringModel(Model):
@@ -129,12 +121,23 @@ class LinearModel(ScoringModel):
     def base_scores(self) -> np.ndarray:
         return _snap(self.intercepts)
 
-    @cached_property
-    def _affine_map(self) -> AffineMap:
-        return AffineMap(_snap(self.coefficients * self.idf), self.base_scores)
-
     def scores(self, frame: DataFrame, output: str) -> DataFrame:
-        return self._affine_map.apply(self.hashing.apply(frame), self.hashing.column, output)
+        product = _affine_map(_snap(self.coefficients * self.idf), self.base_scores)
+        product.setFeaturesCol(self.hashing.column).setRawPredictionCol(output)
+        scored = product.transform(self.hashing.apply(frame))
+        return scored.withColumn(output, vector_to_array(output))
+
+    def table_rows(self, spark: SparkSession, first_label: int = 0) -> DataFrame:
+        """The model in the layout of a :class:`TableModel`, labelled from ``first_label`` on."""
+        matrix = np.column_stack([self.intercepts, self.coefficients])
+        labels, columns = np.indices(matrix.shape, np.int32).reshape(2, -1)
+        rows = {
+            "label": labels + first_label,
+            "bucket": columns + TICKET_BUCKET,
+            "idf": np.append(1.0, self.idf)[columns],
+            "coefficient": matrix.ravel(),
+        }
+        return spark.createDataFrame(pa.table(rows))
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         arrays = {"idf": self.idf, "intercepts": self.intercepts, "coefficients": self.coefficients}
@@ -151,7 +154,7 @@ class LinearModel(ScoringModel):
         cls, algorithm: str, hashing: Hashing, class_sizes: dict[str, int], parameters: DataFrame
     ) -> "LinearModel":
         pieces = fetch(parameters, "pieces of a model").to_pandas().sort_values("start")
-        arrays = {name: np.concatenate(list(rows.numbers)) for name, rows in pieces.groupby("array")}
+        arrays = {name: np.concatenate([*rows.numbers]) for name, rows in pieces.groupby("array")}
         matrix = arrays["coefficients"].reshape(len(class_sizes), hashing.width)
         return cls(algorithm, hashing, class_sizes, arrays["idf"], arrays["intercepts"], matrix)
 

@@ -8,7 +8,8 @@ and gradient of every regression of every fold, which makes it about 15 times.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from itertools import batched, chain
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +18,24 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskroute import limits
-from deskroute.errors import TooLarge
 from deskroute.models import kernels
 from deskroute.models.base import Learner
 from deskroute.models.corpus import EVERYTHING, Corpus, Split
 from deskroute.models.descent import Descent
-from deskroute.models.linear import ONE_VS_REST, LinearModel
-from deskroute.operators.sizing import fetch
+from deskroute.models.linear import ONE_VS_REST, LinearModel, ScoringModel, TableModel
+from deskroute.runtime import limits
+from deskroute.runtime.sizing import fetch
+from deskroute.runtime.workspace import new_folder
 
 # Keeps the starting intercept finite when every ticket belongs to the one assignee.
 _LARGEST_SHARE = 1 - 1e-12
 
+# A regression under way holds about this many vectors of the model's width.
+_VECTORS_WHILE_FITTING = 20
+
 # Every task sends a full gradient, so tasks are made few and long rather than many and short.
 _TASKS_PER_CORE = 2
+_LEAST_TICKETS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -41,8 +46,16 @@ class Question:
     split: Split = EVERYTHING
 
 
-class Regression:
-    """The fit for one question, from zero weights and the intercept of the assignee's share."""
+class Regression(NamedTuple):
+    """A question's answer. ``losses`` has the mean log loss at the start and by iteration."""
+
+    intercept: float
+    coefficients: np.ndarray
+    losses: list[float]
+
+
+class _Fit:
+    """A regression under way, from zero weights and the intercept of the assignee's share."""
 
     def __init__(self, learner: "OneVsRest", positives: int, tickets: int, idf: np.ndarray):
         share = min(positives / tickets, _LARGEST_SHARE)
@@ -50,18 +63,8 @@ class Regression:
         self.descent = Descent(start, learner.max_iterations, learner.tolerance)
         self._tickets, self._idf = tickets, idf
 
-    @property
-    def intercept(self) -> float:
-        return float(self.descent.point[0])
-
-    @property
-    def coefficients(self) -> np.ndarray:
-        return self.descent.point[1:]
-
-    @property
-    def losses(self) -> list[float]:
-        """The mean log loss at the start and after each iteration."""
-        return self.descent.losses
+    def result(self) -> Regression:
+        return Regression(self.descent.point[0], self.descent.point[1:], self.descent.losses)
 
     def trial(self) -> tuple[float, np.ndarray]:
         """The intercept and the weights per term count to evaluate next."""
@@ -82,11 +85,13 @@ class OneVsRest(Learner):
 
     algorithm: ClassVar[str] = ONE_VS_REST
 
-    def fit_splits(self, corpus: Corpus, splits: Sequence[Split]) -> list[LinearModel]:
+    def fit_splits(self, corpus: Corpus, splits: Sequence[Split]) -> list[ScoringModel]:
         counts = corpus.counts(self.hashing)
         asked = [[Question(name, split) for name in counts.class_sizes(split)] for split in splits]
-        answers = self.regress(corpus, [question for group in asked for question in group])
-        return [self.combine(corpus, {q: answers[q] for q in group}) for group in asked]
+        if sum(map(len, asked)) * self.hashing.width > limits.MODEL_WEIGHTS.of(corpus.spark):
+            return [self._as_table(corpus, questions) for questions in asked]
+        answers = dict(self.regress(corpus, list(chain.from_iterable(asked))))
+        return [self.combine(corpus, {q: answers[q] for q in questions}) for questions in asked]
 
     def combine(self, corpus: Corpus, answers: dict[Question, Regression]) -> LinearModel:
         """The model whose scores are the margins of some regressions of one split."""
@@ -101,23 +106,41 @@ class OneVsRest(Learner):
             np.stack([answer.coefficients for answer in answers.values()]),
         )
 
-    def regress(self, corpus: Corpus, questions: Sequence[Question]) -> dict[Question, Regression]:
-        """Fit one regression per question. Each pass serves all that have not finished."""
-        if len(questions) * self.hashing.width > limits.MODEL_WEIGHTS.of(corpus.spark):
-            raise TooLarge(
-                f"{len(questions)} regressions exceed {limits.MODEL_WEIGHTS.setting}; "
-                "raise it, lower the width or use naive-bayes, which has no such limit"
-            )
+    def regress(
+        self, corpus: Corpus, questions: Sequence[Question]
+    ) -> Iterator[tuple[Question, Regression]]:
+        """Fit one regression per question, as many at a time as memory allows."""
+        for group in batched(questions, self._group_size(corpus)):
+            yield from zip(group, self._fit_together(corpus, group), strict=True)
+
+    def _group_size(self, corpus: Corpus) -> int:
+        per_regression = _VECTORS_WHILE_FITTING * self.hashing.width
+        return max(limits.MODEL_WEIGHTS.of(corpus.spark) // per_regression, 1)
+
+    def _as_table(self, corpus: Corpus, questions: Sequence[Question]) -> TableModel:
+        """One split's model, each group of regressions being written out before the next."""
+        size, folder = self._group_size(corpus), new_folder(corpus.spark, "model")
+        for index, answers in enumerate(batched(self.regress(corpus, questions), size)):
+            rows = self.combine(corpus, dict(answers)).table_rows(corpus.spark, index * size)
+            rows.write.mode("append").parquet(folder)
+        sizes = corpus.counts(self.hashing).class_sizes(questions[0].split)
+        return TableModel(self.algorithm, self.hashing, sizes, corpus.spark.read.parquet(folder))
+
+    def _fit_together(self, corpus: Corpus, questions: Sequence[Question]) -> list[Regression]:
+        """Each pass over the corpus serves all regressions that have not finished."""
         counts, splits = corpus.counts(self.hashing), {question.split for question in questions}
         labels = {name: label for label, name in enumerate(counts.class_sizes())}
         sizes = {split: counts.class_sizes(split) for split in splits}
         parts = {split: counts.parts(split) for split in splits}
         idf = {split: counts.idf(split) for split in splits}
         fits = [
-            Regression(self, sizes[q.split][q.assignee], sum(sizes[q.split].values()), idf[q.split])
+            _Fit(self, sizes[q.split][q.assignee], sum(sizes[q.split].values()), idf[q.split])
             for q in questions
         ]
-        tasks = _TASKS_PER_CORE * corpus.spark.sparkContext.defaultParallelism
+        tasks = min(
+            _TASKS_PER_CORE * corpus.spark.sparkContext.defaultParallelism,
+            sum(counts.class_sizes().values()) // _LEAST_TICKETS_PER_TASK + 1,
+        )
         rows = corpus.numbered(self.hashing).coalesce(tasks)
         while trials := [
             kernels.Trial(index, labels[question.assignee], parts[question.split], *fit.trial())
@@ -126,7 +149,7 @@ class OneVsRest(Learner):
         ]:
             for index, sums in _evaluate(rows, trials).items():
                 fits[index].report(sums)
-        return dict(zip(questions, fits, strict=True))
+        return [fit.result() for fit in fits]
 
 
 def _evaluate(rows: DataFrame, trials: list[kernels.Trial]) -> dict[int, np.ndarray]:

@@ -19,15 +19,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskroute import limits
 from deskroute.functions.arrays import constant_array
 from deskroute.models.base import Learner
 from deskroute.models.corpus import EVERYTHING, Corpus, Split, TermCounts
 from deskroute.models.linear import NAIVE_BAYES, LinearModel, ScoringModel, TableModel
 from deskroute.operators.features import TICKET_BUCKET, add_counts
-from deskroute.operators.sizing import local_frame
+from deskroute.runtime import limits
+from deskroute.runtime.sizing import local_frame
+from deskroute.runtime.workspace import materialize
 from deskroute.schemas import DOUBLE, INT, TEXT, record
-from deskroute.sources.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from deskroute import limits
 from deskroute.errors import TooLarge
 from deskroute.models import kernels
 from deskroute.models.base import Learner
 from deskroute.models.corpus import Corpus, Split
 from deskroute.models.trees import Node, TreeModel, branching, tickets_by_label
-from deskroute.operators.sizing import fetch_rows
+from deskroute.runtime import limits
+from deskroute.runtime.sizing import fetch_rows
 from deskroute.schemas import DOUBLE, INT, LONG, record
 
 DECISION_TREE = "decision-tree"
@@ -52,14 +52,17 @@ class DecisionTree(Learner):
         """Per tree, the number of its bootstrap sample; None to take every row once."""
         return [None]
 
-    def tried_buckets(self, sample: int | None, node_number: int) -> np.ndarray | None:
-        """The buckets that a node may split on; None for all."""
+    def tried_buckets(self, used: np.ndarray, sample: int | None, node: int) -> np.ndarray | None:
+        """Which of the ``used`` buckets the node of that number may split on; None for all."""
         return None
 
 
 @dataclass(frozen=True)
 class RandomForest(DecisionTree):
-    """Trees on bootstrap samples, each node trying the square root of the width in buckets."""
+    """Trees on bootstrap samples, each node trying the square root of the width in buckets.
+
+    They are drawn among the buckets that the training rows use, as the others cannot split.
+    """
 
     trees: int = 20
     seed: int = 0
@@ -69,10 +72,9 @@ class RandomForest(DecisionTree):
     def samples(self) -> list[int | None]:
         return [self.seed * self.trees + tree for tree in range(self.trees)]
 
-    def tried_buckets(self, sample: int | None, node_number: int) -> np.ndarray | None:
-        width = self.hashing.width
-        random = np.random.default_rng([sample, node_number])
-        return random.choice(width, math.ceil(math.sqrt(width)), replace=False)
+    def tried_buckets(self, used: np.ndarray, sample: int | None, node: int) -> np.ndarray | None:
+        count = min(math.ceil(math.sqrt(self.hashing.width)), len(used))
+        return np.random.default_rng([sample, node]).choice(used, count, replace=False)
 
 
 class _Place(NamedTuple):
@@ -93,6 +95,7 @@ class _Growth:
         self._counts = corpus.counts(learner.hashing)
         self._names = list(self._counts.class_sizes())
         self._idf = [self._counts.idf(split) for split in splits]
+        self._used = [np.flatnonzero(self._counts.doc_freq(split)) for split in splits]
         self._parts = [self._counts.parts(split) for split in splits]
         self._places = [_Place(i, s, 1) for i in range(len(splits)) for s in learner.samples()]
         self._nodes = [Node(0, {}) for _ in self._places]
@@ -119,19 +122,29 @@ class _Growth:
             raise TooLarge(f"{nodes} nodes exceed {limits.MODEL_WEIGHTS.setting}; grow less deep")
 
     def _fill_roots(self) -> None:
-        """Count each tree's sample by label, by giving every ticket one term in one bucket."""
-        one_term = self._rows.withColumns({"buckets": F.lit([0]), "counts": F.lit([1.0])})
-        cells = self._count_cells(one_term, range(len(self._nodes)), tried={})
-        for row in fetch_rows(cells, "assignees of tree roots"):
-            root, _, _, label = np.unravel_index(row["cell"], self._shape)
-            self._nodes[root].tickets[int(label)] = row["tickets"]
+        """Count each tree's sample by label, by giving every ticket one term in one bucket.
+
+        A tree without a sample starts from its split's class sizes. So does one whose sample of a
+        tiny corpus came out empty; it finds no split and votes by those sizes.
+        """
+        if any(place.sample is not None for place in self._places):
+            one_term = self._rows.withColumns({"buckets": F.lit([0]), "counts": F.lit([1.0])})
+            cells = self._count_cells(one_term, range(len(self._nodes)), tried={})
+            for row in fetch_rows(cells, "assignees of tree roots"):
+                root, _, _, label = np.unravel_index(row["cell"], self._shape)
+                self._nodes[root].tickets[int(label)] = row["tickets"]
+        for node, place in zip(self._nodes, self._places, strict=True):
+            if not node.tickets:
+                sizes = self._counts.class_sizes(self._splits[place.split])
+                node.tickets = {k: sizes[n] for k, n in enumerate(self._names) if n in sizes}
 
     def _tried(self, open_nodes: Sequence[int]) -> dict[_Place, np.ndarray]:
         """By root, the candidates of the trees whose nodes try only some buckets."""
         tried: dict[_Place, list[np.ndarray]] = {}
         for node in open_nodes:
             place = self._places[node]
-            buckets = self._learner.tried_buckets(place.sample, place.number)
+            used = self._used[place.split]
+            buckets = self._learner.tried_buckets(used, place.sample, place.number)
             if buckets is not None:
                 tried.setdefault(place._replace(number=1), []).append(node * self._width + buckets)
         return {root: np.concatenate(candidates) for root, candidates in tried.items()}
@@ -195,8 +208,6 @@ class _Growth:
 
         def renumber(node: Node) -> Node:
             tickets = {own_label[self._names[label]]: n for label, n in node.tickets.items()}
-            # The bootstrap sample of a tiny corpus can be empty; that tree votes by class size.
-            tickets = tickets or dict(enumerate(sizes.values()))
             return replace(node, tickets=tickets, left=own_position.get(node.left))
 
         nodes = [renumber(self._nodes[position]) for position in own]

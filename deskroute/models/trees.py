@@ -17,7 +17,7 @@ from deskroute.functions.arrays import sparse_indices, sparse_values
 from deskroute.models import kernels
 from deskroute.models.base import Model
 from deskroute.operators.features import Hashing
-from deskroute.operators.sizing import fetch_rows, local_frame
+from deskroute.runtime.sizing import fetch_rows, local_frame
 from deskroute.schemas import DOUBLE, INT, LONG, record
 
 _NODE_SCHEMA = record(
@@ -100,12 +100,12 @@ class TreeModel(Model):
         return len(self.nodes) * len(self.class_sizes)
 
     def walk(self) -> Iterator[tuple[int, int, Node]]:
-        """Each node with its tree and number; a root is 1, and node n has children 2n and 2n + 1."""
+        """Each node with its tree and number: 1 for a root, 2n and 2n + 1 below node n."""
         places: dict[int, tuple[int, int]] = {}
         for position, node in enumerate(self.nodes):
             tree, number = places.get(position, (position, 1))
             if node.left is not None:
-                places[node.left], places[node.left + 1] = (tree, 2 * number), (tree, 2 * number + 1)
+                places |= {node.left + side: (tree, 2 * number + side) for side in (0, 1)}
             yield tree, number, node
 
     def cut_to(self, depth: int) -> "TreeModel":

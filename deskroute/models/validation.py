@@ -1,9 +1,11 @@
-"""Three-fold cross-validation of any number of candidates in one scoring pass.
+"""Three-fold cross-validation of any number of candidates, which share their scoring passes.
 
 Each fold's model, idf included, is learned from the other two folds alone.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from deskroute.models.base import Model
 from deskroute.models.corpus import Split, row_key
 from deskroute.operators.metrics import class_counts, confusion, weighted_measures
 from deskroute.operators.routing import predict_by
-from deskroute.operators.sizing import fetch_rows
+from deskroute.runtime.sizing import fetch_rows
+from deskroute.runtime.workspace import materialize
 
 FOLDS = 3
 HELD_OUT = {
@@ -22,6 +25,9 @@ HELD_OUT = {
 # Mean scores that agree to this many decimals count as equal.
 _SCORE_DECIMALS = 9
 
+# Every running task holds its own copy of the models of a pass: 32 MB of them at most.
+_WEIGHTS_PER_PASS = 4_000_000
+
 FoldModels = Mapping[int, Model]
 
 
@@ -37,6 +43,27 @@ def random_fold(rows: DataFrame, seed: int = 0) -> Column:
 
 def held_out_counts(rows: DataFrame, candidates: Sequence[FoldModels]) -> DataFrame:
     """Class counts per ``candidate`` (its position) and ``fold``, for a corpus parted by fold."""
+    passes = _divide_into_passes(candidates)
+    if len(passes) <= 1:
+        return _score(rows, candidates)
+    counted = (materialize(_score(rows, some), "held-out") for some in passes)
+    return reduce(DataFrame.unionByName, counted)
+
+
+def _divide_into_passes(candidates: Sequence[FoldModels]) -> list[list[dict[int, Model]]]:
+    """Copies of ``candidates`` that each hold some of the models, filled fold by fold."""
+    passes, room = [], -1
+    for fold, (index, models) in product(range(FOLDS), enumerate(candidates)):
+        if fold in models:
+            if models[fold].weights_per_task > room:
+                passes.append([{} for _ in candidates])
+                room = _WEIGHTS_PER_PASS
+            passes[-1][index][fold] = models[fold]
+            room -= models[fold].weights_per_task
+    return passes
+
+
+def _score(rows: DataFrame, candidates: Sequence[FoldModels]) -> DataFrame:
     choices = [f"choice_of_{index}" for index in range(len(candidates))]
     for models, choice in zip(candidates, choices, strict=True):
         rows = predict_by(rows, "part", models, choice)
@@ -64,7 +91,7 @@ def mean_score(scores: Sequence[float]) -> float | None:
 
 
 def best_candidate(scores: Mapping[int, Sequence[float]], default: int = 0) -> int:
-    """The candidate with the highest mean score, ties to the earlier; ``default`` if none has one."""
+    """The candidate with the highest mean, ties to the earlier; ``default`` without scores."""
     return max(
         sorted(scores),
         key=lambda candidate: round(mean_score(scores[candidate]), _SCORE_DECIMALS),

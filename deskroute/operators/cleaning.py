@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskroute import limits
 from deskroute.functions.arrays import let
 from deskroute.functions.text import CHARACTER_RULES, or_empty, split_plain, without_words
-from deskroute.operators.sizing import fetch_within
+from deskroute.runtime import limits
+from deskroute.runtime.sizing import fetch_within
 
 RULE_NAMES = (*(rule.__name__ for rule in CHARACTER_RULES), "remove_stopwords")
 

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, Tokenizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from deskroute.errors import InvalidCorpus
-from deskroute.functions.arrays import sparse_indices, sparse_values
+from deskroute.functions.arrays import sparse_indices
 from deskroute.functions.text import or_empty
 
 DEFAULT_WIDTH = 10_000
@@ -76,12 +76,17 @@ class Hashing:
             return hasher.transform(frame)
         # SQL's hash() is still the old variant, so the bucket numbers only need to be counted.
         numbers = F.transform(tokens, lambda t: F.pmod(F.hash(t), F.lit(self.width)).cast("string"))
-        counter = CountVectorizerModel.from_vocabulary(
-            [str(bucket) for bucket in range(self.width)], "bucket_numbers", output
-        )
+        counter = _number_counter(frame.sparkSession, self.width)
+        counter.setInputCol("bucket_numbers").setOutputCol(output)
         return counter.transform(frame.withColumn("bucket_numbers", numbers)).drop("bucket_numbers")
 
 
+def _number_counter(spark: SparkSession, size: int) -> CountVectorizerModel:
+    """A vectorizer of the words "0", "1" and so on. ``from_vocabulary`` would send them singly."""
+    words = spark._jvm.java.util.regex.Pattern.compile(" ").split(" ".join(map(str, range(size))))
+    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(words))
+
+
 def explode_terms(
     frame: DataFrame, vector: str, *keep: str, extra_buckets: tuple[int, ...] = ()
 ) -> DataFrame:
@@ -89,13 +94,11 @@ def explode_terms(
 
     Every input row also gives one row of value 1 for each of ``extra_buckets``.
     """
-    buckets, values = sparse_indices(vector), sparse_values(vector)
-    if extra_buckets:
-        buckets = F.concat(buckets, F.lit(list(extra_buckets)))
+    buckets = f"concat(entries.indices, array({', '.join(map(str, extra_buckets))}))"
     return (
-        frame.select(*keep, values.alias("values"), F.col(vector))
-        .select(*keep, "values", F.posexplode(buckets).alias("position", "bucket"))
-        .select(*keep, "bucket", F.coalesce(F.get("values", "position"), F.lit(1.0)).alias("value"))
+        frame.select(*keep, F.unwrap_udt(vector).alias("entries"))
+        .selectExpr(*keep, "entries.values", f"posexplode({buckets}) AS (position, bucket)")
+        .selectExpr(*keep, "bucket", "coalesce(get(values, position), 1D) AS value")
     )
 
 

@@ -3,11 +3,9 @@
 Only :func:`confusion` touches individual tickets. All measures derive from its counts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskroute.functions.arrays import sum_of
-
 MEASURES = (
     "weighted_false_positive_rate",
     "weighted_true_positive_rate",
@@ -18,6 +16,9 @@ MEASURES = (
     "accuracy_percent",
 )
 
+_PRECISION = "coalesce(try_divide(correct, predicted), 0D)"
+_F_MEASURE = "try_divide(2 * correct, tickets + predicted)"
+
 
 def confusion(pairs: DataFrame, *by: str) -> DataFrame:
     """``tickets`` per group, true ``assignee`` and ``predicted_assignee``."""
@@ -26,49 +27,25 @@ def confusion(pairs: DataFrame, *by: str) -> DataFrame:
 
 def class_counts(cells: DataFrame, *by: str) -> DataFrame:
     """Per group and name, how often it is true (``tickets``), ``predicted`` and ``correct``."""
-    tickets, zero = F.col("tickets"), F.lit(0).cast("long")
-    hits = F.when(F.col("assignee") == F.col("predicted_assignee"), tickets).otherwise(zero)
-
-    def side(name: str, true: Column, predicted: Column, correct: Column) -> Column:
-        return F.struct(
-            F.col(name).alias("assignee"),
-            true.alias("tickets"),
-            predicted.alias("predicted"),
-            correct.alias("correct"),
-        )
-
-    sides = F.array(
-        side("assignee", tickets, zero, hits), side("predicted_assignee", zero, tickets, zero)
-    )
+    both_sides = """stack(2,
+        assignee, tickets, 0L, if(assignee = predicted_assignee, tickets, 0L),
+        predicted_assignee, 0L, tickets, 0L
+    ) AS (assignee, tickets, predicted, correct)"""
     return (
-        cells.select(*by, F.inline(sides))
+        cells.selectExpr(*by, both_sides)
         .groupBy(*by, "assignee")
         .agg(*(F.sum(name).alias(name) for name in ("tickets", "predicted", "correct")))
     )
 
 
-def _precision() -> Column:
-    return F.coalesce(F.try_divide("correct", "predicted"), F.lit(0.0))
-
-
-def _f_measure() -> Column:
-    return F.try_divide(2 * F.col("correct"), F.col("tickets") + F.col("predicted"))
-
-
-def _false_positives() -> Column:
-    return F.col("predicted") - F.col("correct")
-
-
 def class_measures(counts: DataFrame, *by: str) -> DataFrame:
     """Add precision, recall, false-positive rate and F-measure to :func:`class_counts`."""
-    negatives = F.sum("tickets").over(Window.partitionBy(*by)) - F.col("tickets")
-    return counts.withColumns(
-        {
-            "class_precision": _precision(),
-            "class_recall": F.try_divide("correct", "tickets"),
-            "false_positive_rate": F.try_divide(_false_positives(), negatives),
-            "f_measure": _f_measure(),
-        }
+    return counts.withColumn("total", F.sum("tickets").over(Window.partitionBy(*by))).selectExpr(
+        *counts.columns,
+        f"{_PRECISION} AS class_precision",
+        "try_divide(correct, tickets) AS class_recall",
+        "try_divide(predicted - correct, total - tickets) AS false_positive_rate",
+        f"{_F_MEASURE} AS f_measure",
     )
 
 
@@ -79,32 +56,32 @@ def weighted_measures(counts: DataFrame, *by: str) -> DataFrame:
     false-positive rate is null if there is only one true class, and every measure is null if there
     is no ticket.
     """
-    size = F.col("tickets")
-    # A class's false-positive rate needs the group's total, so its two counts are kept until then.
-    true_class = F.when(size > 0, F.struct(size.alias("size"), _false_positives().alias("wrong")))
-    sums = counts.groupBy(*by).agg(
-        F.coalesce(F.sum(size), F.lit(0)).alias("total"),
-        F.coalesce(F.sum("correct"), F.lit(0)).alias("hits"),
-        F.max(size).alias("largest"),
-        F.sum(size * _f_measure()).alias("f_measures"),
-        F.sum(size * _precision()).alias("precisions"),
-        F.collect_list(true_class).alias("classes"),
-    )
-    total = F.col("total")
-    accuracy = F.try_divide("hits", total)
-    rates = sum_of(F.col("classes"), lambda c: c.size * F.try_divide(c.wrong, total - c.size))
-    return sums.select(
-        *by,
-        total.alias("tickets"),
-        F.col("hits").alias("correct"),
-        F.try_divide(rates, total).alias("weighted_false_positive_rate"),
-        accuracy.alias("weighted_true_positive_rate"),
-        F.try_divide("f_measures", total).alias("weighted_f_measure"),
-        F.try_divide("precisions", total).alias("weighted_precision"),
-        accuracy.alias("weighted_recall"),
-        accuracy.alias("accuracy"),
-        (100 * accuracy).alias("accuracy_percent"),
-        F.try_divide("largest", total).alias("baseline_accuracy"),
+    sums = [
+        "coalesce(sum(tickets), 0) AS total",
+        "coalesce(sum(correct), 0) AS hits",
+        "max(tickets) AS largest",
+        f"sum(tickets * {_F_MEASURE}) AS f_measures",
+        f"sum(tickets * {_PRECISION}) AS precisions",
+        # A class's false-positive rate needs the group's total, so two counts are kept until then.
+        "collect_list(struct(tickets AS size, predicted - correct AS wrong)) AS classes",
+    ]
+    rates = "aggregate(classes, 0D, (sum, c) -> sum + c.size * try_divide(c.wrong, total - c.size))"
+    return (
+        counts.groupBy(*by)
+        .agg(*map(F.expr, sums))
+        .selectExpr(
+            *by,
+            "total AS tickets",
+            "hits AS correct",
+            f"try_divide({rates}, total) AS weighted_false_positive_rate",
+            "try_divide(hits, total) AS weighted_true_positive_rate",
+            "try_divide(f_measures, total) AS weighted_f_measure",
+            "try_divide(precisions, total) AS weighted_precision",
+            "try_divide(hits, total) AS weighted_recall",
+            "try_divide(hits, total) AS accuracy",
+            "100 * try_divide(hits, total) AS accuracy_percent",
+            "try_divide(largest, total) AS baseline_accuracy",
+        )
     )
 
 

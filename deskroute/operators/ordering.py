@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskroute.functions.times import HOUR, periods_since_epoch
-from deskroute.sources.workspace import materialize
+from deskroute.runtime.workspace import materialize
 
 _FEWEST_SLICES, _MOST_SLICES = 64, 4096
 
@@ -33,10 +33,31 @@ def latest_per_key(frame: DataFrame, key: str, order: Sequence[str], **also: Col
     return frame.groupBy(key).agg(latest, *aggregates).select(key, "latest.*", *also)
 
 
+def except_keys(frame: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key does not occur in ``other``, however often that repeats a key.
+
+    Spark would push an anti join below the aggregate that made ``frame`` unique by key, and send
+    all rows of a busy key to one task. An outer join stays where it is put.
+    """
+    found = other.select(key, F.lit(True).alias("found")).distinct()
+    return frame.join(found, key, "left").where(F.col("found").isNull()).select(*frame.columns)
+
+
 def top_per_group(
-    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    rank: str,
+    among: Column | None = None,
 ) -> DataFrame:
-    """Each group's first ``count`` rows, numbered from 1. Tasks trim before the shuffle."""
+    """Each group's first ``count`` rows, numbered from 1. Tasks trim before the shuffle.
+
+    Only rows that meet ``among`` qualify. Unlike a filter beforehand, that condition is not pushed
+    down, so a costly column that it tests is computed only once.
+    """
+    if among is not None:
+        return top_per_group(frame, by, [among.desc(), *order], count, rank).where(among)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return frame.withColumn(rank, position).where(F.col(rank) <= count)
 

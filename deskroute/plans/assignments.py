@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from deskroute.models.base import Model
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.history import latest_messages
+from deskroute.operators.ordering import except_keys
 from deskroute.operators.routing import nest, route
-from deskroute.operators.sizing import distinct_values
+from deskroute.runtime.sizing import distinct_values
 from deskroute.sources.versioned_table import VersionedTable, id_shard
 
 _CONTENT = ("reporter", "description", "assignee", "probability")
@@ -37,12 +38,11 @@ class Assignments:
         both = self._current.read(shards, changes.schema).unionByName(changes)
         first = F.min("first_received_at")
         merged = latest_messages(both, "first_received_at", *_CONTENT, first_received_at=first)
-        sharded = merged.withColumn("shard", id_shard()).hint("rebalance", "shard")
-        self._current.replace(sharded, shards)
+        self._current.replace(merged.withColumn("shard", id_shard()), shards)
 
     def _set_aside(self, unnumbered: DataFrame, model: Model | None, stop_list: StopList) -> None:
-        known = self._without_id.read(default_schema=unnumbered.schema).select("message_id")
-        new = unnumbered.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
+        known = self._without_id.read(default_schema=unnumbered.schema)
+        new = except_keys(unnumbered.dropDuplicates(["message_id"]), known, "message_id")
         self._without_id.append(nest(route(new, model, stop_list)))
 
     def current(self) -> DataFrame:

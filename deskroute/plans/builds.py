@@ -20,15 +20,16 @@ from deskroute.models.validation import (
     mean_score,
     random_fold,
 )
+from deskroute.operators.cleaning import StopList, with_clean_tokens
 from deskroute.operators.features import training_rows, with_tokens
 from deskroute.operators.metrics import MEASURES, measure
 from deskroute.operators.routing import as_prediction, predict
-from deskroute.operators.sizing import local_frame, spread
+from deskroute.runtime.sizing import local_frame, spread
+from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import DOUBLE, LONG, TEXT, record
 from deskroute.sources.build_log import BuildLog, SessionLog, read_build_log
 from deskroute.sources.model_store import ModelStore, Saved
 from deskroute.sources.tables import Tables
-from deskroute.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -75,13 +76,17 @@ def build(
     log: BuildLog | None = None,
     fold: Column | None = None,
     untuned: int = 0,
+    stop_list: StopList | None = None,
 ) -> Build:
     """Cross-validate the settings in ``grid``, and store the best as fitted on all training rows.
 
     The model is stored under its algorithm's name but not yet published. Folds are random unless
     ``fold`` is given. If the corpus is too small to hold any fold out, the setting at position
-    ``untuned`` is taken. The text is read and hashed once, and the final model is learned in the
-    same passes as those of the folds.
+    ``untuned`` is taken. Descriptions are learned as stored, or cleaned as in routing if a
+    ``stop_list`` is given.
+
+    The text is read and hashed once, and the final model is learned in the same passes as those of
+    the folds.
     """
     log = log or BuildLog()
     log.stage("initialize")
@@ -95,7 +100,8 @@ def build(
         raise EmptyCorpus("the labelled table has no row with an assignee")
     log.stage("extract_features")
     part = random_fold(rows) if fold is None else fold
-    with Corpus.hashed(with_tokens(rows), hashings, part).cached() as corpus:
+    tokenized = with_clean_tokens(rows, stop_list) if stop_list else with_tokens(rows)
+    with Corpus.hashed(tokenized, hashings, part).cached() as corpus:
         for hashing in hashings:
             corpus.counts(hashing)
         log.stage("build")
@@ -120,9 +126,10 @@ def retrain(
     store: ModelStore,
     algorithm: str = DEFAULT_ALGORITHM,
     log: BuildLog | None = None,
+    stop_list: StopList | None = None,
 ) -> Build:
     """Build a model with the named algorithm and, once it is stored whole, publish it."""
-    built = build(source, store, [learner_named(algorithm)], log)
+    built = build(source, store, [learner_named(algorithm)], log, stop_list=stop_list)
     store.publish(built.saved)
     return built
 

@@ -16,14 +16,14 @@ from deskroute.operators.cleaning import (
 )
 from deskroute.operators.features import training_rows
 from deskroute.operators.ordering import once_per_message
-from deskroute.operators.sizing import broadcast_if_small, spread
+from deskroute.runtime.sizing import broadcast_if_small, spread
 from deskroute.sources.tables import Tables
 
 # A stop-word candidate occurs in at least one of this many tickets.
 CANDIDATE_RARITY = 100
 
-# A word is reported from this share of its month's words on. The sketch errs by at most 3.5 words
-# per tracked one, so all words above 0.5% are found and none below 0.4% is reported.
+# A word is reported from this share of its month's words on. A sketch of this size errs by at most
+# 0.035% of them, so all words above 0.5% are found and none below 0.4% is reported.
 FREQUENT_SHARE = 0.0045
 _TRACKED_WORDS = 10_000
 
@@ -126,15 +126,12 @@ def monthly_words(tables: Tables) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's most used words, from a fixed-size sketch instead of a vocabulary count."""
-    most = F.lit(int(1 / FREQUENT_SHARE) * 2)
-    sketched = (
+    top = F.expr(f"approx_top_k(word, {int(2 / FREQUENT_SHARE)}, {_TRACKED_WORDS})")
+    return (
         monthly_words(Tables(spark, data_dir))
         .dropna(subset="word")
         .groupBy("month_start")
-        .agg(
-            F.call_function("approx_top_k", F.col("word"), most, F.lit(_TRACKED_WORDS)).alias("top"),
-            F.count("*").alias("month_words"),
-        )
+        .agg(top.alias("top"), F.count("*").alias("month_words"))
+        .select("month_start", F.inline("top").alias("word", "occurrences"), "month_words")
+        .where(F.col("occurrences") >= FREQUENT_SHARE * F.col("month_words"))
     )
-    words = sketched.select("month_start", F.inline("top").alias("word", "occurrences"), "month_words")
-    return words.where(F.col("occurrences") >= FREQUENT_SHARE * F.col("month_words"))

@@ -10,15 +10,16 @@ from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import with_clean_tokens
 from deskroute.operators.features import training_rows
 from deskroute.operators.history import HANDLING, closures, latest_messages
+from deskroute.operators.ordering import except_keys
 from deskroute.operators.routing import nest, predict
-from deskroute.operators.sizing import broadcast_if_small, distinct_values
 from deskroute.plans.routing import default_model
+from deskroute.runtime.files import CommitLog
+from deskroute.runtime.sizing import broadcast_if_small, distinct_values
+from deskroute.runtime.workspace import materialize, new_folder
 from deskroute.schemas import TICKET
-from deskroute.sources.files import CommitLog
 from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import VersionedTable, id_shard, replace_table
-from deskroute.sources.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -100,7 +101,7 @@ def apply_closures(labeled: DataFrame, closed: DataFrame, incoming: DataFrame) -
     )
     filed = latest_messages(incoming, *(name for name in columns if name not in closed.columns))
     inserted = (
-        closed.join(labeled, "id", "left_anti")
+        except_keys(closed, labeled, "id")
         .join(filed, "id")
         .select(*columns, F.lit("inserted").alias("merge_action"))
     )
@@ -117,12 +118,12 @@ def merge_closures(
     """
     table = VersionedTable(labeled.sparkSession, f"{folder}/labeled", "shard")
     closed = materialize(closures(updates, *HANDLING), "closures")
-    shards = distinct_values(closed, id_shard()) if table.version else None
+    changing = closed if table.version else closed.select("id").union(labeled.select("id"))
+    shards = distinct_values(changing, id_shard())
     current = table.read(shards) if table.version else labeled
-    known = current.select("id").union(incoming.select("id")).distinct()
-    replace_table(closed.join(known, "id", "left_anti"), f"{folder}/unknown_tickets")
-    merged = apply_closures(current, closed, incoming).withColumn("shard", id_shard())
-    table.replace(merged.hint("rebalance", "shard"), shards)
+    known = current.select("id").union(incoming.select("id"))
+    replace_table(except_keys(closed, known, "id"), f"{folder}/unknown_tickets")
+    table.replace(apply_closures(current, closed, incoming).withColumn("shard", id_shard()), shards)
     return table.read().drop("shard")
 
 
@@ -147,12 +148,8 @@ def retrain_and_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
         store = ModelStore(spark, f"{folder}/models")
         store.publish(store.save(new.algorithm, new))
 
-    touched = updates.select(F.col("ticket_id").alias("id"), F.lit(True).alias("touched")).distinct()
-    untouched = (
-        latest_messages(incoming.where(F.lit(new is not None)), *TICKET.names[1:])
-        .join(touched, "id", "left")
-        .where(F.col("touched").isNull())
-    )
+    current = latest_messages(incoming.where(F.lit(new is not None)), *TICKET.names[1:])
+    untouched = except_keys(current, updates.withColumnRenamed("ticket_id", "id"), "id")
     cleaned = with_clean_tokens(untouched, tables.stop_list())
     rerouted = predict(predict(cleaned, old, "old"), new, "new").select(
         "message_id",

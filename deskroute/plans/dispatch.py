@@ -10,8 +10,8 @@ from deskroute.operators.cleaning import StopList, with_clean_tokens
 from deskroute.operators.history import latest_messages
 from deskroute.operators.ordering import once_per_message, top_per_group
 from deskroute.operators.routing import UNSURE_BELOW, route
-from deskroute.operators.sizing import local_frame
 from deskroute.plans.routing import default_model
+from deskroute.runtime.sizing import local_frame
 from deskroute.schemas import DOUBLE, INT, LONG, TEXT, record
 from deskroute.sources.tables import Tables
 
@@ -52,13 +52,7 @@ def word_contributions(messages: DataFrame, model: ScoringModel, stop_list: Stop
     """
     ranked = model.candidates(with_clean_tokens(messages, stop_list), 2, "best")
     words = (
-        ranked.select("message_id", F.col("best.label").alias("labels"), "tokens")
-        .select(
-            "message_id",
-            F.col("labels")[0].alias("first"),
-            F.col("labels")[1].alias("second"),
-            "tokens",
-        )
+        ranked.withColumns({"first": F.col("best")[0].label, "second": F.col("best")[1].label})
         .withColumn("word", F.explode(F.array_remove("tokens", "")))
         .groupBy("message_id", "first", "second", "word")
         .agg(F.count("*").alias("occurrences"))
@@ -85,21 +79,21 @@ def explain_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     # Keyed by message alone, so that counting and ranking the words need no further shuffle.
     messages = tables.read("incoming_tickets").select("message_id", "description")
     words = word_contributions(messages.dropDuplicates(["message_id"]), model, tables.stop_list())
-    counts = F.col("contribution") > _NEGLIGIBLE_CONTRIBUTION
-    order = [counts.desc(), F.round("contribution", 6).desc(), "word"]
-    strongest = top_per_group(words, ["message_id"], order, REASONS, "word_rank")
-    return strongest.where(counts).select(*_REASON.names)
+    order = [F.round("contribution", 6).desc(), "word"]
+    matters = F.col("contribution") > _NEGLIGIBLE_CONTRIBUTION
+    strongest = top_per_group(words, ["message_id"], order, REASONS, "word_rank", among=matters)
+    return strongest.select(*_REASON.names)
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week and assignee, the five tickets routed with the least confidence."""
     tables = Tables(spark, data_dir)
     current = latest_messages(tables.read("incoming_tickets"), "description")
-    unsure = (
-        route(current, default_model(tables), tables.stop_list())
-        .where(F.col("probability") < UNSURE_BELOW)
-        .withColumn("week_start", utc_week("received_at"))
-    )
+    routed = route(current, default_model(tables), tables.stop_list())
+    weekly = routed.withColumn("week_start", utc_week("received_at"))
     order = [F.round("probability", 6), "received_at", "id"]
-    queue = top_per_group(unsure, ["week_start", "assignee"], order, REVIEWS_PER_WEEK, "queue_rank")
+    unsure = F.col("probability") < UNSURE_BELOW
+    queue = top_per_group(
+        weekly, ["week_start", "assignee"], order, REVIEWS_PER_WEEK, "queue_rank", among=unsure
+    )
     return queue.select("week_start", "assignee", "queue_rank", "id", "probability", "description")

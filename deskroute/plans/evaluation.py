@@ -24,11 +24,11 @@ from deskroute.operators.cleaning import with_clean_tokens
 from deskroute.operators.features import Hashing
 from deskroute.operators.metrics import measure, weighted_measures
 from deskroute.operators.routing import as_prediction, predict, predict_by
-from deskroute.operators.sizing import local_frame
 from deskroute.plans.features import CANDIDATE_WIDTHS
+from deskroute.runtime.sizing import local_frame
+from deskroute.runtime.workspace import materialize
 from deskroute.schemas import DOUBLE, INT, LONG, record
 from deskroute.sources.tables import Tables
-from deskroute.sources.workspace import materialize
 
 # In the order that breaks ties: the narrower width, then the smaller smoothing.
 NAIVE_BAYES_GRID = tuple(
@@ -140,7 +140,7 @@ def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate with cleaning on neither side, at scoring only (as routing does), or on both."""
+    """Cross-validate with no cleaning, cleaning at scoring only (as in routing), and throughout."""
     tables, learner = Tables(spark, data_dir), NaiveBayes()
     raw = _folded_corpus(tables).written()
     cleaned = with_clean_tokens(tables.training_rows(), tables.stop_list())

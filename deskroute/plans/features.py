@@ -15,11 +15,11 @@ from deskroute.operators.features import (
     training_rows,
     with_tokens,
 )
-from deskroute.operators.sizing import broadcast_if_small, local_frame
+from deskroute.runtime.sizing import broadcast_if_small, local_frame
+from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import INT, record
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import replace_table
-from deskroute.sources.workspace import new_folder
 
 CANDIDATE_WIDTHS = (1_000, 10_000, 100_000)
 

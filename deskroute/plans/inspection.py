@@ -14,7 +14,7 @@ from deskroute.models.tree_growth import DecisionTree, RandomForest
 from deskroute.models.trees import TreeModel
 from deskroute.operators.features import Hashing, name_buckets
 from deskroute.operators.ordering import top_per_group
-from deskroute.operators.sizing import local_frame
+from deskroute.runtime.sizing import local_frame
 from deskroute.schemas import DOUBLE, INT, LONG, TEXT, record
 from deskroute.sources.tables import Tables
 
@@ -60,10 +60,11 @@ def top_terms_per_assignee(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("advantage", own - rival)
         .where((F.col("term_count") > 0) & F.col("advantage").isNotNull())
     )
+    names = name_buckets(tables.tokenized(), Hashing(), "assignee")
     order = [F.round("advantage", 6).desc(), "bucket"]
     return (
         top_per_group(used, ["assignee"], order, TOP_TERMS, "term_rank")
-        .join(name_buckets(tables.tokenized(), Hashing(), "assignee"), ["assignee", "bucket"], "left")
+        .join(names, ["assignee", "bucket"], "left")
         .select("assignee", "term_rank", "bucket", "token", "occurrences", "advantage")
     )
 
@@ -116,12 +117,12 @@ def forest_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_vs_rest_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training loss of each assignee's regression by iteration, to judge the iteration limit."""
+    """Each assignee's training loss by iteration, to see whether ten iterations are enough."""
     learner = OneVsRest()
     with Corpus.hashed(Tables(spark, data_dir).tokenized()).cached() as corpus:
         sizes = corpus.counts(learner.hashing).class_sizes()
         fits = learner.regress(corpus, [Question(name) for name in sizes if len(sizes) > 1])
-    losses = {question.assignee: fit.losses for question, fit in fits.items()}
+        losses = {question.assignee: fit.losses for question, fit in fits}
     rows = [(name, sizes[name], own[0], len(own) - 1, own, own[-1]) for name, own in losses.items()]
     return local_frame(spark, rows, _CONVERGENCE)
 
@@ -134,7 +135,7 @@ def binary_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     if target is None:
         scored = corpus.rows.withColumn("margins", F.lit([0.0]))
     else:
-        model = learner.combine(corpus, learner.regress(corpus, [Question(target)]))
+        model = learner.combine(corpus, dict(learner.regress(corpus, [Question(target)])))
         scored = model.scores(corpus.rows, "margins")
     return scored.select(
         "id",

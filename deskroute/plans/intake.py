@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.operators.messages import conform
-from deskroute.operators.sizing import spread
+from deskroute.runtime.sizing import spread
+from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import TICKET
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import VersionedTable
-from deskroute.sources.workspace import new_folder
 
 _TICKETS, _QUARANTINE = "tickets", "quarantine"
 
@@ -40,7 +40,7 @@ class Intake:
 
 
 def conform_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new-ticket message as a typed row, or with the ``problem`` that kept it from being one."""
+    """Each new-ticket message as a typed row, or with the ``problem`` that made it unreadable."""
     intake = Intake(spark, new_folder(spark, "intake"))
     intake.load(spread(Tables(spark, data_dir).read("ticket_messages")))
     both = intake.tickets().unionByName(intake.quarantine(), allowMissingColumns=True)

@@ -11,8 +11,8 @@ from deskroute.operators.cleaning import with_clean_tokens
 from deskroute.operators.ordering import exact_quantiles, once_per_message
 from deskroute.operators.routing import predict, route
 from deskroute.plans.routing import default_model
+from deskroute.runtime.workspace import materialize
 from deskroute.sources.tables import Tables
-from deskroute.sources.workspace import materialize
 
 
 def assignee_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +98,5 @@ def reporter_routing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("rows", "messages")
         .join(tickets, "reporter")
         .join(destinations, "reporter")
-        .select("reporter", "messages", "tickets", "wordless", "assignees", "main_assignee", *median)
+        .select("reporter", "messages", "tickets", *destinations.columns[1:], *median)
     )

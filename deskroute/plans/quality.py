@@ -17,8 +17,8 @@ from deskroute.operators.metrics import (
     weighted_measures,
 )
 from deskroute.operators.ordering import exact_quantiles, once_per_message, running_totals
+from deskroute.runtime.workspace import materialize
 from deskroute.sources.tables import Tables
-from deskroute.sources.workspace import materialize
 
 BANDS = 10
 TARGET_PRECISION = Fraction(9, 10)
@@ -124,7 +124,7 @@ def assignee_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misrouting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours to close for rightly and wrongly routed tickets: mean, exact median and 90th centile."""
+    """Hours to close for rightly and wrongly routed tickets: mean, median, 90th percentile."""
     duration = F.unix_micros("closed_at") - F.unix_micros("created_at")
     closed = (
         _outcomes(Tables(spark, data_dir), "created_at", "closed_at")

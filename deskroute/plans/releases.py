@@ -13,11 +13,12 @@ from deskroute.models.base import Model
 from deskroute.models.corpus import Corpus, Split
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import with_clean_tokens
+from deskroute.operators.features import training_rows
 from deskroute.operators.history import closures
 from deskroute.operators.ordering import once_per_message
 from deskroute.operators.routing import predict, route_by
-from deskroute.operators.sizing import fetch_rows
 from deskroute.plans.cleaning import monthly_words
+from deskroute.runtime.sizing import fetch_rows
 from deskroute.sources.model_store import ModelStore, Release
 from deskroute.sources.tables import Tables
 
@@ -36,6 +37,13 @@ def planned_releases(tables: Tables) -> list[PlannedRelease]:
     return sorted(PlannedRelease(**row) for row in rows)
 
 
+def first_usable_release(tables: Tables) -> PlannedRelease | None:
+    """The earliest release that has a training row to learn from."""
+    (oldest,) = training_rows(tables.labeled()).agg(F.unix_micros(F.min("created_at"))).first()
+    usable = (r for r in planned_releases(tables) if oldest is not None and oldest < r.corpus_until)
+    return next(usable, None)
+
+
 def _cutoffs(releases: Sequence[PlannedRelease]) -> list[int]:
     return sorted({release.corpus_until for release in releases})
 
@@ -96,7 +104,8 @@ def release_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     models = fit_releases(tables)
     serving = value_in_force("received_at", [(r.released_at, r.model_version) for r in models])
-    served = tables.incoming().withColumn("model_version", serving).dropna(subset="model_version")
+    tickets = tables.incoming().drop("assignee")
+    served = tickets.withColumn("model_version", serving).dropna(subset="model_version")
     by_version = {release.model_version: model for release, model in models.items()}
     routed = route_by(served, "model_version", by_version, tables.stop_list())
     # Counted per ticket first, so that a much-edited ticket meets its closure as a few rows.
@@ -105,7 +114,7 @@ def release_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("id", "model_version", "assignee")
         .agg(F.count("*").alias("sent"), F.sum("probability").alias("confidence"))
     )
-    verdicts = closures(tables.read("ticket_updates")).select("id", F.col("assignee").alias("closer"))
+    verdicts = closures(tables.read("ticket_updates")).selectExpr("id", "assignee AS closer")
     sent, closer = F.col("sent"), F.col("closer")
     scored = (
         choices.join(verdicts, "id", "left")

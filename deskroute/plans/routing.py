@@ -16,10 +16,10 @@ from deskroute.operators.cleaning import StopList
 from deskroute.operators.routing import flatten, nest, route
 from deskroute.plans.builds import build
 from deskroute.plans.evaluation import NAIVE_BAYES_GRID
+from deskroute.runtime.workspace import new_folder
 from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import replace_table
-from deskroute.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 

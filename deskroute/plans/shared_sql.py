@@ -46,7 +46,7 @@ def utc(unit: str, instant: str) -> str:
     return f"date_trunc('{unit}', make_timestamp(epoch_us({instant})))::DATE"
 
 
-PLAIN_TEXT = reduce(lambda text, rule: rule.format(text), RULES.values(), "coalesce(description, '')")
+PLAIN_TEXT = reduce(lambda sql, rule: rule.format(sql), RULES.values(), "coalesce(description, '')")
 
 
 def cleaned(rows: str) -> str:

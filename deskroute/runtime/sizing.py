@@ -1,6 +1,7 @@
 """Steps whose method depends on how large a frame is. All local reads pass through here."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deskroute import limits
 from deskroute.errors import TooLarge
-from deskroute.limits import Limit
+from deskroute.runtime import limits
+from deskroute.runtime.files import Location
+from deskroute.runtime.limits import Limit
+
+# About a thousand tickets in Parquet; fewer are not worth a task of their own.
+_LEAST_BYTES_PER_TASK = 100_000
 
 
 def fetch_within(frame: DataFrame, limit: Limit) -> pa.Table | None:
@@ -55,13 +60,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup.sparkSession.createDataFrame(table, lookup.schema))
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a plain scan has so few splits that most of the cluster would wait for it."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-
+def spread(frame: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal a small scan out to more cores before costly text work. A large one is not shuffled.
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly text work. A large one is not shuffled."""
-    if leaves_cores_idle(scan):
-        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
-    return scan
+    A stream has no size of its own and is judged by the batch scan that it is ``like``.
+    """
+    scan, spark = frame if like is None else like, frame.sparkSession
+    splits, useful = scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if 2 * splits <= useful and 0 < len(files := scan.inputFiles()) <= useful:
+        size = sum(Location(spark, unquote(path)).size() for path in files)
+        useful = min(useful, size // _LEAST_BYTES_PER_TASK)
+    return frame.repartition(useful) if 0 < 2 * splits <= useful else frame

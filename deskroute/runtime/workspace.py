@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from deskroute.errors import DeskrouteError
-from deskroute.sources.files import unique_name
+from deskroute.runtime.files import unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

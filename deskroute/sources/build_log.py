@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskroute.operators.sizing import local_frame
+from deskroute.runtime.files import Location
+from deskroute.runtime.sizing import local_frame
 from deskroute.schemas import BUILD_LOG
-from deskroute.sources.files import Location
 
 logger = logging.getLogger(__name__)
 

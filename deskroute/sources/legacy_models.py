@@ -27,8 +27,8 @@ from deskroute.models.linear import NAIVE_BAYES, ONE_VS_REST, LinearModel
 from deskroute.models.tree_growth import DECISION_TREE, RANDOM_FOREST
 from deskroute.models.trees import Node, TreeModel
 from deskroute.operators.features import Hashing
-from deskroute.operators.sizing import fetch_rows
-from deskroute.sources.files import Location
+from deskroute.runtime.files import Location
+from deskroute.runtime.sizing import fetch_rows
 
 _FEATURE_STAGES = [StringIndexerModel, Tokenizer, HashingTF, IDFModel]
 _TREE_ALGORITHMS = {
@@ -88,7 +88,8 @@ def _tree_nodes(saved: DataFrame, idf: np.ndarray) -> list[Node]:
         if row["leftChild"] >= 0:
             node.left, node.bucket = len(nodes) + len(waiting), row["split"]["featureIndex"]
             node.idf = float(idf[node.bucket])
-            node.at_least = _least_count_above(row["split"]["leftCategoriesOrThreshold"][0], node.idf)
+            (threshold,) = row["split"]["leftCategoriesOrThreshold"]
+            node.at_least = _least_count_above(threshold, node.idf)
             for child in (row["leftChild"], row["rightChild"]):
                 waiting.append((rows[row["treeID"], child], depth + 1))
     return nodes

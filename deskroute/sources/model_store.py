@@ -14,7 +14,7 @@ from deskroute.models.base import Model
 from deskroute.models.linear import LinearModel, TableModel
 from deskroute.models.trees import TreeModel
 from deskroute.operators.features import Hashing
-from deskroute.sources.files import CommitLog, unique_name
+from deskroute.runtime.files import CommitLog, unique_name
 
 logger = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 from deskroute import schemas
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.features import training_rows, with_tokens
-from deskroute.operators.sizing import leaves_cores_idle, spread
-from deskroute.sources.files import Location
+from deskroute.runtime.files import Location
+from deskroute.runtime.sizing import spread
 
 
 def read_files(
@@ -31,9 +31,7 @@ def stream_files(
     """
     source = _as_pattern(path) if Location(spark, path).is_file() else path
     stream = spark.readStream.format(file_format).schema(schema).options(**options).load(source)
-    if leaves_cores_idle(read_files(spark, path, schema, file_format)):
-        return stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    return spread(stream, like=read_files(spark, path, schema, file_format))
 
 
 def read_stop_list(spark: SparkSession, path: str) -> StopList:

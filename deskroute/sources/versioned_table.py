@@ -1,17 +1,20 @@
 """A Parquet table whose changes appear all at once."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskroute.errors import DeskrouteError
-from deskroute.operators.sizing import local_frame
-from deskroute.sources.files import CommitLog, Location, unique_name
+from deskroute.runtime.files import CommitLog, Location, unique_name
+from deskroute.runtime.sizing import local_frame
 
 _WHOLE = ""
 
+# Every task writes a file to every partition; beyond this many, rows are gathered by partition.
+_FEW_PARTITIONS = 12
+
 _SHARDS = 1024
 _ID_BITS_PER_RANGE = 26
 
@@ -39,7 +42,7 @@ class VersionedTable:
         if not self.version and default_schema is None:
             raise DeskrouteError(f"no table has been written to {self._data}")
         schema = StructType.fromJson(self._commit["schema"]) if self.version else default_schema
-        folders = self._commit.get("folders", {})
+        folders = self._folders
         wanted = folders if partitions is None else {str(value) for value in partitions}
         paths = [f"{self._data}/{path}" for value in wanted for path in folders.get(value, [])]
         if not paths:
@@ -47,22 +50,48 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*paths).select(*schema.names)
 
-    def replace(self, frame: DataFrame, partitions: Iterable | None = None) -> None:
-        """Put ``frame`` in the place of the whole table, or of the given partitions."""
-        folders = self._commit.get("folders", {})
-        gone = folders if partitions is None else {str(value) for value in partitions}
-        self._write(frame, {value: paths for value, paths in folders.items() if value not in gone})
-
-    def append(self, frame: DataFrame) -> None:
-        self._write(frame, self._commit.get("folders", {}))
-
-    def _write(self, frame: DataFrame, kept: dict[str, list[str]]) -> None:
+    @property
+    def next_increment(self) -> int:
+        """One more than the last ``increment`` that a write has named."""
+        return self._commit.get("increment", 0) + 1
+
+    def replace(
+        self, frame: DataFrame, partitions: Collection | None = None, increment: int | None = None
+    ) -> None:
+        """Put ``frame`` in the place of the whole table, or of the given partitions.
+
+        A stream's ``increment`` is committed with the rows, so that it is merged exactly once.
+        """
+        if partitions is not None and len(partitions) > _FEW_PARTITIONS:
+            frame = frame.hint("rebalance", self._partition_by)
+        gone = self._folders if partitions is None else {str(value) for value in partitions}
+        kept = {value: paths for value, paths in self._folders.items() if value not in gone}
+        self._write(frame, kept, increment)
+
+    def append(self, frame: DataFrame, increment: int | None = None) -> None:
+        self._write(frame, self._folders, increment)
+
+    def unused_folders(self) -> list[str]:
+        """The writes that this version does not read: superseded, failed or still under way.
+
+        They are never deleted here, since only their owner knows who may still be reading them.
+        """
+        used = {path.partition("/")[0] for paths in self._folders.values() for path in paths}
+        names = Location(self._spark, self._data).names()
+        return sorted(f"{self._data}/{name}" for name in names if name not in used)
+
+    @property
+    def _folders(self) -> dict[str, list[str]]:
+        return self._commit.get("folders", {})
+
+    def _write(self, frame: DataFrame, kept: dict[str, list[str]], increment: int | None) -> None:
         folders = dict(kept)
         for value, path in self._write_files(frame).items():
             folders[value] = [*kept.get(value, []), path]
         commit = {
             "schema": frame.schema.jsonValue(),
             "partition_by": self._partition_by,
+            "increment": increment or self.next_increment - 1,
             "folders": folders,
         }
         self._log.commit(self.version + 1, commit)

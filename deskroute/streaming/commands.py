@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from deskroute.errors import DeskrouteError, ModelNotFound
 from deskroute.models.algorithms import DEFAULT_ALGORITHM, learner_named
-from deskroute.operators.sizing import fetch_rows, local_frame
 from deskroute.plans.builds import Source, build
-from deskroute.schemas import BUILD_COMMAND, LONG, TEXT, record
+from deskroute.runtime.files import CommitLog
+from deskroute.runtime.sizing import fetch_rows, local_frame
+from deskroute.runtime.workspace import new_folder
+from deskroute.schemas import LONG, TEXT, record
 from deskroute.sources.build_log import BuildLog, SessionLog
-from deskroute.sources.files import CommitLog
 from deskroute.sources.model_store import ModelStore, Release, Saved
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import VersionedTable
-from deskroute.sources.workspace import new_folder
-from deskroute.streaming.journal import drain, read_drained
+from deskroute.streaming.journal import land
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +49,7 @@ class BuildService:
 
     def run(self, commands: DataFrame) -> DataFrame:
         """Apply the commands that have arrived, and return what each command so far did."""
-        drain(commands, f"{self._folder}/commands", f"{self._folder}/progress")
-        landed = read_drained(self._spark, f"{self._folder}/commands", BUILD_COMMAND)
+        landed = land(commands, f"{self._folder}/commands")
         distinct = landed.withColumn("sent_at", F.unix_micros("sent_at")).distinct()
         history = fetch_rows(distinct, "build commands")
         history.sort(key=lambda command: (command["sent_at"], command["command_id"]))

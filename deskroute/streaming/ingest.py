@@ -25,12 +25,12 @@ def ingest(tickets: DataFrame, folder: str) -> DataFrame:
     is delivered. A line without a readable ``received_at`` is not added; the journal keeps it.
     """
     table = VersionedTable(tickets.sparkSession, f"{folder}/tickets", "received_day")
-    journal = Journal(tickets, f"{folder}/journal", table, "received_at")
+    journal = Journal.catch_up(tickets, f"{folder}/journal", table.next_increment, "received_at")
     if journal.new_days or not table.version:
         new = journal.first_deliveries().withColumnRenamed("day", "received_day")
         new = new.select("message_id", "received_at", "received_day", *TICKET.names)
         cores = tickets.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, len(journal.new_days)), journal.new.count() // _ROWS_PER_TASK + 1)
         # Ranges keep a quiet day in one file and still divide a busy one among tasks.
-        table.append(new.repartitionByRange(tasks, "received_day", "message_id"))
+        table.append(new.repartitionByRange(tasks, "received_day", "message_id"), journal.increment)
     return table.read()

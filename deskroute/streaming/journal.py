@@ -2,11 +2,11 @@
 
 A watermark bounds Spark's state by forgetting, which these feeds don't allow, and without one the
 state grows for ever. So the stream does only the row-by-row work and appends its output to a
-journal, stamped with the number of the table version that it is meant for. A batch step then
+journal, stamped with the number of the increment that its table expects next. A batch step then
 merges that increment into the table, reading only the weeks of history that it touches.
 
-A run that stops before the merge commits leaves the version number as it was. The next run stamps
-its rows with the same number and merges both, so no row is lost or counted twice.
+A run that stops before the merge commits leaves that number as it was. The next run stamps its
+rows with the same number and merges both, so no row is lost or counted twice.
 """
 
 from collections.abc import Iterable
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskroute.functions.times import utc_day
-from deskroute.operators.sizing import distinct_values
-from deskroute.sources.versioned_table import VersionedTable
+from deskroute.functions.times import utc_day, utc_week
+from deskroute.operators.ordering import except_keys
+from deskroute.runtime.sizing import distinct_values
 
 
 def drain(stream: DataFrame, output: str, progress: str, *partition_by: str) -> None:
@@ -41,26 +41,32 @@ def read_drained(spark: SparkSession, output: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(output)
 
 
+def land(stream: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Drain a stream into a folder of its own, and return all that was ever landed there."""
+    drain(stream, f"{folder}/rows", f"{folder}/progress", *partition_by)
+    return read_drained(stream.sparkSession, f"{folder}/rows", stream.schema)
+
+
 class Journal:
-    """A stream's rows by ``day`` of the column ``time``, up to and including the pending increment.
-
-    Opening the journal reads the stream as far as it goes.
-    """
-
-    def __init__(self, stream: DataFrame, folder: str, target: VersionedTable, time: str):
-        self._increment = target.version + 1
-        stamped = stream.withColumns({"increment": F.lit(self._increment), "day": utc_day(time)})
-        stamped = stamped.withColumn("week", F.trunc("day", "week"))
-        drain(stamped, f"{folder}/rows", f"{folder}/progress", "increment", "week")
-        self._rows = read_drained(stream.sparkSession, f"{folder}/rows", stamped.schema)
-        self._columns = [*stream.columns, "day"]
-        is_new = (F.col("increment") == self._increment) & F.col("week").isNotNull()
-        self.new = self._rows.where(is_new).select(*self._columns)
+    """A stream's rows by UTC ``day``; ``new`` holds those of the pending ``increment``."""
+
+    def __init__(self, rows: DataFrame, increment: int):
+        self._rows, self.increment = rows, increment
+        self.new = self._select((F.col("increment") == increment) & F.col("week").isNotNull())
         self.new_days: list[date] = distinct_values(self.new, "day")
 
+    @classmethod
+    def catch_up(cls, stream: DataFrame, folder: str, increment: int, time: str) -> "Journal":
+        """Add all that has arrived to the pending increment, filed by the column ``time``."""
+        stamps = {"increment": F.lit(increment), "week": utc_week(time), "day": utc_day(time)}
+        return cls(land(stream.withColumns(stamps), folder, "increment", "week"), increment)
+
+    def _select(self, condition: Column) -> DataFrame:
+        return self._rows.where(condition).drop("increment", "week")
+
     def on_days(self, days: Iterable[date]) -> DataFrame:
         """All rows of some days, old and new."""
-        return self._rows.where(_within(days)).select(*self._columns)
+        return self._select(_within(days))
 
     def first_deliveries(self) -> DataFrame:
         """The new rows whose ``message_id`` has not been seen before, each once.
@@ -68,11 +74,10 @@ class Journal:
         Copies of a message are equal in all columns, so an earlier one lies on the same day.
         """
         new = self.new.dropDuplicates(["message_id"])
-        if self._increment == 1:
+        if self.increment == 1:
             return new
-        earlier = self._rows.where((F.col("increment") < self._increment) & _within(self.new_days))
-        seen = earlier.select("message_id", F.lit(True).alias("seen")).distinct()
-        return new.join(seen, "message_id", "left").where(F.col("seen").isNull()).drop("seen")
+        earlier = self._select((F.col("increment") < self.increment) & _within(self.new_days))
+        return except_keys(new, earlier, "message_id")
 
 
 def _within(days: Iterable[date]) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from deskroute.models.corpus import EVERYTHING, TermCounts
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.features import add_counts, count_terms, training_rows, with_tokens
-from deskroute.sources.files import CommitLog
+from deskroute.runtime.files import CommitLog
 from deskroute.sources.model_store import ModelStore
 from deskroute.sources.versioned_table import VersionedTable
-from deskroute.streaming.journal import drain, read_drained
+from deskroute.streaming.journal import land
 
 
 def update_model(
@@ -22,17 +22,15 @@ def update_model(
     """
     spark, hashing = labeled.sparkSession, learner.hashing
     table = VersionedTable(spark, f"{folder}/counts")
-    increment = table.version + 1
+    increment = table.next_increment
     hashed = hashing.apply(with_tokens(training_rows(labeled))).select(
         "assignee", hashing.column, F.lit(increment).alias("increment")
     )
-    drain(hashed, f"{folder}/rows", f"{folder}/progress", "increment")
-    landed = read_drained(spark, f"{folder}/rows", hashed.schema)
-    new = landed.where(F.col("increment") == increment)
+    new = land(hashed, folder, "increment").where(F.col("increment") == increment)
     added = count_terms(new, hashing, "assignee")
     if not new.isEmpty():
         earlier = table.read(default_schema=added.schema)
-        table.replace(add_counts(earlier.unionByName(added), "assignee"))
+        table.replace(add_counts(earlier.unionByName(added), "assignee"), increment=increment)
 
     totals = table.read(default_schema=added.schema).withColumn("part", F.lit(0))
     counts = TermCounts(totals, hashing)

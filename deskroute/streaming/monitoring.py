@@ -6,38 +6,29 @@ arrived since its last run, and returns the table's whole content.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskroute.functions.times import DAY, utc_hour, utc_month
 from deskroute.operators.history import is_closing
 from deskroute.operators.ordering import with_next_event
 from deskroute.operators.routing import UNSURE_BELOW, route
-from deskroute.operators.sizing import distinct_values
 from deskroute.plans.routing import default_model
+from deskroute.runtime.sizing import distinct_values
+from deskroute.runtime.workspace import new_folder
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import VersionedTable
-from deskroute.sources.workspace import new_folder
-from deskroute.streaming.journal import Journal, is_one_of
+from deskroute.streaming.journal import Journal, drain, is_one_of
 
 # How long after a message a closing still counts as the verdict on its routing.
 VERDICT_DAYS = 14
 
 
-def _accumulate(
-    table: VersionedTable, rows: DataFrame, months: list, keys: list[str], totals: list[Column]
-) -> None:
-    """Fold rows into the given months of a table of ``totals`` per ``keys``."""
-    if months or not table.version:
-        both = table.read(months, rows.schema).unionByName(rows)
-        table.replace(both.groupBy("month", *keys).agg(*totals).hint("rebalance", "month"), months)
-
-
 def update_assignee_load(routed: DataFrame, folder: str) -> DataFrame:
     """Messages per assignee and hour of creation, and how many of them the model was unsure of."""
     table = VersionedTable(routed.sparkSession, f"{folder}/load", "month")
     narrow = routed.select("message_id", "received_at", "created_at", "assignee", "probability")
-    journal = Journal(narrow, f"{folder}/journal", table, "received_at")
+    journal = Journal.catch_up(narrow, f"{folder}/journal", table.next_increment, "received_at")
     rows = journal.first_deliveries().select(
         utc_month("created_at").alias("month"),
         utc_hour("created_at").alias("hour_start"),
@@ -48,7 +39,10 @@ def update_assignee_load(routed: DataFrame, folder: str) -> DataFrame:
     )
     totals = [F.sum(name).alias(name) for name in ("messages", "unsure", "confidence")]
     months = distinct_values(journal.new, utc_month("created_at"))
-    _accumulate(table, rows, months, ["hour_start", "assignee"], totals)
+    if months or not table.version:
+        both = table.read(months, rows.schema).unionByName(rows)
+        merged = both.groupBy("month", "hour_start", "assignee").agg(*totals)
+        table.replace(merged, months, journal.increment)
     mean = (F.col("confidence") / F.col("messages")).alias("mean_probability")
     return table.read().select("hour_start", "assignee", "messages", "unsure", mean)
 
@@ -63,7 +57,7 @@ def update_reporter_bursts(routed: DataFrame, folder: str) -> DataFrame:
     narrow = routed.where(F.col("reporter").isNotNull()).select(
         "message_id", "received_at", "reporter", "assignee", "probability"
     )
-    journal = Journal(narrow, f"{folder}/journal", table, "received_at")
+    journal = Journal.catch_up(narrow, f"{folder}/journal", table.next_increment, "received_at")
     pair = ["reporter", "assignee"]
     spans = journal.first_deliveries().select(
         F.trunc("day", "month").alias("month"),
@@ -81,7 +75,9 @@ def update_reporter_bursts(routed: DataFrame, folder: str) -> DataFrame:
         F.min("min_probability").alias("min_probability"),
     ]
     months = sorted({day.replace(day=1) for day in journal.new_days})
-    _accumulate(table, spans, months, [*pair, "day"], united)
+    if months or not table.version:
+        both = table.read(months, spans.schema).unionByName(spans)
+        table.replace(both.groupBy("month", *pair, "day").agg(*united), months, journal.increment)
 
     in_order = Window.partitionBy(*pair).orderBy("day")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
@@ -128,19 +124,34 @@ def update_routing_accuracy(routed: DataFrame, updates: DataFrame, folder: str)
     """
     table = VersionedTable(routed.sparkSession, f"{folder}/accuracy")
     choices = routed.select("message_id", "received_at", "id", "assignee")
-    verdicts = updates.where(is_closing()).select("update_id", "updated_at", "ticket_id", "assignee")
-    messages = Journal(choices, f"{folder}/messages", table, "received_at")
-    closings = Journal(verdicts, f"{folder}/closings", table, "updated_at")
+    closed = updates.where(is_closing()).select("update_id", "updated_at", "ticket_id", "assignee")
+    increment = table.next_increment
+    messages = Journal.catch_up(choices, f"{folder}/messages", increment, "received_at")
+    closings = Journal.catch_up(closed, f"{folder}/closings", increment, "updated_at")
     reach = [timedelta(days=days) for days in range(VERDICT_DAYS + 1)]
     days = {*messages.new_days, *(day - back for day in closings.new_days for back in reach)}
     if days or not table.version:
         following = {day + ahead for day in days for ahead in reach}
         fresh = daily_accuracy(messages.on_days(days), closings.on_days(following))
         unaffected = table.read(default_schema=fresh.schema).where(~is_one_of("received_day", days))
-        table.replace(unaffected.unionByName(fresh).hint("rebalance"))
+        table.replace(unaffected.unionByName(fresh).hint("rebalance"), increment=increment)
     return table.read()
 
 
+def update_all(routed: DataFrame, updates: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """All three tables. The choices are written once, so that no ticket is scored three times."""
+    choices = routed.select(
+        "message_id", "received_at", "id", "reporter", "created_at", "assignee", "probability"
+    )
+    drain(choices, f"{folder}/choices", f"{folder}/progress")
+    written = routed.sparkSession.readStream.schema(choices.schema).parquet(f"{folder}/choices")
+    return {
+        "load": update_assignee_load(written, f"{folder}/load"),
+        "bursts": update_reporter_bursts(written, f"{folder}/bursts"),
+        "accuracy": update_routing_accuracy(written, updates, f"{folder}/accuracy"),
+    }
+
+
 def _routed_stream(tables: Tables) -> DataFrame:
     return route(tables.stream("incoming_tickets"), default_model(tables), tables.stop_list())
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskroute.runtime.files import Location
 from deskroute.schemas import INT, TEXT, record
-from deskroute.sources.files import Location
 from deskroute.sources.versioned_table import VersionedTable
 from deskroute.streaming.journal import drain, read_drained
 
@@ -35,14 +35,14 @@ class Outbox:
         run inside a stream. The rows are then landed as they are and processed as a batch.
         """
         caught_up = VersionedTable(self._spark, self._caught_up, "topic")
-        increment = caught_up.version + 1
+        increment = caught_up.next_increment
         rows = process(stream) if row_wise else stream.withColumn("topic", F.lit(_DEFERRED))
         rows = rows.withColumn("increment", F.lit(increment))
         drain(rows, self._live, self._progress, *_PLACE.names)
         if Location(self._spark, f"{self._live}/topic={_DEFERRED}/increment={increment}").exists():
             waiting = self._read_live(_DEFERRED, stream.schema)
             waiting = waiting.where(F.col("increment") == increment).drop(*_PLACE.names)
-            caught_up.append(process(waiting))
+            caught_up.append(process(waiting), increment)
 
     def read(self, topic: str, schema: StructType) -> DataFrame:
         """All that has been published under a topic."""

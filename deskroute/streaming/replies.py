@@ -9,9 +9,9 @@ from deskroute.operators.cleaning import StopList
 from deskroute.operators.messages import REPLY, conform, open_replies, reply_payload
 from deskroute.operators.routing import flatten, route_by
 from deskroute.plans.routing import store_with_model
+from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import INSTANT, LONG, TEXT, TICKET_MESSAGE, record
 from deskroute.sources.tables import Tables
-from deskroute.sources.workspace import new_folder
 from deskroute.streaming.outbox import Outbox
 
 _REPLIES, _QUARANTINE, _UNROUTED = "replies", "quarantine", "unrouted"
@@ -29,11 +29,12 @@ class ReplyOutbox(Outbox):
             routed = route_by(tickets, "sound", {1: model} if model else {}, stop_list)
             sound = F.col("sound") == 1
             answered = sound & F.lit(model is not None)
+            topic = F.when(answered, _REPLIES).when(sound, _UNROUTED).otherwise(_QUARANTINE)
             return routed.select(
                 *("message_id", "received_at", "problem"),
                 F.when(answered, REPLY).otherwise(F.col("kind")).alias("kind"),
                 F.when(answered, reply_payload()).otherwise(F.col("payload")).alias("payload"),
-                F.when(answered, _REPLIES).when(sound, _UNROUTED).otherwise(_QUARANTINE).alias("topic"),
+                topic.alias("topic"),
             )
 
         self.publish(messages, process, stop_list.row_wise and (model is None or model.row_wise))

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskroute import limits
 from deskroute.functions.arrays import constant_array
 from deskroute.functions.times import value_in_force
 from deskroute.models.base import Learner
@@ -14,13 +13,14 @@ from deskroute.models.logistic import OneVsRest
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.routing import flatten, nest, route_by
-from deskroute.operators.sizing import distinct_values
-from deskroute.plans.releases import fit_releases, publish_releases
+from deskroute.plans.releases import first_usable_release, fit_releases, publish_releases
 from deskroute.plans.routing import CHOICE_COLUMNS, store_with_model
+from deskroute.runtime import limits
+from deskroute.runtime.sizing import distinct_values
+from deskroute.runtime.workspace import materialize, new_folder
 from deskroute.schemas import DOUBLE, INSTANT, LONG, TEXT, TICKET, record
 from deskroute.sources.model_store import ModelStore, Release, Saved
 from deskroute.sources.tables import Tables
-from deskroute.sources.workspace import materialize, new_folder
 from deskroute.streaming.outbox import Outbox
 
 PUBLISHED = record(
@@ -108,7 +108,8 @@ class TicketOutbox(Outbox):
         Unless ``releases`` is given, each run reads the store's schedule anew, so a new release
         takes over without any change to the job.
         """
-        router = ScheduledRouter(store, store.releases() if releases is None else releases, stop_list)
+        schedule = store.releases() if releases is None else releases
+        router = ScheduledRouter(store, schedule, stop_list)
         topic = F.when(F.col("model_version").isNull(), _UNROUTED).otherwise(_ROUTED)
 
         def process(rows: DataFrame) -> DataFrame:
@@ -124,24 +125,16 @@ class TicketOutbox(Outbox):
         return self.read(_UNROUTED, PUBLISHED)
 
 
-def _route_feed(
-    tables: Tables, store: ModelStore, releases: Sequence[Release] | None = None
-) -> TicketOutbox:
-    folder = new_folder(tables.spark, "routing")
-    outbox = TicketOutbox(tables.spark, f"{folder}/output", f"{folder}/progress")
-    outbox.route(tables.stream("incoming_tickets"), store, tables.stop_list(), releases)
-    return outbox
+def _new_outbox(spark: SparkSession) -> TicketOutbox:
+    folder = new_folder(spark, "routing")
+    return TicketOutbox(spark, f"{folder}/output", f"{folder}/progress")
 
 
 def _route_feed_with(tables: Tables, learner: Learner) -> DataFrame:
-    store = store_with_model(tables, learner)
-    return flatten(_route_feed(tables, store, always(store.served())).routed())
-
-
-def _route_feed_by_release(tables: Tables) -> TicketOutbox:
-    store = ModelStore(tables.spark, new_folder(tables.spark, "models"))
-    publish_releases(store, fit_releases(tables))
-    return _route_feed(tables, store)
+    store, outbox = store_with_model(tables, learner), _new_outbox(tables.spark)
+    tickets = tables.stream("incoming_tickets")
+    outbox.route(tickets, store, tables.stop_list(), always(store.served()))
+    return flatten(outbox.routed())
 
 
 def stream_route_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +149,19 @@ def stream_route_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the ticket stream while releases take over from each other."""
-    routed = flatten(_route_feed_by_release(Tables(spark, data_dir)).routed(), "model_version")
+    tables, outbox = Tables(spark, data_dir), _new_outbox(spark)
+    store = ModelStore(spark, new_folder(spark, "models"))
+    publish_releases(store, fit_releases(tables))
+    outbox.route(tables.stream("incoming_tickets"), store, tables.stop_list())
+    routed = flatten(outbox.routed(), "model_version")
     return routed.select("message_id", "id", "model_version", "assignee", "probability")
 
 
 def stream_no_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickets that the same job sets aside because they came before the first release."""
-    return flatten(_route_feed_by_release(Tables(spark, data_dir)).unrouted())
+    """Set aside the tickets that came before the first usable release, so that none is lost."""
+    tables, outbox = Tables(spark, data_dir), _new_outbox(spark)
+    tickets, first = tables.stream("incoming_tickets"), first_usable_release(tables)
+    if first:
+        tickets = tickets.where(F.col("received_at") < F.timestamp_micros(F.lit(first.released_at)))
+    outbox.route(tickets, ModelStore(spark, new_folder(spark, "models")), StopList())
+    return flatten(outbox.unrouted())

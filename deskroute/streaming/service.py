@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.operators.routing import flatten
+from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import BUILD_COMMAND, INCOMING_TICKET
 from deskroute.settings import Settings, open_labeled
 from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import Tables, read_stop_list, stream_files
-from deskroute.sources.workspace import new_folder
 from deskroute.streaming.commands import BuildService
 from deskroute.streaming.routing import TicketOutbox
 

@@ -28,9 +28,8 @@ ODD_TEXTS = [
 ODD_ASSIGNEES = [None, None, "", " ", "Roads", "water ", "ゾ", "😡"]
 
 
-def ticket(number: int | None, description: str | None, assignee: str | None = None, **more) -> dict:
-    basics = {"id": number, "description": description, "assignee": assignee}
-    return {**basics, "created_at": at(days=-1), **more}
+def ticket(number: int | None, text: str | None, assignee: str | None = None) -> dict:
+    return {"id": number, "description": text, "assignee": assignee, "created_at": at(days=-1)}
 
 
 def message(message_id: int, number: int | None, description: str | None, **more) -> dict:
@@ -76,7 +75,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     for row in labeled:
         age = draw.choice([-400, -183, -182, -91, -30, 0, 14, 40])
         row["created_at"] = at(days=age)
-        row["closed_at"] = draw.choice([None, *(at(days=age, hours=h) for h in (-1, 0, 5, 5, 70.5))])
+        row["closed_at"] = draw.choice([None, *(at(days=age, hours=h) for h in (-1, 0, 5, 5, 7.5))])
     numbers = [None, 1, 2, 3, *range(1000, 1040)]
     incoming = [
         message(

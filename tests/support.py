@@ -24,7 +24,6 @@ def start_spark(shared_folder: Path) -> SparkSession:
     """A local session. Its time zone is an awkward one, since no result may depend on it."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

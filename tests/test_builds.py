@@ -1,6 +1,7 @@
 """The build job, and the accuracy of the algorithms whose results SQL cannot state."""
 
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
@@ -31,7 +32,8 @@ def training_measures(data_dir) -> dict:
 def test_default_build_reports_its_training_measures(spark, sample):
     (report,) = rows_of(builds.retrain_naive_bayes(spark, sample))
     expected = training_measures(sample)
-    assert (report["training_rows"], report["classes"]) == (expected["tickets"], expected["classes"])
+    assert report["training_rows"] == expected["tickets"]
+    assert report["classes"] == expected["classes"]
     assert [report[name] for name in MEASURES] == pytest.approx([expected[n] for n in MEASURES])
     by_id = rows_of(run_sql(evaluation_sql.CROSS_VALIDATE, sample))[0]["mean_f_measure"]
     assert report["cv_f_measure"] == pytest.approx(by_id, abs=0.05)
@@ -83,7 +85,7 @@ def test_a_stopped_build_leaves_the_served_model(spark, store, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    monkeypatch.setattr("deskroute.sources.files.CommitLog.commit", stop)
+    monkeypatch.setattr("deskroute.runtime.files.CommitLog.commit", stop)
     with pytest.raises(InterruptedError):
         builds.retrain(lambda: corpus.limit(5), store)
     assert store.served() == store.find("naive-bayes") == first.saved
@@ -157,10 +159,9 @@ def check_comparison(rows, column, lift):
         for row in own:
             sizes[row["assignee"]] += row["tickets"]
             fold_sizes[row["fold"]] += row["tickets"]
-        mean = sum(
-            r["tickets"] / fold_sizes[r["fold"]] * 2 * r["correct"] / (r["tickets"] + r["predicted"])
-            for r in own
-        ) / len(fold_sizes)
+        weights = [row["tickets"] / fold_sizes[row["fold"]] for row in own]
+        f_measures = [2 * row["correct"] / (row["tickets"] + row["predicted"]) for row in own]
+        mean = fmean(f_measures, weights)
         assert [row["mean_f_measure"] for row in own] == pytest.approx([mean] * len(own))
         assert sum(row["correct"] for row in own) >= lift * max(sizes.values())
     best = max(rows, key=lambda row: row["mean_f_measure"])[column]

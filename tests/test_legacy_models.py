@@ -33,7 +33,12 @@ def backdate(stage_folder) -> None:
 
 @pytest.mark.parametrize(
     ("algorithm", "from_spark_2"),
-    [("naive-bayes", True), ("decision-tree", True), ("random-forest", False), ("one-vs-rest", False)],
+    [
+        ("naive-bayes", True),
+        ("decision-tree", True),
+        ("random-forest", False),
+        ("one-vs-rest", False),
+    ],
 )
 def test_imported_model_agrees_with_spark_ml(spark, tmp_path, algorithm, from_spark_2):
     hasher = used_hasher = HashingTF(numFeatures=97, inputCol="tokens", outputCol="terms")

@@ -7,11 +7,9 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from deskroute import limits
-from deskroute.errors import TooLarge
 from deskroute.models.corpus import Corpus
 from deskroute.models.descent import Descent
-from deskroute.models.linear import ONE_VS_REST, LinearModel
+from deskroute.models.linear import ONE_VS_REST, LinearModel, TableModel
 from deskroute.models.logistic import OneVsRest, Question
 from deskroute.models.validation import HELD_OUT, fold_by_id
 from deskroute.operators.cleaning import StopList
@@ -19,10 +17,11 @@ from deskroute.operators.features import Hashing
 from deskroute.operators.routing import route
 from deskroute.plans import inspection
 from deskroute.plans.features import write_features
+from deskroute.runtime import limits
 from deskroute.schemas import TICKET
 from deskroute.sources.tables import Tables
-from tests.awkward import ticket
-from tests.support import frame, rows_of, session_settings
+from tests.awkward import plain_corpus, ticket
+from tests.support import assert_same_rows, frame, rows_of, session_settings
 
 NARROW = Hashing(64)
 
@@ -44,7 +43,7 @@ def test_descent_finds_the_minimum_of_a_narrow_valley():
 def test_loss_is_the_true_one_and_near_that_of_spark_ml(spark, sample, tmp_path):
     tables, question = Tables(spark, sample), Question("roads", HELD_OUT[0])
     with Corpus.hashed(tables.tokenized(), [NARROW], fold_by_id()).cached() as corpus:
-        fit = OneVsRest(NARROW).regress(corpus, [question])[question]
+        fit = dict(OneVsRest(NARROW).regress(corpus, [question]))[question]
     table = write_features(tables.training_rows().where(fold_by_id() != 0), str(tmp_path), NARROW)
     table = table.selectExpr("double(assignee = 'roads') AS label", "features")
     losses = [
@@ -99,6 +98,10 @@ def test_a_single_assignee_is_always_predicted(spark, data_dirs):
     assert inspection.one_vs_rest_convergence(spark, data_dir).isEmpty()
 
 
-def test_too_many_weights_are_refused_before_training(spark, awkward):
-    with session_settings(spark, {limits.MODEL_WEIGHTS.setting: 100}), pytest.raises(TooLarge):
-        OneVsRest().fit(Tables(spark, awkward).training_rows())
+def test_a_model_beyond_the_limit_is_fitted_in_groups_and_routes_the_same(spark):
+    corpus, learner = frame(spark, plain_corpus(), TICKET), OneVsRest(NARROW, max_iterations=2)
+    with session_settings(spark, {limits.MODEL_WEIGHTS.setting: 100}):
+        as_table = learner.fit(corpus)
+    assert isinstance(as_table, TableModel)
+    expected = route(corpus, learner.fit(corpus), StopList())
+    assert_same_rows(route(corpus, as_table, StopList()), expected)

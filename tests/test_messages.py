@@ -58,7 +58,8 @@ def conform_by_hand(message: dict) -> dict:
                 fields[name] = datetime.fromisoformat(fields[name]).astimezone(UTC)
     except ValueError:
         return result("bad_time", {})
-    return result(None, {**fields, "created_at": fields.get("created_at") or message["received_at"]})
+    fields["created_at"] = fields.get("created_at") or message["received_at"]
+    return result(None, fields)
 
 
 def expected_tickets(data_dir):
@@ -103,7 +104,8 @@ def test_quarantine_keeps_the_payload_and_old_times_are_stored(spark, tmp_path):
     assert [(r["payload"], r["problem"]) for r in rows_of(intake.quarantine())] == [
         ("{", "bad_payload")
     ]
-    assert [row["closed_at"] for row in rows_of(intake.tickets())] == [datetime(1, 1, 1, tzinfo=UTC)]
+    (sound,) = rows_of(intake.tickets())
+    assert sound["closed_at"] == datetime(1, 1, 1, tzinfo=UTC)
 
 
 def test_replies_hold_the_routed_tickets(spark, data_dir, tmp_path):

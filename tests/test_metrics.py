@@ -93,7 +93,8 @@ def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
 
 
 def test_frequent_words_are_found_and_rare_ones_are_not(spark, data_dir):
-    sql = f"""SELECT month, word, count(*) AS n, sum(count(*)) OVER (PARTITION BY month)::INT AS total
+    sql = f"""SELECT month, word, count(*) AS n,
+            sum(count(*)) OVER (PARTITION BY month)::INT AS total
         FROM (SELECT {utc("month", "received_at")} AS month, unnest({words("clean")}) AS word
             FROM {cleaned(MESSAGES)}) GROUP BY month, word"""
     exact = {(row["month"], row["word"]): row for row in rows_of(run_sql(sql, data_dir))}

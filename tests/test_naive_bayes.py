@@ -5,13 +5,13 @@ import pytest
 from pyspark.ml import Pipeline, classification
 from pyspark.ml.feature import IDF, HashingTF, StringIndexer, Tokenizer
 
-from deskroute import limits
 from deskroute.models.linear import LinearModel, TableModel
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.features import Hashing
 from deskroute.operators.routing import route
 from deskroute.plans import dispatch, dispatch_sql, evaluation, evaluation_sql, routing, routing_sql
+from deskroute.runtime import limits
 from deskroute.schemas import TICKET
 from deskroute.sources.tables import Tables
 from tests.awkward import ticket
@@ -36,7 +36,8 @@ def test_parameters_equal_those_of_spark_ml(spark, sample):
 
 
 def test_mirrored_classes_tie_and_the_lower_label_wins(spark):
-    left, right = ["leak", "pipe", "tap", "meter", "drip"], ["tree", "lawn", "bench", "pond", "bush"]
+    left = ["leak", "pipe", "tap", "meter", "drip"]
+    right = ["tree", "lawn", "bench", "pond", "bush"]
     corpus = [ticket(1, " ".join(left), "water"), ticket(2, " ".join(right), "parks")]
     mixed = [ticket(n, " ".join(left[:n] + right[-n:] + ["new"] * n)) for n in range(1, 6)]
     model = NaiveBayes().fit(frame(spark, corpus, TICKET))

@@ -63,6 +63,7 @@ def test_next_event_within_and_across_hours(spark):
         return min(later)[1] if later else None
 
     schema = record(key=TEXT, at=INSTANT, n=LONG)
-    matched = with_next_event(frame(spark, points, schema), frame(spark, events, schema), "key", "at")
+    frames = frame(spark, points, schema), frame(spark, events, schema)
+    matched = with_next_event(*frames, "key", "at")
     expected = [{"n": point["n"], "event": first_event(point)} for point in points]
     assert_same_rows(matched.selectExpr("n", "event.n AS event"), expected)

@@ -109,7 +109,8 @@ def test_builds_fail_without_training_rows(spark, data_dirs):
 def test_service_routes_from_the_moment_of_the_build_command(spark, awkward):
     sql = f"""SELECT message_id, id, 1::BIGINT AS serving_build, 'naive-bayes' AS algorithm,
             choice AS assignee, probability
-        FROM {routed("incoming_tickets")} WHERE received_at >= (SELECT sent_at FROM build_commands)"""
+        FROM {routed("incoming_tickets")}
+        WHERE received_at >= (SELECT sent_at FROM build_commands)"""
     assert_matches_sql(routing_service(spark, awkward), sql, awkward)
 
 

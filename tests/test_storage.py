@@ -5,24 +5,24 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from deskroute import limits
 from deskroute.errors import ConcurrentWrite, DeskrouteError, ModelNotFound, TooLarge
 from deskroute.models.logistic import OneVsRest
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.models.tree_growth import DecisionTree, RandomForest
 from deskroute.operators.features import Hashing
 from deskroute.operators.routing import route
-from deskroute.operators.sizing import fetch
 from deskroute.plans import corpus, corpus_sql
 from deskroute.plans.assignments import Assignments
 from deskroute.plans.routing import default_model, route_backlog
 from deskroute.plans.shared_sql import LATEST_MESSAGES, routed
-from deskroute.schemas import INCOMING_TICKET
-from deskroute.sources.files import CommitLog
+from deskroute.runtime import limits
+from deskroute.runtime.files import CommitLog
+from deskroute.runtime.sizing import fetch
+from deskroute.runtime.workspace import materialize, shared_folder
+from deskroute.schemas import INCOMING_TICKET, LONG, record
 from deskroute.sources.model_store import ModelStore, Release, Saved
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import VersionedTable
-from deskroute.sources.workspace import materialize, shared_folder
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -37,7 +37,7 @@ NARROW = Hashing(64)
 
 
 def numbers(spark, *ids):
-    return spark.range(max(ids) + 1).where(F.col("id").isin(*ids)).withColumn("last", F.col("id") % 10)
+    return frame(spark, ({"id": n, "last": n % 10} for n in ids), record(id=LONG, last=LONG))
 
 
 def ids_in(rows):
@@ -58,6 +58,15 @@ def test_table_appends_and_replaces_partitions(spark, tmp_path):
     assert ids_in(earlier) == [1, 2, 3, 11, 12]
 
 
+def test_rewriting_a_table_keeps_its_increment_and_frees_old_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "last")
+    table.append(numbers(spark, 1, 2), increment=table.next_increment)
+    table.replace(table.read(), partitions=range(20))
+    assert (table.version, table.next_increment, ids_in(table.read())) == (2, 2, [1, 2])
+    (unused,) = table.unused_folders()
+    assert not any(unused in path for path in table.read().inputFiles())
+
+
 def test_failed_and_outdated_writes_change_nothing(spark, tmp_path):
     table, outdated = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
     table.replace(numbers(spark, 1))

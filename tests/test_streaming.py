@@ -6,14 +6,14 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 
-from deskroute import limits
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.routing import flatten, route
 from deskroute.plans.routing import default_model
 from deskroute.plans.shared_sql import MESSAGES, TICKET_COLUMNS, utc
+from deskroute.runtime import limits
+from deskroute.runtime.files import CommitLog
 from deskroute.schemas import INCOMING_TICKET, TICKET, TICKET_MESSAGE, TICKET_UPDATE
-from deskroute.sources.files import CommitLog
 from deskroute.sources.model_store import ModelStore, Release
 from deskroute.sources.tables import Tables, stream_files
 from deskroute.streaming import monitoring, monitoring_sql, routing, routing_sql
@@ -65,12 +65,13 @@ def test_releases_take_over_and_replays_change_nothing(spark, tmp_path):
     store, feed = ModelStore(spark, str(tmp_path / "models")), tmp_path / "feed"
 
     def release(version, hours, assignee):
-        saved = store.save("router", NaiveBayes().fit(frame(spark, [ticket(1, "x", assignee)], TICKET)))
-        store.reschedule([Release(int(at(hours=hours).timestamp()) * 10**6, version, version, saved)])
+        model = NaiveBayes().fit(frame(spark, [ticket(1, "x", assignee)], TICKET))
+        released_at = int(at(hours=hours).timestamp()) * 10**6
+        store.reschedule([Release(released_at, version, version, store.save("router", model))])
 
     def run(*numbers):
-        if numbers:
-            deliver(feed, [message(n, n, "leak", assignee="given") for n in numbers], INCOMING_TICKET)
+        if rows := [message(n, n, "leak", assignee="given") for n in numbers]:
+            deliver(feed, rows, INCOMING_TICKET)
         outbox = routing.TicketOutbox(spark, str(tmp_path / "out"), str(tmp_path / "progress"))
         outbox.route(stream_files(spark, str(feed), INCOMING_TICKET), store, StopList())
         return [
@@ -111,10 +112,11 @@ def test_what_cannot_run_in_the_stream_is_caught_up_in_batch(spark, awkward, lim
 def test_each_message_is_answered_or_set_aside_once(spark, awkward, tmp_path):
     model, feed = default_model(Tables(spark, awkward)), tmp_path / "feed"
     outbox = ReplyOutbox(spark, str(tmp_path / "out"), str(tmp_path / "progress"))
-    for rows, served in zip([*thirds("ticket_messages"), []], [None, model, model, model], strict=True):
+    for index, rows in enumerate([*thirds("ticket_messages"), []]):
         deliver(feed, rows, TICKET_MESSAGE)
+        served = model if index > 0 else None
         outbox.answer(stream_files(spark, str(feed), TICKET_MESSAGE), served, StopList())
-    topics = [rows_of(topic) for topic in (outbox.replies(), outbox.unrouted(), outbox.quarantine())]
+    topics = list(map(rows_of, (outbox.replies(), outbox.unrouted(), outbox.quarantine())))
     assert all(topics)
     handled = sorted(row["message_id"] for rows in topics for row in rows)
     assert handled == sorted(row["message_id"] for row in ROWS["ticket_messages"])
@@ -132,7 +134,8 @@ def test_ingest_holds_each_message_once(spark, awkward, tmp_path):
         # The last line is cut off on purpose.
         (feed / f"{index}.json").write_text("\n".join([*lines, '{"message_id": 9']))
 
-    table = run_with_a_stop(deliver_part, lambda: ingest(json_tickets(spark, str(feed)), str(tmp_path)))
+    tickets = json_tickets(spark, str(feed))
+    table = run_with_a_stop(deliver_part, lambda: ingest(tickets, str(tmp_path)))
     sql = f"""SELECT message_id, received_at, {utc("day", "received_at")} AS received_day,
         {TICKET_COLUMNS} FROM {MESSAGES}"""
     assert_matches_sql(table, sql, awkward)

@@ -7,10 +7,10 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from deskroute import limits
 from deskroute.functions import text
 from deskroute.operators.cleaning import JoinedStopList, StopList, summarize, with_rule_outputs
 from deskroute.operators.features import Hashing, with_tokens
+from deskroute.runtime import limits
 from deskroute.schemas import LONG, STOP_WORD, TEXT, record
 from tests.support import frame, rows_of, session_settings
 

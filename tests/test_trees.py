@@ -91,7 +91,8 @@ def test_blocks_of_buckets_and_cutting_give_the_same_tree(spark, awkward, monkey
 
 def test_a_forest_depends_on_neither_partitioning_nor_the_held_out_fold(spark, sample):
     tables, learner = Tables(spark, sample), RandomForest(NARROW, max_depth=2, trees=3)
-    together = learner.fit_each(Corpus.hashed(tables.tokenized(), [NARROW], fold_by_id()), HELD_OUT)
+    corpus = Corpus.hashed(tables.tokenized(), [NARROW], fold_by_id())
+    together = learner.fit_each(corpus, HELD_OUT)
     alone = learner.fit(tables.training_rows().where(fold_by_id() != 1).repartition(3))
 
     def shape(model):
@@ -102,8 +103,9 @@ def test_a_forest_depends_on_neither_partitioning_nor_the_held_out_fold(spark, s
 
     assert shape(together[1]) == shape(alone)
     assert len({node.size for node in alone.nodes[:3]}) > 1
+    used = np.flatnonzero(corpus.counts(NARROW).doc_freq(HELD_OUT[1]))
     for tree, number, node in alone.walk():
-        assert node.left is None or node.bucket in learner.tried_buckets(tree, number)
+        assert node.left is None or node.bucket in learner.tried_buckets(used, tree, number)
 
 
 def test_bootstrap_draws_are_independent_poisson_numbers():
@@ -127,6 +129,7 @@ def test_forest_importance_favours_telling_buckets(spark, sample):
     assert importances == sorted(importances, reverse=True) and min(importances) > 0
     assert sum(importances) == pytest.approx(1)
     sql = f"""SELECT token, max(n) / sum(n) AS purity
-        FROM (SELECT token, assignee, count(*) AS n FROM {BUCKETED_TOKENS} GROUP BY ALL) GROUP BY 1"""
+        FROM (SELECT token, assignee, count(*) AS n FROM {BUCKETED_TOKENS} GROUP BY ALL)
+        GROUP BY token"""
     purity = {row["token"]: row["purity"] for row in rows_of(run_sql(sql, sample))}
     assert np.mean([purity[row["token"]] for row in rows[:10]]) > 0.4
