@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskroute.functions.arrays import constant_array
+from deskroute.functions.arrays import constant_array, first_position
 from deskroute.models.corpus import EVERYTHING, Corpus, Split
 from deskroute.operators.features import Hashing, with_tokens
 
@@ -28,6 +28,10 @@ class Model(ABC):
     def assignees(self) -> list[str]:
         return list(self.class_sizes)
 
+    def label_of(self, assignee: Column) -> Column:
+        """The class number of a name; -1 for one that the model does not know."""
+        return first_position(constant_array(self.assignees, "string"), assignee)
+
     def assignee_of(self, label: Column) -> Column:
         """The name of a class number."""
         return constant_array(self.assignees, "string")[label]

@@ -24,7 +24,7 @@ from deskroute.models.base import Learner
 from deskroute.models.corpus import Corpus, Split
 from deskroute.models.trees import Node, TreeModel, branching, tickets_by_label
 from deskroute.runtime import limits
-from deskroute.runtime.sizing import fetch_rows
+from deskroute.runtime.sizing import fetch, fetch_rows
 from deskroute.schemas import DOUBLE, INT, LONG, record
 
 DECISION_TREE = "decision-tree"
@@ -130,7 +130,7 @@ class _Growth:
         if any(place.sample is not None for place in self._places):
             one_term = self._rows.withColumns({"buckets": F.lit([0]), "counts": F.lit([1.0])})
             cells = self._count_cells(one_term, range(len(self._nodes)), tried={})
-            for row in fetch_rows(cells, "assignees of tree roots"):
+            for row in fetch(cells, "assignees of tree roots").sort_by("cell").to_pylist():
                 root, _, _, label = np.unravel_index(row["cell"], self._shape)
                 self._nodes[root].tickets[int(label)] = row["tickets"]
         for node, place in zip(self._nodes, self._places, strict=True):

@@ -28,8 +28,8 @@ def predict_by(
 ) -> DataFrame:
     """Add the choice of the model that each row's ``selector`` names; null if it names none.
 
-    The input is read once. Spark folds the models into the branches of one ``CASE``, so a row is
-    scored only by its own model.
+    The input is read once. Spark folds each linear model into its own conditional branch, so
+    it scores only the rows that name it.
     """
     keys_of: dict[Model, list[int]] = {}
     for key, model in models.items():
@@ -38,11 +38,11 @@ def predict_by(
         return predict(frame, None, output)
     for model in keys_of:
         frame = model.hashing.apply(frame)
-    columns, choice = frame.columns, F
+    columns, branches = frame.columns, []
     for index, (model, keys) in enumerate(keys_of.items()):
         frame = model.predict(frame, f"{output}_{index}")
-        choice = choice.when(F.col(selector).isin(keys), F.col(f"{output}_{index}"))
-    return frame.select(*columns, choice.alias(output))
+        branches.append(F.when(F.col(selector).isin(keys), F.col(f"{output}_{index}")))
+    return frame.select(*columns, F.coalesce(*branches).alias(output))
 
 
 def as_prediction(choice: str = "choice") -> list[Column]:
@@ -50,13 +50,18 @@ def as_prediction(choice: str = "choice") -> list[Column]:
     return [F.col(choice).assignee.alias("predicted_assignee"), F.col(f"{choice}.probability")]
 
 
+def is_row_wise(model: Model | None, stop_list: StopList) -> bool:
+    """Whether routing needs no join, and so can run inside a stream."""
+    return stop_list.row_wise and (model is None or model.row_wise)
+
+
 def route(tickets: DataFrame, model: Model | None, stop_list: StopList) -> DataFrame:
     """Set each ticket's ``assignee`` by its cleaned description and add the ``probability``.
 
     A given assignee is overwritten however unsure the model is. All other columns, the raw
     description included, stay as they are. Without a model no ticket is routed.
     """
-    if tickets.isStreaming and not (stop_list.row_wise and (model is None or model.row_wise)):
+    if tickets.isStreaming and not is_row_wise(model, stop_list):
         raise TooLarge("this model or stop list needs a join; publish through an Outbox instead")
     chosen = predict(with_clean_tokens(tickets, stop_list), model)
     return _assign(chosen, tickets.columns).where(F.lit(model is not None))

@@ -117,8 +117,10 @@ def build(
         log.stage("analyze")
         pairs = predict(corpus.rows, model).select("assignee", *as_prediction())
         measures = measure(pairs).select(*MEASURES).first().asDict()
+    built = Build(model, saved, grid[best], measures, mean_score(scores.get(best, [])))
+    store.file_report(saved, built.report())
     log.results(measures)
-    return Build(model, saved, grid[best], measures, mean_score(scores.get(best, [])))
+    return built
 
 
 def retrain(

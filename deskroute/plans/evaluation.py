@@ -1,12 +1,13 @@
 """How well a model would do: cross-validation, tuning, comparisons and a replay of history."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from deskroute.functions.arrays import constant_array, first_position
+from deskroute.functions.arrays import constant_array, first_position, sum_of
 from deskroute.functions.times import utc_quarter
 from deskroute.models.algorithms import ALGORITHMS
 from deskroute.models.corpus import Corpus, Split
@@ -35,7 +36,16 @@ NAIVE_BAYES_GRID = tuple(
     NaiveBayes(Hashing(width), smoothing) for width in CANDIDATE_WIDTHS for smoothing in (0.1, 1.0)
 )
 TREE_DEPTHS = (5, 10, 15)
-
+TEMPERATURES = (1.0, 2.0, 4.0, 6.0, 8.0, 12.0, 16.0, 24.0, 32.0, 64.0)
+
+_TEMPERATURE_ROW = record(
+    temperature=DOUBLE,
+    tickets=LONG,
+    log_loss=DOUBLE,
+    mean_probability=DOUBLE,
+    accuracy=DOUBLE,
+    is_best=BooleanType(),
+)
 _GRID_ROW = record(
     width=INT,
     smoothing=DOUBLE,
@@ -87,11 +97,50 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tune_confidence_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much to divide the default model's scores for its probabilities to be honest.
+
+    Naive Bayes counts related words as independent evidence and is far too sure of itself.
+    Dividing all scores by a temperature changes no choice, only the probabilities. Each candidate
+    is judged by its log loss on held-out folds, beside its mean confidence and the true accuracy.
+    Tickets of an assignee that their fold's model never saw have no loss and are left out.
+    """
+    corpus = _folded_corpus(Tables(spark, data_dir)).written()
+    models = NaiveBayes().fit_each(corpus, HELD_OUT)
+    if not models:
+        return local_frame(spark, [], _TEMPERATURE_ROW)
+    folds = (
+        model.scores(corpus.rows.where(F.col("part") == fold), "scores").withColumn(
+            "label", model.label_of(F.col("assignee"))
+        )
+        for fold, model in models.items()
+    )
+    scores, top, temperature = F.col("scores"), F.col("top"), F.col("temperature")
+    loss = (top - scores[F.col("label")]) / temperature + F.log("mass")
+    return (
+        reduce(DataFrame.unionByName, folds)
+        .where(F.col("label") >= 0)
+        .select("label", "scores", F.array_max("scores").alias("top"))
+        .withColumn("temperature", F.explode(constant_array(TEMPERATURES, "double")))
+        .withColumn("mass", sum_of(scores, lambda score: F.exp((score - top) / temperature)))
+        .groupBy("temperature")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.avg(loss).alias("log_loss"),
+            F.avg(1 / F.col("mass")).alias("mean_probability"),
+            F.avg((first_position(scores, top) == F.col("label")).cast("int")).alias("accuracy"),
+        )
+        .withColumn(
+            "is_best", F.row_number().over(Window.orderBy(F.round("log_loss", 9), temperature)) == 1
+        )
+    )
+
+
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate every width and smoothing, and mark the best.
 
-    The text is read once; smoothings and folds share the counts of their width, and one pass
-    scores all settings.
+    The text is read once. Smoothings and folds share the counts of their width, and a fold's rows
+    are scored under all settings together.
     """
     hashings = [learner.hashing for learner in NAIVE_BAYES_GRID]
     with _folded_corpus(Tables(spark, data_dir), hashings).cached() as corpus:

@@ -1,6 +1,15 @@
 """The results of :mod:`deskroute.plans.evaluation` that are fixed, stated in DuckDB SQL."""
 
-from deskroute.plans.shared_sql import LABELS, ONE_MODEL, TRAINING, cleaned, measures, scored, utc
+from deskroute.plans.shared_sql import (
+    LABELS,
+    ONE_MODEL,
+    TRAINING,
+    cleaned,
+    measures,
+    naive_bayes,
+    scored,
+    utc,
+)
 
 SCORE_LABELED_TICKETS = f"""
 SELECT id, s.assignee, choice AS predicted_assignee, truth.label, chosen.label AS prediction,
@@ -11,14 +20,19 @@ JOIN {LABELS} chosen ON chosen.assignee = choice"""
 _FOLD = "((id % 3 + 3) % 3)::INT"
 
 
-def _held_out(
-    rows: str = TRAINING, learn: str = "description", score: str = "description", **settings: str
-) -> str:
-    """Each row with the choice of the other folds' model; ``part`` is its fold."""
+def _folds(
+    rows: str = TRAINING, learn: str = "description", score: str = "description"
+) -> tuple[str, str]:
+    """Each fold's own texts, with the fold as ``part``, and the training rows of its model."""
+    texts = f"(SELECT {_FOLD} AS model, model AS part, id, assignee, {score} AS text FROM {rows})"
     training = f"""(SELECT model::INT AS model, id, assignee, {learn} AS text
         FROM {rows}, range(3) folds(model) WHERE {_FOLD} <> model)"""
-    texts = f"(SELECT {_FOLD} AS model, model AS part, id, assignee, {score} AS text FROM {rows})"
-    return scored(texts, training, tie_order="label", **settings)
+    return texts, training
+
+
+def _held_out(*rows_and_texts: str, **settings: str) -> str:
+    """Each row with the choice of the other folds' model."""
+    return scored(*_folds(*rows_and_texts), tie_order="label", **settings)
 
 
 OUT_OF_FOLD_PREDICTIONS = f"""
@@ -31,6 +45,19 @@ SELECT part AS fold, (SELECT count(*) FROM {TRAINING}) - tickets AS training_row
     avg(weighted_f_measure) OVER () AS mean_f_measure
 FROM {measures(_held_out())}"""
 
+TUNE_CONFIDENCE_TEMPERATURE = f"""
+WITH {naive_bayes(*_folds(), tie_order="label")},
+    cooled AS (SELECT id, temperature, sum(exp(-behind / temperature)) AS mass,
+            max(behind / temperature) FILTER (r.assignee = t.assignee) AS own_gap,
+            bool_or(r.assignee = t.assignee AND place = 1) AS correct
+        FROM {_folds()[0]} t JOIN asked USING (model, text) JOIN ranking r USING (text_id),
+            unnest([1, 2, 4, 6, 8, 12, 16, 24, 32, 64]::DOUBLE[]) temperatures(temperature)
+        GROUP BY id, temperature HAVING own_gap IS NOT NULL)
+SELECT temperature, count(*) AS tickets, avg(own_gap + ln(mass)) AS log_loss,
+    avg(1 / mass) AS mean_probability, avg(correct::INT) AS accuracy,
+    row_number() OVER (ORDER BY round(log_loss, 9), temperature) = 1 AS is_best
+FROM cooled GROUP BY temperature"""
+
 _GRID_FOLDS = " UNION ALL ".join(
     f"""SELECT {width} AS width, {smoothing}::DOUBLE AS smoothing, weighted_f_measure AS score
     FROM {measures(_held_out(width=width, smoothing=smoothing))}"""

@@ -35,6 +35,39 @@ def assignee_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edit_reroutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How editing its text moves a ticket: its first message's assignee against its latest's.
+
+    Every message is routed on its own, so an edit can pull a ticket away from a unit that has
+    already started on it. Only tickets whose description changed are scored.
+    """
+    tables = Tables(spark, data_dir)
+    model, stop_list = default_model(tables), tables.stop_list()
+    order = F.struct("received_at", "message_id")
+    edited = (
+        tables.read("incoming_tickets")
+        .where(F.col("id").isNotNull() & F.lit(model is not None))
+        .groupBy("id")
+        .agg(
+            F.min_by("description", order).alias("first"),
+            F.max_by("description", order).alias("latest"),
+        )
+        .where(~F.col("first").eqNullSafe(F.col("latest")))
+    )
+    for side in ("first", "latest"):
+        cleaned = with_clean_tokens(edited.withColumnRenamed(side, "description"), stop_list)
+        edited = predict(cleaned, model, side).select("first", "latest")
+    return edited.groupBy(
+        F.col("first.assignee").alias("first_assignee"),
+        F.col("latest.assignee").alias("latest_assignee"),
+        (F.col("first.assignee") != F.col("latest.assignee")).alias("moved"),
+    ).agg(
+        F.count("*").alias("tickets"),
+        F.avg("first.probability").alias("mean_first_probability"),
+        F.avg("latest.probability").alias("mean_latest_probability"),
+    )
+
+
 def routing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each assignee's weekly share of the routed messages, against its share in training."""
     tables = Tables(spark, data_dir)

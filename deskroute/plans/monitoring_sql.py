@@ -8,6 +8,17 @@ SELECT assignee AS given_assignee, choice AS routed_assignee, assignee <> choice
     count(assignee_name) FILTER (assignee <> choice) AS stale_names
 FROM {routed(MESSAGES)} WHERE assignee <> '' GROUP BY assignee, choice"""
 
+EDIT_REROUTES = f"""
+WITH sent AS (SELECT *, count(*) OVER (PARTITION BY id) AS versions,
+        row_number() OVER (PARTITION BY id ORDER BY received_at, message_id) AS version
+    FROM {routed(MESSAGES)})
+SELECT a.choice AS first_assignee, z.choice AS latest_assignee, a.choice <> z.choice AS moved,
+    count(*) AS tickets, avg(a.probability) AS mean_first_probability,
+    avg(z.probability) AS mean_latest_probability
+FROM sent a JOIN sent z USING (id)
+WHERE a.version = 1 AND z.version = z.versions AND a.description IS DISTINCT FROM z.description
+GROUP BY a.choice, z.choice"""
+
 ROUTING_DRIFT = f"""
 WITH sent AS (SELECT {utc("week", "received_at")} AS week_start, choice AS assignee, probability
         FROM {routed(MESSAGES)}),

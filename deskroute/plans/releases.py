@@ -16,7 +16,7 @@ from deskroute.operators.cleaning import with_clean_tokens
 from deskroute.operators.features import training_rows
 from deskroute.operators.history import closures
 from deskroute.operators.ordering import once_per_message
-from deskroute.operators.routing import predict, route_by
+from deskroute.operators.routing import predict, route, route_by
 from deskroute.plans.cleaning import monthly_words
 from deskroute.runtime.sizing import fetch_rows
 from deskroute.sources.model_store import ModelStore, Release
@@ -38,23 +38,25 @@ def planned_releases(tables: Tables) -> list[PlannedRelease]:
 
 
 def first_usable_release(tables: Tables) -> PlannedRelease | None:
-    """The earliest release that has a training row to learn from."""
+    """The first release to serve, among those that have a training row to learn from."""
     (oldest,) = training_rows(tables.labeled()).agg(F.unix_micros(F.min("created_at"))).first()
     usable = (r for r in planned_releases(tables) if oldest is not None and oldest < r.corpus_until)
-    return next(usable, None)
+    return min(usable, key=lambda r: (r.released_at, -r.model_version), default=None)
 
 
 def _cutoffs(releases: Sequence[PlannedRelease]) -> list[int]:
     return sorted({release.corpus_until for release in releases})
 
 
-def fit_releases(tables: Tables) -> dict[PlannedRelease, Model]:
-    """The model of every release that has training rows, in serving order.
+def fit_releases(
+    tables: Tables, releases: Sequence[PlannedRelease] | None = None
+) -> dict[PlannedRelease, Model]:
+    """The model of every release, or of the given ones, that has training rows; in serving order.
 
     The cut-offs divide the corpus into periods. One pass counts the terms of each, and a release's
     model follows from the sum of the periods before its cut-off.
     """
-    releases = planned_releases(tables)
+    releases = planned_releases(tables) if releases is None else releases
     cutoffs = _cutoffs(releases)
     needed = F.col("created_at") < F.timestamp_micros(F.lit(max(cutoffs, default=0)))
     period = marks_reached("created_at", cutoffs)
@@ -75,6 +77,18 @@ def publish_releases(store: ModelStore, models: Mapping[PlannedRelease, Model])
     )
 
 
+def route_early_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the tickets that came before any model, with the first release that came to serve."""
+    tables = Tables(spark, data_dir)
+    first = first_usable_release(tables)
+    model = fit_releases(tables, [first])[first] if first else None
+    released_at = F.timestamp_micros(F.lit(first.released_at if first else 0))
+    early = tables.incoming().where(F.col("received_at") < released_at)
+    version = F.lit(first.model_version if first else None).cast("long").alias("model_version")
+    routed = route(early, model, tables.stop_list())
+    return routed.select("message_id", "id", version, "assignee", "probability")
+
+
 def model_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every message with the last two releases and count the moves between assignees."""
     tables = Tables(spark, data_dir)

@@ -26,6 +26,15 @@ SERVED_TICKETS = scored(
     _TRAINING,
 )
 
+_EARLY_TICKETS = f"""(SELECT message_id, id, model_version AS model, clean AS text
+    FROM {cleaned("incoming_tickets")}
+    JOIN (SELECT * FROM {USABLE_RELEASES} ORDER BY released_at, model_version DESC LIMIT 1)
+        ON received_at < released_at)"""
+
+ROUTE_EARLY_TICKETS = f"""
+SELECT message_id, id, model AS model_version, choice AS assignee, probability
+FROM {scored(_EARLY_TICKETS, _TRAINING)}"""
+
 _UNDER_LAST_TWO = f"""(SELECT message_id, age, model_version AS model, clean AS text
     FROM {cleaned(MESSAGES)} JOIN {USABLE_RELEASES} ON age <= 2)"""
 

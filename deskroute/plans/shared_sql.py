@@ -157,7 +157,7 @@ def naive_bayes(
         FROM asked JOIN classes USING (model)
         LEFT JOIN (SELECT text_id, assignee, fsum(effect) AS effect FROM effects GROUP BY ALL)
             USING (text_id, assignee)),
-    ranking AS (SELECT model, text_id, assignee,
+    ranking AS (SELECT model, text_id, assignee, behind,
             row_number() OVER (PARTITION BY text_id
                 ORDER BY round(behind, 10), tie_order, assignee)::INT AS place,
             exp(-behind) / sum(exp(-behind)) OVER (PARTITION BY text_id) AS probability

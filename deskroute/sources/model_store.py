@@ -88,6 +88,13 @@ class ModelStore:
         """Everything about a save but the parameters themselves."""
         return self._saves(saved.name).read(saved.number)
 
+    def file_report(self, saved: Saved, report: dict) -> None:
+        """Keep a build's measures beside the model that they describe."""
+        self._reports(saved.name).commit(saved.number, report)
+
+    def report(self, saved: Saved) -> dict:
+        return self._reports(saved.name).read(saved.number)
+
     def load(self, which: Saved | str) -> Model:
         """A particular save, or the newest under a name."""
         saved = which if isinstance(which, Saved) else self.find(which)
@@ -143,6 +150,9 @@ class ModelStore:
     def _saves(self, name: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.folder}/{name}/_saves")
 
+    def _reports(self, name: str) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/{name}/_reports")
+
 
 def _releases_in(commit: dict) -> list[Release]:
     return [Release(**r | {"saved": Saved(**r["saved"])}) for r in commit.get("releases", [])]

@@ -7,7 +7,7 @@ from deskroute.models.base import Model
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.messages import REPLY, conform, open_replies, reply_payload
-from deskroute.operators.routing import flatten, route_by
+from deskroute.operators.routing import flatten, is_row_wise, route_by
 from deskroute.plans.routing import store_with_model
 from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import INSTANT, LONG, TEXT, TICKET_MESSAGE, record
@@ -18,26 +18,33 @@ _REPLIES, _QUARANTINE, _UNROUTED = "replies", "quarantine", "unrouted"
 _QUARANTINED = record(message_id=LONG, received_at=INSTANT, payload=TEXT, problem=TEXT)
 
 
+def responses(messages: DataFrame, model: Model | None, stop_list: StopList) -> DataFrame:
+    """One outgoing message per new-ticket message, with the ``topic`` that it belongs to.
+
+    A routed ticket goes to ``replies``. An unreadable message goes to ``quarantine`` as it came,
+    with its ``problem``, and without a model a sound one goes to ``unrouted``.
+    """
+    tickets = conform(messages).withColumn("sound", F.col("problem").isNull().cast("int"))
+    routed = route_by(tickets, "sound", {1: model} if model else {}, stop_list)
+    sound = F.col("sound") == 1
+    answered = sound & F.lit(model is not None)
+    return routed.select(
+        "message_id",
+        "received_at",
+        F.when(answered, REPLY).otherwise(F.col("kind")).alias("kind"),
+        F.when(answered, reply_payload()).otherwise(F.col("payload")).alias("payload"),
+        "problem",
+        F.when(answered, _REPLIES).when(sound, _UNROUTED).otherwise(_QUARANTINE).alias("topic"),
+    )
+
+
 class ReplyOutbox(Outbox):
     """The replies to new-ticket messages, and the messages that could not be answered."""
 
     def answer(self, messages: DataFrame, model: Model | None, stop_list: StopList) -> None:
         """Reply to the messages that have arrived since the last run. Other kinds are skipped."""
-
-        def process(rows: DataFrame) -> DataFrame:
-            tickets = conform(rows).withColumn("sound", F.col("problem").isNull().cast("int"))
-            routed = route_by(tickets, "sound", {1: model} if model else {}, stop_list)
-            sound = F.col("sound") == 1
-            answered = sound & F.lit(model is not None)
-            topic = F.when(answered, _REPLIES).when(sound, _UNROUTED).otherwise(_QUARANTINE)
-            return routed.select(
-                *("message_id", "received_at", "problem"),
-                F.when(answered, REPLY).otherwise(F.col("kind")).alias("kind"),
-                F.when(answered, reply_payload()).otherwise(F.col("payload")).alias("payload"),
-                topic.alias("topic"),
-            )
-
-        self.publish(messages, process, stop_list.row_wise and (model is None or model.row_wise))
+        row_wise = is_row_wise(model, stop_list)
+        self.publish(messages, lambda rows: responses(rows, model, stop_list), row_wise)
 
     def replies(self) -> DataFrame:
         """Messages whose JSON payload holds the routed ticket and its probability."""

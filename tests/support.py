@@ -21,9 +21,9 @@ START = datetime(2024, 7, 1, tzinfo=UTC)
 
 
 def start_spark(shared_folder: Path) -> SparkSession:
-    """A local session. Its time zone is an awkward one, since no result may depend on it."""
+    """A local session that retries a task once, in a time zone that no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -77,6 +77,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Mapping]) -> list[dict]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return table.to_pylist() if isinstance(table, pa.Table) else [dict(row) for row in table]

@@ -7,6 +7,8 @@ import pytest
 
 from deskroute.errors import EmptyCorpus, InvalidCorpus, UnknownAlgorithm
 from deskroute.models.algorithms import ALGORITHMS
+from deskroute.models.naive_bayes import NaiveBayes
+from deskroute.operators.cleaning import StopList, summarize
 from deskroute.operators.metrics import MEASURES
 from deskroute.plans import builds, evaluation, evaluation_sql, inspection, routing
 from deskroute.plans.shared_sql import CLOSURES, LABELS, class_counts, measures
@@ -81,6 +83,7 @@ def test_a_stopped_build_leaves_the_served_model(spark, store, monkeypatch):
     corpus = frame(spark, plain_corpus(), TICKET).select("description", "assignee")
     first = builds.retrain(lambda: corpus, store)
     assert first.cv_f_measure > 0.6
+    assert store.report(first.saved) == first.report()
 
     def stop(*_):
         raise InterruptedError
@@ -92,6 +95,14 @@ def test_a_stopped_build_leaves_the_served_model(spark, store, monkeypatch):
     assert store.load_served().class_sizes == first.model.class_sizes
 
 
+def test_a_stop_list_makes_the_build_learn_cleaned_text(spark, store):
+    corpus = frame(spark, [ticket(1, "The LEAK!", "water"), ticket(2, "tree", "parks")], TICKET)
+    stop_list = StopList(["the"])
+    built = builds.retrain(lambda: corpus, store, stop_list=stop_list)
+    expected = NaiveBayes().fit(summarize(corpus, stop_list))
+    assert (built.model.coefficients == expected.coefficients).all()
+
+
 @pytest.mark.parametrize("algorithm", ALGORITHMS)
 def test_one_training_row_is_enough(spark, store, algorithm):
     built = builds.retrain(lambda: frame(spark, [ticket(1, " ", "")], TICKET), store, algorithm)

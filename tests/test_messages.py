@@ -4,11 +4,17 @@ import json
 import re
 from datetime import UTC, datetime
 
+from pyspark.sql.types import StructType
+
+from deskroute.models.naive_bayes import NaiveBayes
+from deskroute.operators.cleaning import StopList
 from deskroute.operators.messages import conform
 from deskroute.plans.intake import Intake, conform_tickets
 from deskroute.plans.routing_sql import ROUTE_TICKETS
 from deskroute.schemas import TICKET, TICKET_MESSAGE
-from deskroute.streaming.replies import stream_route_messages
+from deskroute.sources.broker import from_records, to_records
+from deskroute.streaming.replies import responses, stream_route_messages
+from tests.awkward import ticket
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, write_tables
 
 BAD_PAYLOADS = [
@@ -118,3 +124,31 @@ def test_replies_hold_the_routed_tickets(spark, data_dir, tmp_path):
         FROM ({ROUTE_TICKETS})"""
     expected = run_sql(sql, write_tables(tmp_path, incoming_tickets=sound, **kept))
     assert_same_rows(stream_route_messages(spark, data_dir), expected)
+
+
+def test_broker_records_are_answered_with_records(spark):
+    def given(partition, offset, value, headers):
+        place = {"partition": partition, "offset": offset, "timestamp": at(hours=1)}
+        return {**place, "value": value, "headers": headers}
+
+    new_ticket = [{"key": "trace", "value": b"x"}, {"key": "kind", "value": b"NewTicket"}]
+    rows = [
+        given(0, 1, '{"id": 7, "title": "é"}'.encode(), new_ticket),
+        given(1, 1, b"{", new_ticket),
+        given(1, 2, b"{}", None),
+        given(1, 3, b"{}", []),
+    ]
+    schema = StructType.fromDDL(
+        "partition int, offset bigint, timestamp timestamp, value binary,"
+        "headers array<struct<key: string, value: binary>>"
+    )
+    model = NaiveBayes().fit(frame(spark, [ticket(1, "leak", "water")], TICKET))
+    answers = to_records(responses(from_records(frame(spark, rows, schema)), model, StopList()))
+    reply, refused = rows_of(answers.orderBy("key"))
+    assert (reply["topic"], reply["key"]) == ("tickets.replies", "65536")
+    assert reply["headers"] == [{"key": "kind", "value": b"NewTicketWithProbability"}]
+    created = "2024-07-01T01:00:00.000000Z"
+    routed = {"id": 7, "assignee": "water", "createdAt": created, "title": "é"}
+    assert json.loads(reply["value"]) == {"ticket": routed, "probability": 1.0}
+    assert (refused["topic"], refused["value"]) == ("tickets.quarantine", "{")
+    assert refused["headers"][1] == {"key": "problem", "value": b"bad_payload"}

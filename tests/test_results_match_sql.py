@@ -2,11 +2,13 @@
 
 import importlib
 import pkgutil
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import deskroute
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 
 def stated_jobs():
@@ -16,11 +18,22 @@ def stated_jobs():
             jobs = importlib.import_module(found.name.removesuffix("_sql"))
             for name, sql in vars(importlib.import_module(found.name)).items():
                 job = getattr(jobs, name.lower(), None)
-                if name.isupper() and getattr(job, "__module__", None) == jobs.__name__:
-                    if not name.startswith("_"):
-                        yield pytest.param(job, sql, id=name.lower())
+                is_own = getattr(job, "__module__", None) == jobs.__name__
+                if is_own and re.fullmatch("[A-Z][A-Z_]*", name):
+                    yield pytest.param(job, sql, id=name.lower())
 
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+def test_job_matches_its_sql(spark, data_dirs, job, sql):
+    def check(tables: str) -> None:
+        try:
+            result = job(spark, data_dirs[tables])
+            assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(result))
+            assert_matches_sql(result, sql, data_dirs[tables])
+        except Exception as error:
+            error.add_note(f"on the tables {tables!r}")
+            raise
+
+    # On tables this small the time goes into planning, which threads can overlap.
+    with ThreadPoolExecutor(len(data_dirs)) as pool:
+        list(pool.map(check, data_dirs))

@@ -170,3 +170,27 @@ def test_command_line_lists_and_runs_jobs(spark, awkward, capsys):
     assert cli.main(["run", "--job", "label_index", "--data", awkward]) == 0
     assert "roads" in capsys.readouterr().out
     assert cli.main(["run", "--job", "nothing", "--data", awkward]) == 1
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("validate --source {labeled} --output {out}", "findings"),
+        ("merge-closed --source {labeled} --tickets {feed} {updates} --output {out}", "labeled"),
+        ("upsert --source {feed} {router} --output {out}", "current"),
+        ("monitor --source {feed} {updates} {router} --output {out}", "accuracy/accuracy"),
+        ("learn --source {labeled} --models {out}/models --progress {out}", "counts"),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_commands_fill_their_tables(spark, awkward, store, tmp_path, command, table):
+    store.publish(store.save("router", NaiveBayes().fit(frame(spark, plain_corpus(), TICKET))))
+    line = command.format(
+        labeled=f"{awkward}/labeled_tickets.parquet",
+        feed=f"{awkward}/incoming_tickets.parquet",
+        updates=f"--updates {awkward}/ticket_updates.parquet",
+        router=f"--models {store.folder} --stop-words {awkward}/stop_words.parquet",
+        out=tmp_path / "out",
+    )
+    assert cli.main(line.split()) == 0
+    assert not VersionedTable(spark, f"{tmp_path}/out/{table}").read().isEmpty()
