@@ -18,10 +18,21 @@ from deskroute.operators.history import closures
 from deskroute.operators.ordering import once_per_message
 from deskroute.operators.routing import predict, route, route_by
 from deskroute.plans.cleaning import monthly_words
-from deskroute.runtime.sizing import fetch_rows
+from deskroute.runtime.sizing import fetch_rows, local_frame
+from deskroute.schemas import DOUBLE, LONG, TEXT, record
 from deskroute.sources.model_store import ModelStore, Release
 from deskroute.sources.tables import Tables
 
+_MOVE = record(
+    old_assignee=TEXT,
+    new_assignee=TEXT,
+    old_version=LONG,
+    new_version=LONG,
+    messages=LONG,
+    mean_old_probability=DOUBLE,
+    mean_new_probability=DOUBLE,
+)
+
 
 class PlannedRelease(NamedTuple):
     """A row of the release table, its times in microseconds. Sorting gives the serving order."""
@@ -37,10 +48,15 @@ def planned_releases(tables: Tables) -> list[PlannedRelease]:
     return sorted(PlannedRelease(**row) for row in rows)
 
 
-def first_usable_release(tables: Tables) -> PlannedRelease | None:
-    """The first release to serve, among those that have a training row to learn from."""
+def usable_releases(tables: Tables) -> list[PlannedRelease]:
+    """The releases that have a training row to learn from."""
     (oldest,) = training_rows(tables.labeled()).agg(F.unix_micros(F.min("created_at"))).first()
-    usable = (r for r in planned_releases(tables) if oldest is not None and oldest < r.corpus_until)
+    return [r for r in planned_releases(tables) if oldest is not None and oldest < r.corpus_until]
+
+
+def first_usable_release(tables: Tables) -> PlannedRelease | None:
+    """The first release that comes to serve; of simultaneous ones, only the last does."""
+    usable = usable_releases(tables)
     return min(usable, key=lambda r: (r.released_at, -r.model_version), default=None)
 
 
@@ -92,9 +108,12 @@ def route_early_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every message with the last two releases and count the moves between assignees."""
     tables = Tables(spark, data_dir)
-    versions = [(release.model_version, model) for release, model in fit_releases(tables).items()]
-    (old_version, old), (new_version, new) = [(0, None), (0, None), *versions][-2:]
-    cleaned = with_clean_tokens(tables.incoming().where(F.lit(old is not None)), tables.stop_list())
+    last_two = usable_releases(tables)[-2:]
+    if len(last_two) < 2:
+        return local_frame(spark, [], _MOVE)
+    old, new = fit_releases(tables, last_two).values()
+    old_version, new_version = (release.model_version for release in last_two)
+    cleaned = with_clean_tokens(tables.incoming(), tables.stop_list())
     choices = [
         F.col(f"{side}.{field}").alias(f"{side}_{field}")
         for side in ("old", "new")

@@ -1,4 +1,4 @@
-"""Steps whose method depends on how large a frame is. All local reads pass through here."""
+"""Steps whose method depends on how large a frame is."""
 
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deskroute.errors import DeskrouteError
+from deskroute.runtime.workspace import materialize
 from deskroute.sources.database import Database, read_labeled
 
 
@@ -38,8 +39,9 @@ def labeled_source(source: str) -> str | Database:
 
 
 def open_labeled(spark: SparkSession, source: str | Database) -> DataFrame:
+    """The labelled table. A database is read once into a snapshot, which retried tasks reread."""
     if isinstance(source, Database):
-        return read_labeled(spark, source)
+        return materialize(read_labeled(spark, source), "labeled")
     return spark.read.parquet(source)
 
 
