@@ -16,7 +16,6 @@ from deskroute import plans, streaming
 from deskroute.errors import DeskrouteError, ModelNotFound
 from deskroute.models.algorithms import ALGORITHMS, DEFAULT_ALGORITHM
 from deskroute.models.base import Model
-from deskroute.operators.routing import route
 from deskroute.plans.assignments import Assignments
 from deskroute.plans.builds import retrain
 from deskroute.plans.corpus import merge_closures, validate
@@ -142,11 +141,13 @@ def _learn(spark: SparkSession, args: Arguments) -> None:
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
-    """Keep the tables of hourly load, reporter bursts and daily accuracy current."""
-    tickets = stream_files(spark, args.source, INCOMING_TICKET)
-    scored = route(tickets, _model(spark, args), read_stop_list(spark, args.stop_words))
+    """Follow the output of 'stream' or 'serve': hourly load, reporter bursts, daily accuracy."""
+    routed = TicketOutbox(spark, args.source).follow_routed()
     updates = stream_files(spark, args.updates, TICKET_UPDATE)
-    monitoring.update_all(scored, updates, args.output)
+    monitoring.update_assignee_load(routed, f"{args.output}/load")
+    monitoring.update_routing_accuracy(routed, updates, f"{args.output}/accuracy")
+    bursts = monitoring.update_reporter_bursts(routed, f"{args.output}/bursts")
+    replace_table(bursts, f"{args.output}/bursts/table")
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
@@ -186,7 +187,7 @@ _COMMANDS = {
     "answer": (_answer, "source models [name] stop-words output progress [every]"),
     "ingest": (_ingest, "source output [every]"),
     "learn": (_learn, "source models progress [every]"),
-    "monitor": (_monitor, "source updates models [name] stop-words output [every]"),
+    "monitor": (_monitor, "source updates output [every]"),
     "serve": (_serve, "settings [every]"),
     "run": (_run, "job data [output]"),
 }

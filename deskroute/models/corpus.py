@@ -20,6 +20,10 @@ from deskroute.runtime import limits
 from deskroute.runtime.sizing import fetch, fetch_within
 from deskroute.runtime.workspace import materialize
 
+# Each task of a training pass sends sums of the model's size, so tasks are made few and long.
+_TASKS_PER_CORE = 4
+_LEAST_TICKETS_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class Split:
@@ -137,14 +141,19 @@ class Corpus:
         Labels are those of the whole corpus. A row that a live source has gained since they were
         counted is left out if its assignee is new.
         """
-        names = constant_array(self.counts(hashing).class_sizes(), "string")
-        return self.rows.select(
-            first_position(names, F.col("assignee")).alias("label"),
+        sizes = self.counts(hashing).class_sizes()
+        tasks = min(
+            _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism,
+            sum(sizes.values()) // _LEAST_TICKETS_PER_TASK + 1,
+        )
+        numbered = self.rows.select(
+            first_position(constant_array(list(sizes), "string"), F.col("assignee")).alias("label"),
             "part",
             "row_key",
             sparse_indices(hashing.column).alias("buckets"),
             sparse_values(hashing.column).alias("counts"),
-        ).where(F.col("label") >= 0)
+        )
+        return numbered.where(F.col("label") >= 0).coalesce(tasks)
 
     def written(self) -> "Corpus":
         """The corpus as a table in the shared folder, for results that outlive the call."""

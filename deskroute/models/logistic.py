@@ -33,10 +33,6 @@ _LARGEST_SHARE = 1 - 1e-12
 # A regression under way holds about this many vectors of the model's width.
 _VECTORS_WHILE_FITTING = 20
 
-# Every task sends a full gradient, so tasks are made few and long rather than many and short.
-_TASKS_PER_CORE = 2
-_LEAST_TICKETS_PER_TASK = 5_000
-
 
 @dataclass(frozen=True)
 class Question:
@@ -137,11 +133,7 @@ class OneVsRest(Learner):
             _Fit(self, sizes[q.split][q.assignee], sum(sizes[q.split].values()), idf[q.split])
             for q in questions
         ]
-        tasks = min(
-            _TASKS_PER_CORE * corpus.spark.sparkContext.defaultParallelism,
-            sum(counts.class_sizes().values()) // _LEAST_TICKETS_PER_TASK + 1,
-        )
-        rows = corpus.numbered(self.hashing).coalesce(tasks)
+        rows = corpus.numbered(self.hashing)
         while trials := [
             kernels.Trial(index, labels[question.assignee], parts[question.split], *fit.trial())
             for index, (question, fit) in enumerate(zip(questions, fits, strict=True))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.errors import EmptyCorpus
-from deskroute.models.base import Learner, Model
+from deskroute.models.base import Model
 from deskroute.models.corpus import EVERYTHING, Corpus, Split
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.models.tree_growth import DecisionTree, RandomForest
@@ -48,11 +48,11 @@ def route_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(route_backlog(tables.incoming(), model, tables.stop_list(), output))
 
 
-def store_with_model(tables: Tables, learner: Learner) -> ModelStore:
-    """A new store that serves the learner's model of all training rows, if there are any."""
-    store = ModelStore(tables.spark, new_folder(tables.spark, "models"))
-    if model := learner.fit(tables.training_rows()):
-        store.publish(store.save(learner.algorithm, model))
+def store_serving(spark: SparkSession, model: Model | None) -> ModelStore:
+    """A new store that holds and serves the model, if there is one."""
+    store = ModelStore(spark, new_folder(spark, "models"))
+    if model:
+        store.publish(store.save(model.algorithm, model))
     return store
 
 
@@ -66,13 +66,15 @@ def route_with_served_model(tables: Tables, store: ModelStore) -> DataFrame:
 def route_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a decision tree, load it again and route the incoming tickets with it."""
     tables = Tables(spark, data_dir)
-    return route_with_served_model(tables, store_with_model(tables, DecisionTree()))
+    store = store_serving(spark, DecisionTree().fit(tables.training_rows()))
+    return route_with_served_model(tables, store)
 
 
 def route_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a random forest, load it again and route the incoming tickets with it."""
     tables = Tables(spark, data_dir)
-    return route_with_served_model(tables, store_with_model(tables, RandomForest()))
+    store = store_serving(spark, RandomForest().fit(tables.training_rows()))
+    return route_with_served_model(tables, store)
 
 
 def route_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:

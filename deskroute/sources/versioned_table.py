@@ -50,6 +50,11 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*paths).select(*schema.names)
 
+    def stream(self, partition: object, schema: StructType) -> DataFrame:
+        """One partition of an append-only table as a stream, up to this version."""
+        paths = self._folders.get(str(partition), ["none"])
+        return self._spark.readStream.schema(schema).parquet(f"{self._data}/{{{','.join(paths)}}}")
+
     @property
     def next_increment(self) -> int:
         """One more than the last ``increment`` that a write has named."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskroute.functions.times import utc_day, utc_week
-from deskroute.operators.ordering import except_keys
+from deskroute.operators.ordering import except_keys, latest_per_key
 from deskroute.runtime.sizing import distinct_values
 
 
@@ -68,6 +68,11 @@ class Journal:
         """All rows of some days, old and new."""
         return self._select(_within(days))
 
+    def as_first_delivered(self, days: Iterable[date]) -> DataFrame:
+        """Each message of some days once. A later copy may have been routed by another model."""
+        rows = self._rows.where(_within(days)).withColumn("seniority", -F.col("increment"))
+        return latest_per_key(rows, "message_id", ["seniority"]).select(*self.new.columns)
+
     def first_deliveries(self) -> DataFrame:
         """The new rows whose ``message_id`` has not been seen before, each once.
 

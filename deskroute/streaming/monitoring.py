@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from deskroute.functions.times import DAY, utc_hour, utc_month
 from deskroute.operators.history import is_closing
 from deskroute.operators.ordering import with_next_event
-from deskroute.operators.routing import UNSURE_BELOW, route
+from deskroute.operators.routing import UNSURE_BELOW, is_row_wise, route
 from deskroute.plans.routing import default_model
 from deskroute.runtime.sizing import distinct_values
 from deskroute.runtime.workspace import new_folder
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import VersionedTable
-from deskroute.streaming.journal import Journal, drain, is_one_of
+from deskroute.streaming.journal import Journal, is_one_of
+from deskroute.streaming.routing import route_feed
 
 # How long after a message a closing still counts as the verdict on its routing.
 VERDICT_DAYS = 14
@@ -26,7 +27,7 @@ VERDICT_DAYS = 14
 
 def update_assignee_load(routed: DataFrame, folder: str) -> DataFrame:
     """Messages per assignee and hour of creation, and how many of them the model was unsure of."""
-    table = VersionedTable(routed.sparkSession, f"{folder}/load", "month")
+    table = VersionedTable(routed.sparkSession, f"{folder}/table", "month")
     narrow = routed.select("message_id", "received_at", "created_at", "assignee", "probability")
     journal = Journal.catch_up(narrow, f"{folder}/journal", table.next_increment, "received_at")
     rows = journal.first_deliveries().select(
@@ -93,12 +94,9 @@ def update_reporter_bursts(routed: DataFrame, folder: str) -> DataFrame:
 
 
 def daily_accuracy(messages: DataFrame, closings: DataFrame) -> DataFrame:
-    """Per ``received_day``, how many messages were judged by a closing in time, and how."""
-    points = (
-        messages.distinct()
-        .groupBy("id", F.col("received_at").alias("at"), "day", "assignee")
-        .agg(F.count("*").alias("sent"))
-    )
+    """Per ``received_day``, how many distinct messages a closing judged in time, and how."""
+    alike = messages.groupBy("id", F.col("received_at").alias("at"), "day", "assignee")
+    points = alike.agg(F.count("*").alias("sent"))
     events = closings.select(
         F.col("ticket_id").alias("id"), F.col("updated_at").alias("at"), "update_id", "assignee"
     )
@@ -122,7 +120,7 @@ def update_routing_accuracy(routed: DataFrame, updates: DataFrame, folder: str)
     A run works out again just the days that its new rows can affect: those of new messages, and
     the two weeks before each new closing. It does not matter which stream delivers first.
     """
-    table = VersionedTable(routed.sparkSession, f"{folder}/accuracy")
+    table = VersionedTable(routed.sparkSession, f"{folder}/table")
     choices = routed.select("message_id", "received_at", "id", "assignee")
     closed = updates.where(is_closing()).select("update_id", "updated_at", "ticket_id", "assignee")
     increment = table.next_increment
@@ -132,28 +130,18 @@ def update_routing_accuracy(routed: DataFrame, updates: DataFrame, folder: str)
     days = {*messages.new_days, *(day - back for day in closings.new_days for back in reach)}
     if days or not table.version:
         following = {day + ahead for day in days for ahead in reach}
-        fresh = daily_accuracy(messages.on_days(days), closings.on_days(following))
+        fresh = daily_accuracy(messages.as_first_delivered(days), closings.on_days(following))
         unaffected = table.read(default_schema=fresh.schema).where(~is_one_of("received_day", days))
         table.replace(unaffected.unionByName(fresh).hint("rebalance"), increment=increment)
     return table.read()
 
 
-def update_all(routed: DataFrame, updates: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """All three tables. The choices are written once, so that no ticket is scored three times."""
-    choices = routed.select(
-        "message_id", "received_at", "id", "reporter", "created_at", "assignee", "probability"
-    )
-    drain(choices, f"{folder}/choices", f"{folder}/progress")
-    written = routed.sparkSession.readStream.schema(choices.schema).parquet(f"{folder}/choices")
-    return {
-        "load": update_assignee_load(written, f"{folder}/load"),
-        "bursts": update_reporter_bursts(written, f"{folder}/bursts"),
-        "accuracy": update_routing_accuracy(written, updates, f"{folder}/accuracy"),
-    }
-
-
 def _routed_stream(tables: Tables) -> DataFrame:
-    return route(tables.stream("incoming_tickets"), default_model(tables), tables.stop_list())
+    """The ticket stream routed on the fly, or by way of an outbox if that takes a join."""
+    model, stop_list = default_model(tables), tables.stop_list()
+    if is_row_wise(model, stop_list):
+        return route(tables.stream("incoming_tickets"), model, stop_list)
+    return route_feed(tables, model).follow_routed()
 
 
 def stream_assignee_load(spark: SparkSession, data_dir: str) -> DataFrame:

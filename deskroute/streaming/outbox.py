@@ -19,11 +19,12 @@ class Outbox:
     """Results in ``output``, one folder per topic, with the stream's position in ``progress``.
 
     All topics are written by one query, so every input row ends up under exactly one of them,
-    whatever stops and restarts happen. Published rows are never rewritten.
+    whatever stops and restarts happen. Published rows are never rewritten. Only the publisher needs
+    ``progress``, which by default lies inside ``output``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str):
-        self._spark, self._progress = spark, progress
+    def __init__(self, spark: SparkSession, output: str, progress: str | None = None):
+        self._spark, self._progress = spark, progress or f"{output}/progress"
         self._live, self._caught_up = f"{output}/live", f"{output}/caught_up"
 
     def publish(
@@ -52,6 +53,12 @@ class Outbox:
             return live
         return live.unionByName(caught_up.read([topic]).select(*schema.names))
 
+    def follow(self, topic: str, schema: StructType) -> DataFrame:
+        """A topic as a stream, for jobs downstream. Open it anew for each of their runs."""
+        live = self._spark.readStream.schema(StructType([*schema, *_PLACE])).parquet(self._live)
+        caught_up = VersionedTable(self._spark, self._caught_up).stream(topic, schema)
+        return live.where(F.col("topic") == topic).select(*schema.names).unionByName(caught_up)
+
     def _read_live(self, topic: str, schema: StructType) -> DataFrame:
         rows = read_drained(self._spark, self._live, StructType([*schema, *_PLACE]))
         return rows.where(F.col("topic") == topic)

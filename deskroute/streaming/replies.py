@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.models.base import Model
-from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.messages import REPLY, conform, open_replies, reply_payload
 from deskroute.operators.routing import flatten, is_row_wise, route_by
-from deskroute.plans.routing import store_with_model
+from deskroute.plans.routing import default_model, store_serving
 from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import INSTANT, LONG, TEXT, TICKET_MESSAGE, record
 from deskroute.sources.tables import Tables
@@ -61,8 +60,7 @@ class ReplyOutbox(Outbox):
 
 def stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the message stream with the default model, and read the published replies back."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "replies")
-    model = store_with_model(tables, NaiveBayes()).load_served()
-    outbox = ReplyOutbox(spark, f"{folder}/output", f"{folder}/progress")
+    tables, outbox = Tables(spark, data_dir), ReplyOutbox(spark, new_folder(spark, "replies"))
+    model = store_serving(spark, default_model(tables)).load_served()
     outbox.answer(tables.stream("ticket_messages"), model, tables.stop_list())
     return flatten(open_replies(outbox.replies()), "kind")

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from deskroute.functions.arrays import constant_array
 from deskroute.functions.times import value_in_force
-from deskroute.models.base import Learner
+from deskroute.models.base import Model
 from deskroute.models.logistic import OneVsRest
-from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.routing import flatten, nest, route_by
 from deskroute.plans.releases import first_usable_release, fit_releases, publish_releases
-from deskroute.plans.routing import CHOICE_COLUMNS, store_with_model
+from deskroute.plans.routing import CHOICE_COLUMNS, default_model, store_serving
 from deskroute.runtime import limits
 from deskroute.runtime.sizing import distinct_values
 from deskroute.runtime.workspace import materialize, new_folder
@@ -120,36 +119,40 @@ class TicketOutbox(Outbox):
     def routed(self) -> DataFrame:
         return self.read(_ROUTED, PUBLISHED)
 
+    def follow_routed(self) -> DataFrame:
+        """The routed tickets as a stream of flat rows."""
+        return flatten(self.follow(_ROUTED, PUBLISHED), "received_at")
+
     def unrouted(self) -> DataFrame:
         """The tickets that no model served, unchanged and with probability 0."""
         return self.read(_UNROUTED, PUBLISHED)
 
 
-def _new_outbox(spark: SparkSession) -> TicketOutbox:
-    folder = new_folder(spark, "routing")
-    return TicketOutbox(spark, f"{folder}/output", f"{folder}/progress")
-
-
-def _route_feed_with(tables: Tables, learner: Learner) -> DataFrame:
-    store, outbox = store_with_model(tables, learner), _new_outbox(tables.spark)
+def route_feed(tables: Tables, model: Model | None) -> TicketOutbox:
+    """Store a model, and publish the whole ticket stream as routed by it from the store."""
+    store = store_serving(tables.spark, model)
+    outbox = TicketOutbox(tables.spark, new_folder(tables.spark, "routed"))
     tickets = tables.stream("incoming_tickets")
     outbox.route(tickets, store, tables.stop_list(), always(store.served()))
-    return flatten(outbox.routed())
+    return outbox
 
 
 def stream_route_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the stored default model on the ticket stream, and return what was published."""
-    return _route_feed_with(Tables(spark, data_dir), NaiveBayes())
+    tables = Tables(spark, data_dir)
+    return flatten(route_feed(tables, default_model(tables)).routed())
 
 
 def stream_route_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the stored one-vs-rest model on the ticket stream, with its normalized confidence."""
-    return _route_feed_with(Tables(spark, data_dir), OneVsRest()).select(*CHOICE_COLUMNS)
+    tables = Tables(spark, data_dir)
+    outbox = route_feed(tables, OneVsRest().fit(tables.training_rows()))
+    return flatten(outbox.routed()).select(*CHOICE_COLUMNS)
 
 
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the ticket stream while releases take over from each other."""
-    tables, outbox = Tables(spark, data_dir), _new_outbox(spark)
+    tables, outbox = Tables(spark, data_dir), TicketOutbox(spark, new_folder(spark, "routed"))
     store = ModelStore(spark, new_folder(spark, "models"))
     publish_releases(store, fit_releases(tables))
     outbox.route(tables.stream("incoming_tickets"), store, tables.stop_list())
@@ -159,7 +162,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_no_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the tickets that came before the first usable release, so that none is lost."""
-    tables, outbox = Tables(spark, data_dir), _new_outbox(spark)
+    tables, outbox = Tables(spark, data_dir), TicketOutbox(spark, new_folder(spark, "routed"))
     tickets, first = tables.stream("incoming_tickets"), first_usable_release(tables)
     if first:
         tickets = tickets.where(F.col("received_at") < F.timestamp_micros(F.lit(first.released_at)))

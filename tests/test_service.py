@@ -15,6 +15,7 @@ from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import stream_files
 from deskroute.sources.versioned_table import VersionedTable
 from deskroute.streaming.commands import BuildService, stream_build_commands
+from deskroute.streaming.monitoring_sql import STREAM_ROUTING_ACCURACY
 from deskroute.streaming.routing import TicketOutbox
 from deskroute.streaming.service import routing_service
 from tests.awkward import message, plain_corpus, ticket
@@ -144,7 +145,7 @@ def test_service_resumes_from_its_settings(spark, tmp_path):
     assert len({row["probability"] for row in rows if row["model_version"] == 1}) == 1
 
 
-def test_command_line_builds_loads_and_routes(spark, awkward, tmp_path, capsys):
+def test_command_line_builds_routes_and_monitors(spark, awkward, tmp_path, capsys):
     models = ["--models", str(tmp_path / "models")]
     feed = ["--source", f"{awkward}/incoming_tickets.parquet", *models]
     feed += ["--stop-words", f"{awkward}/stop_words.parquet"]
@@ -163,6 +164,11 @@ def test_command_line_builds_loads_and_routes(spark, awkward, tmp_path, capsys):
     published = TicketOutbox(spark, output, progress).routed()
     assert_matches_sql(flatten(published), ROUTE_TICKETS, awkward)
 
+    inputs = ["--source", output, "--updates", f"{awkward}/ticket_updates.parquet"]
+    assert cli.main(["monitor", *inputs, "--output", str(tmp_path)]) == 0
+    accuracy = VersionedTable(spark, f"{tmp_path}/accuracy/table").read()
+    assert_matches_sql(accuracy, STREAM_ROUTING_ACCURACY, awkward)
+
 
 def test_command_line_lists_and_runs_jobs(spark, awkward, capsys):
     assert cli.main(["jobs"]) == 0
@@ -178,7 +184,6 @@ def test_command_line_lists_and_runs_jobs(spark, awkward, capsys):
         ("validate --source {labeled} --output {out}", "findings"),
         ("merge-closed --source {labeled} --tickets {feed} {updates} --output {out}", "labeled"),
         ("upsert --source {feed} {router} --output {out}", "current"),
-        ("monitor --source {feed} {updates} {router} --output {out}", "accuracy/accuracy"),
         ("learn --source {labeled} --models {out}/models --progress {out}", "counts"),
     ],
     ids=lambda text: text.split()[0],

@@ -9,7 +9,7 @@ import pytest
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.routing import flatten, route
-from deskroute.plans.routing import default_model
+from deskroute.plans.routing import default_model, store_serving
 from deskroute.plans.shared_sql import MESSAGES, TICKET_COLUMNS, utc
 from deskroute.runtime import limits
 from deskroute.runtime.files import CommitLog
@@ -18,6 +18,7 @@ from deskroute.sources.model_store import ModelStore, Release
 from deskroute.sources.tables import Tables, stream_files
 from deskroute.streaming import monitoring, monitoring_sql, routing, routing_sql
 from deskroute.streaming.ingest import ingest, json_tickets
+from deskroute.streaming.journal import land
 from deskroute.streaming.learning import update_model
 from deskroute.streaming.replies import ReplyOutbox
 from tests.awkward import awkward_tables, message, ticket
@@ -109,6 +110,40 @@ def test_what_cannot_run_in_the_stream_is_caught_up_in_batch(spark, awkward, lim
     assert_matches_sql(routed, routing_sql.STREAM_MODEL_SWAP, awkward)
 
 
+def test_a_follower_sees_live_and_caught_up_rows_once(spark, awkward, tmp_path):
+    tables, feed = Tables(spark, awkward), tmp_path / "feed"
+    store = store_serving(spark, default_model(tables))
+    outbox = routing.TicketOutbox(spark, str(tmp_path / "out"))
+    for rows, inline_words in zip(thirds("incoming_tickets"), (2, 100, 2), strict=True):
+        deliver(feed, rows, INCOMING_TICKET)
+        with session_settings(spark, {limits.STOP_WORDS.setting: inline_words}):
+            stop_list = tables.stop_list()
+        tickets = stream_files(spark, str(feed), INCOMING_TICKET)
+        outbox.route(tickets, store, stop_list, routing.always(store.served()))
+        followed = land(outbox.follow_routed().drop("received_at"), str(tmp_path / "follower"))
+    assert_matches_sql(followed, routing_sql.STREAM_ROUTE_TICKETS, awkward)
+
+
+def test_monitoring_works_when_routing_takes_a_join(spark, awkward):
+    with session_settings(spark, {limits.STOP_WORDS.setting: 2}):
+        load = monitoring.stream_assignee_load(spark, awkward)
+    assert_matches_sql(load, monitoring_sql.STREAM_ASSIGNEE_LOAD, awkward)
+
+
+def test_a_redelivery_routed_elsewhere_counts_as_first_routed(spark, tmp_path):
+    routed, updates = tmp_path / "routed", tmp_path / "updates"
+    closing = {"update_id": 1, "ticket_id": 7, "assignee": "water"}
+    deliver(updates, [{**closing, "updated_at": at(days=1), "closed_at": at()}], TICKET_UPDATE)
+    for assignee in ("water", "roads"):
+        deliver(routed, [message(1, 7, "leak", assignee=assignee)], INCOMING_TICKET)
+        accuracy = monitoring.update_routing_accuracy(
+            stream_files(spark, str(routed), INCOMING_TICKET),
+            stream_files(spark, str(updates), TICKET_UPDATE),
+            str(tmp_path),
+        )
+    assert [(row["messages"], row["correct"]) for row in rows_of(accuracy)] == [(1, 1)]
+
+
 def test_each_message_is_answered_or_set_aside_once(spark, awkward, tmp_path):
     model, feed = default_model(Tables(spark, awkward)), tmp_path / "feed"
     outbox = ReplyOutbox(spark, str(tmp_path / "out"), str(tmp_path / "progress"))
