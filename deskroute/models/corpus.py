@@ -4,6 +4,7 @@ Cross-validation folds, release cut-offs and calendar quarters are all parts. A
 names the parts that one model learns from, and a learner fits all its splits together.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -89,10 +90,13 @@ class TermCounts:
 
     def idf(self, split: Split = EVERYTHING) -> np.ndarray:
         """``ln((tickets + 1) / (doc_freq + 1))`` for every bucket."""
-        return np.log((sum(self._tickets(split).values()) + 1) / (self.doc_freq(split) + 1))
+        return np.log((self._tickets(split).total() + 1) / (self.doc_freq(split) + 1))
 
-    def _tickets(self, split: Split) -> dict[str, int]:
-        return split.select(self._sizes).groupby("assignee")["doc_freq"].sum().to_dict()
+    def _tickets(self, split: Split) -> Counter[str]:
+        rows, tickets = split.select(self._sizes), Counter()
+        for assignee, count in zip(rows["assignee"], rows["doc_freq"], strict=True):
+            tickets[assignee] += count
+        return tickets
 
 
 class Corpus:

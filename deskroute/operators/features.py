@@ -40,7 +40,7 @@ def with_tokens(rows: DataFrame) -> DataFrame:
 
     Leading and inner empty tokens stay and trailing ones go; empty text is one empty token.
     """
-    return Tokenizer(inputCol="description", outputCol="tokens").transform(rows)
+    return Tokenizer(inputCol="description", outputCol="tokens").transform(rows.drop("tokens"))
 
 
 @dataclass(frozen=True)

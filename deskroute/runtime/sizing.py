@@ -1,5 +1,6 @@
 """Steps whose method depends on how large a frame is."""
 
+import math
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -14,6 +15,9 @@ from deskroute.runtime import limits
 from deskroute.runtime.files import Location
 from deskroute.runtime.limits import Limit
 
+# By default Spark cuts a file into pieces no smaller than this, however many cores are idle.
+_SMALLEST_SPLIT = 4 * 2**20
+
 # About a thousand tickets in Parquet; fewer are not worth a task of their own.
 _LEAST_BYTES_PER_TASK = 100_000
 
@@ -65,9 +69,11 @@ def spread(frame: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
     A stream has no size of its own and is judged by the batch scan that it is ``like``.
     """
-    scan, spark = frame if like is None else like, frame.sparkSession
-    splits, useful = scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    if 2 * splits <= useful and 0 < len(files := scan.inputFiles()) <= useful:
-        size = sum(Location(spark, unquote(path)).size() for path in files)
-        useful = min(useful, size // _LEAST_BYTES_PER_TASK)
-    return frame.repartition(useful) if 0 < 2 * splits <= useful else frame
+    spark = frame.sparkSession
+    files, cores = (like or frame).inputFiles(), spark.sparkContext.defaultParallelism
+    if not 0 < 2 * len(files) <= cores:
+        return frame
+    size = sum(Location(spark, unquote(path)).size() for path in files)
+    splits = max(len(files), math.ceil(size / _SMALLEST_SPLIT))
+    useful = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return frame.repartition(useful) if 2 * splits <= useful else frame

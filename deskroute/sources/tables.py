@@ -11,6 +11,8 @@ from deskroute.operators.features import training_rows, with_tokens
 from deskroute.runtime.files import Location
 from deskroute.runtime.sizing import spread
 
+_BATCH_BYTES_PER_CORE = 2**30
+
 
 def read_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
@@ -27,8 +29,11 @@ def stream_files(
 ) -> DataFrame:
     """The files that arrive in a folder, or one single file, as a stream.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    A large backlog is cut into batches, so that a restart does not begin it again. ``options`` go
+    to Spark's file source.
     """
+    batch_size = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {"maxBytesPerTrigger": str(batch_size), **options}
     source = _as_pattern(path) if Location(spark, path).is_file() else path
     stream = spark.readStream.format(file_format).schema(schema).options(**options).load(source)
     return spread(stream, like=read_files(spark, path, schema, file_format))

@@ -14,6 +14,7 @@ from deskroute.operators.routing import route
 from deskroute.plans import dispatch, monitoring, quality, releases
 from deskroute.plans.routing import default_model
 from deskroute.runtime.sizing import spread
+from deskroute.runtime.workspace import materialize
 from deskroute.sources.tables import Tables
 from tests.support import plan_of, rows_of, sample_dir
 
@@ -64,7 +65,8 @@ def test_busy_tickets_are_reduced_before_every_shuffle(spark, awkward):
 
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, awkward):
     cores = spark.sparkContext.defaultParallelism
-    wide, tiny = spark.range(0, 100, 1, cores), Tables(spark, awkward).labeled()
+    wide = materialize(spark.range(0, 100_000 * cores, 1, cores), "wide")
+    tiny = Tables(spark, awkward).labeled()
     assert spread(wide) is wide and spread(tiny) is tiny
     assert Tables(spark, sample_dir("sf0.01")).incoming().rdd.getNumPartitions() == min(cores, 3)
 
