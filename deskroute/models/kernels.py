@@ -8,6 +8,7 @@ NumPy and PyArrow but not this library.
 import math
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -174,14 +175,20 @@ def sum_log_losses(
     width = len(trials[0].weights)
     sums = np.zeros((len(trials), 2 + width))
     for batch in batches:
-        size, rows, buckets, counts = terms_of(batch["buckets"], batch["counts"])
-        labels, parts = batch["label"].to_numpy(), batch["part"].to_numpy()
-        for total, trial in zip(sums, trials, strict=True):
-            margins = trial.intercept + np.bincount(rows, counts * trial.weights[buckets], size)
-            signs = np.where(labels == trial.label, 1.0, -1.0)
-            losses = np.logaddexp(0, -signs * margins) * np.isin(parts, trial.parts)
-            errors = signs * np.expm1(-losses)
-            total[:2] += losses.sum(), errors.sum()
-            total[2:] += np.bincount(buckets, counts * errors[rows], width)
+        for parts, group in groupby(zip(sums, trials, strict=True), lambda pair: pair[1].parts):
+            own = batch.filter(np.isin(batch["part"].to_numpy(), parts))
+            terms, labels = terms_of(own["buckets"], own["counts"]), own["label"].to_numpy()
+            for total, trial in group:
+                total += _log_loss(terms, labels, trial)
     questions = pa.array([trial.question for trial in trials], pa.int32())
     yield pa.record_batch([questions, pa.array(list(sums))], ["question", "sums"])
+
+
+def _log_loss(terms: Terms, labels: np.ndarray, trial: Trial) -> np.ndarray:
+    size, rows, buckets, counts = terms
+    margins = trial.intercept + np.bincount(rows, counts * trial.weights[buckets], size)
+    signs = np.where(labels == trial.label, 1.0, -1.0)
+    losses = np.logaddexp(0, -signs * margins)
+    errors = signs * np.expm1(-losses)
+    by_weight = np.bincount(buckets, counts * errors[rows], len(trial.weights))
+    return np.concatenate([[losses.sum(), errors.sum()], by_weight])

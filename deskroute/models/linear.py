@@ -17,6 +17,7 @@ from deskroute.functions.arrays import first_position, let, sum_of
 from deskroute.models.base import Model
 from deskroute.operators.features import TICKET_BUCKET, Hashing, explode_terms
 from deskroute.runtime.sizing import fetch
+from deskroute.runtime.workspace import materialize
 
 NAIVE_BAYES = "naive-bayes"
 ONE_VS_REST = "one-vs-rest"
@@ -195,7 +196,8 @@ class TableModel(ScoringModel):
             .groupBy("text_key")
             .agg(F.sort_array(F.collect_list(F.struct("label", "score")))["score"].alias(output))
         )
-        return keyed.join(scored, "text_key", "left").drop("text_key")
+        # Once this side is a table, Spark can split the join for a text with very many copies.
+        return keyed.join(materialize(scored, "scores"), "text_key", "left").drop("text_key")
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         return self.table

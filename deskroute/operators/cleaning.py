@@ -9,6 +9,7 @@ from deskroute.functions.arrays import let
 from deskroute.functions.text import CHARACTER_RULES, or_empty, split_plain, without_words
 from deskroute.runtime import limits
 from deskroute.runtime.sizing import fetch_within
+from deskroute.runtime.workspace import materialize
 
 RULE_NAMES = (*(rule.__name__ for rule in CHARACTER_RULES), "remove_stopwords")
 
@@ -53,8 +54,9 @@ class JoinedStopList(StopList):
             .agg(F.collect_list("word").alias("found"))
         )
         unwanted = F.coalesce("found", F.array())
+        # Once this side is a table, Spark can split the join for a text with very many copies.
         return (
-            keyed.join(found, "text_key", "left")
+            keyed.join(materialize(found, "stop-words"), "text_key", "left")
             .withColumn(column, F.filter(column, lambda word: ~F.array_contains(unwanted, word)))
             .select(*frame.columns)
         )

@@ -7,7 +7,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskroute.functions.times import HOUR, periods_since_epoch
 from deskroute.runtime.workspace import materialize
 
 _FEWEST_SLICES, _MOST_SLICES = 64, 4096
@@ -137,31 +136,31 @@ def with_next_event(points: DataFrame, events: DataFrame, key: str, at: str) ->
     Both frames have the columns ``key`` and ``at``. ``event`` is a struct of the events' time and
     their other columns, which break ties in that order.
 
-    Points and events are never paired off, which would be quadratic for a busy key. They are
-    merged in time order within each key and hour, and a point with no later event in its own
-    hour takes the first one from a summary that has one row per key and hour.
+    Points and events are never paired off, which would be quadratic for a busy key. Time is cut
+    into slices with about equally many rows, and both are merged in order within each key and
+    slice. A point with no later event there takes the first one from a summary of the later slices.
     """
     details = [name for name in events.columns if name not in (key, at)]
     first_per_instant = (
         events.dropna(subset=key).groupBy(key, at).agg(F.min(F.struct(at, *details)).alias("event"))
     )
     timeline = points.unionByName(first_per_instant, allowMissingColumns=True).withColumns(
-        {"is_point": F.col("event").isNull(), "hour": periods_since_epoch(at, HOUR)}
+        {"is_point": F.col("event").isNull(), "micros": F.unix_micros(at)}
     )
-    timeline = materialize(timeline, "timeline")
-    later_hours = (
-        Window.partitionBy(key).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    timeline = _with_slice(materialize(timeline, "timeline"), "micros")
+    later_slices = (
+        Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
     )
-    hours = (
-        timeline.groupBy(key, "hour")
+    summary = (
+        timeline.groupBy(key, "slice")
         .agg(F.min("event").alias("event"))
-        .select(key, "hour", F.min("event").over(later_hours).alias("in_later_hour"))
-        .dropna(subset="in_later_hour")
+        .select(key, "slice", F.min("event").over(later_slices).alias("in_later_slice"))
+        .dropna(subset="in_later_slice")
     )
-    rest_of_hour = Window.partitionBy(key, "hour").orderBy(F.desc(at))
+    rest_of_slice = Window.partitionBy(key, "slice").orderBy(F.desc(at))
     return (
-        timeline.withColumn("event", F.min("event").over(rest_of_hour))
+        timeline.withColumn("event", F.min("event").over(rest_of_slice))
         .where("is_point")
-        .join(hours, [key, "hour"], "left")
-        .select(*points.columns, F.coalesce("event", "in_later_hour").alias("event"))
+        .join(summary, [key, "slice"], "left")
+        .select(*points.columns, F.coalesce("event", "in_later_slice").alias("event"))
     )

@@ -46,7 +46,7 @@ def test_exact_quantiles_with_many_equal_values(spark):
     assert_same_rows(exact_quantiles(values, ["key"], "value", levels), expected)
 
 
-def test_next_event_within_and_across_hours(spark):
+def test_next_event_is_the_first_at_or_after_each_point(spark):
     draw = random.Random(3)
 
     def rows(count):
