@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskroute.functions.arrays import constant_array, first_position
 from deskroute.models.corpus import EVERYTHING, Corpus, Split
-from deskroute.operators.features import Hashing, with_tokens
+from deskroute.operators.features import Hashing, training_rows, with_tokens
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,9 +87,9 @@ class Learner(ABC):
         """The model of a whole corpus; None if that is empty."""
         return self.fit_each(corpus, {"all": EVERYTHING}).get("all")
 
-    def fit(self, training_rows: DataFrame) -> Model | None:
-        """The model of rows of ``description`` and ``assignee``; None if there are none."""
-        corpus = Corpus.hashed(with_tokens(training_rows), [self.hashing])
+    def fit(self, labeled: DataFrame) -> Model | None:
+        """The model of a table's rows that have an ``assignee``; None if there are none."""
+        corpus = Corpus.hashed(with_tokens(training_rows(labeled)), [self.hashing])
         if self.single_pass:
             return self.fit_corpus(corpus)
         with corpus.cached():

@@ -58,15 +58,18 @@ class TermCounts:
         self.hashing = hashing
         self.spark = counts.sparkSession
         self._counts = counts
-        fetched = fetch_within(counts, limits.COUNT_CELLS)
-        self.cells = None if fetched is None else fetched.to_pandas()
+        self._fetched = fetch_within(counts, limits.COUNT_CELLS)
+        self.cells = None if self._fetched is None else self._fetched.to_pandas()
         margins = self._fetch_margins() if self.cells is None else self.cells
         is_size = margins["bucket"] == TICKET_BUCKET
         self._sizes, self._frequencies = margins[is_size], margins[~is_size]
 
     @cached_property
     def table(self) -> DataFrame:
-        return materialize(self._counts, "term-counts")
+        """The counts as a frame that can be read again without reading the corpus."""
+        if self._fetched is None:
+            return materialize(self._counts, "term-counts")
+        return self.spark.createDataFrame(self._fetched)
 
     def _fetch_margins(self) -> pd.DataFrame:
         only_for_sizes = F.when(F.col("bucket") == TICKET_BUCKET, F.col("assignee"))

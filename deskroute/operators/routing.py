@@ -1,6 +1,6 @@
 """Applying models to tickets. The same functions serve batches and streams."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from deskroute.schemas import DOUBLE, TEXT, TICKET, record
 # A routing with less confidence than this is worth a person's look.
 UNSURE_BELOW = 0.9
 
+# Columns that routing adds on its way. A ticket's own columns of these names are moved aside.
+_WORKING_COLUMNS = ("tokens", "text_key", "choice")
+
 _CHOICE = record(assignee=TEXT, probability=DOUBLE)
 
 
@@ -63,8 +66,8 @@ def route(tickets: DataFrame, model: Model | None, stop_list: StopList) -> DataF
     """
     if tickets.isStreaming and not is_row_wise(model, stop_list):
         raise TooLarge("this model or stop list needs a join; publish through an Outbox instead")
-    chosen = predict(with_clean_tokens(tickets, stop_list), model)
-    return _assign(chosen, tickets.columns).where(F.lit(model is not None))
+    routed = _assign(tickets, stop_list, lambda cleaned: predict(cleaned, model))
+    return routed.where(F.lit(model is not None))
 
 
 def route_by(
@@ -74,17 +77,21 @@ def route_by(
 
     A ticket that names no model is kept unchanged, with probability 0.
     """
-    chosen = predict_by(with_clean_tokens(tickets, stop_list), selector, models)
-    return _assign(chosen, tickets.columns)
+    return _assign(tickets, stop_list, lambda cleaned: predict_by(cleaned, selector, models))
 
 
-def _assign(chosen: DataFrame, columns: list[str]) -> DataFrame:
-    given = F.col("assignee") if "assignee" in columns else F.lit(None)
+def _assign(
+    tickets: DataFrame, stop_list: StopList, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    aside = {name: f"given_{name}" for name in _WORKING_COLUMNS}
+    given = F.col("assignee") if "assignee" in tickets.columns else F.lit(None)
     assigned = {
         "assignee": F.coalesce("choice.assignee", given),
         "probability": F.coalesce("choice.probability", F.lit(0.0)),
     }
-    return chosen.withColumns(assigned).select(*dict.fromkeys([*columns, *assigned]))
+    columns = list(dict.fromkeys([*tickets.columns, *assigned]))
+    chosen = choose(with_clean_tokens(tickets.withColumnsRenamed(aside), stop_list))
+    return chosen.withColumns(assigned).select(*(aside.get(c, c) for c in columns)).toDF(*columns)
 
 
 def nest(routed: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from deskroute.schemas import INT, TEXT, record
 from deskroute.sources.versioned_table import VersionedTable
 from deskroute.streaming.journal import drain, read_drained
 
-_DEFERRED = "deferred"
+DEFERRED = "deferred"
+
 _PLACE = record(topic=TEXT, increment=INT)
 
 
@@ -27,23 +28,21 @@ class Outbox:
         self._spark, self._progress = spark, progress or f"{output}/progress"
         self._live, self._caught_up = f"{output}/live", f"{output}/caught_up"
 
-    def publish(
-        self, stream: DataFrame, process: Callable[[DataFrame], DataFrame], row_wise: bool
-    ) -> None:
-        """Publish what ``process`` makes of all new rows; its output has a column ``topic``.
+    def publish(self, rows: DataFrame, catch_up: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish all new rows of a stream, each under the topic in its column ``topic``.
 
-        Work that is not ``row_wise``, such as scoring with a model too large for one task, cannot
-        run inside a stream. The rows are then landed as they are and processed as a batch.
+        Some work cannot be done inside a stream, such as scoring with a model too large for one
+        task. Rows marked :data:`DEFERRED` are handed to ``catch_up`` as a batch afterwards, and
+        what it makes of them is published in their place.
         """
         caught_up = VersionedTable(self._spark, self._caught_up, "topic")
         increment = caught_up.next_increment
-        rows = process(stream) if row_wise else stream.withColumn("topic", F.lit(_DEFERRED))
-        rows = rows.withColumn("increment", F.lit(increment))
-        drain(rows, self._live, self._progress, *_PLACE.names)
-        if Location(self._spark, f"{self._live}/topic={_DEFERRED}/increment={increment}").exists():
-            waiting = self._read_live(_DEFERRED, stream.schema)
+        stamped = rows.withColumn("increment", F.lit(increment))
+        drain(stamped, self._live, self._progress, *_PLACE.names)
+        if Location(self._spark, f"{self._live}/topic={DEFERRED}/increment={increment}").exists():
+            waiting = self._read_live(DEFERRED, rows.drop("topic").schema)
             waiting = waiting.where(F.col("increment") == increment).drop(*_PLACE.names)
-            caught_up.append(process(waiting), increment)
+            caught_up.append(catch_up(waiting), increment)
 
     def read(self, topic: str, schema: StructType) -> DataFrame:
         """All that has been published under a topic."""

@@ -11,7 +11,7 @@ from deskroute.plans.routing import default_model, store_serving
 from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import INSTANT, LONG, TEXT, TICKET_MESSAGE, record
 from deskroute.sources.tables import Tables
-from deskroute.streaming.outbox import Outbox
+from deskroute.streaming.outbox import DEFERRED, Outbox
 
 _REPLIES, _QUARANTINE, _UNROUTED = "replies", "quarantine", "unrouted"
 _QUARANTINED = record(message_id=LONG, received_at=INSTANT, payload=TEXT, problem=TEXT)
@@ -42,8 +42,11 @@ class ReplyOutbox(Outbox):
 
     def answer(self, messages: DataFrame, model: Model | None, stop_list: StopList) -> None:
         """Reply to the messages that have arrived since the last run. Other kinds are skipped."""
-        row_wise = is_row_wise(model, stop_list)
-        self.publish(messages, lambda rows: responses(rows, model, stop_list), row_wise)
+        if is_row_wise(model, stop_list):
+            live = responses(messages, model, stop_list)
+        else:
+            live = responses(messages, None, StopList()).replace(_UNROUTED, DEFERRED, "topic")
+        self.publish(live, lambda waiting: responses(waiting, model, stop_list))
 
     def replies(self) -> DataFrame:
         """Messages whose JSON payload holds the routed ticket and its probability."""

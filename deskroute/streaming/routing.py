@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.functions.arrays import constant_array
@@ -20,7 +20,7 @@ from deskroute.runtime.workspace import materialize, new_folder
 from deskroute.schemas import DOUBLE, INSTANT, LONG, TEXT, TICKET, record
 from deskroute.sources.model_store import ModelStore, Release, Saved
 from deskroute.sources.tables import Tables
-from deskroute.streaming.outbox import Outbox
+from deskroute.streaming.outbox import DEFERRED, Outbox
 
 PUBLISHED = record(
     message_id=LONG,
@@ -35,6 +35,9 @@ _ROUTED, _UNROUTED = "routed", "unrouted"
 _BEGINNING_OF_TIME = -(2**63)
 _NO_RELEASE = -1
 
+# Every run loads the live models anew, so their number is kept small.
+_LIVE_MODELS = 8
+
 
 def always(saved: Saved | None) -> list[Release]:
     """A schedule on which one stored model serves every ticket, however old."""
@@ -44,52 +47,64 @@ def always(saved: Saved | None) -> list[Release]:
 class ScheduledRouter:
     """Routes each ticket with the last of ``releases`` at or before its ``received_at``.
 
-    The model depends on the ticket alone, so a replay after a restart chooses the same one.
+    The model depends on the ticket alone, so a replay after a restart chooses the same one. Only
+    the recent models travel with the stream, however long the schedule grows. The odd ticket that
+    needs an older one is deferred.
     """
 
     def __init__(self, store: ModelStore, releases: Sequence[Release], stop_list: StopList):
-        self._store, self._stop_list = store, stop_list
-        self._releases = sorted(releases)
-        self._about = {saved: store.describe(saved) for saved in {r.saved for r in releases}}
-
-    @property
-    def row_wise(self) -> bool:
-        """Whether all the schedule's models can travel with a task together."""
-        weights = sum(about["weights_per_task"] for about in self._about.values())
-        return (
-            self._stop_list.row_wise
-            and all(about["row_wise"] for about in self._about.values())
-            and weights <= limits.MODEL_WEIGHTS.of(self._store.spark)
-        )
+        self._store, self._releases, self._stop_list = store, sorted(releases), stop_list
 
-    def route(self, tickets: DataFrame) -> DataFrame:
-        """The tickets as :data:`PUBLISHED`; those before all releases have no ``model_version``."""
-        changes = [(release.released_at, index) for index, release in enumerate(self._releases)]
-        release = F.coalesce(value_in_force("received_at", changes), F.lit(_NO_RELEASE))
-        tickets = tickets.withColumn("release", release.cast("int"))
-        if self.row_wise:
-            return self._route_with(tickets, range(len(self._releases)))
-        # Only the models that the batch needs are loaded, and only one at a time.
-        needed = distinct_values(tickets.where(F.col("release") != _NO_RELEASE), "release")
+    def route_live(self, tickets: DataFrame) -> DataFrame:
+        """A stream of tickets as :data:`PUBLISHED` rows with their ``topic``."""
+        routed = self._route(tickets, self._recent_releases())
+        left_out = (F.col("topic") == _UNROUTED) & (_serving(self._releases[:1]) != _NO_RELEASE)
+        return routed.withColumn("topic", F.when(left_out, DEFERRED).otherwise(F.col("topic")))
+
+    def catch_up(self, deferred: DataFrame) -> DataFrame:
+        """Route deferred rows, loading just the models that they need, one at a time."""
+        tickets, serving = flatten(deferred, "received_at"), _serving(self._releases)
         routed = (
-            materialize(self._route_with(tickets.where(F.col("release") == i), [i]), "routed")
-            for i in needed
+            materialize(self._route(tickets.where(serving == i), [self._releases[i]]), "routed")
+            for i in distinct_values(tickets, serving)
+            if i != _NO_RELEASE
         )
-        early = self._route_with(tickets.where(F.col("release") == _NO_RELEASE), [])
-        return reduce(DataFrame.unionByName, routed, early)
-
-    def _route_with(self, tickets: DataFrame, indices: Sequence[int]) -> DataFrame:
-        saves = {index: self._releases[index].saved for index in indices}
-        loaded = {saved: self._store.load(saved) for saved in set(saves.values())}
-        models = {index: loaded[saved] for index, saved in saves.items()}
-        versions = [release.model_version for release in self._releases]
-        algorithms = [self._about[release.saved]["algorithm"] for release in self._releases]
+        withdrawn_since = self._route(tickets.where(serving == _NO_RELEASE), [])
+        return reduce(DataFrame.unionByName, routed, withdrawn_since)
+
+    def _recent_releases(self) -> list[Release]:
+        """The longest end of the schedule whose models can score inside a stream together."""
+        allowed = limits.MODEL_WEIGHTS.of(self._store.spark)
+        weights: dict[Saved, int] = {}
+        recent: list[Release] = []
+        for release in reversed(self._releases):
+            about = self._store.describe(release.saved)
+            weights[release.saved] = about["weights_per_task"]
+            fits = len(weights) <= _LIVE_MODELS and sum(weights.values()) <= allowed
+            if not (fits and about["row_wise"] and self._stop_list.row_wise):
+                break
+            recent.insert(0, release)
+        return recent
+
+    def _route(self, tickets: DataFrame, releases: Sequence[Release]) -> DataFrame:
+        loaded = {saved: self._store.load(saved) for saved in {r.saved for r in releases}}
+        models = {index: loaded[release.saved] for index, release in enumerate(releases)}
+        versions = [release.model_version for release in releases]
+        algorithms = [model.algorithm for model in models.values()]
         stamps = {
             "model_version": F.get(constant_array(versions, "bigint"), "release"),
             "algorithm": F.get(constant_array(algorithms, "string"), "release"),
+            "topic": F.when(F.col("release") == _NO_RELEASE, _UNROUTED).otherwise(_ROUTED),
         }
-        routed = route_by(tickets, "release", models, self._stop_list)
-        return nest(routed.withColumns(stamps)).select(*PUBLISHED.names)
+        tickets = tickets.withColumn("release", _serving(releases))
+        routed = route_by(tickets, "release", models, self._stop_list if models else StopList())
+        return nest(routed.withColumns(stamps)).select(*PUBLISHED.names, "topic")
+
+
+def _serving(releases: Sequence[Release]) -> Column:
+    """The position among ``releases`` of the one that serves a ticket."""
+    changes = [(release.released_at, index) for index, release in enumerate(releases)]
+    return F.coalesce(value_in_force("received_at", changes).cast("int"), F.lit(_NO_RELEASE))
 
 
 class TicketOutbox(Outbox):
@@ -109,12 +124,7 @@ class TicketOutbox(Outbox):
         """
         schedule = store.releases() if releases is None else releases
         router = ScheduledRouter(store, schedule, stop_list)
-        topic = F.when(F.col("model_version").isNull(), _UNROUTED).otherwise(_ROUTED)
-
-        def process(rows: DataFrame) -> DataFrame:
-            return router.route(rows).withColumn("topic", topic)
-
-        self.publish(tickets, process, router.row_wise)
+        self.publish(router.route_live(tickets), router.catch_up)
 
     def routed(self) -> DataFrame:
         return self.read(_ROUTED, PUBLISHED)

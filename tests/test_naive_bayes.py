@@ -45,6 +45,13 @@ def test_mirrored_classes_tie_and_the_lower_label_wins(spark):
     assert {(row["assignee"], row["probability"]) for row in routed} == {("parks", 0.5)}
 
 
+def test_raw_tables_can_be_fitted_and_routed_whatever_else_they_hold(spark):
+    rows = [ticket(1, "leak", "water"), ticket(2, None, "water"), ticket(3, "tree")]
+    table = frame(spark, rows, TICKET).selectExpr("*", "id AS tokens", "-id AS choice")
+    expected = [{**row, "assignee": "water", "probability": 1.0} for row in rows_of(table)]
+    assert rows_of(route(table, NaiveBayes().fit(table), StopList())) == expected
+
+
 def test_smoothing_must_be_positive():
     with pytest.raises(ValueError):
         NaiveBayes(smoothing=0)

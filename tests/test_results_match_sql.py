@@ -1,26 +1,22 @@
 """Every job whose result is stated in SQL gives exactly that result, on every set of tables."""
 
-import importlib
-import pkgutil
 import re
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import deskroute
+from deskroute.cli import jobs
 from tests.support import assert_matches_sql, plan_of
 
 
 def stated_jobs():
-    """A constant ``NAME`` in ``module_sql`` states the result of ``name`` in ``module``."""
-    for found in pkgutil.walk_packages(deskroute.__path__, "deskroute."):
-        if found.name.endswith("_sql") and not found.name.endswith("shared_sql"):
-            jobs = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(found.name)).items():
-                job = getattr(jobs, name.lower(), None)
-                is_own = getattr(job, "__module__", None) == jobs.__name__
-                if is_own and re.fullmatch("[A-Z][A-Z_]*", name):
-                    yield pytest.param(job, sql, id=name.lower())
+    """A constant ``NAME`` in ``module_sql`` states the result of the job ``name`` in ``module``."""
+    for name, job in jobs().items():
+        module = f"{job.__module__}_sql"
+        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
+            yield pytest.param(job, sql, id=name)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))

@@ -20,9 +20,17 @@ from deskroute.streaming import monitoring, monitoring_sql, routing, routing_sql
 from deskroute.streaming.ingest import ingest, json_tickets
 from deskroute.streaming.journal import land
 from deskroute.streaming.learning import update_model
-from deskroute.streaming.replies import ReplyOutbox
+from deskroute.streaming.replies import ReplyOutbox, stream_route_messages
 from tests.awkward import awkward_tables, message, ticket
-from tests.support import assert_matches_sql, at, deliver, frame, rows_of, session_settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    deliver,
+    frame,
+    rows_of,
+    session_settings,
+)
 
 ROWS = awkward_tables()
 
@@ -110,6 +118,14 @@ def test_what_cannot_run_in_the_stream_is_caught_up_in_batch(spark, awkward, lim
     assert_matches_sql(routed, routing_sql.STREAM_MODEL_SWAP, awkward)
 
 
+def test_only_tickets_of_older_releases_are_deferred(spark, awkward, monkeypatch):
+    monkeypatch.setattr(routing, "_LIVE_MODELS", 1)
+    routed = routing.stream_model_swap(spark, awkward)
+    assert_matches_sql(routed, routing_sql.STREAM_MODEL_SWAP, awkward)
+    live = spark.read.parquet(*(p for p in routed.inputFiles() if "live/topic=routed" in p))
+    assert rows_of(live.select("model_version").distinct()) == [{"model_version": 4}]
+
+
 def test_a_follower_sees_live_and_caught_up_rows_once(spark, awkward, tmp_path):
     tables, feed = Tables(spark, awkward), tmp_path / "feed"
     store = store_serving(spark, default_model(tables))
@@ -159,6 +175,13 @@ def test_each_message_is_answered_or_set_aside_once(spark, awkward, tmp_path):
     assert problems == {None: "bad_payload", "{": "bad_payload", '{"id": "x"}': "bad_id"}
 
 
+def test_replies_are_the_same_when_they_have_to_be_deferred(spark, awkward):
+    with session_settings(spark, {limits.STOP_WORDS.setting: 2}):
+        deferred = stream_route_messages(spark, awkward)
+    assert any("caught_up" in path for path in deferred.inputFiles())
+    assert_same_rows(deferred, stream_route_messages(spark, awkward))
+
+
 def test_ingest_holds_each_message_once(spark, awkward, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
