@@ -54,14 +54,14 @@ class _Scanner:
         template, first, end = self._matches(words)
         covered = np.zeros(len(words.ids), np.int64)
         covered[ranges(first, end - first)] = 1
-        text_start = words.text_bytes[np.searchsorted(words.offsets, first, "right") - 1]
+        text = np.searchsorted(words.offsets, first, "right") - 1
         fields = {
             "template": pa.array([t.name for t in self._templates], pa.string()).take(template),
             "label": pa.array([t.label for t in self._templates], pa.string()).take(template),
-            "first_word": first,
+            "first_word": first - words.offsets[text],
             "n_words": end - first,
-            "start_byte": words.start_bytes[first] - text_start,
-            "end_byte": words.end_bytes[end - 1] - text_start,
+            "start_byte": words.start_bytes[first] - words.text_bytes[text],
+            "end_byte": words.end_bytes[end - 1] - words.text_bytes[text],
         }
         matches = pa.record_batch(fields).to_struct_array()
         counts = np.diff(words.offsets)
