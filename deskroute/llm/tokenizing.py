@@ -23,6 +23,7 @@ from deskroute.llm.texts import (
 
 ID_BYTES = 4
 
+_FIRST_COMBINING_BYTE = 0xCC
 _LETTER, _MARK = 1, 2
 _LETTERS_AND_MARKS = byte_kinds(rb"[a-z]", rb"[.,;:!?#$%&*)]")
 
@@ -75,8 +76,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
             return self._whole(texts)
-        lowered = pc.ascii_lower(texts)
-        spelled = Texts.of(lowered).data.tobytes()
+        spelled = Texts.of(texts).data.tobytes().lower()
         found = [token for token in self._added if token.encode().lower() in spelled]
         if not found:
             return self._wordwise(texts)
@@ -93,7 +93,11 @@ class _Encoder:
         return pa.array(ids, pa.list_(pa.uint32()))
 
     def _wordwise(self, column: pa.Array) -> pa.Array:
-        texts = Texts.of(pc.ascii_lower(column))
+        given = Texts.of(column)
+        texts = given._replace(data=np.frombuffer(bytearray(given.data).lower(), np.uint8))
+        # A capital and its small letter can compose differently with a combining mark after them.
+        marked = np.flatnonzero(given.data[1:] >= _FIRST_COMBINING_BYTE)
+        texts.data[marked] = given.data[marked]
         filled, kinds = texts.kinds(NOT_WHITESPACE), texts.kinds(_LETTERS_AND_MARKS)
         before_mark = (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
         words = texts.cut((filled[1:] != filled[:-1]) | before_mark, filled)
