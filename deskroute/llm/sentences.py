@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from deskroute.llm.arrays import list_array, ranges
+from deskroute.llm.arrays import list_array, ranges, run_offsets
 from deskroute.llm.texts import NOT_WHITESPACE, Texts, byte_kinds
 
 # A longer sentence counts as several, so that no sentence can drown a word in its length.
@@ -35,7 +35,7 @@ class Sentences(NamedTuple):
 
 
 def split_sentences(column: pa.Array) -> Sentences:
-    """Sentences end at ``.``, ``!``, ``?`` and line ends.
+    """Sentences end at ``.``, ``!``, ``?`` and line ends, and hold each of their words once.
 
     Words lie between white space and keep only their letters, so ``f.o.o.l`` and ``fo*ol`` are
     ``fool``. So is ``f o o l``: single letters with single spaces between them are one word.
@@ -54,5 +54,8 @@ def split_sentences(column: pa.Array) -> Sentences:
     begins = np.append(True, ends | np.isin(texts.data[words.end_bytes], list(b"\r\n")))
     begins[words.offsets] = True
     in_sentence = ranges(0, np.diff(np.flatnonzero(begins)))
-    offsets = np.append(np.flatnonzero(in_sentence % SENTENCE_WORDS == 0), len(words.ids))
-    return Sentences(np.asarray(plain.indices)[words.ids], plain.dictionary, offsets, words.offsets)
+    sentence = np.cumsum(in_sentence % SENTENCE_WORDS == 0)
+    ids = np.asarray(plain.indices)[words.ids]
+    kept = np.sort(np.unique(sentence << 32 | ids, return_index=True)[1])
+    by_text = np.searchsorted(kept, words.offsets)
+    return Sentences(ids[kept], plain.dictionary, run_offsets(sentence[kept]), by_text)

@@ -3,6 +3,9 @@
 Two words are alike if they hold the same three letters in the same order, next to each other or
 not. An occurrence counts less for each letter that it skips, so a word with inserted or missing
 letters stays close to its plain spelling. The start and the end of a word count as letters.
+
+The value is the fourth power of the cosine of those counts. That is still a kernel, and it silences
+the faint likeness between all words of a language.
 """
 
 from collections.abc import Iterator
@@ -18,10 +21,6 @@ from deskroute.llm.texts import Texts
 DECAY = 0.7
 MOST_SKIPPED = 3
 
-# The cosine of two words is raised to this power, which leaves it a kernel and silences the faint
-# likeness between all words of a language.
-DEGREE = 4
-
 # How far the second and the third letter of a subsequence stand from the first.
 _SHAPES = list(combinations(range(1, 3 + MOST_SKIPPED), 2))
 

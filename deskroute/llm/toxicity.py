@@ -31,10 +31,10 @@ class SentenceMachine:
     def evidence(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from texts to what their sentences' margins say, one row per text.
 
-        The columns are the highest margin and the logarithms of the number of toxic sentences and
-        of all sentences. A sentence inside the margin counts in part.
+        The columns are the highest margin, from -1 to 1, and the logarithms of the number of toxic
+        sentences and of all sentences. A sentence inside the margin counts in part.
         """
-        word_terms = WordCache(lambda new: pa.array(self.kernel.expansion(new, self.coefficients)))
+        word_terms = WordCache(self._word_terms)
 
         def gather(texts: pa.Array) -> np.ndarray:
             sentences = split_sentences(texts)
@@ -42,12 +42,16 @@ class SentenceMachine:
             margins = self.bias + row_sums(terms, sentences.offsets)
             by_text = np.searchsorted(sentences.offsets, sentences.text_offsets)
             highest = np.full(len(texts), -1.0)
-            np.maximum.at(highest, owners(by_text), margins)
+            np.maximum.at(highest, owners(by_text), np.minimum(margins, 1))
             toxic = row_sums(np.clip(margins + 0.5, 0, 1), by_text)
             return np.column_stack([highest, np.log1p(toxic), np.log1p(np.diff(by_text))])
 
         return gather
 
+    def _word_terms(self, words: pa.Array) -> pa.Array:
+        """Rounded, so that a word's term does not depend on the words that it was computed with."""
+        return pa.array(self.kernel.expansion(words, self.coefficients).round(6))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -62,7 +66,7 @@ class ToxicityModel:
         evidence = self.machine.evidence()
 
         def probability(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(evidence(texts) @ self.slopes + self.intercept))
+            return pa.array(sigmoid((evidence(texts) * self.slopes).sum(axis=1) + self.intercept))
 
         return map_texts(probability, text, "double")
 

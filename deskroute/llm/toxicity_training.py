@@ -43,7 +43,7 @@ def train_toxicity(
 
     The machine is fitted on at most ``max_sentences`` of each label, and the curve on at most
     ``max_texts``, which bounds what is fetched. Repeated texts count once, with their highest
-    label. Without toxic texts there are no landmarks and everything scores near 0.
+    label. If no word goes with the label there are no landmarks, and only length tells.
     """
     texts = labelled.where(F.col("label").isin(0, 1)).groupBy(text_of().alias("text"))
     texts = materialize(texts.agg(F.max("label").cast("int").alias("label")), "toxicity-texts")
@@ -55,7 +55,7 @@ def train_toxicity(
 
 
 def _telling_stems(texts: DataFrame) -> pa.Table:
-    """The word beginnings with the highest ``share`` of toxic texts, drawn down if they are rare."""
+    """The word beginnings with the highest excess ``share`` of toxic texts, less so if rare."""
 
     def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -69,13 +69,15 @@ def _telling_stems(texts: DataFrame) -> pa.Table:
     words = texts.mapInArrow(count_texts, "word string, toxic long, texts long")
     ended = F.concat("word", F.lit(" "))
     stems = F.array_distinct(F.array(*(F.left(ended, F.lit(length)) for length in _STEM_LENGTHS)))
-    share = F.sum("toxic") / (F.sum("texts") + _PRIOR_TEXTS)
+    usual = texts.agg(F.avg("label")).first()[0] or 0.0
+    share = (F.sum("toxic") - usual * F.sum("texts")) / (F.sum("texts") + _PRIOR_TEXTS)
     by_stem = words.withColumn("stem", F.explode(stems)).groupBy("stem").agg(share.alias("share"))
     ranked = by_stem.where("share > 0").orderBy(F.desc("share"), "stem")
     return ranked.limit(_TELLING_STEMS).toArrow()
 
 
 def _toxic_sentences(texts: DataFrame, stems: pa.Table, limit: int) -> pa.Table:
+    """Sentences with a telling ``cue``. A text with only faint cues is taken to be mislabelled."""
     known, shares = stems["stem"].combine_chunks(), np.append(stems["share"], 0)
 
     def most_telling(found: Sentences) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +88,9 @@ def _toxic_sentences(texts: DataFrame, stems: pa.Table, limit: int) -> pa.Table:
         return least_per_row(text, -share, _SENTENCES_PER_TOXIC_TEXT), share
 
     sentences = _sentences_around(texts, most_telling).distinct()
-    return sentences.orderBy(F.xxhash64("cue", "words")).limit(limit).toArrow()
+    sample = sentences.orderBy(F.xxhash64("cue", "words")).limit(limit).toArrow()
+    strength = np.asarray(sample["strength"])
+    return sample.filter(2 * strength >= np.median(strength)) if len(sample) else sample
 
 
 def _clean_sentences(texts: DataFrame, cues: SubsequenceKernel, limit: int) -> pa.Table:
