@@ -67,7 +67,7 @@ class Selection:
 
 
 def fit_importance(
-    target: DataFrame, raw: DataFrame, buckets: int = 2**16, prior_count: float = 10.0
+    target: DataFrame, raw: DataFrame, buckets: int = 2**16, prior_count: float = 50.0
 ) -> ImportanceModel:
     """Count both models over every ``text`` of the two tables; repeated rows count each time.
 
@@ -86,7 +86,7 @@ def resample(
     documents: DataFrame,
     model: ImportanceModel,
     k: int | None = None,
-    least_log_weight: float = -10.0,
+    least_log_weight: float = -15.0,
     seed: int = 0,
 ) -> Selection:
     """Draw ``k`` documents by Gumbel top-k.
