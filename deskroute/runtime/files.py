@@ -1,9 +1,11 @@
 """Small files on any file system that the cluster can reach, and a log of atomic commits."""
 
 import json
+import os
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from deskroute.errors import ConcurrentWrite
@@ -47,17 +49,55 @@ class Location:
         finally:
             stream.close()
 
+    def write_new(self, data: bytes) -> None:
+        """Write a file that does not exist yet, and its folders."""
+        stream = self._fs.create(self._hadoop_path, False)
+        try:
+            stream.write(data)
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
-        """Create the file so that it appears whole or not at all. It never replaces a file."""
+        """Create the file so that it appears whole or not at all. It never replaces a file.
+
+        Of several writers exactly one succeeds, on HDFS and on mounted disks. Object stores have no
+        such step, so there each table and model store must have one writer at a time.
+        """
         folder, _, _ = self.path.rpartition("/")
-        draft = Location(self.spark, f"{folder}/{unique_name('.draft')}")._hadoop_path
-        stream = self._fs.create(draft, False)
+        draft = Location(self.spark, f"{folder}/{unique_name('.draft')}")
+        draft.write_new(text.encode())
         try:
-            stream.write(text.encode())
+            if not self._link_from(draft):
+                self._rename_from(draft)
+        except (FileExistsError, Py4JJavaError) as error:
+            if not self.exists():
+                raise
+            raise ConcurrentWrite(f"{self.path} was written by someone else") from error
         finally:
-            stream.close()
-        if self.exists() or not self._fs.rename(draft, self._hadoop_path):
-            raise ConcurrentWrite(f"{self.path} was written by someone else")
+            self._fs.delete(draft._hadoop_path, False)
+
+    def move_to(self, target: "Location") -> None:
+        """Give a file or folder a name that nothing has yet."""
+        target._fs.mkdirs(target._hadoop_path.getParent())
+        target._rename_from(self)
+
+    def _link_from(self, source: "Location") -> bool:
+        """Whether a hard link could be made. Unlike a rename on a disk, it refuses a taken name."""
+        if self._fs.getUri().getScheme() != "file":
+            return False
+        try:
+            os.link(*(self._fs.pathToFile(one._hadoop_path).getPath() for one in (source, self)))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
+
+    def _rename_from(self, source: "Location") -> None:
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        no_overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+        context.rename(source._hadoop_path, self._hadoop_path, no_overwrite)
 
 
 class CommitLog:

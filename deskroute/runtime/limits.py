@@ -24,9 +24,11 @@ STOP_WORDS = Limit("spark.deskroute.maxInlineStopWords", 20_000)
 # Beyond this, a lookup table is shuffled instead of broadcast.
 BROADCAST_ROWS = Limit("spark.deskroute.maxBroadcastRows", 100_000)
 
-# Beyond either of these, a linear model stays a table and scores by a join.
+# Beyond any of these, a linear model stays a table and scores by a join. The second bounds all the
+# models of one fit together, the third those that every running task holds a copy of.
 COUNT_CELLS = Limit("spark.deskroute.maxCountCells", 6_000_000)
 MODEL_WEIGHTS = Limit("spark.deskroute.maxModelWeights", 16_777_216)
+TASK_WEIGHTS = Limit("spark.deskroute.maxTaskWeights", 4_000_000)
 
-# Control data: assignee names, releases, commands, tree nodes and partition lists.
+# Control data: assignee names, releases, commands and partition lists.
 CONTROL_ROWS = Limit("spark.deskroute.maxControlRows", 1_000_000)

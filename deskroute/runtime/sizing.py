@@ -1,7 +1,7 @@
 """Steps whose method depends on how large a frame is."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -46,6 +46,19 @@ def distinct_values(frame: DataFrame, column: Column | str) -> list:
     return sorted(fetch(frame.select(column).distinct(), "partitions").column(0).to_pylist())
 
 
+def in_groups[T](items: Iterable[T], size: Callable[[T], int], allowed: int) -> Iterator[list[T]]:
+    """Successive items whose sizes together stay within a limit; a larger one stands alone."""
+    group, used = [], 0
+    for item in items:
+        if group and used + size(item) > allowed:
+            yield group
+            group, used = [], 0
+        group.append(item)
+        used += size(item)
+    if group:
+        yield group
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of a few local rows. Going through Arrow gives Spark its exact size."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
