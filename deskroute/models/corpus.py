@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from deskroute.functions.arrays import constant_array, first_position, sparse_indices, sparse_values
 from deskroute.operators.features import TICKET_BUCKET, Hashing, add_counts, count_terms
 from deskroute.runtime import limits
-from deskroute.runtime.sizing import fetch, fetch_within
+from deskroute.runtime.sizing import fetch_within
 from deskroute.runtime.workspace import materialize
 
-# Each task of a training pass sends sums of the model's size, so tasks are made few and long.
+# Each task of a training pass sends sums of the model's size, so tasks are made few and long, but
+# never so long that repeating one costs much.
 _TASKS_PER_CORE = 4
-_LEAST_TICKETS_PER_TASK = 5_000
+_LEAST_TICKETS_PER_TASK, _MOST_TICKETS_PER_TASK = 5_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class TermCounts:
     """A corpus's counts per ``part``, ``assignee`` and ``bucket``.
 
     Their number depends on the assignees and the width, not on the tickets, so they normally fit
-    in memory as ``cells``. If they don't, ``cells`` is None and only their margins are fetched.
+    in memory as ``cells``. If they don't, ``cells`` is None and they stay a table, from which each
+    split fetches just what its model holds anyway: a number per assignee and one per bucket.
     """
 
     def __init__(self, counts: DataFrame, hashing: Hashing):
@@ -60,9 +62,10 @@ class TermCounts:
         self._counts = counts
         self._fetched = fetch_within(counts, limits.COUNT_CELLS)
         self.cells = None if self._fetched is None else self._fetched.to_pandas()
-        margins = self._fetch_margins() if self.cells is None else self.cells
-        is_size = margins["bucket"] == TICKET_BUCKET
-        self._sizes, self._frequencies = margins[is_size], margins[~is_size]
+        self._margins_by_parts: dict[frozenset[int] | None, pd.DataFrame] = {}
+        if self.cells is not None:
+            is_size = self.cells["bucket"] == TICKET_BUCKET
+            self._sizes, self._frequencies = self.cells[is_size], self.cells[~is_size]
 
     @cached_property
     def table(self) -> DataFrame:
@@ -71,14 +74,25 @@ class TermCounts:
             return materialize(self._counts, "term-counts")
         return self.spark.createDataFrame(self._fetched)
 
-    def _fetch_margins(self) -> pd.DataFrame:
-        only_for_sizes = F.when(F.col("bucket") == TICKET_BUCKET, F.col("assignee"))
-        margins = add_counts(self.table.withColumn("assignee", only_for_sizes), "part", "assignee")
-        return fetch(margins, "class sizes and bucket frequencies").to_pandas()
+    def _margins(self, split: Split, of_tickets: bool) -> pd.DataFrame:
+        """A split's tickets by assignee, or else its document frequencies by bucket."""
+        if self.cells is not None:
+            return split.select(self._sizes if of_tickets else self._frequencies)
+        if (rows := self._margins_by_parts.get(split.parts)) is None:
+            only_for_sizes = F.when(F.col("bucket") == TICKET_BUCKET, F.col("assignee"))
+            own = self.table.where(split.holds(F.col("part"))).withColumn("assignee", only_for_sizes)
+            rows = add_counts(own, "assignee").toArrow().to_pandas()
+            self._margins_by_parts[split.parts] = rows
+        return rows[(rows["bucket"] == TICKET_BUCKET) == of_tickets]
+
+    @cached_property
+    def _filled_parts(self) -> set[int]:
+        rows = self.table.select("part").distinct().toPandas() if self.cells is None else self.cells
+        return set(rows["part"].unique().tolist())
 
     def parts(self, split: Split = EVERYTHING) -> list[int]:
         """The split's parts that have rows."""
-        return sorted(split.select(self._sizes)["part"].unique().tolist())
+        return sorted(self._filled_parts if split.parts is None else self._filled_parts & split.parts)
 
     def class_sizes(self, split: Split = EVERYTHING) -> dict[str, int]:
         """The tickets of each assignee in a split, in label order."""
@@ -88,7 +102,7 @@ class TermCounts:
 
     def doc_freq(self, split: Split = EVERYTHING) -> np.ndarray:
         """For every bucket, how many of the split's tickets have it."""
-        rows = split.select(self._frequencies)
+        rows = self._margins(split, of_tickets=False)
         return np.bincount(rows["bucket"], rows["doc_freq"], self.hashing.width).astype(np.int64)
 
     def idf(self, split: Split = EVERYTHING) -> np.ndarray:
@@ -96,7 +110,7 @@ class TermCounts:
         return np.log((self._tickets(split).total() + 1) / (self.doc_freq(split) + 1))
 
     def _tickets(self, split: Split) -> Counter[str]:
-        rows, tickets = split.select(self._sizes), Counter()
+        rows, tickets = self._margins(split, of_tickets=True), Counter()
         for assignee, count in zip(rows["assignee"], rows["doc_freq"], strict=True):
             tickets[assignee] += count
         return tickets
@@ -145,22 +159,22 @@ class Corpus:
     def numbered(self, hashing: Hashing) -> DataFrame:
         """The rows as plain numbers: ``label``, ``part``, ``row_key``, ``buckets`` and ``counts``.
 
-        Labels are those of the whole corpus. A row that a live source has gained since they were
-        counted is left out if its assignee is new.
+        Labels are those of the whole corpus. If the source has gained an assignee since they were
+        counted, the pass fails instead of training on something else than was counted.
         """
         sizes = self.counts(hashing).class_sizes()
-        tasks = min(
-            _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism,
-            sum(sizes.values()) // _LEAST_TICKETS_PER_TASK + 1,
-        )
+        tickets, cores = sum(sizes.values()), self.spark.sparkContext.defaultParallelism
+        tasks = min(_TASKS_PER_CORE * cores, tickets // _LEAST_TICKETS_PER_TASK + 1)
+        label = first_position(constant_array(list(sizes), "string"), F.col("assignee"))
+        changed = F.raise_error("the labelled table changed during training; train from a snapshot")
         numbered = self.rows.select(
-            first_position(constant_array(list(sizes), "string"), F.col("assignee")).alias("label"),
+            F.when(label >= 0, label).otherwise(changed).alias("label"),
             "part",
             "row_key",
             sparse_indices(hashing.column).alias("buckets"),
             sparse_values(hashing.column).alias("counts"),
         )
-        return numbered.where(F.col("label") >= 0).coalesce(tasks)
+        return numbered.coalesce(max(tasks, tickets // _MOST_TICKETS_PER_TASK + 1))
 
     def written(self) -> "Corpus":
         """The corpus as a table in the shared folder, for results that outlive the call."""

@@ -1,8 +1,8 @@
 """The arithmetic that tasks do on one Arrow batch of hashed tickets.
 
-Spark partitions, shuffles and sums; these functions only turn a batch into partial sums or
-predictions. They import nothing else from the package and travel with the job, so executors need
-NumPy and PyArrow but not this library.
+Spark partitions, shuffles and sums; these functions only turn a batch into partial sums. They
+import nothing else from the package and travel with the job, so executors need NumPy and PyArrow
+but not this library.
 """
 
 import math
@@ -75,26 +75,18 @@ def terms_of(buckets: pa.ListArray, counts: pa.ListArray) -> Terms:
     return Terms(len(buckets), rows, used, counts.flatten().to_numpy())
 
 
-def find_leaves(terms: Terms, trees: Branching) -> np.ndarray:
-    """The node where each ticket ends up, one row per tree."""
-    asked = np.unique(trees.bucket)
-    column = np.full(trees.width, len(asked))
-    column[asked] = np.arange(len(asked))
-    counts = np.zeros((terms.size, len(asked) + 1), np.uint16)
-    counts[terms.rows, column[terms.buckets]] = np.minimum(terms.counts, np.iinfo(np.uint16).max)
-    column_of_node, row_starts = column[trees.bucket], np.arange(terms.size) * counts.shape[1]
-    nodes = np.repeat(np.arange(trees.roots)[:, None], terms.size, axis=1)
-    for _ in range(trees.depth):
-        goes_right = counts.take(row_starts + column_of_node[nodes]) >= trees.at_least[nodes]
-        nodes = trees.left[nodes] + goes_right
-    return nodes
-
-
-def vote(terms: Terms, trees: Branching, shares: np.ndarray) -> pa.StructArray:
-    """Per ticket, the ``label`` with the highest mean share of its leaves, and that mean."""
-    votes = sum(shares[leaves] for leaves in find_leaves(terms, trees)) / trees.roots
-    winners = [pa.array(votes.argmax(axis=1), pa.int32()), pa.array(votes.max(axis=1))]
-    return pa.StructArray.from_arrays(winners, ["label", "probability"])
+def find_leaves(terms: Terms, trees: Branching) -> Iterator[np.ndarray]:
+    """Tree by tree, the node where each ticket ends up. Only the terms that it has send it right."""
+    asked = np.isin(terms.buckets, trees.bucket)
+    rows, buckets, counts = terms.rows[asked], terms.buckets[asked], terms.counts[asked]
+    for root in range(trees.roots):
+        nodes = np.full(terms.size, root)
+        for _ in range(trees.depth):
+            hits = np.flatnonzero(trees.bucket[nodes][rows] == buckets)
+            going_right = rows[hits[counts[hits] >= trees.at_least[nodes[rows[hits]]]]]
+            nodes = trees.left[nodes]
+            nodes[going_right] += 1
+        yield nodes
 
 
 def bootstrap_draws(row_keys: np.ndarray, sample: int) -> np.ndarray:
@@ -110,25 +102,27 @@ def count_cells(
     trees: Branching,
     saplings: list[Sapling],
     is_open: np.ndarray,
-    shape: tuple[int, int, int, int],
+    shape: tuple[int, int, int],
 ) -> pa.RecordBatch:
-    """``tickets`` per ``cell``: an open node, bucket, term count and label, as one number."""
+    """``tickets`` per term ``count`` and ``cell``: an open node, bucket and label as one number."""
     terms = terms_of(batch["buckets"], batch["counts"])
     labels, parts, keys = (batch[name].to_numpy() for name in ("label", "part", "row_key"))
     samples = {sapling.sample for sapling in saplings}
     draws = {s: 1 if s is None else bootstrap_draws(keys, s) for s in samples}
-    bins = np.minimum(terms.counts, shape[2] - 1).astype(np.intp)
+    counts, count_numbers = np.unique(np.append(terms.counts, 0), return_inverse=True)
     cells, tickets = [], []
     for nodes, sapling in zip(find_leaves(terms, trees), saplings, strict=True):
         weight = draws[sapling.sample] * (is_open[nodes] & np.isin(parts, sapling.parts))
         taken = _tried_terms(terms, nodes, sapling.tried, trees.width)
         taken = taken[weight[terms.rows[taken]] > 0]
         rows = terms.rows[taken]
-        cell = nodes[rows], terms.buckets[taken], bins[taken], labels[rows]
-        cells.append(np.ravel_multi_index(cell, shape))
+        cell = nodes[rows], terms.buckets[taken], labels[rows], count_numbers[taken]
+        cells.append(np.ravel_multi_index(cell, (*shape, len(counts))))
         tickets.append(weight[rows])
     repeated = np.repeat(np.concatenate(cells), np.concatenate(tickets))
-    return pa.record_batch(list(np.unique(repeated, return_counts=True)), ["cell", "tickets"])
+    found, tickets = np.unique(repeated, return_counts=True)
+    cell, number = np.divmod(found, len(counts))
+    return pa.record_batch({"cell": cell, "count": counts.astype(int)[number], "tickets": tickets})
 
 
 def _tried_terms(
@@ -142,22 +136,26 @@ def _tried_terms(
 
 
 def best_split(
-    cells: pa.Table, shape: tuple[int, int, int, int], totals: np.ndarray, barred: np.ndarray
+    cells: pa.Table, totals: dict[int, int], barred: np.ndarray, max_bins: int
 ) -> list[dict]:
     """The split of one node's cells that lowers its Gini impurity most; none if none does.
 
-    What goes left is the node's ``totals`` minus what goes right, so zero counts are never needed.
+    The edges of a bucket's bins are the term counts that occur in the node, evenly thinned if they
+    are too many. ``right`` has the tickets that go right for each label in ``totals``, in label
+    order. The others go left, so zero counts are never needed.
     """
-    labels = shape[3]
-    candidates, position = np.unique(cells["cell"].to_numpy() // labels, return_inverse=True)
-    _, buckets, at_least = np.unravel_index(candidates, shape[:3])
-    exactly = np.zeros((len(candidates), labels))
-    exactly[position, cells["cell"].to_numpy() % labels] = cells["tickets"].to_numpy()
+    labels, sizes = np.array(sorted(totals.items()), float).T
+    bucket, count, label = (cells[name].to_numpy() for name in ("bucket", "count", "label"))
+    candidates, position = np.unique(bucket << 32 | count, return_inverse=True)
+    buckets, at_least = np.divmod(candidates, 1 << 32)
+    exactly = np.zeros((len(candidates), len(labels)))
+    exactly[position, np.searchsorted(labels, label)] = cells["tickets"].to_numpy()
     running = exactly.cumsum(axis=0)
-    last_of_bucket = np.searchsorted(buckets, buckets, side="right") - 1
-    right = running[last_of_bucket] - running + exactly
-    gain = (_purity(right) + _purity(totals - right) - _purity(totals)) / totals.sum()
-    gain[np.isin(buckets, barred)] = 0
+    first, end = (np.searchsorted(buckets, buckets, side) for side in ("left", "right"))
+    right = running[end - 1] - running + exactly
+    gain = (_purity(right) + _purity(sizes - right) - _purity(sizes)) / sizes.sum()
+    is_edge = (np.arange(len(buckets)) - first) * (max_bins - 1) % (end - first) < max_bins - 1
+    gain[np.isin(buckets, barred) | ~is_edge] = 0
     best = gain.argmax()
     split = {"bucket": buckets[best], "at_least": at_least[best], "right": right[best].astype(int)}
     return [{"gain": gain[best], **split}] if gain[best] > _LEAST_GAIN else []

@@ -1,6 +1,7 @@
 """Models that score an assignee by an intercept plus a weighted sum of TF-IDF values."""
 
 from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
@@ -13,9 +14,10 @@ from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskroute.functions.arrays import first_position, let, sum_of
+from deskroute.functions.arrays import constant_array, first_position, let, sum_of
 from deskroute.models.base import Model
 from deskroute.operators.features import TICKET_BUCKET, Hashing, explode_terms
+from deskroute.runtime import limits
 from deskroute.runtime.sizing import fetch
 from deskroute.runtime.workspace import materialize
 
@@ -30,11 +32,29 @@ WEIGHT_STEP = 2.0**-40
 _NUMBERS_PER_ROW = 65_536
 
 
+def fit_in_memory(spark: SparkSession, weights: Sequence[int]) -> bool:
+    """Whether models of so many weights can be held together, and each be sent to every task."""
+    together = sum(weights) <= limits.MODEL_WEIGHTS.of(spark)
+    return together and max(weights, default=0) <= limits.TASK_WEIGHTS.of(spark)
+
+
 def softplus(value: Column) -> Column:
     """``ln(1 + e^value)`` without overflow."""
     return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
 
 
+def _share(score: Column, scores: Column, log_weight: Callable[[Column], Column]) -> Column:
+    return let(
+        log_weight(score),
+        lambda own: 1 / sum_of(scores, lambda other: F.exp(log_weight(other) - own)),
+    )
+
+
+def normalized_sigmoid(margin: Column, margins: Column) -> Column:
+    """One regression's probability over the sum of all regressions' probabilities."""
+    return _share(margin, margins, lambda value: -softplus(-value))
+
+
 def _affine_map(weights: np.ndarray, intercepts: np.ndarray) -> NaiveBayesModel:
     """A transformer whose raw prediction is ``weights @ features + intercepts``, in the JVM.
 
@@ -70,14 +90,9 @@ class ScoringModel(Model):
         margins of separate regressions; normalizing their probabilities gives a confidence that
         ranks well but is not calibrated.
         """
-
-        def log_weight(value: Column) -> Column:
-            return -softplus(-value) if self.algorithm == ONE_VS_REST else value
-
-        return let(
-            log_weight(score),
-            lambda own: 1 / sum_of(scores, lambda other: F.exp(log_weight(other) - own)),
-        )
+        if self.algorithm == ONE_VS_REST:
+            return normalized_sigmoid(score, scores)
+        return _share(score, scores, lambda value: value)
 
     def predict(self, frame: DataFrame, output: str) -> DataFrame:
         def best(scores: Column) -> Column:
@@ -181,23 +196,40 @@ class TableModel(ScoringModel):
         intercepts = self.table.where(F.col("bucket") == TICKET_BUCKET)
         return _snap(fetch(intercepts, "assignees").sort_by("label")["coefficient"].to_numpy())
 
+    @cached_property
+    def _weights_by_bucket(self) -> DataFrame:
+        """One row per bucket. As a plain table, it lets Spark split the join for a common word."""
+        weight = F.rint(F.col("coefficient") * F.col("idf") / WEIGHT_STEP) * WEIGHT_STEP
+        by_label = F.sort_array(F.collect_list(F.struct("label", weight.alias("weight"))))
+        buckets = self.table.where(F.col("bucket") != TICKET_BUCKET).groupBy("bucket")
+        return materialize(buckets.agg(by_label["weight"].alias("weights")), "weights")
+
+    def in_memory(self) -> LinearModel:
+        """The whole model as arrays, for formats that know no other way."""
+        ordered = self.table.toArrow().sort_by([("label", "ascending"), ("bucket", "ascending")])
+        matrix = ordered["coefficient"].to_numpy().reshape(len(self.class_sizes), -1)
+        arrays = ordered["idf"].to_numpy()[1 : matrix.shape[1]], matrix[:, 0], matrix[:, 1:]
+        return LinearModel(self.algorithm, self.hashing, self.class_sizes, *arrays)
+
     def scores(self, frame: DataFrame, output: str) -> DataFrame:
         vector = self.hashing.column
         keyed = self.hashing.apply(frame).withColumn(
             "text_key", F.sha2(F.to_json(F.unwrap_udt(F.col(vector))), 256)
         )
         texts = keyed.select("text_key", vector).dropDuplicates(["text_key"])
-        terms = explode_terms(texts, vector, "text_key", extra_buckets=(TICKET_BUCKET,))
-        weight = F.rint(F.col("coefficient") * F.col("idf") / WEIGHT_STEP) * WEIGHT_STEP
         scored = (
-            terms.join(self.table, "bucket")
+            explode_terms(texts, vector, "text_key")
+            .join(self._weights_by_bucket, "bucket")
+            .select("text_key", "value", F.posexplode("weights").alias("label", "weight"))
             .groupBy("text_key", "label")
-            .agg(F.sum(F.col("value") * weight).alias("score"))
+            .agg(F.sum(F.col("value") * F.col("weight")).alias("score"))
             .groupBy("text_key")
             .agg(F.sort_array(F.collect_list(F.struct("label", "score")))["score"].alias(output))
         )
         # Once this side is a table, Spark can split the join for a text with very many copies.
-        return keyed.join(materialize(scored, "scores"), "text_key", "left").drop("text_key")
+        joined = keyed.join(materialize(scored, "scores"), "text_key", "left").drop("text_key")
+        base = constant_array(self.base_scores, "double")
+        return joined.withColumn(output, F.coalesce(F.zip_with(base, output, F.try_add), base))
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         return self.table

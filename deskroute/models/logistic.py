@@ -22,7 +22,13 @@ from deskroute.models import kernels
 from deskroute.models.base import Learner
 from deskroute.models.corpus import EVERYTHING, Corpus, Split
 from deskroute.models.descent import Descent
-from deskroute.models.linear import ONE_VS_REST, LinearModel, ScoringModel, TableModel
+from deskroute.models.linear import (
+    ONE_VS_REST,
+    LinearModel,
+    ScoringModel,
+    TableModel,
+    fit_in_memory,
+)
 from deskroute.runtime import limits
 from deskroute.runtime.sizing import fetch
 from deskroute.runtime.workspace import new_folder
@@ -84,7 +90,7 @@ class OneVsRest(Learner):
     def fit_splits(self, corpus: Corpus, splits: Sequence[Split]) -> list[ScoringModel]:
         counts = corpus.counts(self.hashing)
         asked = [[Question(name, split) for name in counts.class_sizes(split)] for split in splits]
-        if sum(map(len, asked)) * self.hashing.width > limits.MODEL_WEIGHTS.of(corpus.spark):
+        if not fit_in_memory(corpus.spark, [len(own) * self.hashing.width for own in asked]):
             return [self._as_table(corpus, questions) for questions in asked]
         answers = dict(self.regress(corpus, list(chain.from_iterable(asked))))
         return [self.combine(corpus, {q: answers[q] for q in questions}) for questions in asked]

@@ -22,9 +22,14 @@ from pyspark.sql import functions as F
 from deskroute.functions.arrays import constant_array
 from deskroute.models.base import Learner
 from deskroute.models.corpus import EVERYTHING, Corpus, Split, TermCounts
-from deskroute.models.linear import NAIVE_BAYES, LinearModel, ScoringModel, TableModel
+from deskroute.models.linear import (
+    NAIVE_BAYES,
+    LinearModel,
+    ScoringModel,
+    TableModel,
+    fit_in_memory,
+)
 from deskroute.operators.features import TICKET_BUCKET, add_counts
-from deskroute.runtime import limits
 from deskroute.runtime.sizing import local_frame
 from deskroute.runtime.workspace import materialize
 from deskroute.schemas import DOUBLE, INT, TEXT, record
@@ -46,8 +51,8 @@ class NaiveBayes(Learner):
 
     def from_counts(self, counts: TermCounts, splits: Sequence[Split]) -> list[ScoringModel]:
         """The splits' models: in memory if together they fit in a task, else as tables."""
-        weights = self.hashing.width * sum(len(counts.class_sizes(split)) for split in splits)
-        fits = counts.cells is not None and weights <= limits.MODEL_WEIGHTS.of(counts.spark)
+        weights = [self.hashing.width * len(counts.class_sizes(split)) for split in splits]
+        fits = counts.cells is not None and fit_in_memory(counts.spark, weights)
         derive = self._in_memory if fits else self._as_table
         return [derive(counts, split) for split in splits]
 

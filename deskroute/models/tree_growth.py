@@ -3,7 +3,7 @@
 Spark ML's trees first turn every row into a dense array with one cell per feature: 40 kB for a
 ticket of 25 words at the default width. Here a level only counts the terms that tickets have. What
 goes left of a split is the node's total minus what goes right, so the zeros are never visited, and
-the trees of all folds share each pass.
+the trees of all folds share each pass. A level too wide for one pass is grown in groups of nodes.
 """
 
 import math
@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from deskroute.errors import TooLarge
 from deskroute.models import kernels
 from deskroute.models.base import Learner
 from deskroute.models.corpus import Corpus, Split
-from deskroute.models.trees import Node, TreeModel, branching, tickets_by_label
+from deskroute.models.trees import Node, TreeModel, branching
 from deskroute.runtime import limits
-from deskroute.runtime.sizing import fetch, fetch_rows
+from deskroute.runtime.sizing import in_groups
 from deskroute.schemas import DOUBLE, INT, LONG, record
 
 DECISION_TREE = "decision-tree"
@@ -105,22 +104,13 @@ class _Growth:
         for depth in range(self._learner.max_depth):
             level = (i for i, node in enumerate(self._nodes) if node.depth == depth)
             impure = [i for i in level if len(self._nodes[i].tickets) > 1]
-            if not impure:
-                break
-            self._check_size(len(self._nodes) + 2 * len(impure))
-            cells = self._count_cells(self._rows, impure, self._tried(impure))
-            for split in self._best_splits(cells):
-                self._divide(split["node"], split["bucket"], split["at_least"], split["right"])
+            allowed = limits.MODEL_WEIGHTS.of(self._rows.sparkSession)
+            for group in in_groups(impure, lambda i: len(self._nodes[i].tickets), allowed):
+                cells = self._count_cells(self._rows, group, self._tried(group))
+                for split in self._best_splits(cells, group):
+                    self._divide(split["node"], split["bucket"], split["at_least"], split["right"])
         return [self._model(index) for index in range(len(self._splits))]
 
-    @property
-    def _shape(self) -> tuple[int, int, int, int]:
-        return len(self._nodes), self._width, self._learner.max_bins, len(self._names)
-
-    def _check_size(self, nodes: int) -> None:
-        if nodes * len(self._names) > limits.MODEL_WEIGHTS.of(self._rows.sparkSession):
-            raise TooLarge(f"{nodes} nodes exceed {limits.MODEL_WEIGHTS.setting}; grow less deep")
-
     def _fill_roots(self) -> None:
         """Count each tree's sample by label, by giving every ticket one term in one bucket.
 
@@ -130,9 +120,8 @@ class _Growth:
         if any(place.sample is not None for place in self._places):
             one_term = self._rows.withColumns({"buckets": F.lit([0]), "counts": F.lit([1.0])})
             cells = self._count_cells(one_term, range(len(self._nodes)), tried={})
-            for row in fetch(cells, "assignees of tree roots").sort_by("cell").to_pylist():
-                root, _, _, label = np.unravel_index(row["cell"], self._shape)
-                self._nodes[root].tickets[int(label)] = row["tickets"]
+            for row in cells.toArrow().sort_by("label").to_pylist():
+                self._nodes[row["node"]].tickets[row["label"]] = row["tickets"]
         for node, place in zip(self._nodes, self._places, strict=True):
             if not node.tickets:
                 sizes = self._counts.class_sizes(self._splits[place.split])
@@ -153,7 +142,8 @@ class _Growth:
         self, rows: DataFrame, open_nodes: Sequence[int], tried: dict[_Place, np.ndarray]
     ) -> DataFrame:
         """The level's one pass over the corpus: tickets by node, bucket, term count and label."""
-        trees, shape = branching(self._nodes, self._width), self._shape
+        trees, labels = branching(self._nodes, self._width), len(self._names)
+        shape = len(self._nodes), self._width, labels
         is_open = np.isin(np.arange(len(self._nodes)), open_nodes)
         saplings = [
             kernels.Sapling(self._parts[root.split], root.sample, tried.get(root))
@@ -164,28 +154,36 @@ class _Growth:
             for batch in batches:
                 yield kernels.count_cells(batch, trees, saplings, is_open, shape)
 
-        counted = rows.mapInArrow(count, record(cell=LONG, tickets=LONG))
-        return counted.groupBy("cell").agg(F.sum("tickets").alias("tickets"))
+        counted = rows.mapInArrow(count, record(cell=LONG, count=LONG, tickets=LONG))
+        return (
+            counted.groupBy("cell", "count")
+            .agg(F.sum("tickets").alias("tickets"))
+            .selectExpr(
+                f"cell div {self._width * labels} AS node",
+                f"cell div {labels} % {self._width} AS bucket",
+                f"cell % {labels} AS label",
+                "count",
+                "tickets",
+            )
+        )
 
-    def _best_splits(self, cells: DataFrame) -> list[dict]:
-        """Each node's best split, ties to the lower bucket, in node order."""
-        shape, totals = self._shape, tickets_by_label(self._nodes, len(self._names))
-        split_of, schema = [place.split for place in self._places], to_arrow_schema(_SPLIT)
+    def _best_splits(self, cells: DataFrame, open_nodes: Sequence[int]) -> list[dict]:
+        """Each open node's best split, ties to the lower bucket, in node order."""
+        totals = {node: (self._nodes[node].tickets, self._places[node].split) for node in open_nodes}
+        max_bins, schema = self._learner.max_bins, to_arrow_schema(_SPLIT)
         # A bucket that every ticket has weighs nothing, whatever its count.
         weightless = [np.flatnonzero(idf == 0) for idf in self._idf]
 
         def search(block: pa.Table) -> pa.Table:
             node = block["node"][0].as_py()
-            found = kernels.best_split(block, shape, totals[node], weightless[split_of[node]])
+            tickets, split = totals[node]
+            found = kernels.best_split(block, tickets, weightless[split], max_bins)
             return pa.Table.from_pylist([{"node": node, **split} for split in found], schema)
 
-        per_bucket = math.prod(shape[2:])
-        per_node = per_bucket * self._width
-        per_block = per_bucket * math.ceil(_CELLS_PER_BLOCK / per_bucket)
-        blocks = cells.selectExpr(
-            f"cell div {per_node} AS node", f"cell % {per_node} div {per_block} AS block", "*"
-        )
-        found = fetch_rows(blocks.groupBy("node", "block").applyInArrow(search, _SPLIT), "splits")
+        per_bucket = max_bins * max(len(tickets) for tickets, _ in totals.values())
+        block = F.expr(f"bucket div {math.ceil(_CELLS_PER_BLOCK / per_bucket)}")
+        blocks = cells.withColumn("block", block).groupBy("node", "block")
+        found = blocks.applyInArrow(search, _SPLIT).toArrow().to_pylist()
         found.sort(key=lambda split: (split["node"], split["gain"], -split["bucket"]))
         return list({split["node"]: split for split in found}.values())
 
@@ -193,9 +191,10 @@ class _Growth:
         node, place = self._nodes[position], self._places[position]
         node.left, node.bucket, node.at_least = len(self._nodes), bucket, at_least
         node.idf = float(self._idf[place.split][bucket])
-        left = [node.tickets.get(label, 0) - count for label, count in enumerate(right)]
+        labels = sorted(node.tickets)
+        left = [node.tickets[label] - count for label, count in zip(labels, right, strict=True)]
         for side, tickets in enumerate((left, right)):
-            present = {label: count for label, count in enumerate(tickets) if count > 0}
+            present = {label: count for label, count in zip(labels, tickets, strict=True) if count}
             self._nodes.append(Node(node.depth + 1, present))
             self._places.append(place._replace(number=2 * place.number + side))
 
@@ -211,4 +210,5 @@ class _Growth:
             return replace(node, tickets=tickets, left=own_position.get(node.left))
 
         nodes = [renumber(self._nodes[position]) for position in own]
-        return TreeModel(self._learner.algorithm, self._learner.hashing, sizes, nodes)
+        learner = self._learner
+        return TreeModel(learner.algorithm, learner.hashing, sizes, nodes, self._idf[index])

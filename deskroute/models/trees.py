@@ -6,18 +6,18 @@ as asking whether a ticket has at least so many terms in that bucket. The trees
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType
 
-from deskroute.functions.arrays import sparse_indices, sparse_values
+from deskroute.functions.arrays import constant_array, first_position, let
 from deskroute.models import kernels
 from deskroute.models.base import Model
 from deskroute.operators.features import Hashing
-from deskroute.runtime.sizing import fetch_rows, local_frame
+from deskroute.runtime.sizing import local_frame
 from deskroute.schemas import DOUBLE, INT, LONG, record
 
 _NODE_SCHEMA = record(
@@ -28,6 +28,7 @@ _NODE_SCHEMA = record(
     bucket=INT,
     at_least=INT,
     idf=DOUBLE,
+    every_idf=ArrayType(DOUBLE),
 )
 
 
@@ -55,6 +56,12 @@ class Node:
         """The most frequent label, ties to the lower."""
         return min(self.tickets, key=lambda label: (-self.tickets[label], label))
 
+    @property
+    def shares(self) -> list[float]:
+        """Each label's share of the tickets, up to the last label that has any."""
+        size = self.size
+        return [self.tickets.get(label, 0) / size for label in range(max(self.tickets) + 1)]
+
     @property
     def impurity(self) -> float:
         """The Gini impurity."""
@@ -78,26 +85,25 @@ def branching(nodes: list[Node], width: int) -> kernels.Branching:
     )
 
 
-def tickets_by_label(nodes: list[Node], labels: int) -> np.ndarray:
-    """One row per node and one column per label."""
-    tickets = np.zeros((len(nodes), labels))
-    for row, node in zip(tickets, nodes, strict=True):
-        row[list(node.tickets)] = list(node.tickets.values())
-    return tickets
-
-
 @dataclass(frozen=True, eq=False)
 class TreeModel(Model):
     """One tree or several. ``nodes`` is ordered by depth, so the roots come first.
 
     A ticket goes to the assignee with the highest share of its leaf, averaged over the trees.
+    Scoring does not need ``idf``; it is kept, beside the first root, for exports.
     """
 
     nodes: list[Node]
+    idf: np.ndarray
 
     @property
     def weights_per_task(self) -> int:
-        return len(self.nodes) * len(self.class_sizes)
+        leaves = (node for node in self.nodes if node.left is None and self.trees > 1)
+        return 4 * len(self.nodes) + sum(max(leaf.tickets) + 1 for leaf in leaves)
+
+    @cached_property
+    def trees(self) -> int:
+        return sum(node.depth == 0 for node in self.nodes)
 
     def walk(self) -> Iterator[tuple[int, int, Node]]:
         """Each node with its tree and number: 1 for a root, 2n and 2n + 1 below node n."""
@@ -118,29 +124,54 @@ class TreeModel(Model):
         return replace(self, nodes=nodes)
 
     def predict(self, frame: DataFrame, output: str) -> DataFrame:
-        trees = branching(self.nodes, self.hashing.width)
-        tickets = tickets_by_label(self.nodes, len(self.class_sizes))
-        shares = tickets / tickets.sum(axis=1, keepdims=True)
+        """The trees are arrays in a JVM expression, so only rows that need them pay for them."""
+        choose = self._vote if self.trees > 1 else self._decide
+        terms = F.unwrap_udt(F.col(self.hashing.column))
+        return self.hashing.apply(frame).withColumn(output, let(terms, choose))
+
+    def _leaf(self, terms: Column, root: Column) -> Column:
+        """The position of the leaf that a sparse vector of term counts reaches from a root."""
+        lefts = [i if node.left is None else node.left for i, node in enumerate(self.nodes)]
+        buckets = constant_array([node.bucket for node in self.nodes], "int")
+        at_least = constant_array([node.at_least for node in self.nodes], "int")
+
+        def descend(node: Column, _: Column) -> Column:
+            count = F.get(terms["values"], first_position(terms["indices"], buckets[node]))
+            side = F.when(F.coalesce(count, F.lit(0.0)) >= at_least[node], 1).otherwise(0)
+            return constant_array(lefts, "int")[node] + side
+
+        return F.aggregate(constant_array(range(self.nodes[-1].depth), "int"), root, descend)
+
+    def _decide(self, terms: Column) -> Column:
+        labels = constant_array([node.majority for node in self.nodes], "int")
+        shares = constant_array([max(n.tickets.values()) / n.size for n in self.nodes], "double")
+        return let(self._leaf(terms, F.lit(0)), lambda leaf: self.choice(labels[leaf], shares[leaf]))
+
+    def _vote(self, terms: Column) -> Column:
+        by_leaf = [node.shares if node.left is None else None for node in self.nodes]
+        shares = constant_array(by_leaf, "array<double>")
+
+        def add_tree(votes: Column, root: Column) -> Column:
+            own = shares[self._leaf(terms, root)]
+            return F.zip_with(votes, own, lambda old, new: F.coalesce(old + new, old, new))
 
-        @F.arrow_udf(record(label=INT, probability=DOUBLE))
-        def vote(buckets: pa.Array, counts: pa.Array) -> pa.Array:
-            return kernels.vote(kernels.terms_of(buckets, counts), trees, shares)
+        def winner(votes: Column) -> Column:
+            top = F.array_max(votes)
+            return self.choice(first_position(votes, top), top / self.trees)
 
-        vector, winner = self.hashing.column, F.col(output)
-        return (
-            self.hashing.apply(frame)
-            .withColumn(output, vote(sparse_indices(vector), sparse_values(vector)))
-            .withColumn(output, self.choice(winner.label, winner.probability))
-        )
+        roots = constant_array(range(self.trees), "int")
+        return F.aggregate(roots, constant_array([], "double"), add_tree, winner)
 
     def parameters(self, spark: SparkSession) -> DataFrame:
-        rows = ((position, *astuple(node)) for position, node in enumerate(self.nodes))
+        idf = self.idf.tolist()
+        rows = ((i, *astuple(node), None if i else idf) for i, node in enumerate(self.nodes))
         return local_frame(spark, rows, _NODE_SCHEMA).coalesce(1)
 
     @classmethod
     def restore(
         cls, algorithm: str, hashing: Hashing, class_sizes: dict[str, int], parameters: DataFrame
     ) -> "TreeModel":
-        rows = {row.pop("position"): row for row in fetch_rows(parameters, "tree nodes")}
+        rows = {row.pop("position"): row for row in parameters.toArrow().to_pylist()}
+        idf, *_ = (rows[position].pop("every_idf") for position in sorted(rows))
         nodes = [Node(**rows[i] | {"tickets": dict(rows[i]["tickets"])}) for i in sorted(rows)]
-        return cls(algorithm, hashing, class_sizes, nodes)
+        return cls(algorithm, hashing, class_sizes, nodes, np.array(idf))

@@ -14,6 +14,7 @@ from deskroute.models.base import Model
 from deskroute.models.corpus import Split, row_key
 from deskroute.operators.metrics import class_counts, confusion, weighted_measures
 from deskroute.operators.routing import predict_by
+from deskroute.runtime import limits
 from deskroute.runtime.sizing import fetch_rows
 from deskroute.runtime.workspace import materialize
 
@@ -25,9 +26,6 @@ HELD_OUT = {
 # Mean scores that agree to this many decimals count as equal.
 _SCORE_DECIMALS = 9
 
-# Every running task holds its own copy of the models of a pass: 32 MB of them at most.
-_WEIGHTS_PER_PASS = 4_000_000
-
 FoldModels = Mapping[int, Model]
 
 
@@ -43,21 +41,23 @@ def random_fold(rows: DataFrame, seed: int = 0) -> Column:
 
 def held_out_counts(rows: DataFrame, candidates: Sequence[FoldModels]) -> DataFrame:
     """Class counts per ``candidate`` (its position) and ``fold``, for a corpus parted by fold."""
-    passes = _divide_into_passes(candidates)
+    passes = _divide_into_passes(candidates, limits.TASK_WEIGHTS.of(rows.sparkSession))
     if len(passes) <= 1:
         return _score(rows, candidates)
     counted = (materialize(_score(rows, some), "held-out") for some in passes)
     return reduce(DataFrame.unionByName, counted)
 
 
-def _divide_into_passes(candidates: Sequence[FoldModels]) -> list[list[dict[int, Model]]]:
+def _divide_into_passes(
+    candidates: Sequence[FoldModels], weights_per_pass: int
+) -> list[list[dict[int, Model]]]:
     """Copies of ``candidates`` that each hold some of the models, filled fold by fold."""
     passes, room = [], -1
     for fold, (index, models) in product(range(FOLDS), enumerate(candidates)):
         if fold in models:
             if models[fold].weights_per_task > room:
                 passes.append([{} for _ in candidates])
-                room = _WEIGHTS_PER_PASS
+                room = weights_per_pass
             passes[-1][index][fold] = models[fold]
             room -= models[fold].weights_per_task
     return passes

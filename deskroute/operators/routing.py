@@ -31,8 +31,8 @@ def predict_by(
 ) -> DataFrame:
     """Add the choice of the model that each row's ``selector`` names; null if it names none.
 
-    The input is read once. Spark folds each linear model into its own conditional branch, so
-    it scores only the rows that name it.
+    The input is read once. Spark folds each model into its own conditional branch, so it scores
+    only the rows that name it.
     """
     keys_of: dict[Model, list[int]] = {}
     for key, model in models.items():

@@ -16,7 +16,7 @@ from deskroute.operators.cleaning import (
 )
 from deskroute.operators.features import training_rows
 from deskroute.operators.ordering import once_per_message
-from deskroute.runtime.sizing import broadcast_if_small, spread
+from deskroute.runtime.sizing import spread
 from deskroute.sources.tables import Tables
 
 # A stop-word candidate occurs in at least one of this many tickets.
@@ -74,13 +74,9 @@ def stop_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word"),
     )
     is_occurrence = F.col("position") < F.col("length")
-    usage = (
-        listed_twice.join(broadcast_if_small(entries.select("word")), "word", "left_semi")
-        .groupBy("word")
-        .agg(
-            F.count_if(is_occurrence).alias("removals"),
-            F.count_if(~is_occurrence).alias("messages"),
-        )
+    # Counted before the join, so that a common word leaves each task as a single row.
+    usage = listed_twice.groupBy("word").agg(
+        F.count_if(is_occurrence).alias("removals"), F.count_if(~is_occurrence).alias("messages")
     )
     return entries.join(usage, "word", "left").fillna(0, ["removals", "messages"])
 

@@ -4,19 +4,22 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from deskroute.models.corpus import Corpus, Split
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.models.tree_growth import RandomForest
 from deskroute.operators.features import Hashing
 from deskroute.operators.history import latest_messages
 from deskroute.operators.ordering import except_keys
 from deskroute.operators.routing import route
-from deskroute.plans import dispatch, monitoring, quality, releases
+from deskroute.plans import cleaning, dispatch, monitoring, quality, releases
 from deskroute.plans.routing import default_model
+from deskroute.runtime import limits
 from deskroute.runtime.sizing import spread
 from deskroute.runtime.workspace import materialize
 from deskroute.sources.tables import Tables
-from tests.support import plan_of, rows_of, sample_dir
+from tests.support import plan_of, rows_of, sample_dir, session_settings
 
 
 def scanned_columns(result) -> list[str]:
@@ -63,6 +66,45 @@ def test_busy_tickets_are_reduced_before_every_shuffle(spark, awkward):
     assert below_shuffles and all(step.endswith("Aggregate") for step in below_shuffles)
 
 
+def test_words_are_counted_before_they_are_shuffled(spark, awkward):
+    plan = plan_of(cleaning.stop_word_usage(spark, awkward))
+    below_shuffles = re.findall(r"- Exchange \(\d+\)\s+[ :]*\+- (\w+)", plan)
+    assert below_shuffles and all(step.endswith("Aggregate") for step in below_shuffles)
+
+
+def test_a_model_too_large_for_a_task_scores_the_same_from_a_table(spark, awkward):
+    tables, learner = Tables(spark, awkward), NaiveBayes(Hashing(64))
+    with session_settings(spark, {limits.TASK_WEIGHTS.setting: 100}):
+        large = learner.fit(tables.training_rows())
+    assert large.weights_per_task == 0
+    scored = large.in_memory().scores(large.scores(tables.tokenized(), "joined"), "direct")
+    for row in rows_of(scored.select("joined", "direct")):
+        assert row["joined"] == pytest.approx(row["direct"], rel=1e-12)
+
+
+def test_counts_that_stay_a_table_serve_any_number_of_parts(spark, awkward):
+    def counts():
+        parted = Corpus.hashed(Tables(spark, awkward).tokenized(), part=F.pmod("id", F.lit(40)))
+        return parted.counts(Hashing())
+
+    def margins(counted):
+        split = Split(frozenset(range(25)))
+        return counted.parts(split), counted.class_sizes(split), counted.idf(split).tolist()
+
+    with session_settings(spark, {limits.COUNT_CELLS.setting: 5, limits.CONTROL_ROWS.setting: 5}):
+        from_table = margins(counts())
+    assert from_table == margins(counts())
+
+
+def test_an_assignee_that_appears_during_training_stops_it(spark, awkward):
+    whole = Corpus.hashed(Tables(spark, awkward).tokenized())
+    corpus = Corpus(whole.rows.where("assignee <> 'parks'"))
+    corpus.counts(Hashing())
+    corpus.rows = whole.rows
+    with pytest.raises(Exception, match="changed during training"):
+        corpus.numbered(Hashing()).collect()
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, awkward):
     cores = spark.sparkContext.defaultParallelism
     wide = materialize(spark.range(0, 100_000 * cores, 1, cores), "wide")

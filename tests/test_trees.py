@@ -11,13 +11,16 @@ from deskroute.models.corpus import Corpus
 from deskroute.models.tree_growth import DecisionTree, RandomForest
 from deskroute.models.validation import HELD_OUT, fold_by_id
 from deskroute.operators.features import Hashing
+from deskroute.operators.routing import predict_by
 from deskroute.plans import builds, features_sql, inspection
 from deskroute.plans.features import write_features
 from deskroute.plans.shared_sql import BUCKETED_TOKENS, LABELS, TRAINING
+from deskroute.runtime import limits
 from deskroute.schemas import TICKET
+from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import Tables
 from tests.awkward import ticket
-from tests.support import frame, rows_of, run_sql
+from tests.support import frame, plan_of, rows_of, run_sql, session_settings
 
 NARROW = Hashing(64)
 
@@ -82,6 +85,40 @@ def test_a_bucket_that_every_ticket_has_is_never_split_on(spark):
     assert len(DecisionTree().fit(frame(spark, corpus, TICKET)).nodes) == 1
 
 
+@pytest.mark.parametrize(("few", "many"), [(40, 80), (66_000, 70_000)])
+def test_a_split_tells_any_two_numbers_of_repeats_apart(spark, few, many):
+    corpus = [ticket(n, "leak " * (few, many)[n % 2], f"unit{n % 2}") for n in range(6)]
+    tree = DecisionTree().fit(frame(spark, [*corpus, ticket(9, "other", "unit0")], TICKET))
+    assert tree.nodes[0].at_least == many
+    assert [node.tickets for node in tree.nodes[1:]] == [{0: 4}, {1: 3}]
+
+
+def test_the_edges_of_the_bins_are_spread_over_the_counts_that_occur(spark):
+    corpus = [ticket(n, "leak " * 10 * n + "x", f"unit{int(n > 20)}") for n in range(31)]
+    tree = DecisionTree(max_depth=1, max_bins=4).fit(frame(spark, corpus, TICKET))
+    assert tree.nodes[0].at_least == 210
+    coarser = DecisionTree(max_depth=1, max_bins=3).fit(frame(spark, corpus, TICKET))
+    assert coarser.nodes[0].at_least == 160
+
+
+def test_a_forest_is_the_same_under_tiny_size_limits(spark, awkward, tmp_path):
+    rows, learner = Tables(spark, awkward).training_rows(), RandomForest(NARROW, 2, trees=4)
+    tiny = {limits.MODEL_WEIGHTS.setting: 20, limits.CONTROL_ROWS.setting: 2}
+    with session_settings(spark, tiny | {limits.COUNT_CELLS.setting: 2}):
+        store = ModelStore(spark, str(tmp_path))
+        limited = store.load(store.save("forest", learner.fit(rows)))
+    assert limited.nodes == learner.fit(rows).nodes
+
+
+def test_each_fold_is_scored_in_its_own_branch_without_python(spark, awkward):
+    corpus = Corpus.hashed(Tables(spark, awkward).tokenized(), [NARROW], fold_by_id())
+    models = RandomForest(NARROW, max_depth=1, trees=2).fit_each(corpus, HELD_OUT)
+    plan = plan_of(predict_by(corpus.rows, "part", models).select("choice"))
+    assert "Python" not in plan and "Exchange" not in plan
+    (scoring,) = (line for line in plan.splitlines() if "zip_with" in line)
+    assert "coalesce(CASE WHEN" in scoring and scoring.count("THEN transform(") == 3
+
+
 def test_blocks_of_buckets_and_cutting_give_the_same_tree(spark, awkward, monkeypatch):
     rows = Tables(spark, awkward).training_rows()
     cut = DecisionTree(NARROW, max_depth=3).fit(rows).cut_to(2)
@@ -121,6 +158,8 @@ def test_tree_build_gives_each_leaf_its_share(spark, sample):
     assert 1 < len(leaves) <= 32
     for (name, share), truth in leaves.items():
         assert truth.count(name) / len(truth) == pytest.approx(share)
+    busiest = max(Counter(name for truth in leaves.values() for name in truth).values())
+    assert sum(truth.count(name) for (name, _), truth in leaves.items()) >= 1.5 * busiest
 
 
 def test_forest_importance_favours_telling_buckets(spark, sample):
