@@ -8,8 +8,8 @@ from deskroute.operators.cleaning import StopList
 from deskroute.operators.history import latest_messages
 from deskroute.operators.ordering import except_keys
 from deskroute.operators.routing import nest, route
-from deskroute.runtime.sizing import distinct_values
-from deskroute.sources.versioned_table import VersionedTable, id_shard
+from deskroute.sources.id_ranges import RANGE, merge_by_id
+from deskroute.sources.versioned_table import VersionedTable
 
 _CONTENT = ("reporter", "description", "assignee", "probability")
 
@@ -22,23 +22,25 @@ class Assignments:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._current = VersionedTable(spark, f"{folder}/current", "shard")
+        self._current = VersionedTable(spark, f"{folder}/current", RANGE)
         self._without_id = VersionedTable(spark, f"{folder}/without_id")
 
     def merge(self, batch: DataFrame, model: Model | None, stop_list: StopList) -> None:
-        """Route a batch of incoming tickets and merge it in, rewriting only the shards it touches.
+        """Route a batch of incoming tickets and merge it in, rewriting only the ranges it touches.
 
         Messages that a later one in the same batch supersedes are not scored at all.
         """
         self._set_aside(batch.where(F.col("id").isNull()), model, stop_list)
         first = F.min("received_at")
         latest = latest_messages(batch, "reporter", "description", first_received_at=first)
-        changes = route(latest, model, stop_list).withColumn("shard", id_shard())
-        shards = distinct_values(batch.where(F.col("id").isNotNull()), id_shard())
-        both = self._current.read(shards, changes.schema).unionByName(changes)
-        first = F.min("first_received_at")
-        merged = latest_messages(both, "first_received_at", *_CONTENT, first_received_at=first)
-        self._current.replace(merged.withColumn("shard", id_shard()), shards)
+        changes = route(latest, model, stop_list)
+
+        def combine(present: DataFrame | None) -> DataFrame:
+            both = changes if present is None else present.unionByName(changes)
+            first = F.min("first_received_at")
+            return latest_messages(both, "first_received_at", *_CONTENT, first_received_at=first)
+
+        merge_by_id(self._current, batch.select("id").dropna(), combine)
 
     def _set_aside(self, unnumbered: DataFrame, model: Model | None, stop_list: StopList) -> None:
         known = self._without_id.read(default_schema=unnumbered.schema)

@@ -3,23 +3,24 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.cleaning import with_clean_tokens
 from deskroute.operators.features import training_rows
-from deskroute.operators.history import HANDLING, closures, latest_messages
+from deskroute.operators.history import HANDLING, latest_messages
 from deskroute.operators.ordering import except_keys
 from deskroute.operators.routing import nest, predict
 from deskroute.plans.routing import default_model
 from deskroute.runtime.files import CommitLog
-from deskroute.runtime.sizing import broadcast_if_small, distinct_values
+from deskroute.runtime.sizing import broadcast_if_small
 from deskroute.runtime.workspace import materialize, new_folder
-from deskroute.schemas import TICKET
+from deskroute.schemas import INCOMING_TICKET, TICKET
+from deskroute.sources.id_ranges import RANGE, merge_by_id
 from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import Tables
-from deskroute.sources.versioned_table import VersionedTable, id_shard, replace_table
+from deskroute.sources.versioned_table import VersionedTable, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -79,52 +80,79 @@ def validate_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(Tables(spark, data_dir).labeled(), new_folder(spark, "validation")).findings
 
 
-def apply_closures(labeled: DataFrame, closed: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The labelled rows with closures applied, and a ``merge_action`` that says how.
+def _filed(tickets: DataFrame, labeled: bool) -> DataFrame:
+    """``id`` and the ticket as ``filed``, ordered so that the version to build on is greatest."""
+    order = {"labeled": F.lit(labeled)}
+    for name in ("received_at", "message_id"):
+        order[name] = F.lit(None).cast(INCOMING_TICKET[name].dataType) if labeled else F.col(name)
+    fields = [value.alias(name) for name, value in order.items()]
+    columns = [name for name in TICKET.names[1:] if name in tickets.columns]
+    return tickets.select("id", F.struct(*fields, *columns).alias("filed"))
 
-    A labelled ticket takes the closure's columns. A closed ticket that is not labelled yet is
-    inserted from its latest message, and stays marked as inserted when merged again.
+
+def _histories(incoming: DataFrame, updates: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per ``id``, the ticket as ``filed`` and its last ``update``, each null if there is none.
+
+    Both are maxima, so one aggregation reads each input once, and the outcome does not depend on
+    what ``earlier`` already holds of the feeds.
     """
-    columns = [name for name in TICKET.names if name in labeled.columns]
-    earlier = F.col("merge_action") if "merge_action" in labeled.columns else F.lit("kept")
-    closure = F.col("closure")
-    changed = {
-        name: F.when(closure.isNotNull(), closure[name]).otherwise(F.col(name))
-        for name in HANDLING
-        if name in columns
-    }
-    action = F.when(closure.isNotNull() & (earlier == "kept"), "updated").otherwise(earlier)
-    existing = (
-        labeled.join(closed.select("id", F.struct(*changed).alias("closure")), "id", "left")
-        .withColumns(changed)
-        .select(*columns, action.alias("merge_action"))
+    update = F.struct("updated_at", "update_id", *HANDLING).alias("update")
+    both = _filed(incoming.where(F.col("id").isNotNull()), labeled=False).unionByName(
+        updates.select(F.col("ticket_id").alias("id"), update), allowMissingColumns=True
     )
-    filed = latest_messages(incoming, *(name for name in columns if name not in closed.columns))
-    inserted = (
-        except_keys(closed, labeled, "id")
-        .join(filed, "id")
-        .select(*columns, F.lit("inserted").alias("merge_action"))
+    by_ticket = both.unionByName(earlier, allowMissingColumns=True).groupBy("id")
+    return by_ticket.agg(F.max("filed").alias("filed"), F.max("update").alias("update"))
+
+
+def _is_closed() -> Column:
+    return F.col("update.closed_at").isNotNull() & F.col("update.assignee").isNotNull()
+
+
+def _as_labeled(histories: DataFrame) -> DataFrame:
+    """The labelled and the closed tickets, with closures applied and a ``merge_action``."""
+    labeled, held = F.col("filed.labeled"), histories.schema["filed"].dataType.names
+    values = {name: F.col("filed")[name] for name in TICKET.names if name in held}
+    for name in values.keys() & HANDLING:
+        values[name] = F.when(_is_closed(), F.col("update")[name]).otherwise(values[name])
+    action = F.when(~labeled, "inserted").when(_is_closed(), "updated").otherwise("kept")
+    return histories.where(labeled | (labeled.isNotNull() & _is_closed())).select(
+        "id", *(value.alias(name) for name, value in values.items()), action.alias("merge_action")
     )
-    return existing.unionByName(inserted)
 
 
 def merge_closures(
     labeled: DataFrame, incoming: DataFrame, updates: DataFrame, folder: str
 ) -> DataFrame:
-    """Upsert the closures in ``updates`` into the stored copy of the labelled table.
+    """Merge ``updates`` into the stored copy of the labelled table, and return the whole copy.
 
-    The copy is ``folder/labeled`` and starts from ``labeled``; later merges rewrite only the shards
-    that they touch. Closures of tickets that nobody knows go to ``folder/unknown_tickets``.
+    The copy is ``folder/labeled`` and starts from ``labeled``. It keeps each ticket as filed beside
+    its last update, so updates may come in any order and batches: an older one changes nothing, and
+    a reopening undoes the closure. A later merge rewrites only the ranges of ids that it touches.
+    Closures of tickets that nobody knows wait in ``folder/unknown_tickets`` for their message.
     """
-    table = VersionedTable(labeled.sparkSession, f"{folder}/labeled", "shard")
-    closed = materialize(closures(updates, *HANDLING), "closures")
-    changing = closed if table.version else closed.select("id").union(labeled.select("id"))
-    shards = distinct_values(changing, id_shard())
-    current = table.read(shards) if table.version else labeled
-    known = current.select("id").union(incoming.select("id"))
-    replace_table(except_keys(closed, known, "id"), f"{folder}/unknown_tickets")
-    table.replace(apply_closures(current, closed, incoming).withColumn("shard", id_shard()), shards)
-    return table.read().drop("shard")
+    table = VersionedTable(labeled.sparkSession, f"{folder}/labeled", RANGE)
+    unknown = VersionedTable(labeled.sparkSession, f"{folder}/unknown_tickets")
+    changed = updates.select(F.col("ticket_id").alias("id"))
+    if unknown.version:
+        waiting = broadcast_if_small(unknown.read().select("id"))
+        changed = changed.union(incoming.select("id").join(waiting, "id", "left_semi"))
+    messages = incoming.join(broadcast_if_small(changed.distinct()), "id", "left_semi")
+
+    def combine(present: DataFrame | None) -> DataFrame:
+        return _histories(messages, updates, _filed(labeled, True) if present is None else present)
+
+    ids = changed if table.version else changed.union(labeled.select("id"))
+    merged = merge_by_id(table, ids, combine)
+    strays = merged.where(F.col("filed.labeled").isNull() & _is_closed()).select("id", "update.*")
+    if unknown.version:
+        strays = except_keys(unknown.read(), merged, "id").unionByName(strays)
+    unknown.replace(strays)
+    return read_merged(labeled.sparkSession, folder)
+
+
+def read_merged(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled table that :func:`merge_closures` keeps in a folder."""
+    return _as_labeled(VersionedTable(spark, f"{folder}/labeled").read())
 
 
 def merge_closed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +171,8 @@ def retrain_and_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming, updates = tables.read("incoming_tickets"), tables.read("ticket_updates")
     labeled = tables.labeled().select("id", "assignee", "description")
     old = default_model(tables)
-    new = NaiveBayes().fit(training_rows(apply_closures(labeled, closures(updates), incoming)))
+    texts = incoming.select("message_id", "received_at", *labeled.columns)
+    new = NaiveBayes().fit(_as_labeled(_histories(texts, updates, _filed(labeled, True))))
     if new:
         store = ModelStore(spark, f"{folder}/models")
         store.publish(store.save(new.algorithm, new))

@@ -2,8 +2,7 @@
 
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deskroute.errors import DeskrouteError
@@ -15,9 +14,6 @@ _WHOLE = ""
 # Every task writes a file to every partition; beyond this many, rows are gathered by partition.
 _FEW_PARTITIONS = 12
 
-_SHARDS = 1024
-_ID_BITS_PER_RANGE = 26
-
 
 class VersionedTable:
     """Parquet folders under ``folder/data``, and a commit that lists the ones in force.
@@ -50,10 +46,13 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*paths).select(*schema.names)
 
-    def stream(self, partition: object, schema: StructType) -> DataFrame:
-        """One partition of an append-only table as a stream, up to this version."""
-        paths = self._folders.get(str(partition), ["none"])
-        return self._spark.readStream.schema(schema).parquet(f"{self._data}/{{{','.join(paths)}}}")
+    @property
+    def partitions(self) -> list[str]:
+        return sorted(self._folders)
+
+    @property
+    def notes(self) -> dict:
+        return self._commit.get("notes", {})
 
     @property
     def next_increment(self) -> int:
@@ -61,20 +60,25 @@ class VersionedTable:
         return self._commit.get("increment", 0) + 1
 
     def replace(
-        self, frame: DataFrame, partitions: Collection | None = None, increment: int | None = None
+        self,
+        frame: DataFrame,
+        partitions: Collection | None = None,
+        increment: int | None = None,
+        notes: dict | None = None,
     ) -> None:
         """Put ``frame`` in the place of the whole table, or of the given partitions.
 
-        A stream's ``increment`` is committed with the rows, so that it is merged exactly once.
+        A stream's ``increment`` is committed with the rows, so that it is merged exactly once. So
+        are the writer's own ``notes``, which hold until it gives others.
         """
         if partitions is not None and len(partitions) > _FEW_PARTITIONS:
             frame = frame.hint("rebalance", self._partition_by)
         gone = self._folders if partitions is None else {str(value) for value in partitions}
         kept = {value: paths for value, paths in self._folders.items() if value not in gone}
-        self._write(frame, kept, increment)
+        self._write(frame, kept, increment, self.notes if notes is None else notes)
 
     def append(self, frame: DataFrame, increment: int | None = None) -> None:
-        self._write(frame, self._folders, increment)
+        self._write(frame, self._folders, increment, self.notes)
 
     def unused_folders(self) -> list[str]:
         """The writes that this version does not read: superseded, failed or still under way.
@@ -89,7 +93,9 @@ class VersionedTable:
     def _folders(self) -> dict[str, list[str]]:
         return self._commit.get("folders", {})
 
-    def _write(self, frame: DataFrame, kept: dict[str, list[str]], increment: int | None) -> None:
+    def _write(
+        self, frame: DataFrame, kept: dict[str, list[str]], increment: int | None, notes: dict
+    ) -> None:
         folders = dict(kept)
         for value, path in self._write_files(frame).items():
             folders[value] = [*kept.get(value, []), path]
@@ -98,6 +104,7 @@ class VersionedTable:
             "partition_by": self._partition_by,
             "increment": increment or self.next_increment - 1,
             "folders": folders,
+            "notes": notes,
         }
         self._log.commit(self.version + 1, commit)
         self.version, self._commit = self.version + 1, commit
@@ -123,12 +130,3 @@ def replace_table(frame: DataFrame, folder: str, partition_by: str | None = None
     table = VersionedTable(frame.sparkSession, folder, partition_by)
     table.replace(frame)
     return table.read()
-
-
-def id_shard(column: str = "id") -> Column:
-    """The partition of a table keyed by ticket number.
-
-    Ranges of about 67 million consecutive numbers share a shard, so a merge of recent tickets
-    rewrites few shards, and the number of shards is bounded however the numbers are spread.
-    """
-    return F.pmod(F.shiftright(column, _ID_BITS_PER_RANGE), F.lit(_SHARDS)).cast("int")

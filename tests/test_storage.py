@@ -1,6 +1,8 @@
 """Versioned tables, the model store, and the merges that are built on them."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,19 +16,20 @@ from deskroute.operators.routing import route
 from deskroute.plans import corpus, corpus_sql
 from deskroute.plans.assignments import Assignments
 from deskroute.plans.routing import default_model, route_backlog
-from deskroute.plans.shared_sql import LATEST_MESSAGES, routed
+from deskroute.plans.shared_sql import CLOSURES, LATEST_MESSAGES, routed
 from deskroute.runtime import limits
 from deskroute.runtime.files import CommitLog
 from deskroute.runtime.sizing import fetch
 from deskroute.runtime.workspace import materialize, shared_folder
-from deskroute.schemas import INCOMING_TICKET, LONG, record
+from deskroute.schemas import INCOMING_TICKET, LONG, TICKET, TICKET_UPDATE, record
 from deskroute.sources.model_store import ModelStore, Release, Saved
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import VersionedTable
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, message, ticket
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    at,
     frame,
     rows_of,
     run_sql,
@@ -82,6 +85,31 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in written.inputFiles())
 
 
+def test_without_a_shared_folder_only_a_local_session_works_and_in_the_warehouse():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w/"})
+
+    assert shared_folder(session("local[2]")) == "file:/w"
+    with pytest.raises(DeskrouteError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn"))
+
+
+def test_of_simultaneous_commits_exactly_one_wins(spark, tmp_path):
+    def wins(number, writer):
+        try:
+            CommitLog(spark, str(tmp_path)).commit(number, {"writer": writer})
+        except ConcurrentWrite:
+            return False
+        return True
+
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(1, 11):
+            won = list(pool.map(wins, [number] * 8, range(8)))
+            assert sum(won) == 1
+            assert CommitLog(spark, str(tmp_path)).read(number) == {"writer": won.index(True)}
+
+
 def test_local_reads_are_bounded(spark):
     with session_settings(spark, {limits.CONTROL_ROWS.setting: 5}):
         assert fetch(spark.range(5), "rows").num_rows == 5
@@ -159,7 +187,42 @@ def test_merging_closures_again_leaves_the_same_table(spark, awkward, tmp_path):
     assert_matches_sql(merged, corpus_sql.MERGE_CLOSED_TICKETS, awkward)
     stray = inputs[2].dropna(subset=["assignee", "closed_at"]).withColumn("ticket_id", F.lit(-77))
     assert_same_rows(corpus.merge_closures(*inputs[:2], stray, str(tmp_path)), merged)
-    assert ids_in(VersionedTable(spark, f"{tmp_path}/unknown_tickets").read()) == [-77]
+    sql = f"""SELECT ticket_id AS id FROM {CLOSURES} EXCEPT SELECT id FROM labeled_tickets
+        EXCEPT SELECT id FROM incoming_tickets UNION SELECT -77"""
+    unknown = VersionedTable(spark, f"{tmp_path}/unknown_tickets").read()
+    assert_matches_sql(unknown.select("id"), sql, awkward)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])
+def test_updates_in_any_order_give_the_result_of_one_merge(spark, awkward, tmp_path, order):
+    tickets = [Tables(spark, awkward).read(n) for n in ("labeled_tickets", "incoming_tickets")]
+    by_time = sorted(awkward_tables()["ticket_updates"], key=lambda row: row["updated_at"])
+    size = len(by_time) // 3 + 1
+    for part in order:
+        updates = frame(spark, by_time[part * size :][:size], TICKET_UPDATE)
+        merged = corpus.merge_closures(*tickets, updates, str(tmp_path))
+    assert_matches_sql(merged, corpus_sql.MERGE_CLOSED_TICKETS, awkward)
+
+
+def test_one_change_rewrites_one_small_range_and_can_be_undone(spark, tmp_path):
+    labeled = frame(spark, (ticket(n, "leak", "water") for n in range(20_000)), TICKET)
+
+    def merge(updates, messages=()):
+        rows = [
+            {"update_id": n, "updated_at": at(hours=n), "ticket_id": ticket_id}
+            | {"assignee": "roads", "closed_at": at() if closed else None}
+            for n, ticket_id, closed in updates
+        ]
+        feeds = frame(spark, messages, INCOMING_TICKET), frame(spark, rows, TICKET_UPDATE)
+        return corpus.merge_closures(labeled, *feeds, str(tmp_path))
+
+    before, closed = merge([(1, 30_000, True)]), merge([(2, 7, True)])
+    rewritten = set(closed.inputFiles()) - set(before.inputFiles())
+    assert spark.read.parquet(*rewritten).count() < 5000
+    assert ids_in(closed.where("assignee = 'roads'")) == [7]
+    reopened = merge([(3, 7, False)], [message(1, 30_000, "arrives after its closure")])
+    assert ids_in(reopened.where("assignee = 'roads' OR merge_action <> 'kept'")) == [30_000]
+    assert VersionedTable(spark, f"{tmp_path}/unknown_tickets").read().isEmpty()
 
 
 def test_validation_divides_the_table(spark, awkward, tmp_path):
