@@ -10,6 +10,9 @@ from deskroute.errors import DeskrouteError
 from deskroute.runtime.workspace import materialize
 from deskroute.sources.database import Database, read_labeled
 
+# From when a new model serves: from the sending of its command, or once it is stored.
+WHEN_SENT, WHEN_READY = "sent", "ready"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -23,6 +26,12 @@ class Settings:
     output: str
     progress: str
     build_log: str
+    messages: str | None = None
+    takeover: str = WHEN_SENT
+
+    def __post_init__(self) -> None:
+        if self.takeover not in (WHEN_SENT, WHEN_READY):
+            raise DeskrouteError(f"takeover is {WHEN_SENT!r} or {WHEN_READY!r}")
 
 
 def load_settings(path: str) -> Settings:

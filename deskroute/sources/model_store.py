@@ -6,7 +6,8 @@ import time
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskroute.errors import ModelNotFound
@@ -112,6 +113,16 @@ class ModelStore:
         """The schedule, earliest first."""
         return _releases_in(self._schedule.latest()[1])
 
+    def schedule_version(self) -> int:
+        """A number that rises with every change to the schedule."""
+        return self._schedule.latest_number()
+
+    def schedule_versions(self) -> DataFrame:
+        """A stream of that ``version``, with a row for each change."""
+        commits = self.spark.readStream.text(f"{self.folder}/_releases/[0-9]*.json")
+        number = F.substring_index("_metadata.file_name", ".", 1)
+        return commits.select(number.cast("long").alias("version"))
+
     def reschedule(self, add: Iterable[Release] = (), withdraw: Iterable[int] = ()) -> None:
         """Add releases, each replacing any with its id, and withdraw others, in one step."""
         number, commit = self._schedule.latest()
@@ -138,10 +149,13 @@ class ModelStore:
             return False
         return True
 
+    def release_in_force(self) -> Release | None:
+        return max((one for one in self.releases() if one.released_at <= _now()), default=None)
+
     def served(self) -> Saved | None:
         """The save that serves at this moment, if any does."""
-        due = [release for release in self.releases() if release.released_at <= _now()]
-        return due[-1].saved if due else None
+        release = self.release_in_force()
+        return release.saved if release else None
 
     def load_served(self) -> Model | None:
         served = self.served()

@@ -33,7 +33,8 @@ def stream_files(
     to Spark's file source.
     """
     batch_size = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    options = {"maxBytesPerTrigger": str(batch_size), **options}
+    if "maxFilesPerTrigger" not in options:
+        options = {"maxBytesPerTrigger": str(batch_size), **options}
     source = _as_pattern(path) if Location(spark, path).is_file() else path
     stream = spark.readStream.format(file_format).schema(schema).options(**options).load(source)
     return spread(stream, like=read_files(spark, path, schema, file_format))

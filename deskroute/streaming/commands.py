@@ -1,20 +1,23 @@
 """The build service, which follows a stream of control commands.
 
 ``Algorithm`` chooses what later builds train, ``Build`` and ``ManualBuildModel`` train, store and
-serve a model, and ``Load`` serves a stored one. A command that fails changes nothing.
+serve a model, and ``Load`` serves a stored one. A command that fails changes nothing. A build that
+fails for a reason that may pass, such as a source that cannot be reached, is tried again later.
 """
 
 import logging
 import re
+import time
 from collections.abc import Callable
 from dataclasses import asdict
+from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskroute.errors import DeskrouteError, ModelNotFound
+from deskroute.errors import DeskrouteError, EmptyCorpus, ModelNotFound, UnknownAlgorithm
 from deskroute.models.algorithms import DEFAULT_ALGORITHM, learner_named
 from deskroute.plans.builds import Source, build
 from deskroute.runtime.files import CommitLog
@@ -25,13 +28,19 @@ from deskroute.sources.build_log import BuildLog, SessionLog
 from deskroute.sources.model_store import ModelStore, Release, Saved
 from deskroute.sources.tables import Tables
 from deskroute.sources.versioned_table import VersionedTable
-from deskroute.streaming.journal import land
+from deskroute.streaming.journal import land, read_drained, start_sink
+from deskroute.streaming.live import Live
 
 logger = logging.getLogger(__name__)
 
 OUTCOME = record(command_id=LONG, outcome=TEXT, algorithm=TEXT, serving_build=LONG, session_id=LONG)
 
 _SESSION_ID = re.compile("[0-9]{1,18}")
+_RETRY_SECONDS = 60
+
+
+class BadSessionId(DeskrouteError):
+    """A manual build names no valid session."""
 
 
 class BuildService:
@@ -46,16 +55,44 @@ class BuildService:
         self._folder, self._log_folder = folder, log_folder
         self._results_log = CommitLog(self._spark, f"{folder}/results")
         self._results_number, self._results = self._results_log.latest()
+        self._retry_at: float | None = None
 
     def run(self, commands: DataFrame) -> DataFrame:
         """Apply the commands that have arrived, and return what each command so far did."""
-        landed = land(commands, f"{self._folder}/commands")
+        return self._report(land(commands, f"{self._folder}/commands"))
+
+    def follow(self, commands: DataFrame, live: Live) -> None:
+        """Apply commands as they arrive, until told to stop. A build under way is finished first."""
+        rows, progress = (f"{self._folder}/commands/{name}" for name in ("rows", "progress"))
+        query, applied = start_sink(commands, rows, progress, [], live), None
+        try:
+            while not live.stop.is_set() and not query.awaitTermination(live.every):
+                landed = read_drained(self._spark, rows, commands.schema)
+                retry_is_due = self._retry_at is not None and self._retry_at <= time.monotonic()
+                if len(landed.inputFiles()) != applied or retry_is_due:
+                    applied = len(landed.inputFiles())
+                    self._report(landed)
+        finally:
+            query.stop()
+
+    def applied(self) -> int:
+        """How many commands have taken effect or failed."""
+        return VersionedTable(self._spark, f"{self._folder}/outcomes").notes.get("commands", 0)
+
+    def finished_builds(self) -> dict[str, dict]:
+        """For each build, the model that it ``saved``, and when it ``started`` and ``ended``."""
+        return {key: result for key, result in self._results.items() if key.startswith("build")}
+
+    def _report(self, landed: DataFrame) -> DataFrame:
         distinct = landed.withColumn("sent_at", F.unix_micros("sent_at")).distinct()
         history = fetch_rows(distinct, "build commands")
         history.sort(key=lambda command: (command["sent_at"], command["command_id"]))
         report = VersionedTable(self._spark, f"{self._folder}/outcomes")
-        if not report.version or report.read().count() < len(history):
-            report.replace(local_frame(self._spark, self._apply(history), OUTCOME).coalesce(1))
+        if report.notes != {"commands": len(history), "settled": True}:
+            self._retry_at = None
+            outcomes = local_frame(self._spark, self._apply(history), OUTCOME).coalesce(1)
+            notes = {"commands": len(history), "settled": self._retry_at is None}
+            report.replace(outcomes, notes=notes)
         return report.read()
 
     def _apply(self, history: list[dict]) -> list[tuple]:
@@ -93,15 +130,20 @@ class BuildService:
                 learner = learner_named(algorithm)
                 log = self._session_log(body) if manual else BuildLog()
                 return build(self._source, self._store, [learner], log).saved
-            except (DeskrouteError, PySparkException, Py4JJavaError) as error:
+            except (UnknownAlgorithm, BadSessionId, EmptyCorpus) as error:
                 logger.warning("command %d failed: %s", command_id, error)
                 return None
 
-        return self._once(f"build {command_id} {algorithm!r}", attempt)
+        try:
+            return self._once(f"build {command_id} {algorithm!r}", attempt)
+        except (DeskrouteError, PySparkException, Py4JJavaError, OSError) as error:
+            logger.error("command %d failed and will be tried again: %s", command_id, error)
+            self._retry_at = time.monotonic() + _RETRY_SECONDS
+            return None
 
     def _session_log(self, body: str | None) -> SessionLog:
         if not _SESSION_ID.fullmatch(body or ""):
-            raise DeskrouteError(f"{body!r} is not a session id")
+            raise BadSessionId(f"{body!r} is not a session id")
         return SessionLog(self._spark, self._log_folder, int(body))
 
     def _stored_by_others(self, command_id: int, name: str | None) -> Saved | None:
@@ -113,7 +155,7 @@ class BuildService:
             except ModelNotFound as error:
                 logger.warning("command %d failed: %s", command_id, error)
                 return None
-            own = (saved for key, saved in self._results.items() if key.startswith("build"))
+            own = (result["saved"] for result in self.finished_builds().values())
             return None if asdict(newest) in own else newest
 
         return self._once(f"load {command_id}", look_up)
@@ -121,11 +163,13 @@ class BuildService:
     def _once(self, key: str, action: Callable[[], Saved | None]) -> Saved | None:
         """The recorded result of an action, which is run only if there is no record yet."""
         if key not in self._results:
-            saved = action()
-            results = {**self._results, key: asdict(saved) if saved else None}
+            started, saved = datetime.now(UTC).isoformat(), action()
+            times = {"started": started, "ended": datetime.now(UTC).isoformat()}
+            results = {**self._results, key: {"saved": asdict(saved) if saved else None, **times}}
             self._results_log.commit(self._results_number + 1, results)
             self._results_number, self._results = self._results_number + 1, results
-        return Saved(**self._results[key]) if self._results[key] else None
+        saved = self._results[key]["saved"]
+        return Saved(**saved) if saved else None
 
 
 def stream_build_commands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Landing the ticket feed in a table by day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from deskroute.schemas import INCOMING_TICKET, TEXT, TICKET
+from deskroute.operators.ordering import except_keys
+from deskroute.runtime.files import Location
+from deskroute.schemas import INCOMING_TICKET, TEXT, TICKET, record
 from deskroute.sources.tables import stream_files
 from deskroute.sources.versioned_table import VersionedTable
 from deskroute.streaming.journal import Journal
@@ -13,24 +16,56 @@ _ROWS_PER_TASK = 1_000_000
 
 
 def json_tickets(spark: SparkSession, source: str) -> DataFrame:
-    """The JSON-lines files that arrive in a folder, as a stream of incoming tickets."""
+    """The JSON-lines files that arrive in a folder, as a stream of incoming tickets.
+
+    A line with a field of the wrong type, or without its message's number or time, gives no ticket
+    columns, only itself as ``unreadable_line``.
+    """
     schema = StructType([*INCOMING_TICKET, StructField(_UNREADABLE, TEXT)])
-    return stream_files(spark, source, schema, "json", columnNameOfCorruptRecord=_UNREADABLE)
+    lines = stream_files(spark, source, record(line=TEXT), "text").where(F.trim("line") != "")
+    parsed = F.from_json("line", schema, {"columnNameOfCorruptRecord": _UNREADABLE})
+    row = F.col("row")
+    sound = row[_UNREADABLE].isNull() & row.message_id.isNotNull() & row.received_at.isNotNull()
+    columns = (F.when(sound, row[name]).alias(name) for name in INCOMING_TICKET.names)
+    damaged = F.when(~sound, F.col("line")).alias(_UNREADABLE)
+    return lines.withColumn("row", parsed).select(*columns, damaged)
 
 
 def ingest(tickets: DataFrame, folder: str) -> DataFrame:
     """Add what has arrived to the table ``folder/tickets``, and return the whole table.
 
     The table is laid out by ``received_day`` and holds each message once, however late or often it
-    is delivered. A line without a readable ``received_at`` is not added; the journal keeps it.
+    is delivered. Repeats are looked for only in the days that the new rows belong to. Damaged lines
+    go to ``folder/quarantine`` first, so a sound copy of one is still landed.
     """
-    table = VersionedTable(tickets.sparkSession, f"{folder}/tickets", "received_day")
+    spark = tickets.sparkSession
+    table = VersionedTable(spark, f"{folder}/tickets", "received_day")
     journal = Journal.catch_up(tickets, f"{folder}/journal", table.next_increment, "received_at")
-    if journal.new_days or not table.version:
-        new = journal.first_deliveries().withColumnRenamed("day", "received_day")
+    damaged = _quarantine(journal, folder)
+    if journal.new_days or damaged or not table.version:
+        new = journal.new.withColumnRenamed("day", "received_day").dropDuplicates(["message_id"])
         new = new.select("message_id", "received_at", "received_day", *TICKET.names)
-        cores = tickets.sparkSession.sparkContext.defaultParallelism
+        if table.version:
+            new = except_keys(new, table.read(journal.new_days), "message_id")
+        cores = spark.sparkContext.defaultParallelism
         tasks = max(min(cores, len(journal.new_days)), journal.new.count() // _ROWS_PER_TASK + 1)
         # Ranges keep a quiet day in one file and still divide a busy one among tasks.
         table.append(new.repartitionByRange(tasks, "received_day", "message_id"), journal.increment)
     return table.read()
+
+
+def merged_increments(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of the journal that are in the table and will never be read again."""
+    merged = range(1, VersionedTable(spark, f"{folder}/tickets").next_increment)
+    paths = (f"{folder}/journal/rows/increment={increment}" for increment in merged)
+    return [path for path in paths if Location(spark, path).exists()]
+
+
+def _quarantine(journal: Journal, folder: str) -> bool:
+    """Whether the increment has damaged lines. A repeated attempt replaces its own earlier ones."""
+    if journal.timeless.isEmpty():
+        return False
+    lines = journal.timeless.select(_UNREADABLE, F.lit(journal.increment).alias("increment"))
+    quarantine = VersionedTable(lines.sparkSession, f"{folder}/quarantine", "increment")
+    quarantine.replace(lines, [journal.increment])
+    return True

@@ -9,27 +9,32 @@ A run that stops before the merge commits leaves that number as it was. The next
 rows with the same number and merges both, so no row is lost or counted twice.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from deskroute.functions.times import utc_day, utc_week
 from deskroute.operators.ordering import except_keys, latest_per_key
 from deskroute.runtime.sizing import distinct_values
+from deskroute.streaming.live import Live
+
+
+def start_sink(
+    stream: DataFrame, output: str, progress: str, partition_by: Sequence[str], live: Live | None
+) -> StreamingQuery:
+    """Append to Parquet files, each input row exactly once: on arrival, or else what has arrived."""
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", progress)
+    trigger = {"processingTime": f"{live.every:f} seconds"} if live else {"availableNow": True}
+    return writer.partitionBy(*partition_by).trigger(**trigger).start(output)
 
 
 def drain(stream: DataFrame, output: str, progress: str, *partition_by: str) -> None:
-    """Append all that has arrived to Parquet files, each input row exactly once, and stop."""
-    query = (
-        stream.writeStream.format("parquet")
-        .partitionBy(*partition_by)
-        .option("checkpointLocation", progress)
-        .trigger(availableNow=True)
-        .start(output)
-    )
+    """Append all that has arrived to Parquet files, and stop."""
+    query = start_sink(stream, output, progress, partition_by, live=None)
     try:
         query.awaitTermination()
     finally:
@@ -48,11 +53,15 @@ def land(stream: DataFrame, folder: str, *partition_by: str) -> DataFrame:
 
 
 class Journal:
-    """A stream's rows by UTC ``day``; ``new`` holds those of the pending ``increment``."""
+    """A stream's rows by UTC ``day``.
+
+    ``new`` holds those of the pending ``increment``, and ``timeless`` its rows without a day.
+    """
 
     def __init__(self, rows: DataFrame, increment: int):
         self._rows, self.increment = rows, increment
         self.new = self._select((F.col("increment") == increment) & F.col("week").isNotNull())
+        self.timeless = self._select((F.col("increment") == increment) & F.col("week").isNull())
         self.new_days: list[date] = distinct_values(self.new, "day")
 
     @classmethod

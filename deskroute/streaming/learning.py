@@ -7,37 +7,50 @@ from deskroute.models.corpus import EVERYTHING, TermCounts
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.operators.features import add_counts, count_terms, training_rows, with_tokens
 from deskroute.runtime.files import CommitLog
+from deskroute.runtime.sizing import distinct_values
+from deskroute.schemas import INT, LONG, TEXT, record
 from deskroute.sources.model_store import ModelStore
 from deskroute.sources.versioned_table import VersionedTable
 from deskroute.streaming.journal import land
 
+_COUNTS = record(assignee=TEXT, bucket=INT, term_count=LONG, doc_freq=LONG)
+
 
 def update_model(
     labeled: DataFrame, folder: str, store: ModelStore, learner: NaiveBayes = NaiveBayes()
 ) -> TermCounts:
-    """Add the newly arrived tickets to the counts in ``folder``; store and publish their model.
+    """Add the newly arrived tickets to the counts in ``folder``, and return those.
 
-    Raw counts are kept, not weights, so earlier tickets are never read again and yet are weighted
-    by the current idf: the model equals one fitted on all tickets at once.
+    A model is stored and published after each batch of the stream that has training rows. Raw
+    counts are kept, not weights, so earlier tickets are never read again and yet are weighted by
+    the current idf: the model equals one fitted on all tickets at once.
     """
     spark, hashing = labeled.sparkSession, learner.hashing
-    table = VersionedTable(spark, f"{folder}/counts")
+    table, published = VersionedTable(spark, f"{folder}/counts"), CommitLog(spark, f"{folder}/published")
+
+    def publish_counts() -> TermCounts:
+        counts = TermCounts(table.read(default_schema=_COUNTS).withColumn("part", F.lit(0)), hashing)
+        if published.latest_number() < table.version:
+            (model,) = learner.from_counts(counts, [EVERYTHING])
+            release = store.publish(store.save(learner.algorithm, model))
+            published.commit(table.version, {"model_version": release.model_version})
+        return counts
+
+    # In a stream the current time is that of the batch, also when the batch is replayed.
     increment = table.next_increment
-    hashed = hashing.apply(with_tokens(training_rows(labeled))).select(
-        "assignee", hashing.column, F.lit(increment).alias("increment")
-    )
-    new = land(hashed, folder, "increment").where(F.col("increment") == increment)
-    added = count_terms(new, hashing, "assignee")
-    if not new.isEmpty():
-        earlier = table.read(default_schema=added.schema)
-        table.replace(add_counts(earlier.unionByName(added), "assignee"), increment=increment)
-
-    totals = table.read(default_schema=added.schema).withColumn("part", F.lit(0))
-    counts = TermCounts(totals, hashing)
-    # Recorded separately, so that a run that stopped after counting is finished by the next.
-    published = CommitLog(spark, f"{folder}/published")
-    if published.latest_number() < table.version:
-        (model,) = learner.from_counts(counts, [EVERYTHING])
-        release = store.publish(store.save(learner.algorithm, model))
-        published.commit(table.version, {"model_version": release.model_version})
+    stamps = {"increment": F.lit(increment), "batch": F.unix_micros(F.current_timestamp())}
+    hashed = hashing.apply(with_tokens(training_rows(labeled))).select("assignee", hashing.column)
+    new = land(hashed.withColumns(stamps), folder, *stamps).where(F.col("increment") == increment)
+    counted = table.notes.get("batches", [])
+    batches = [batch for batch in distinct_values(new, "batch") if batch not in counted]
+
+    # A run that stopped between counting and publishing is finished first.
+    if not batches or published.latest_number() < table.version:
+        counts = publish_counts()
+    for batch in batches:
+        added = count_terms(new.where(F.col("batch") == batch), hashing, "assignee")
+        totals = add_counts(table.read(default_schema=_COUNTS).unionByName(added), "assignee")
+        counted = [] if batch == batches[-1] else [*counted, batch]
+        table.replace(totals, increment=None if counted else increment, notes={"batches": counted})
+        counts = publish_counts()
     return counts

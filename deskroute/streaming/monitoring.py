@@ -4,7 +4,7 @@ Each ``update_`` function takes streams, brings the table in ``folder`` up to da
 arrived since its last run, and returns the table's whole content.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from deskroute.streaming.routing import route_feed
 # How long after a message a closing still counts as the verdict on its routing.
 VERDICT_DAYS = 14
 
+_PAIR = ["reporter", "assignee"]
+
 
 def update_assignee_load(routed: DataFrame, folder: str) -> DataFrame:
     """Messages per assignee and hour of creation, and how many of them the model was unsure of."""
@@ -51,48 +53,57 @@ def update_assignee_load(routed: DataFrame, folder: str) -> DataFrame:
 def update_reporter_bursts(routed: DataFrame, folder: str) -> DataFrame:
     """Runs of two or more messages from one reporter to one assignee, at most a day apart.
 
-    Messages of one calendar day always share a burst, so the table holds one span per reporter,
-    assignee and day. Chaining those sorts a row per day, however much the reporter sends.
+    The table holds every burst, of one message too, by the month of its end. New messages can only
+    touch bursts that ended at most a day before them, so earlier months are not read, and only the
+    bursts of their own reporters and assignees are chained again. Messages of one day always share
+    a burst and are united first, so that sorts a row per day, however much a reporter sends.
     """
-    table = VersionedTable(routed.sparkSession, f"{folder}/daily_spans", "month")
+    table = VersionedTable(routed.sparkSession, f"{folder}/table", "month")
     narrow = routed.where(F.col("reporter").isNotNull()).select(
-        "message_id", "received_at", "reporter", "assignee", "probability"
+        "message_id", "received_at", *_PAIR, "probability"
     )
     journal = Journal.catch_up(narrow, f"{folder}/journal", table.next_increment, "received_at")
-    pair = ["reporter", "assignee"]
-    spans = journal.first_deliveries().select(
-        F.trunc("day", "month").alias("month"),
-        *pair,
-        "day",
-        F.col("received_at").alias("first_at"),
-        F.col("received_at").alias("last_at"),
-        F.lit(1).alias("messages"),
-        F.col("probability").alias("min_probability"),
-    )
-    united = [
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("messages").alias("messages"),
-        F.min("min_probability").alias("min_probability"),
-    ]
-    months = sorted({day.replace(day=1) for day in journal.new_days})
-    if months or not table.version:
-        both = table.read(months, spans.schema).unionByName(spans)
-        table.replace(both.groupBy("month", *pair, "day").agg(*united), months, journal.increment)
-
-    in_order = Window.partitionBy(*pair).orderBy("day")
-    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
+    if journal.new_days or not table.version:
+        spans = journal.first_deliveries().select(
+            *_PAIR,
+            "day",
+            F.col("received_at").alias("first_at"),
+            F.col("received_at").alias("last_at"),
+            F.lit(1).alias("messages"),
+            F.col("probability").alias("min_probability"),
+        )
+        spans = _united(spans, "day")
+        earliest = (min(journal.new_days, default=date.max) - timedelta(days=1)).replace(day=1)
+        months = [month for month in table.partitions if month >= earliest.isoformat()]
+        touched = journal.new.select(*_PAIR, F.lit(True).alias("touched")).distinct()
+        stored = table.read(months, spans.schema).join(touched, _PAIR, "left")
+        chained = _chained(stored.where("touched").select(*spans.columns).unionByName(spans))
+        bursts = stored.where(F.isnull("touched")).select(*spans.columns).unionByName(chained)
+        table.replace(bursts.withColumn("month", utc_month("last_at")), months, journal.increment)
+    return table.read().where(F.col("messages") >= 2).drop("month")
+
+
+def _united(spans: DataFrame, by: str) -> DataFrame:
     return (
-        table.read()
-        .withColumn("after_pause", pause > DAY)
-        .withColumn("burst", F.count_if("after_pause").over(in_order))
-        .groupBy(*pair, "burst")
-        .agg(*united)
-        .where(F.col("messages") >= 2)
-        .drop("burst")
+        spans.groupBy(*_PAIR, by)
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("messages").alias("messages"),
+            F.min("min_probability").alias("min_probability"),
+        )
+        .drop(by)
     )
 
 
+def _chained(spans: DataFrame) -> DataFrame:
+    """Unite the spans of each reporter and assignee that overlap or lie at most a day apart."""
+    in_order = Window.partitionBy(*_PAIR).orderBy("first_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("after_pause", F.unix_micros("first_at") - F.unix_micros(reached) > DAY)
+    return _united(marked.withColumn("burst", F.count_if("after_pause").over(in_order)), "burst")
+
+
 def daily_accuracy(messages: DataFrame, closings: DataFrame) -> DataFrame:
     """Per ``received_day``, how many distinct messages a closing judged in time, and how."""
     alike = messages.groupBy("id", F.col("received_at").alias("at"), "day", "assignee")

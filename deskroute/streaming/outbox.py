@@ -1,63 +1,201 @@
-"""Exactly-once publishing of a stream's results under several topics."""
+"""Exactly-once publishing of a stream's results under several topics.
 
+One streaming query writes all topics, and is restarted from its checkpoint whenever the schedule
+changes. What cannot be done inside a stream, such as scoring with a model too large for one task,
+is done in a batch between two starts and fed to the same query. So every result is published in
+the same place, whatever the size of its model.
+"""
+
+from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
+from itertools import pairwise
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructType
+
+from deskroute.functions.arrays import constant_array
+from deskroute.runtime.files import CommitLog, Location, unique_name
+from deskroute.runtime.sizing import local_frame
+from deskroute.schemas import INSTANT, INT, TEXT, record
+from deskroute.streaming.journal import read_drained, start_sink
+from deskroute.streaming.live import Live
+from deskroute.streaming.router import DEFERRED, ScheduledRouter
+
+# A row's ``increment`` counts the batch steps before it; ``from_feed`` marks a ticket's first row.
+_STAMPS = record(published_at=INSTANT, from_feed=BooleanType(), topic=TEXT, increment=INT)
+
+_END_OF_TIME = 2**63 - 1
 
-from deskroute.runtime.files import Location
-from deskroute.schemas import INT, TEXT, record
-from deskroute.sources.versioned_table import VersionedTable
-from deskroute.streaming.journal import drain, read_drained
+type Route = Callable[[DataFrame, Column], DataFrame]
 
-DEFERRED = "deferred"
 
-_PLACE = record(topic=TEXT, increment=INT)
+@dataclass
+class _State:
+    """What the batch steps have done.
+
+    ``staged`` has the increment of each folder that waits to be published, ``schedule`` the time and
+    model of each release that the rows follow, and ``superseded`` the spans of ``received_at`` whose
+    rows, up to some increment, have been routed again.
+    """
+
+    staged: dict[str, int] = field(default_factory=dict)
+    schedule: list[list] = field(default_factory=list)
+    superseded: list[dict] = field(default_factory=list)
 
 
-class Outbox:
-    """Results in ``output``, one folder per topic, with the stream's position in ``progress``.
+class Outbox(ABC):
+    """Results in ``output/live``, one folder per topic, with the stream's position in ``progress``.
 
-    All topics are written by one query, so every input row ends up under exactly one of them,
-    whatever stops and restarts happen. Published rows are never rewritten. Only the publisher needs
-    ``progress``, which by default lies inside ``output``.
+    Every input row ends up under exactly one topic, whatever stops and restarts happen, and no
+    published file is ever rewritten. Only the publisher needs ``progress``, which by default lies
+    inside ``output``.
     """
 
+    ROW: ClassVar[StructType]
+
     def __init__(self, spark: SparkSession, output: str, progress: str | None = None):
         self._spark, self._progress = spark, progress or f"{output}/progress"
-        self._live, self._caught_up = f"{output}/live", f"{output}/caught_up"
+        self._live, self._staged = f"{output}/live", f"{output}/staged"
+        self._steps = CommitLog(spark, f"{output}/_steps")
+
+    @abstractmethod
+    def _respond(self, inputs: DataFrame, route: Route) -> DataFrame:
+        """The :attr:`ROW` and ``topic`` of each input row."""
 
-    def publish(self, rows: DataFrame, catch_up: Callable[[DataFrame], DataFrame]) -> None:
-        """Publish all new rows of a stream, each under the topic in its column ``topic``.
+    @abstractmethod
+    def _inputs_of(self, rows: DataFrame) -> DataFrame:
+        """The input rows that published or deferred rows were made from."""
 
-        Some work cannot be done inside a stream, such as scoring with a model too large for one
-        task. Rows marked :data:`DEFERRED` are handed to ``catch_up`` as a batch afterwards, and
-        what it makes of them is published in their place.
+    def publish(
+        self, feed: DataFrame, router: ScheduledRouter, live: Live | None, correct: bool = False
+    ) -> None:
+        """Publish what has arrived and return, or with ``live`` keep publishing on arrival.
+
+        With ``correct``, a change to the schedule's past has the tickets of that time routed again,
+        and their new rows supersede the old ones in :meth:`read`.
         """
-        caught_up = VersionedTable(self._spark, self._caught_up, "topic")
-        increment = caught_up.next_increment
-        stamped = rows.withColumn("increment", F.lit(increment))
-        drain(stamped, self._live, self._progress, *_PLACE.names)
-        if Location(self._spark, f"{self._live}/topic={DEFERRED}/increment={increment}").exists():
-            waiting = self._read_live(DEFERRED, rows.drop("topic").schema)
-            waiting = waiting.where(F.col("increment") == increment).drop(*_PLACE.names)
-            caught_up.append(catch_up(waiting), increment)
-
-    def read(self, topic: str, schema: StructType) -> DataFrame:
-        """All that has been published under a topic."""
-        live = self._read_live(topic, schema).select(*schema.names)
-        caught_up = VersionedTable(self._spark, self._caught_up)
-        if not caught_up.version:
-            return live
-        return live.unionByName(caught_up.read([topic]).select(*schema.names))
-
-    def follow(self, topic: str, schema: StructType) -> DataFrame:
-        """A topic as a stream, for jobs downstream. Open it anew for each of their runs."""
-        live = self._spark.readStream.schema(StructType([*schema, *_PLACE])).parquet(self._live)
-        caught_up = VersionedTable(self._spark, self._caught_up).stream(topic, schema)
-        return live.where(F.col("topic") == topic).select(*schema.names).unionByName(caught_up)
-
-    def _read_live(self, topic: str, schema: StructType) -> DataFrame:
-        rows = read_drained(self._spark, self._live, StructType([*schema, *_PLACE]))
-        return rows.where(F.col("topic") == topic)
+        if live:
+            while not live.stop.is_set():
+                self._run(feed, router, live, correct)
+            return
+        # Tickets that the first run defers are published by the second.
+        for _ in range(2):
+            while not self._run(feed, router, None, correct):
+                continue
+            if not self._has_deferred():
+                break
+
+    def read(self, topic: str, *columns: str) -> DataFrame:
+        """All that has been published under a topic and not superseded, with its ``published_at``."""
+        rows = self._read_live().where(F.col("topic") == topic)
+        if superseded := self._state().superseded:
+            rows = rows.where(~_lies_in(superseded))
+        return rows.select(*(columns or self.ROW.names), "published_at")
+
+    def follow(self, topic: str) -> DataFrame:
+        """A topic as a stream, for jobs downstream. A correction arrives as one more row."""
+        rows = self._spark.readStream.schema(self._stamped).parquet(self._live)
+        return rows.where(F.col("topic") == topic).select(*self.ROW.names)
+
+    @property
+    def _stamped(self) -> StructType:
+        return StructType([*self.ROW, *_STAMPS])
+
+    @property
+    def _increment(self) -> int:
+        return self._steps.latest_number() + 1
+
+    def _state(self) -> _State:
+        return _State(**self._steps.latest()[1])
+
+    def _read_live(self) -> DataFrame:
+        if not Location(self._spark, self._live).exists():
+            return local_frame(self._spark, [], self._stamped)
+        return read_drained(self._spark, self._live, self._stamped)
+
+    def _is_deferred(self) -> Column:
+        return (F.col("topic") == DEFERRED) & (F.col("increment") == self._increment)
+
+    def _has_deferred(self) -> bool:
+        folder = Location(self._spark, f"{self._live}/topic={DEFERRED}/increment={self._increment}")
+        return folder.exists() and not self._read_live().where(self._is_deferred()).isEmpty()
+
+    def _run(
+        self, feed: DataFrame, router: ScheduledRouter, live: Live | None, correct: bool
+    ) -> bool:
+        """One batch step and one life of the query. False if a new schedule cut it short."""
+        router.refresh()
+        self._batch_step(router, correct)
+        query = self._start(feed, router, live)
+        try:
+            if not live:
+                query.awaitTermination()
+            while live and not query.awaitTermination(live.every):
+                if live.stop.is_set() or router.is_stale() or self._has_deferred():
+                    break
+        except StreamingQueryException:
+            if not router.is_stale():
+                raise
+            return False
+        finally:
+            query.stop()
+        return True
+
+    def _start(self, feed: DataFrame, router: ScheduledRouter, live: Live | None) -> StreamingQuery:
+        stamps = {"from_feed": F.lit(True), "increment": F.lit(self._increment)}
+        folders = ",".join(self._state().staged or ["none"])
+        staged = self._spark.readStream.schema(self._stamped).parquet(f"{self._staged}/{{{folders}}}")
+        rows = self._respond(feed, router.route_live).withColumns(stamps)
+        for other in (staged, router.fence()):
+            rows = rows.unionByName(other, allowMissingColumns=True)
+        rows = rows.withColumn("published_at", F.current_timestamp())
+        return start_sink(rows, self._live, self._progress, ["topic", "increment"], live)
+
+    def _batch_step(self, router: ScheduledRouter, correct: bool) -> None:
+        """Route the deferred tickets and those whose model has changed, and stage their rows."""
+        before, increment, published = self._state(), self._increment, self._read_live()
+        schedule, spans = before.schedule, []
+        if correct:
+            schedule = [[r.released_at, [r.model_version, asdict(r.saved)]] for r in router.releases]
+            spans = _changed_spans(before.schedule, schedule, increment)
+        due = published.where(self._is_deferred())
+        if spans:
+            due = published.where(F.col("from_feed") & (self._is_deferred() | _lies_in(spans)))
+        after = _State(before.staged, schedule, before.superseded)
+        if self._has_deferred() or (spans and not due.isEmpty()):
+            folder = unique_name("rows")
+            stamps = {"from_feed": F.lit(False), "increment": F.lit(increment + 1)}
+            rows = self._respond(self._inputs_of(due), router.route_batch).withColumns(stamps)
+            rows.write.parquet(f"{self._staged}/{folder}")
+            waiting = {
+                name: own
+                for name, own in before.staged.items()
+                if published.where(~F.col("from_feed") & (F.col("increment") == own)).isEmpty()
+            }
+            after = _State(waiting | {folder: increment + 1}, schedule, before.superseded + spans)
+        if after != before:
+            self._steps.commit(increment, asdict(after))
+
+
+def _changed_spans(old: list[list], new: list[list], increment: int) -> list[dict]:
+    """The spans of time in which two schedules serve different models."""
+    schedules, serving, spans = (dict(old), dict(new)), [None, None], []
+    for start, end in pairwise([*sorted(schedules[0] | schedules[1]), _END_OF_TIME]):
+        serving = [own.get(start, model) for own, model in zip(schedules, serving, strict=True)]
+        if serving[0] != serving[1]:
+            spans.append({"start": start, "end": end, "increment": increment})
+    return spans
+
+
+def _lies_in(spans: list[dict]) -> Column:
+    received = F.unix_micros("received_at")
+
+    def covers(span: Column) -> Column:
+        return (received >= span.start) & (received < span.end) & (F.col("increment") <= span.increment)
+
+    return F.exists(constant_array(spans, "struct<start bigint, end bigint, increment int>"), covers)

@@ -1,20 +1,23 @@
 """Routing raw broker messages: parse, validate, assign and reply."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskroute.models.base import Model
 from deskroute.operators.cleaning import StopList
 from deskroute.operators.messages import REPLY, conform, open_replies, reply_payload
-from deskroute.operators.routing import flatten, is_row_wise, route_by
+from deskroute.operators.routing import flatten, route_by
 from deskroute.plans.routing import default_model, store_serving
 from deskroute.runtime.workspace import new_folder
-from deskroute.schemas import INSTANT, LONG, TEXT, TICKET_MESSAGE, record
+from deskroute.schemas import LONG, TEXT, TICKET_MESSAGE, record
+from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import Tables
-from deskroute.streaming.outbox import DEFERRED, Outbox
+from deskroute.streaming.live import Live
+from deskroute.streaming.outbox import Outbox, Route
+from deskroute.streaming.router import ROUTED, UNROUTED, Schedule, ScheduledRouter, served_now
 
-_REPLIES, _QUARANTINE, _UNROUTED = "replies", "quarantine", "unrouted"
-_QUARANTINED = record(message_id=LONG, received_at=INSTANT, payload=TEXT, problem=TEXT)
+_REPLIES, _QUARANTINE = "replies", "quarantine"
 
 
 def responses(messages: DataFrame, model: Model | None, stop_list: StopList) -> DataFrame:
@@ -23,47 +26,84 @@ def responses(messages: DataFrame, model: Model | None, stop_list: StopList) ->
     A routed ticket goes to ``replies``. An unreadable message goes to ``quarantine`` as it came,
     with its ``problem``, and without a model a sound one goes to ``unrouted``.
     """
-    tickets = conform(messages).withColumn("sound", F.col("problem").isNull().cast("int"))
+    tickets = conform(messages).withColumn("sound", _is_sound().cast("int"))
     routed = route_by(tickets, "sound", {1: model} if model else {}, stop_list)
-    sound = F.col("sound") == 1
-    answered = sound & F.lit(model is not None)
+    return _outgoing(routed.withColumn("topic", F.lit(ROUTED if model else UNROUTED)))
+
+
+def _is_sound() -> Column:
+    return F.col("problem").isNull()
+
+
+def _outgoing(routed: DataFrame, *also: str) -> DataFrame:
+    answered = _is_sound() & (F.col("topic") == ROUTED)
+    topic = F.when(answered, _REPLIES).when(_is_sound(), F.col("topic")).otherwise(_QUARANTINE)
     return routed.select(
         "message_id",
         "received_at",
         F.when(answered, REPLY).otherwise(F.col("kind")).alias("kind"),
         F.when(answered, reply_payload()).otherwise(F.col("payload")).alias("payload"),
         "problem",
-        F.when(answered, _REPLIES).when(sound, _UNROUTED).otherwise(_QUARANTINE).alias("topic"),
+        *also,
+        topic.alias("topic"),
     )
 
 
 class ReplyOutbox(Outbox):
     """The replies to new-ticket messages, and the messages that could not be answered."""
 
-    def answer(self, messages: DataFrame, model: Model | None, stop_list: StopList) -> None:
-        """Reply to the messages that have arrived since the last run. Other kinds are skipped."""
-        if is_row_wise(model, stop_list):
-            live = responses(messages, model, stop_list)
-        else:
-            live = responses(messages, None, StopList()).replace(_UNROUTED, DEFERRED, "topic")
-        self.publish(live, lambda waiting: responses(waiting, model, stop_list))
+    ROW = StructType([*TICKET_MESSAGE, *record(problem=TEXT, model_version=LONG)])
+
+    def answer(
+        self,
+        messages: DataFrame,
+        store: ModelStore,
+        stop_list: StopList,
+        schedule: Schedule = ModelStore.releases,
+        live: Live | None = None,
+    ) -> None:
+        """Reply to the messages that have arrived, or with ``live`` to each as it arrives.
+
+        A new release takes over by itself. Messages of other kinds are skipped.
+        """
+        self.publish(messages, ScheduledRouter(store, stop_list, schedule), live)
 
     def replies(self) -> DataFrame:
         """Messages whose JSON payload holds the routed ticket and its probability."""
-        return self.read(_REPLIES, TICKET_MESSAGE)
+        return self.read(_REPLIES, *TICKET_MESSAGE.names, "model_version")
 
     def quarantine(self) -> DataFrame:
         """The unreadable messages, with their payload and problem."""
-        return self.read(_QUARANTINE, _QUARANTINED)
+        return self.read(_QUARANTINE, "message_id", "received_at", "payload", "problem")
 
     def unrouted(self) -> DataFrame:
-        """The sound messages that came while there was no model, as they came."""
-        return self.read(_UNROUTED, TICKET_MESSAGE)
+        """The sound messages that no model served, as they came."""
+        return self.read(UNROUTED, *TICKET_MESSAGE.names)
+
+    def outcomes(self) -> DataFrame:
+        """What became of each ticket message: ``answered``, ``no_model`` or ``quarantined``."""
+        parts = {
+            "answered": flatten(open_replies(self.replies()), "model_version"),
+            "no_model": conform(self.unrouted()).select("message_id", "id"),
+            "quarantined": self.quarantine(),
+        }
+        whole, *others = (rows.withColumn("outcome", F.lit(name)) for name, rows in parts.items())
+        for rows in others:
+            whole = whole.unionByName(rows, allowMissingColumns=True)
+        choice = ("model_version", "assignee", "probability")
+        return whole.select("message_id", "id", "outcome", "problem", *choice)
+
+    def _respond(self, inputs: DataFrame, route: Route) -> DataFrame:
+        routed = route(conform(inputs), F.when(_is_sound(), F.col("received_at")))
+        return _outgoing(routed, "model_version")
+
+    def _inputs_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*TICKET_MESSAGE.names)
 
 
 def stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the message stream with the default model, and read the published replies back."""
     tables, outbox = Tables(spark, data_dir), ReplyOutbox(spark, new_folder(spark, "replies"))
-    model = store_serving(spark, default_model(tables)).load_served()
-    outbox.answer(tables.stream("ticket_messages"), model, tables.stop_list())
+    store = store_serving(spark, default_model(tables))
+    outbox.answer(tables.stream("ticket_messages"), store, tables.stop_list(), served_now)
     return flatten(open_replies(outbox.replies()), "kind")

@@ -1,141 +1,70 @@
 """Routing tickets as they arrive, each with the model that served when it was received."""
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskroute.functions.arrays import constant_array
-from deskroute.functions.times import value_in_force
 from deskroute.models.base import Model
 from deskroute.models.logistic import OneVsRest
 from deskroute.operators.cleaning import StopList
-from deskroute.operators.routing import flatten, nest, route_by
+from deskroute.operators.routing import flatten, nest
 from deskroute.plans.releases import first_usable_release, fit_releases, publish_releases
 from deskroute.plans.routing import CHOICE_COLUMNS, default_model, store_serving
-from deskroute.runtime import limits
-from deskroute.runtime.sizing import distinct_values
-from deskroute.runtime.workspace import materialize, new_folder
+from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import DOUBLE, INSTANT, LONG, TEXT, TICKET, record
-from deskroute.sources.model_store import ModelStore, Release, Saved
+from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import Tables
-from deskroute.streaming.outbox import DEFERRED, Outbox
-
-PUBLISHED = record(
-    message_id=LONG,
-    received_at=INSTANT,
-    model_version=LONG,
-    algorithm=TEXT,
-    ticket=TICKET,
-    probability=DOUBLE,
-)
-
-_ROUTED, _UNROUTED = "routed", "unrouted"
-_BEGINNING_OF_TIME = -(2**63)
-_NO_RELEASE = -1
-
-# Every run loads the live models anew, so their number is kept small.
-_LIVE_MODELS = 8
-
-
-def always(saved: Saved | None) -> list[Release]:
-    """A schedule on which one stored model serves every ticket, however old."""
-    return [Release(_BEGINNING_OF_TIME, 0, saved.number, saved)] if saved else []
-
-
-class ScheduledRouter:
-    """Routes each ticket with the last of ``releases`` at or before its ``received_at``.
-
-    The model depends on the ticket alone, so a replay after a restart chooses the same one. Only
-    the recent models travel with the stream, however long the schedule grows. The odd ticket that
-    needs an older one is deferred.
-    """
-
-    def __init__(self, store: ModelStore, releases: Sequence[Release], stop_list: StopList):
-        self._store, self._releases, self._stop_list = store, sorted(releases), stop_list
-
-    def route_live(self, tickets: DataFrame) -> DataFrame:
-        """A stream of tickets as :data:`PUBLISHED` rows with their ``topic``."""
-        routed = self._route(tickets, self._recent_releases())
-        left_out = (F.col("topic") == _UNROUTED) & (_serving(self._releases[:1]) != _NO_RELEASE)
-        return routed.withColumn("topic", F.when(left_out, DEFERRED).otherwise(F.col("topic")))
-
-    def catch_up(self, deferred: DataFrame) -> DataFrame:
-        """Route deferred rows, loading just the models that they need, one at a time."""
-        tickets, serving = flatten(deferred, "received_at"), _serving(self._releases)
-        routed = (
-            materialize(self._route(tickets.where(serving == i), [self._releases[i]]), "routed")
-            for i in distinct_values(tickets, serving)
-            if i != _NO_RELEASE
-        )
-        withdrawn_since = self._route(tickets.where(serving == _NO_RELEASE), [])
-        return reduce(DataFrame.unionByName, routed, withdrawn_since)
-
-    def _recent_releases(self) -> list[Release]:
-        """The longest end of the schedule whose models can score inside a stream together."""
-        allowed = limits.MODEL_WEIGHTS.of(self._store.spark)
-        weights: dict[Saved, int] = {}
-        recent: list[Release] = []
-        for release in reversed(self._releases):
-            about = self._store.describe(release.saved)
-            weights[release.saved] = about["weights_per_task"]
-            fits = len(weights) <= _LIVE_MODELS and sum(weights.values()) <= allowed
-            if not (fits and about["row_wise"] and self._stop_list.row_wise):
-                break
-            recent.insert(0, release)
-        return recent
-
-    def _route(self, tickets: DataFrame, releases: Sequence[Release]) -> DataFrame:
-        loaded = {saved: self._store.load(saved) for saved in {r.saved for r in releases}}
-        models = {index: loaded[release.saved] for index, release in enumerate(releases)}
-        versions = [release.model_version for release in releases]
-        algorithms = [model.algorithm for model in models.values()]
-        stamps = {
-            "model_version": F.get(constant_array(versions, "bigint"), "release"),
-            "algorithm": F.get(constant_array(algorithms, "string"), "release"),
-            "topic": F.when(F.col("release") == _NO_RELEASE, _UNROUTED).otherwise(_ROUTED),
-        }
-        tickets = tickets.withColumn("release", _serving(releases))
-        routed = route_by(tickets, "release", models, self._stop_list if models else StopList())
-        return nest(routed.withColumns(stamps)).select(*PUBLISHED.names, "topic")
-
-
-def _serving(releases: Sequence[Release]) -> Column:
-    """The position among ``releases`` of the one that serves a ticket."""
-    changes = [(release.released_at, index) for index, release in enumerate(releases)]
-    return F.coalesce(value_in_force("received_at", changes).cast("int"), F.lit(_NO_RELEASE))
+from deskroute.streaming.live import Live
+from deskroute.streaming.outbox import Outbox, Route
+from deskroute.streaming.router import ROUTED, UNROUTED, Schedule, ScheduledRouter, served_now
 
 
 class TicketOutbox(Outbox):
     """The routed tickets, and apart from them those that came before any model."""
 
+    ROW = record(
+        message_id=LONG,
+        received_at=INSTANT,
+        model_version=LONG,
+        algorithm=TEXT,
+        ticket=TICKET,
+        probability=DOUBLE,
+        given_assignee=TEXT,
+    )
+
     def route(
         self,
         tickets: DataFrame,
         store: ModelStore,
         stop_list: StopList,
-        releases: Sequence[Release] | None = None,
+        schedule: Schedule = ModelStore.releases,
+        live: Live | None = None,
+        correct: bool = False,
     ) -> None:
-        """Route and publish the tickets that have arrived since the last run.
+        """Route and publish the tickets that have arrived, or with ``live`` each as it arrives.
 
-        Unless ``releases`` is given, each run reads the store's schedule anew, so a new release
-        takes over without any change to the job.
+        A new release takes over by itself. Published tickets stay as they are, unless ``correct``
+        is set and the release is dated before them.
         """
-        schedule = store.releases() if releases is None else releases
-        router = ScheduledRouter(store, schedule, stop_list)
-        self.publish(router.route_live(tickets), router.catch_up)
+        self.publish(tickets, ScheduledRouter(store, stop_list, schedule), live, correct)
 
     def routed(self) -> DataFrame:
-        return self.read(_ROUTED, PUBLISHED)
+        return self.read(ROUTED)
 
     def follow_routed(self) -> DataFrame:
         """The routed tickets as a stream of flat rows."""
-        return flatten(self.follow(_ROUTED, PUBLISHED), "received_at")
+        return flatten(self.follow(ROUTED), "received_at")
 
     def unrouted(self) -> DataFrame:
         """The tickets that no model served, unchanged and with probability 0."""
-        return self.read(_UNROUTED, PUBLISHED)
+        return self.read(UNROUTED)
+
+    def _respond(self, inputs: DataFrame, route: Route) -> DataFrame:
+        routed = route(inputs.withColumn("given_assignee", F.col("assignee")), F.col("received_at"))
+        return nest(routed).select(*self.ROW.names, "topic")
+
+    def _inputs_of(self, rows: DataFrame) -> DataFrame:
+        given = rows.withColumn("ticket", rows.ticket.withField("assignee", rows.given_assignee))
+        return given.select("message_id", "received_at", "ticket.*")
 
 
 def route_feed(tables: Tables, model: Model | None) -> TicketOutbox:
@@ -143,7 +72,7 @@ def route_feed(tables: Tables, model: Model | None) -> TicketOutbox:
     store = store_serving(tables.spark, model)
     outbox = TicketOutbox(tables.spark, new_folder(tables.spark, "routed"))
     tickets = tables.stream("incoming_tickets")
-    outbox.route(tickets, store, tables.stop_list(), always(store.served()))
+    outbox.route(tickets, store, tables.stop_list(), served_now)
     return outbox
 
 

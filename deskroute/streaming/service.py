@@ -1,40 +1,78 @@
 """The whole system: builds on command, and routing with whichever model serves."""
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.operators.routing import flatten
+from deskroute.plans.builds import Source
 from deskroute.runtime.workspace import new_folder
-from deskroute.schemas import BUILD_COMMAND, INCOMING_TICKET
-from deskroute.settings import Settings, open_labeled
+from deskroute.schemas import BUILD_COMMAND, INCOMING_TICKET, TICKET_MESSAGE
+from deskroute.settings import WHEN_READY, Settings, open_labeled
 from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import Tables, read_stop_list, stream_files
 from deskroute.streaming.commands import BuildService
+from deskroute.streaming.live import Live, running
+from deskroute.streaming.replies import ReplyOutbox
+from deskroute.streaming.router import served_now
 from deskroute.streaming.routing import TicketOutbox
 
 
-def run_service(spark: SparkSession, settings: Settings) -> TicketOutbox:
-    """Apply the new commands and then route the new tickets. Call it again to keep serving.
+class Service:
+    """Follows build commands, routes tickets and, if the settings name them, answers raw messages.
 
-    A model serves from the moment its command was sent, and its ``model_version`` is the number of
-    the command that built it. All state lies in the folders that the settings name.
+    A model's ``model_version`` is the number of the command that built it. By default it serves the
+    tickets received since that command was sent, and any of them that were routed before it was
+    ready are routed again. With ``takeover = "ready"`` it serves whatever arrives once it is stored,
+    and nothing is routed twice. Replies are never taken back. All state lies in the folders that
+    the settings name; ``source`` stands in for their labelled table.
     """
-    store = ModelStore(spark, settings.models)
-    source = partial(open_labeled, spark, settings.labeled)
-    builds = BuildService(source, store, f"{settings.progress}/builds", settings.build_log)
-    builds.run(stream_files(spark, settings.commands, BUILD_COMMAND))
-    outbox = TicketOutbox(spark, settings.output, f"{settings.progress}/routing")
-    tickets = stream_files(spark, settings.tickets, INCOMING_TICKET)
-    outbox.route(tickets, store, read_stop_list(spark, settings.stop_words))
-    return outbox
 
+    def __init__(self, spark: SparkSession, settings: Settings, source: Source | None = None):
+        self._spark, self._settings, progress = spark, settings, settings.progress
+        self._stop_list = read_stop_list(spark, settings.stop_words)
+        self._schedule = served_now if settings.takeover == WHEN_READY else ModelStore.releases
+        source = source or partial(open_labeled, spark, settings.labeled)
+        self.store = ModelStore(spark, settings.models)
+        self.builds = BuildService(source, self.store, f"{progress}/builds", settings.build_log)
+        self.tickets = TicketOutbox(spark, settings.output, f"{progress}/routing")
+        self.messages = ReplyOutbox(spark, f"{settings.output}/messages", f"{progress}/messages")
 
-def routing_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the service from an empty store, and return each routing with the build behind it."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "service")
-    settings = Settings(
+    def catch_up(self) -> None:
+        """Apply the commands that have arrived, then route what has arrived, and return."""
+        for job in self._jobs():
+            job(None)
+
+    def running(self, live: Live) -> AbstractContextManager[Live]:
+        """Serve on arrival during a ``with`` block. Routing never waits for a build."""
+        return running(self._spark, live, *self._jobs())
+
+    def _jobs(self) -> list[Callable[[Live | None], None]]:
+        return [self._build, self._route] + ([self._answer] if self._settings.messages else [])
+
+    def _build(self, live: Live | None) -> None:
+        commands = stream_files(self._spark, self._settings.commands, BUILD_COMMAND)
+        if live:
+            self.builds.follow(commands, live)
+        else:
+            self.builds.run(commands)
+
+    def _route(self, live: Live | None) -> None:
+        feed = stream_files(self._spark, self._settings.tickets, INCOMING_TICKET)
+        correct = self._settings.takeover != WHEN_READY
+        self.tickets.route(feed, self.store, self._stop_list, self._schedule, live, correct)
+
+    def _answer(self, live: Live | None) -> None:
+        feed = stream_files(self._spark, self._settings.messages, TICKET_MESSAGE)
+        self.messages.answer(feed, self.store, self._stop_list, self._schedule, live)
+
+
+def settings_for(tables: Tables, folder: str) -> Settings:
+    """Settings that read a folder of tables and keep all state under ``folder``."""
+    return Settings(
         labeled=tables.path("labeled_tickets"),
         stop_words=tables.path("stop_words"),
         commands=tables.path("build_commands"),
@@ -44,6 +82,12 @@ def routing_service(spark: SparkSession, data_dir: str) -> DataFrame:
         progress=f"{folder}/progress",
         build_log=f"{folder}/build_log",
     )
-    routed = flatten(run_service(spark, settings).routed(), "model_version", "algorithm")
+
+
+def routing_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the service from an empty store, and return each routing with the build behind it."""
+    service = Service(spark, settings_for(Tables(spark, data_dir), new_folder(spark, "service")))
+    service.catch_up()
+    routed = flatten(service.tickets.routed(), "model_version", "algorithm")
     serving_build = F.col("model_version").alias("serving_build")
     return routed.select("message_id", "id", serving_build, "algorithm", "assignee", "probability")

@@ -61,6 +61,15 @@ def deliver(folder: Path, rows: Iterable[Mapping], schema: StructType) -> None:
     pq.write_table(arrow_table(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def send(folder: Path, *commands: tuple) -> None:
+    """Deliver build commands, each given as its number, hour, kind and body."""
+    rows = [
+        {"command_id": number, "sent_at": at(hours=hour), "kind": kind, "body": body}
+        for number, hour, kind, body in commands
+    ]
+    deliver(folder, rows, schemas.BUILD_COMMAND)
+
+
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     """A folder with all tables, those not given being empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -1,6 +1,7 @@
 """The build service, the whole system, and the command line."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -19,15 +20,7 @@ from deskroute.streaming.monitoring_sql import STREAM_ROUTING_ACCURACY
 from deskroute.streaming.routing import TicketOutbox
 from deskroute.streaming.service import routing_service
 from tests.awkward import message, plain_corpus, ticket
-from tests.support import assert_matches_sql, at, deliver, frame, rows_of
-
-
-def send(folder, *commands):
-    rows = [
-        {"command_id": number, "sent_at": at(hours=hour), "kind": kind, "body": body}
-        for number, hour, kind, body in commands
-    ]
-    deliver(folder, rows, BUILD_COMMAND)
+from tests.support import assert_matches_sql, deliver, frame, rows_of, send
 
 
 @pytest.fixture
@@ -95,6 +88,19 @@ def test_a_late_command_corrects_what_followed_it(follow, store):
     assert store.served().number == 1
 
 
+def test_a_build_is_tried_again_after_a_passing_error(spark, store, tmp_path):
+    def outcome():
+        source = partial(spark.read.parquet, f"{tmp_path}/labeled")
+        service = BuildService(source, store, f"{tmp_path}/work", f"{tmp_path}/log")
+        return service.run(stream_files(spark, f"{tmp_path}/feed", BUILD_COMMAND)).first().outcome
+
+    send(tmp_path / "feed", (1, 1, "Build", None))
+    assert outcome() == "failed"
+    deliver(tmp_path / "labeled", [ticket(1, "leak", "water")], TICKET)
+    assert [outcome(), outcome()] == ["built", "built"]
+    assert store.served().number == 1
+
+
 def test_a_model_stored_from_outside_can_be_loaded(spark, follow, store):
     saved = store.save("imported", NaiveBayes().fit(frame(spark, plain_corpus(), TICKET)))
     assert follow((4, 1, "Load", "imported")) == {4: ("loaded", "naive-bayes", 4, None)}

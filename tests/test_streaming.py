@@ -2,6 +2,7 @@
 
 import json
 from contextlib import contextmanager
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,8 +17,9 @@ from deskroute.runtime.files import CommitLog
 from deskroute.schemas import INCOMING_TICKET, TICKET, TICKET_MESSAGE, TICKET_UPDATE
 from deskroute.sources.model_store import ModelStore, Release
 from deskroute.sources.tables import Tables, stream_files
-from deskroute.streaming import monitoring, monitoring_sql, routing, routing_sql
-from deskroute.streaming.ingest import ingest, json_tickets
+from deskroute.sources.versioned_table import VersionedTable
+from deskroute.streaming import monitoring, monitoring_sql, router, routing, routing_sql
+from deskroute.streaming.ingest import ingest, json_tickets, merged_increments
 from deskroute.streaming.journal import land
 from deskroute.streaming.learning import update_model
 from deskroute.streaming.replies import ReplyOutbox, stream_route_messages
@@ -63,6 +65,12 @@ def run_with_a_stop(deliver_part, run):
     return run()
 
 
+def in_live_folder(published, topic):
+    """What a reader of the plain files of one topic sees."""
+    files = (path for path in published.inputFiles() if f"live/topic={topic}" in path)
+    return published.sparkSession.read.parquet(*files)
+
+
 @pytest.fixture(scope="module")
 def route_feed(spark, awkward):
     tables = Tables(spark, awkward)
@@ -111,18 +119,20 @@ def test_releases_take_over_and_replays_change_nothing(spark, tmp_path):
     assert run() == final
 
 
-@pytest.mark.parametrize("limit", [limits.MODEL_WEIGHTS, limits.STOP_WORDS])
-def test_what_cannot_run_in_the_stream_is_caught_up_in_batch(spark, awkward, limit):
+@pytest.mark.parametrize("limit", [limits.TASK_WEIGHTS, limits.STOP_WORDS])
+def test_what_cannot_run_in_the_stream_is_published_in_the_same_place(spark, awkward, limit):
     with session_settings(spark, {limit.setting: 2}):
         routed = routing.stream_model_swap(spark, awkward)
     assert_matches_sql(routed, routing_sql.STREAM_MODEL_SWAP, awkward)
+    assert in_live_folder(routed, "routed").count() == routed.count()
 
 
 def test_only_tickets_of_older_releases_are_deferred(spark, awkward, monkeypatch):
-    monkeypatch.setattr(routing, "_LIVE_MODELS", 1)
+    monkeypatch.setattr(router, "_MODELS_PER_PLAN", 1)
     routed = routing.stream_model_swap(spark, awkward)
     assert_matches_sql(routed, routing_sql.STREAM_MODEL_SWAP, awkward)
-    live = spark.read.parquet(*(p for p in routed.inputFiles() if "live/topic=routed" in p))
+    assert in_live_folder(routed, "routed").count() == routed.count()
+    live = in_live_folder(routed, "routed").where("from_feed")
     assert rows_of(live.select("model_version").distinct()) == [{"model_version": 4}]
 
 
@@ -135,7 +145,7 @@ def test_a_follower_sees_live_and_caught_up_rows_once(spark, awkward, tmp_path):
         with session_settings(spark, {limits.STOP_WORDS.setting: inline_words}):
             stop_list = tables.stop_list()
         tickets = stream_files(spark, str(feed), INCOMING_TICKET)
-        outbox.route(tickets, store, stop_list, routing.always(store.served()))
+        outbox.route(tickets, store, stop_list, router.served_now)
         followed = land(outbox.follow_routed().drop("received_at"), str(tmp_path / "follower"))
     assert_matches_sql(followed, routing_sql.STREAM_ROUTE_TICKETS, awkward)
 
@@ -163,10 +173,13 @@ def test_a_redelivery_routed_elsewhere_counts_as_first_routed(spark, tmp_path):
 def test_each_message_is_answered_or_set_aside_once(spark, awkward, tmp_path):
     model, feed = default_model(Tables(spark, awkward)), tmp_path / "feed"
     outbox = ReplyOutbox(spark, str(tmp_path / "out"), str(tmp_path / "progress"))
+    store = ModelStore(spark, str(tmp_path / "models"))
     for index, rows in enumerate([*thirds("ticket_messages"), []]):
         deliver(feed, rows, TICKET_MESSAGE)
-        served = model if index > 0 else None
-        outbox.answer(stream_files(spark, str(feed), TICKET_MESSAGE), served, StopList())
+        if index == 1:
+            store.publish(store.save("router", model))
+        messages = stream_files(spark, str(feed), TICKET_MESSAGE)
+        outbox.answer(messages, store, StopList(), router.served_now)
     topics = list(map(rows_of, (outbox.replies(), outbox.unrouted(), outbox.quarantine())))
     assert all(topics)
     handled = sorted(row["message_id"] for rows in topics for row in rows)
@@ -178,7 +191,7 @@ def test_each_message_is_answered_or_set_aside_once(spark, awkward, tmp_path):
 def test_replies_are_the_same_when_they_have_to_be_deferred(spark, awkward):
     with session_settings(spark, {limits.STOP_WORDS.setting: 2}):
         deferred = stream_route_messages(spark, awkward)
-    assert any("caught_up" in path for path in deferred.inputFiles())
+    assert in_live_folder(deferred, "replies").where("NOT from_feed").count() == deferred.count()
     assert_same_rows(deferred, stream_route_messages(spark, awkward))
 
 
@@ -200,6 +213,49 @@ def test_ingest_holds_each_message_once(spark, awkward, tmp_path):
     assert all("/received_day=2024-" in path for path in table.inputFiles())
 
 
+def spoil(folder, pattern):
+    """Overwrite data files with made-up rubbish, so that any job that reads them fails."""
+    files = list(Path(folder).glob(f"{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoiled on purpose")
+
+
+def test_a_sound_redelivery_wins_over_a_damaged_line_and_old_days_stay_unread(spark, tmp_path):
+    def run(name, *rows):
+        (tmp_path / "feed").mkdir(exist_ok=True)
+        lines = (json.dumps(row, default=lambda time: time.isoformat()) for row in rows)
+        (tmp_path / "feed" / name).write_text("\n".join(lines))
+        return ingest(json_tickets(spark, f"{tmp_path}/feed"), str(tmp_path))
+
+    # The damage is made up for the test.
+    sound = message(500, 7, "leak")
+    damaged = [sound | {"id": "x"}, sound | {"message_id": "y"}, sound | {"received_at": None}]
+    assert run("1.json", message(1, 1, "old"), *damaged).count() == 1
+    (merged,) = merged_increments(spark, str(tmp_path))
+    spoil(merged, "*")
+    spoil(tmp_path, "tickets/data/*/received_day=2024-07-01")
+    run("2.json", sound)
+    table = run("3.json", sound).where("received_day > DATE '2024-07-01'")
+    assert [(row["message_id"], row["id"]) for row in rows_of(table)] == [(500, 7)]
+    assert VersionedTable(spark, f"{tmp_path}/quarantine").read().count() == 3
+
+
+def test_new_messages_leave_the_bursts_of_earlier_months_unread(spark, tmp_path):
+    def run(*hours):
+        rows = [message(hour, 1, "leak", reporter="desk", assignee="water") for hour in hours]
+        deliver(tmp_path / "feed", rows, INCOMING_TICKET)
+        routed = stream_files(spark, f"{tmp_path}/feed", INCOMING_TICKET)
+        return monitoring.update_reporter_bursts(routed.selectExpr("*", "1D probability"), tmp_path)
+
+    run(1, 2, 2000, 2040)
+    spoil(tmp_path, "table/data/*/month=2024-07-01")
+    spoil(tmp_path, "journal/rows/*/week=2024-07-01")
+    run(2020)
+    recent = VersionedTable(spark, f"{tmp_path}/table").read(["2024-09-01"])
+    assert [row["messages"] for row in rows_of(recent)] == [3]
+
+
 @pytest.mark.parametrize(
     ("update", "sql"),
     [
@@ -241,7 +297,15 @@ def test_updated_model_equals_one_fitted_at_once(spark, awkward, tmp_path):
         lambda: update_model(stream_files(spark, str(feed), TICKET), str(tmp_path), store),
     )
     updated, at_once = store.load_served(), default_model(Tables(spark, awkward))
-    assert len(store.releases()) == 2
+    assert len(store.releases()) == 3
     assert list(updated.class_sizes.items()) == list(at_once.class_sizes.items())
     for name in ("idf", "intercepts", "coefficients"):
         np.testing.assert_array_equal(getattr(updated, name), getattr(at_once, name))
+
+
+def test_each_batch_of_one_run_stores_a_model(spark, tmp_path):
+    store, feed = ModelStore(spark, str(tmp_path / "models")), tmp_path / "feed"
+    for number, assignee in enumerate(["roads", None, "water", "parks"]):
+        deliver(feed, [ticket(number, "leak", assignee)], TICKET)
+    update_model(stream_files(spark, str(feed), TICKET, maxFilesPerTrigger="1"), tmp_path, store)
+    assert [len(store.load(release.saved).class_sizes) for release in store.releases()] == [1, 2, 3]
