@@ -24,6 +24,7 @@ from deskroute.runtime.sizing import spread
 from deskroute.schemas import INCOMING_TICKET, TICKET, TICKET_MESSAGE, TICKET_UPDATE
 from deskroute.settings import labeled_source, load_settings, open_labeled
 from deskroute.sources.build_log import SessionLog
+from deskroute.sources.exported_models import export_stored
 from deskroute.sources.legacy_models import import_model
 from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import read_files, read_stop_list, stream_files
@@ -31,17 +32,23 @@ from deskroute.sources.versioned_table import replace_table
 from deskroute.streaming import monitoring
 from deskroute.streaming.ingest import ingest, json_tickets
 from deskroute.streaming.learning import update_model
+from deskroute.streaming.live import Live
 from deskroute.streaming.replies import ReplyOutbox
-from deskroute.streaming.routing import TicketOutbox, always
-from deskroute.streaming.service import run_service
+from deskroute.streaming.router import Schedule, always
+from deskroute.streaming.routing import TicketOutbox
+from deskroute.streaming.service import Service
 
 logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+# Routing then gets its share of the cores while a build runs beside it.
+_FAIR_SHARES = {"spark.scheduler.mode": "FAIR"}
+
 _OPTIONS = {
     "source": {"help": "input path; labelled tickets may also come from a .toml settings file"},
     "models": {"help": "folder of the model store"},
+    "folder": {"help": "model folder saved by Spark ML"},
     "name": {"help": "name of a stored model"},
     "stop-words": {"help": "Parquet table with a column 'word', or a .txt file"},
     "output": {"help": "folder for the results"},
@@ -52,7 +59,7 @@ _OPTIONS = {
     "session-id": {"type": int, "help": "log the build's steps under this id"},
     "build-log": {"help": "folder of the build log (default: _build_log in the model store)"},
     "settings": {"help": "TOML file with the service's settings"},
-    "every": {"type": float, "help": "keep running, pausing this many seconds between runs"},
+    "every": {"type": float, "help": "keep running, looking for input every so many seconds"},
     "job": {"help": "name of a job, as listed by 'jobs'"},
     "data": {"help": "folder that holds the tables"},
 }
@@ -80,6 +87,18 @@ def _import(spark: SparkSession, args: Arguments) -> None:
     ModelStore(spark, args.models).save(args.name, import_model(spark, args.source))
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the newest model under a name as a folder that plain Spark ML loads."""
+    print(export_stored(ModelStore(spark, args.models), args.name, args.output))
+
+
+def _route_imported(spark: SparkSession, args: Arguments) -> None:
+    """Route a backlog of tickets straight from a model folder that Spark ML saved."""
+    tickets = spread(read_files(spark, args.source, INCOMING_TICKET))
+    model, stop_list = import_model(spark, args.folder), read_stop_list(spark, args.stop_words)
+    route_backlog(tickets, model, stop_list, args.output)
+
+
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Check the labelled table, and write its usable rows, quarantine and findings."""
     result = validate(open_labeled(spark, labeled_source(args.source)), args.output)
@@ -118,15 +137,21 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         stream_files(spark, args.source, INCOMING_TICKET),
         store,
         read_stop_list(spark, args.stop_words),
-        always(store.find(args.name)) if args.name else None,
+        _schedule(store, args),
+        _live(args),
     )
 
 
 def _answer(spark: SparkSession, args: Arguments) -> None:
-    """Parse arriving broker messages, route their tickets and publish the replies."""
-    messages = stream_files(spark, args.source, TICKET_MESSAGE)
-    stop_list = read_stop_list(spark, args.stop_words)
-    ReplyOutbox(spark, args.output, args.progress).answer(messages, _model(spark, args), stop_list)
+    """Parse arriving broker messages and reply to them, choosing models as 'stream' does."""
+    store = ModelStore(spark, args.models)
+    ReplyOutbox(spark, args.output, args.progress).answer(
+        stream_files(spark, args.source, TICKET_MESSAGE),
+        store,
+        read_stop_list(spark, args.stop_words),
+        _schedule(store, args),
+        _live(args),
+    )
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -146,13 +171,17 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
     updates = stream_files(spark, args.updates, TICKET_UPDATE)
     monitoring.update_assignee_load(routed, f"{args.output}/load")
     monitoring.update_routing_accuracy(routed, updates, f"{args.output}/accuracy")
-    bursts = monitoring.update_reporter_bursts(routed, f"{args.output}/bursts")
-    replace_table(bursts, f"{args.output}/bursts/table")
+    monitoring.update_reporter_bursts(routed, f"{args.output}/bursts")
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
     """Run the whole service: follow build commands and route arriving tickets."""
-    run_service(spark, load_settings(args.settings))
+    service = Service(spark, load_settings(args.settings))
+    if live := _live(args):
+        with service.running(live):
+            live.stop.wait()
+    else:
+        service.catch_up()
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -166,6 +195,14 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
+def _schedule(store: ModelStore, args: Arguments) -> Schedule:
+    return always(store.find(args.name)) if args.name else ModelStore.releases
+
+
+def _live(args: Arguments) -> Live | None:
+    return None if args.every is None else Live(args.every)
+
+
 def _model(spark: SparkSession, args: Arguments) -> Model:
     store = ModelStore(spark, args.models)
     model = store.load(args.name) if args.name else store.load_served()
@@ -179,6 +216,8 @@ _COMMANDS = {
     "build": (_build, "source models [algorithm] [stop-words] [session-id] [build-log]"),
     "load": (_load, "models name"),
     "import": (_import, "source models name"),
+    "export": (_export, "models name output"),
+    "route-imported": (_route_imported, "folder source stop-words output"),
     "validate": (_validate, "source output"),
     "route": (_route, "source models [name] stop-words output"),
     "upsert": (_upsert, "source models [name] stop-words output"),
@@ -229,7 +268,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("deskroute").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"deskroute {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"deskroute {args.command}")
+    spark = SparkSession.getActiveSession() or builder.config(map=_FAIR_SHARES).getOrCreate()
     try:
         args.action(spark, args)
         while args.every is not None:

@@ -16,14 +16,14 @@ SELECT *, row_number() OVER (ORDER BY released_at DESC, model_version DESC) AS a
     lead(released_at) OVER (ORDER BY released_at, model_version) AS replaced_at
 FROM model_releases WHERE corpus_until > (SELECT min(created_at) FROM {TRAINING}))"""
 
-_TRAINING = f"""(SELECT model_version AS model, id, assignee, description AS text
+RELEASE_TRAINING = f"""(SELECT model_version AS model, id, assignee, description AS text
     FROM {TRAINING} JOIN model_releases ON created_at < corpus_until)"""
 
 SERVED_TICKETS = scored(
     f"""(SELECT message_id, id, model_version AS model, clean AS text
     FROM {cleaned("incoming_tickets")} JOIN {USABLE_RELEASES}
         ON received_at >= released_at AND (received_at < replaced_at OR replaced_at IS NULL))""",
-    _TRAINING,
+    RELEASE_TRAINING,
 )
 
 _EARLY_TICKETS = f"""(SELECT message_id, id, model_version AS model, clean AS text
@@ -33,13 +33,13 @@ _EARLY_TICKETS = f"""(SELECT message_id, id, model_version AS model, clean AS te
 
 ROUTE_EARLY_TICKETS = f"""
 SELECT message_id, id, model AS model_version, choice AS assignee, probability
-FROM {scored(_EARLY_TICKETS, _TRAINING)}"""
+FROM {scored(_EARLY_TICKETS, RELEASE_TRAINING)}"""
 
 _UNDER_LAST_TWO = f"""(SELECT message_id, age, model_version AS model, clean AS text
     FROM {cleaned(MESSAGES)} JOIN {USABLE_RELEASES} ON age <= 2)"""
 
 MODEL_RELEASE_DIFF = f"""
-WITH sides AS {scored(_UNDER_LAST_TWO, _TRAINING)}
+WITH sides AS {scored(_UNDER_LAST_TWO, RELEASE_TRAINING)}
 SELECT o.choice AS old_assignee, n.choice AS new_assignee, o.model AS old_version,
     n.model AS new_version, count(*) AS messages, avg(o.probability) AS mean_old_probability,
     avg(n.probability) AS mean_new_probability

@@ -1,6 +1,7 @@
 """Declared schemas of the ticket record and of the tables and feeds that carry it."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DoubleType,
     IntegerType,
@@ -56,6 +57,7 @@ PAST_ROUTING = record(
 BUILD_COMMAND = record(command_id=LONG, sent_at=INSTANT, kind=TEXT, body=TEXT)
 MODEL_RELEASE = record(model_version=LONG, released_at=INSTANT, corpus_until=INSTANT)
 STOP_WORD = record(word=TEXT)
+LEGACY_MODEL = record(model_id=LONG, model_name=TEXT, archive=BinaryType())
 BUILD_LOG = record(id=LONG, seq=INT, entry=TEXT, value=DOUBLE, log=TEXT)
 
 TABLES = {
@@ -67,4 +69,5 @@ TABLES = {
     "build_commands": BUILD_COMMAND,
     "model_releases": MODEL_RELEASE,
     "stop_words": STOP_WORD,
+    "legacy_models": LEGACY_MODEL,
 }

@@ -5,11 +5,16 @@ its own or as the best model of a cross-validation. Importing it needs no retrai
 can be stored, released and served like any other model.
 """
 
+import io
 import json
 import math
+import zipfile
+import zlib
 from collections import deque
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -23,12 +28,18 @@ from pyspark.sql import functions as F
 
 from deskroute.errors import DeskrouteError, ModelNotFound
 from deskroute.models.base import Model
-from deskroute.models.linear import NAIVE_BAYES, ONE_VS_REST, LinearModel
+from deskroute.models.linear import (
+    NAIVE_BAYES,
+    ONE_VS_REST,
+    LinearModel,
+    TableModel,
+    fit_in_memory,
+)
 from deskroute.models.tree_growth import DECISION_TREE, RANDOM_FOREST
 from deskroute.models.trees import Node, TreeModel
 from deskroute.operators.features import Hashing
 from deskroute.runtime.files import Location
-from deskroute.runtime.sizing import fetch_rows
+from deskroute.runtime.workspace import materialize
 
 _FEATURE_STAGES = [StringIndexerModel, Tokenizer, HashingTF, IDFModel]
 _TREE_ALGORITHMS = {
@@ -37,13 +48,43 @@ _TREE_ALGORITHMS = {
 }
 
 
+def unpack(spark: SparkSession, archive: bytes, folder: str) -> None:
+    """Write the files of a ZIP archive into a new folder, and nowhere outside it."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(archive)) as zipped:
+            for name in dict.fromkeys(zipped.namelist()):
+                if ".." in name.split("/") or ":" in name:
+                    raise DeskrouteError(f"the archive has a file outside its folder: {name}")
+                if not name.endswith(("/", ".crc")):
+                    Location(spark, f"{folder}/{name}").write_new(zipped.read(name))
+    except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, RuntimeError) as error:
+        raise DeskrouteError(f"the archive cannot be read: {error}") from error
+
+
 def import_model(spark: SparkSession, folder: str) -> Model:
-    """The model in a Spark ML folder. Its class sizes were not saved and are given as 0."""
+    """The model in a Spark ML folder. Its class sizes were not saved and are given as 0.
+
+    A linear model too large to go to every task becomes a table. A missing, incomplete or unreadable
+    folder raises :class:`DeskrouteError`.
+    """
+    try:
+        model = _read_pipeline(spark, folder)
+    except (PySparkException, Py4JJavaError, ValueError, KeyError, TypeError) as error:
+        reason = str(getattr(error, "java_exception", error)).partition("\n")[0]
+        raise DeskrouteError(f"{folder} is incomplete or unreadable: {reason}") from error
+    if isinstance(model, LinearModel) and not fit_in_memory(spark, [model.weights_per_task]):
+        table = materialize(model.table_rows(spark), "model")
+        return TableModel(model.algorithm, model.hashing, model.class_sizes, table)
+    return model
+
+
+def _read_pipeline(spark: SparkSession, folder: str) -> Model:
     root = Location(spark, folder)
     pipeline = root / "bestModel" if (root / "bestModel").exists() else root
     if not (pipeline / "metadata").exists():
         raise ModelNotFound(f"{folder} holds no Spark ML model")
-    stages = [s for s in PipelineModel.load(pipeline.path).stages if type(s) is not IndexToString]
+    stages = PipelineModel.load(pipeline.path).stages
+    namer = stages.pop() if stages and isinstance(stages[-1], IndexToString) else None
     if [type(stage) for stage in stages[:-1]] != _FEATURE_STAGES or stages[2].getBinary():
         raise DeskrouteError(f"{folder} is not a pipeline over hashed TF-IDF")
     indexer, _, hasher, weighting, classifier = stages
@@ -51,7 +92,8 @@ def import_model(spark: SparkSession, folder: str) -> Model:
     metadata = spark.read.text(_stage_file(pipeline, hasher, "metadata")).first().value
     saved_by = int(json.loads(metadata)["sparkVersion"].split(".")[0])
     hashing = Hashing(hasher.getNumFeatures(), legacy=saved_by < 3)
-    sizes, idf = dict.fromkeys(indexer.labels, 0), weighting.idf.toArray()
+    names = namer.getLabels() if namer and namer.isSet("labels") else None
+    sizes, idf = dict.fromkeys(names or indexer.labels, 0), weighting.idf.toArray()
 
     if isinstance(classifier, NaiveBayesModel) and classifier.getModelType() == "multinomial":
         priors, likelihoods = classifier.pi.toArray(), classifier.theta.toArray()
@@ -62,7 +104,7 @@ def import_model(spark: SparkSession, folder: str) -> Model:
         return LinearModel(ONE_VS_REST, hashing, sizes, idf, intercepts, coefficients)
     if type(classifier) in _TREE_ALGORITHMS:
         nodes = _tree_nodes(spark.read.parquet(_stage_file(pipeline, classifier, "data")), idf)
-        return TreeModel(_TREE_ALGORITHMS[type(classifier)], hashing, sizes, nodes)
+        return TreeModel(_TREE_ALGORITHMS[type(classifier)], hashing, sizes, nodes, idf)
     raise DeskrouteError(f"the classifier {classifier} cannot be imported")
 
 
@@ -78,7 +120,7 @@ def _tree_nodes(saved: DataFrame, idf: np.ndarray) -> list[Node]:
         saved = saved.select("treeID", "nodeData.*")
     else:
         saved = saved.withColumn("treeID", F.lit(0))
-    rows = {(row["treeID"], row["id"]): row for row in fetch_rows(saved, "tree nodes")}
+    rows = {(row["treeID"], row["id"]): row for row in saved.toArrow().to_pylist()}
     waiting = deque((rows[key], 0) for key in sorted(rows) if key[1] == 0)
     nodes: list[Node] = []
     while waiting:
@@ -96,6 +138,8 @@ def _tree_nodes(saved: DataFrame, idf: np.ndarray) -> list[Node]:
 
 
 def _least_count_above(threshold: float, idf: float) -> int:
+    if idf == 0:
+        return 0 if threshold < 0 else 2**31 - 1
     count = math.floor(threshold / idf)
     while count * idf <= threshold:
         count += 1
