@@ -59,7 +59,9 @@ class Template:
         while waiting:
             state = min(waiting)
             threads = np.concatenate(waiting.pop(state))
-            threads = threads[least_per_row(threads[:, 1], threads[:, 0], 1)]
+            # The end of one text and the start of the next are different places.
+            places = 2 * threads[:, 1] + (threads[:, 1] < threads[:, 2])
+            threads = threads[least_per_row(places, threads[:, 0], 1)]
             if not self.arcs[state]:
                 return threads[least_per_row(threads[:, 0], -threads[:, 1], 1)]
             for arc in self.arcs[state]:
@@ -128,7 +130,8 @@ def _skip(threads: np.ndarray, least: int, most: int) -> np.ndarray:
     """The threads after any allowed number of words; each position is left to the nearest one."""
     threads = threads[threads[:, 1] + least <= threads[:, 2]]
     lowest, highest = threads[:, 1] + least, np.minimum(threads[:, 1] + most, threads[:, 2])
-    highest[:-1] = np.minimum(highest[:-1], lowest[1:] - 1)
+    followed = np.flatnonzero(threads[:-1, 2] == threads[1:, 2])
+    highest[followed] = np.minimum(highest[followed], lowest[followed + 1] - 1)
     moved = np.repeat(threads, highest - lowest + 1, axis=0)
     moved[:, 1] = ranges(lowest, highest - lowest + 1)
     return moved
