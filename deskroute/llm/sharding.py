@@ -162,7 +162,8 @@ def _even_out(held: list[list], homeless: list, allowed_gap: float) -> None:
         donors = [(gap, shard) for gap, shard in gaps if gap > max(allowed_gap, held[shard][0][0])]
         if not donors:
             return
-        gap, donor = max(donors)
-        size, slot = held[donor].pop(max(bisect_left(held[donor], (gap / 2,)) - 1, 0))
+        (_, donor), mean = max(donors), sum(totals) / len(totals)
+        wanted = min(totals[donor] - mean, mean - min(totals))
+        size, slot = held[donor].pop(max(bisect_left(held[donor], (wanted,)) - 1, 0))
         totals[donor] -= size
         give_to_lightest(size, slot)
