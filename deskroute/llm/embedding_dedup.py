@@ -66,7 +66,7 @@ class GraphIndex:
         return pa.table({"id": ids, "neighbours": neighbours})
 
     def tile_links(self, rows: pa.Table) -> pa.Table:
-        """Search one shard with one block of queries: ``id``, ``n_links`` and a linked ``other``."""
+        """Search a shard with a block of queries: ``id``, ``n_links`` and a linked ``other``."""
         rows = _in_hashed_order(rows).sort_by("role")
         ids, role, copies = (np.asarray(rows[name]) for name in ("id", "role", "copies"))
         vectors, askers = vectors_of(rows), np.flatnonzero(rows["asks"])
@@ -110,10 +110,11 @@ def near_duplicate_vectors(embeddings: DataFrame, index: GraphIndex = GraphIndex
     """
     vectors = materialize(_one_per_id(embeddings), "vectors")
     points = vectors.where("key IS NOT NULL").groupBy("key", "scope", "vector")
-    points = materialize(points.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "points")
+    points = points.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    points = materialize(points, "points")
     for _ in range(1 + _WIDENINGS):
         found = _search(points.drop("key"), index)
-        counts = materialize(found.groupBy("id").agg(F.sum("n_links").alias("found")), "link-counts")
+        counts = materialize(found.groupBy("id").agg(F.sum("n_links").alias("found")), "counts")
         recall = _audit(points, counts, index)
         if recall >= index.least_recall:
             break
@@ -136,7 +137,7 @@ def near_duplicate_vectors(embeddings: DataFrame, index: GraphIndex = GraphIndex
 
 
 def _one_per_id(embeddings: DataFrame) -> DataFrame:
-    """``id``, ``vector``, the ``scope`` of its comparisons and, if it can link, a 128-bit ``key``."""
+    """``id``, ``vector``, the ``scope`` of its comparisons and, if it can link, a ``key``."""
     rows = embeddings.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("long").alias("id"))
     rows = rows.agg(F.max(F.struct("label", F.col("embedding").alias("vector"))).alias("row"))
     finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
@@ -174,13 +175,14 @@ def _search(points: DataFrame, index: GraphIndex) -> DataFrame:
     # All homes ask in the first block. Other rows are dealt out, and each block has all the nodes.
     sizes = seats.groupBy("cell").agg(F.ceil(F.count("*") / (2 * index.shard_size)).alias("blocks"))
     own_block = F.when(is_home, 0).otherwise(F.pmod(F.xxhash64("id"), "blocks"))
+    blocks = F.when(is_node, each_block("blocks")).otherwise(F.array(own_block))
     tiles = seats.join(materialize(sizes, "shard-sizes"), "cell").join(profiles, "id")
     tiles = tiles.select(
         *("cell", "id", "role", "copies", "vector", "home"),
         F.when(is_node, F.col("neighbours")).alias("neighbours"),
         F.when(is_home, F.col("cells")).alias("cells"),
         own_block.alias("own_block"),
-        F.explode(F.when(is_node, each_block("blocks")).otherwise(F.array(own_block))).alias("block"),
+        F.explode(blocks).alias("block"),
     ).withColumn("asks", F.col("block") == F.col("own_block"))
     by_tile = tiles.repartition(tasks, "cell", "block").groupBy("cell", "block")
     links = by_tile.applyInArrow(

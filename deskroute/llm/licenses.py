@@ -14,7 +14,8 @@ from deskroute.llm.texts import Words, byte_kinds, ids_and_texts, split_words, t
 _WORD_BYTES = byte_kinds(WORD.encode())
 
 _SCHEMA = """doc_id long, n_words long, coverage double, matches array<struct<
-    template string, label string, first_word long, n_words long, start_byte long, end_byte long>>"""
+    template string, label string, first_word long, n_words long,
+    start_byte long, end_byte long>>"""
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:

@@ -29,7 +29,7 @@ _SLICE_BYTES = 2**21
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
-    """``doc_id``, ``ids``, ``score``, ``alternatives`` and ``round_trip`` for each row.
+    """``doc_id``, ``ids``, ``score``, ``alternatives`` and ``round_trip`` of each row, in a scan.
 
     ``ids`` is the segmentation with the highest ``score``, the sum of its pieces' scores; ties go
     to longer pieces towards the end. ``alternatives`` are the next ``n_best - 1``, or as many as
@@ -37,7 +37,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Dat
     ``round_trip`` says that ``ids`` decode to the very text, as they do under byte fallback.
 
     Texts are not normalized. A null or empty text has no ids, score 0 and no alternatives. Repeated
-    rows and null ids are encoded like any other, and other columns are ignored. Nothing is shuffled.
+    rows and null ids are encoded like any other, and other columns are ignored.
     """
     schema = StructType.fromDDL(_SCHEMA)
     arrow_schema = to_arrow_schema(schema)

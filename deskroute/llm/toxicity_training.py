@@ -94,7 +94,7 @@ def _toxic_sentences(texts: DataFrame, stems: pa.Table, limit: int) -> pa.Table:
 
 
 def _clean_sentences(texts: DataFrame, cues: SubsequenceKernel, limit: int) -> pa.Table:
-    """One sentence for each of the clean words that are closest to the toxic ones, closest first."""
+    """One sentence for each of the clean words closest to the toxic ones, closest first."""
     ones = np.ones(len(cues.landmarks))
     closeness = WordCache(lambda words: pa.array(cues.expansion(words, ones).round(9)))
 

@@ -57,7 +57,8 @@ def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
         nearest = least_per_row(targets, -_cosines(points, sources, points, targets), degree)
         touched = np.unique(targets)
         incoming = adjacency(targets[nearest], sources[nearest], size)[touched]
-        graph[touched] = robust_prune(points, touched, np.hstack([graph[touched], incoming]), degree)
+        offered = np.hstack([graph[touched], incoming])
+        graph[touched] = robust_prune(points, touched, offered, degree)
         done += len(batch)
     return graph
 
@@ -93,7 +94,7 @@ def robust_prune(
 def greedy_search(
     points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> np.ndarray:
-    """The ``beam`` nearest points that each query meets by always expanding its nearest open one."""
+    """The ``beam`` nearest points that each query meets by expanding its nearest open one."""
     padding, active = len(points), np.arange(len(queries))
     seen = np.zeros((len(queries), padding + 1), bool)
     seen[:, padding] = True

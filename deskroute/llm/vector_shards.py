@@ -25,6 +25,8 @@ _SAMPLE_PER_CENTRE = 48
 
 _ROWS_PER_BLOCK = 4096
 
+_CENTRES = "cell long, blocks long, centres array<double>"
+
 
 def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The ``vector`` column, whose lists are equally long, as unit rows of doubles."""
@@ -63,12 +65,13 @@ def _split(pending: DataFrame, crowded: DataFrame, shard_size: int) -> DataFrame
         return sample.select(["cell", "blocks"])[:1].append_column("centres", [[centres.ravel()]])
 
     # With their spares, children are then half full on average.
-    children = F.least(F.greatest(F.ceil(4 * F.col("homes") / shard_size), F.lit(4)), F.lit(_FAN_OUT))
+    children = F.ceil(4 * F.col("homes") / shard_size)
+    children = F.least(F.greatest(children, F.lit(4)), F.lit(_FAN_OUT))
     rows = pending.join(crowded, "cell").withColumn("draw", F.xxhash64("cell", "id"))
     sample = rows.withColumn("children", children).where(
         (F.col("role") == HOME) & (F.pmod("draw", "homes") < F.col("children") * _SAMPLE_PER_CENTRE)
     )
-    fitted = sample.groupBy("cell").applyInArrow(fit, "cell long, blocks long, centres array<double>")
+    fitted = sample.groupBy("cell").applyInArrow(fit, _CENTRES)
     centres = fitted.select("cell", F.explode(each_block("blocks")).alias("block"), "centres")
     blocks = rows.select(*pending.columns, F.pmod("draw", "blocks").alias("block"))
     both = blocks.groupBy("cell", "block").cogroup(centres.groupBy("cell", "block"))

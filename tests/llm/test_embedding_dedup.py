@@ -76,7 +76,7 @@ def test_an_empty_table_has_no_vectors(spark):
 
 
 def test_shards_are_bounded_even_if_all_points_share_a_direction(spark):
-    points = spark.range(1, 500).selectExpr("id", "array(id * 1D, id * 2D) AS vector", "0L AS scope")
+    points = spark.range(1, 500).selectExpr("id", "array(id, id * 2D) AS vector", "0L AS scope")
     seats = cluster_shards(points, shard_size=100, reach=0.7).toPandas()
     assert seats[seats["role"] != VISITOR].groupby("cell").size().max() <= 100
     assert sorted(seats[seats["role"] == HOME]["id"]) == list(range(1, 500))

@@ -34,7 +34,8 @@ def all_segmentations(text: str, processor: SentencePieceProcessor) -> Iterator[
 
 @pytest.mark.parametrize("n_best", [1, 4, 30])
 def test_the_best_segmentations_equal_exhaustive_search(spark, vocabulary, processor, n_best):
-    texts = ["the cat sat", "ab ab ab ab", "7", "a\n\tb  c", "né 𝔘 Ａ", "aaaaaaaa", "it is, so.", "\n"]
+    texts = ["the cat sat", "ab ab ab ab", "7", "a\n\tb  c", "né 𝔘 Ａ", "aaaaaaaa"]
+    texts += ["it is, so.", "\n"]
     found = segmentations(encode(documents(spark, texts), vocabulary, n_best)).toPandas()
     for doc_id, text in enumerate(texts):
         every = all_segmentations(f" {text}".replace(" ", "▁"), processor)

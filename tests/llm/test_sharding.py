@@ -84,5 +84,6 @@ def test_versions_stay_readable_and_name_the_records_to_move(spark, tmp_path):
 
     write_shards(with_clashing_columns(records), second, f"{tmp_path}/shards")
     newest = spark.read.parquet(f"{tmp_path}/shards/shard=4").select("doc_id").collect()
-    assert sorted(moved_records(records, first, second).select("doc_id").collect()) == sorted(newest)
+    moved = moved_records(records, first, second).select("doc_id").collect()
+    assert moved and sorted(moved) == sorted(newest)
     assert spark.read.parquet(f"{tmp_path}/shards").count() == 400

@@ -39,7 +39,8 @@ def brute_force(page_id: int, url: str | None, rules: list[tuple]) -> tuple:
 
 def test_odd_urls_are_judged_without_a_join_or_a_shuffle(spark):
     pages = [*enumerate(URLS), (7, URLS[7])]
-    unusable = [(None, "/", "block"), ("", "", "block"), ("or", "g/", "block"), ("org", "/es/", "?")]
+    unusable = [(None, "/", "block"), ("", "", "block"), ("or", "g/", "block")]
+    unusable += [("org", "/es/", "?")]
     rules = table(spark, [*URL_RULES, *URL_RULES, *unusable], RULE)
     judged = judge_urls(with_clashing_columns(table(spark, pages, PAGE)), rules)
     assert "Join" not in plan_of(judged) and "Exchange" not in plan_of(judged)
