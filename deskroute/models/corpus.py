@@ -80,8 +80,9 @@ class TermCounts:
             return split.select(self._sizes if of_tickets else self._frequencies)
         if (rows := self._margins_by_parts.get(split.parts)) is None:
             only_for_sizes = F.when(F.col("bucket") == TICKET_BUCKET, F.col("assignee"))
-            own = self.table.where(split.holds(F.col("part"))).withColumn("assignee", only_for_sizes)
-            rows = add_counts(own, "assignee").toArrow().to_pandas()
+            own = self.table.where(split.holds(F.col("part")))
+            summed = add_counts(own.withColumn("assignee", only_for_sizes), "assignee")
+            rows = summed.toArrow().to_pandas()
             self._margins_by_parts[split.parts] = rows
         return rows[(rows["bucket"] == TICKET_BUCKET) == of_tickets]
 
@@ -92,7 +93,8 @@ class TermCounts:
 
     def parts(self, split: Split = EVERYTHING) -> list[int]:
         """The split's parts that have rows."""
-        return sorted(self._filled_parts if split.parts is None else self._filled_parts & split.parts)
+        filled = self._filled_parts
+        return sorted(filled if split.parts is None else filled & split.parts)
 
     def class_sizes(self, split: Split = EVERYTHING) -> dict[str, int]:
         """The tickets of each assignee in a split, in label order."""

@@ -76,7 +76,7 @@ def terms_of(buckets: pa.ListArray, counts: pa.ListArray) -> Terms:
 
 
 def find_leaves(terms: Terms, trees: Branching) -> Iterator[np.ndarray]:
-    """Tree by tree, the node where each ticket ends up. Only the terms that it has send it right."""
+    """Tree by tree, the node where each ticket ends up. Only its own terms send it right."""
     asked = np.isin(terms.buckets, trees.bucket)
     rows, buckets, counts = terms.rows[asked], terms.buckets[asked], terms.counts[asked]
     for root in range(trees.roots):

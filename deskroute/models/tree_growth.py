@@ -169,7 +169,7 @@ class _Growth:
 
     def _best_splits(self, cells: DataFrame, open_nodes: Sequence[int]) -> list[dict]:
         """Each open node's best split, ties to the lower bucket, in node order."""
-        totals = {node: (self._nodes[node].tickets, self._places[node].split) for node in open_nodes}
+        totals = {i: (self._nodes[i].tickets, self._places[i].split) for i in open_nodes}
         max_bins, schema = self._learner.max_bins, to_arrow_schema(_SPLIT)
         # A bucket that every ticket has weighs nothing, whatever its count.
         weightless = [np.flatnonzero(idf == 0) for idf in self._idf]

@@ -145,7 +145,7 @@ class TreeModel(Model):
     def _decide(self, terms: Column) -> Column:
         labels = constant_array([node.majority for node in self.nodes], "int")
         shares = constant_array([max(n.tickets.values()) / n.size for n in self.nodes], "double")
-        return let(self._leaf(terms, F.lit(0)), lambda leaf: self.choice(labels[leaf], shares[leaf]))
+        return let(self._leaf(terms, F.lit(0)), lambda at: self.choice(labels[at], shares[at]))
 
     def _vote(self, terms: Column) -> Column:
         by_leaf = [node.shares if node.left is None else None for node in self.nodes]

@@ -1,4 +1,4 @@
-"""Releasing a model only if it routes the tickets that staff closed as well as the one in service."""
+"""Releasing a model only if it routes closed tickets as well as the one in service."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,8 @@ class ReleaseGate:
             self._log.commit(len(self._decisions) + 1, decision)
             self._decisions.append(decision)
         if decision["promoted"]:
-            self._store.reschedule([Release(released_at, version, version, Saved(**decision["saved"]))])
+            release = Release(released_at, version, version, Saved(**decision["saved"]))
+            self._store.reschedule([release])
         return decision["promoted"]
 
     def decisions(self) -> DataFrame:
@@ -88,7 +89,7 @@ def gated_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each planned release through the gate, judged by what was known when it was due."""
     tables, store = Tables(spark, data_dir), ModelStore(spark, new_folder(spark, "models"))
     gate = ReleaseGate(store, tables.stop_list())
-    feeds = [tables.read(name) for name in ("incoming_tickets", "ticket_updates", "labeled_tickets")]
+    feeds = [*map(tables.read, ("incoming_tickets", "ticket_updates", "labeled_tickets"))]
     for planned, model in fit_releases(tables).items():
         test = closed_since_training(*feeds, as_of=planned.released_at)
         gate.offer(model, planned.model_version, planned.released_at, test)

@@ -31,7 +31,8 @@ WITH RECURSIVE tallies AS MATERIALIZED (
         UNION ALL
         SELECT c.turn, c.model_version, d.serving, coalesce(n.tickets, 0), coalesce(n.correct, 0),
             coalesce(o.correct, 0)
-        FROM (SELECT turn, if(new_correct >= old_correct, model_version, incumbent_version) AS serving
+        FROM (SELECT turn,
+                if(new_correct >= old_correct, model_version, incumbent_version) AS serving
             FROM decisions) d
         JOIN candidates c ON c.turn = d.turn + 1
         LEFT JOIN tallies n ON n.judged = c.model_version AND n.model = c.model_version

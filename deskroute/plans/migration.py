@@ -63,11 +63,11 @@ def apply_exported(cleaned: DataFrame, folder: str) -> DataFrame:
     if any(isinstance(stage, OneVsRestModel) for stage in pipeline.stages):
         margins = vector_to_array("rawPrediction")
         probability = let(margins, lambda each: normalized_sigmoid(F.array_max(each), each))
-    return scored.select(*columns, F.col(CHOICE).alias("assignee"), probability.alias("probability"))
+    return scored.select(*columns, CHOICE, probability).toDF(*columns, "assignee", "probability")
 
 
 def export_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and export all four algorithms; route with each export beside the model it came from."""
+    """Build and export all four algorithms; route with each export beside its original."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "export")
     store = ModelStore(spark, f"{folder}/models")
     cleaned = with_clean_words(tables.incoming(), tables.stop_list()).select(

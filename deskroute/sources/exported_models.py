@@ -98,7 +98,8 @@ class _Jvm:
         return self._class(name)(*map(self._convert, arguments))
 
     def stage(self, name: str, *arguments) -> JavaObject:
-        return self.new(f"ml.classification.{name}", unique_name(name).replace("-", "_"), *arguments)
+        uid = unique_name(name).replace("-", "_")
+        return self.new(f"ml.classification.{name}", uid, *arguments)
 
     def doubles(self, values: np.ndarray) -> JavaObject:
         return self._convert(DenseVector(values)).toArray()
@@ -138,7 +139,8 @@ def _linear_stages(jvm: _Jvm, model: LinearModel) -> tuple[np.ndarray, Estimator
         for row, intercept in zip(model.coefficients, model.intercepts, strict=True)
     ]
     binary = classification.LogisticRegression(maxIter=10)
-    fitted = classification.OneVsRestModel([*map(classification.LogisticRegressionModel, regressions)])
+    members = [classification.LogisticRegressionModel(one) for one in regressions]
+    fitted = classification.OneVsRestModel(members)
     return model.idf, classification.OneVsRest(classifier=binary), fitted._set(classifier=binary)
 
 
@@ -156,7 +158,8 @@ def _tree_stages(jvm: _Jvm, model: TreeModel) -> tuple[np.ndarray, Estimator, Tr
         remaining = sum(model.nodes[side].impurity * model.nodes[side].size for side in sides)
         gain = node.impurity - remaining / node.size
         split = jvm.new("ml.tree.ContinuousSplit", node.bucket, node.threshold)
-        return jvm.new("ml.tree.InternalNode", *verdict, gain, *map(subtree, sides), split, statistics)
+        left, right = map(subtree, sides)
+        return jvm.new("ml.tree.InternalNode", *verdict, gain, left, right, split, statistics)
 
     kind = "DecisionTreeClassificationModel"
     trees = [jvm.stage(kind, subtree(root), width, classes) for root in range(model.trees)]

@@ -64,8 +64,8 @@ def unpack(spark: SparkSession, archive: bytes, folder: str) -> None:
 def import_model(spark: SparkSession, folder: str) -> Model:
     """The model in a Spark ML folder. Its class sizes were not saved and are given as 0.
 
-    A linear model too large to go to every task becomes a table. A missing, incomplete or unreadable
-    folder raises :class:`DeskrouteError`.
+    A linear model too large to go to every task becomes a table. A missing, incomplete or
+    unreadable folder raises :class:`DeskrouteError`.
     """
     try:
         model = _read_pipeline(spark, folder)

@@ -62,7 +62,7 @@ class BuildService:
         return self._report(land(commands, f"{self._folder}/commands"))
 
     def follow(self, commands: DataFrame, live: Live) -> None:
-        """Apply commands as they arrive, until told to stop. A build under way is finished first."""
+        """Apply commands as they arrive, until told to stop. A running build is finished."""
         rows, progress = (f"{self._folder}/commands/{name}" for name in ("rows", "progress"))
         query, applied = start_sink(commands, rows, progress, [], live), None
         try:

@@ -26,7 +26,7 @@ from deskroute.streaming.live import Live
 def start_sink(
     stream: DataFrame, output: str, progress: str, partition_by: Sequence[str], live: Live | None
 ) -> StreamingQuery:
-    """Append to Parquet files, each input row exactly once: on arrival, or else what has arrived."""
+    """Append to Parquet files, each row exactly once: on arrival, or else what has arrived."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", progress)
     trigger = {"processingTime": f"{live.every:f} seconds"} if live else {"availableNow": True}
     return writer.partitionBy(*partition_by).trigger(**trigger).start(output)

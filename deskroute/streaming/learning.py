@@ -26,10 +26,12 @@ def update_model(
     the current idf: the model equals one fitted on all tickets at once.
     """
     spark, hashing = labeled.sparkSession, learner.hashing
-    table, published = VersionedTable(spark, f"{folder}/counts"), CommitLog(spark, f"{folder}/published")
+    table = VersionedTable(spark, f"{folder}/counts")
+    published = CommitLog(spark, f"{folder}/published")
 
     def publish_counts() -> TermCounts:
-        counts = TermCounts(table.read(default_schema=_COUNTS).withColumn("part", F.lit(0)), hashing)
+        stored = table.read(default_schema=_COUNTS)
+        counts = TermCounts(stored.withColumn("part", F.lit(0)), hashing)
         if published.latest_number() < table.version:
             (model,) = learner.from_counts(counts, [EVERYTHING])
             release = store.publish(store.save(learner.algorithm, model))

@@ -29,7 +29,7 @@ class Live:
 
 @contextmanager
 def running(spark: SparkSession, live: Live, *jobs: Callable[[Live], None]) -> Iterator[Live]:
-    """Run each job in a thread of its own during the block. If one fails, all stop and it is raised.
+    """Run each job in its own thread during the block. A failure stops them all and is raised.
 
     Each job has its own scheduler pool, so under ``spark.scheduler.mode=FAIR`` a long one cannot
     take all the cores from the others.

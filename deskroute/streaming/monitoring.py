@@ -100,7 +100,8 @@ def _chained(spans: DataFrame) -> DataFrame:
     """Unite the spans of each reporter and assignee that overlap or lie at most a day apart."""
     in_order = Window.partitionBy(*_PAIR).orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("after_pause", F.unix_micros("first_at") - F.unix_micros(reached) > DAY)
+    pause = F.unix_micros("first_at") - F.unix_micros(reached)
+    marked = spans.withColumn("after_pause", pause > DAY)
     return _united(marked.withColumn("burst", F.count_if("after_pause").over(in_order)), "burst")
 
 

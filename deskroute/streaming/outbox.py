@@ -38,9 +38,9 @@ type Route = Callable[[DataFrame, Column], DataFrame]
 class _State:
     """What the batch steps have done.
 
-    ``staged`` has the increment of each folder that waits to be published, ``schedule`` the time and
-    model of each release that the rows follow, and ``superseded`` the spans of ``received_at`` whose
-    rows, up to some increment, have been routed again.
+    ``staged`` has the increment of each folder that waits to be published, ``schedule`` the time
+    and model of each release that the rows follow, and ``superseded`` the spans of ``received_at``
+    whose rows, up to some increment, have been routed again.
     """
 
     staged: dict[str, int] = field(default_factory=dict)
@@ -91,7 +91,7 @@ class Outbox(ABC):
                 break
 
     def read(self, topic: str, *columns: str) -> DataFrame:
-        """All that has been published under a topic and not superseded, with its ``published_at``."""
+        """What was published under a topic and not superseded, with its ``published_at``."""
         rows = self._read_live().where(F.col("topic") == topic)
         if superseded := self._state().superseded:
             rows = rows.where(~_lies_in(superseded))
@@ -149,7 +149,8 @@ class Outbox(ABC):
     def _start(self, feed: DataFrame, router: ScheduledRouter, live: Live | None) -> StreamingQuery:
         stamps = {"from_feed": F.lit(True), "increment": F.lit(self._increment)}
         folders = ",".join(self._state().staged or ["none"])
-        staged = self._spark.readStream.schema(self._stamped).parquet(f"{self._staged}/{{{folders}}}")
+        reader = self._spark.readStream.schema(self._stamped)
+        staged = reader.parquet(f"{self._staged}/{{{folders}}}")
         rows = self._respond(feed, router.route_live).withColumns(stamps)
         for other in (staged, router.fence()):
             rows = rows.unionByName(other, allowMissingColumns=True)
@@ -161,7 +162,7 @@ class Outbox(ABC):
         before, increment, published = self._state(), self._increment, self._read_live()
         schedule, spans = before.schedule, []
         if correct:
-            schedule = [[r.released_at, [r.model_version, asdict(r.saved)]] for r in router.releases]
+            schedule = [[r.released_at, [r.model_version, vars(r.saved)]] for r in router.releases]
             spans = _changed_spans(before.schedule, schedule, increment)
         due = published.where(self._is_deferred())
         if spans:
@@ -196,6 +197,6 @@ def _lies_in(spans: list[dict]) -> Column:
     received = F.unix_micros("received_at")
 
     def covers(span: Column) -> Column:
-        return (received >= span.start) & (received < span.end) & (F.col("increment") <= span.increment)
+        return received.between(span.start, span.end - 1) & (F.col("increment") <= span.increment)
 
-    return F.exists(constant_array(spans, "struct<start bigint, end bigint, increment int>"), covers)
+    return F.exists(constant_array(spans, "struct<start long, end long, increment int>"), covers)

@@ -1,6 +1,6 @@
 """Choosing, for each ticket, the stored model that serves it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -43,9 +43,9 @@ def always(saved: Saved) -> Schedule:
 class ScheduledRouter:
     """Routes each ticket with the last release at or before its time ``at``.
 
-    It sets ``assignee``, ``probability``, ``model_version``, ``algorithm`` and ``topic``. The recent
-    models travel with the stream and stay loaded while the schedule changes. A ticket that needs
-    an older one, or one that scores by a join, is deferred to a batch.
+    It sets ``assignee``, ``probability``, ``model_version``, ``algorithm`` and ``topic``. The
+    recent models travel with the stream and stay loaded while the schedule changes. A ticket that
+    needs an older one, or one that scores by a join, is deferred to a batch.
     """
 
     def __init__(self, store: ModelStore, stop_list: StopList, schedule: Schedule):
@@ -76,7 +76,7 @@ class ScheduledRouter:
         return self._route(tickets, at, models)
 
     def route_batch(self, tickets: DataFrame, at: Column) -> DataFrame:
-        """Defers nothing. The needed models score in one pass, or in as few as their size allows."""
+        """Defers nothing. The needed models score in one pass, if their size allows."""
         serving = self._serving(at)
         needed = distinct_values(tickets.where(serving.isNotNull()), serving)
         first, *others = [*self._in_plans(needed)] or [[]]
@@ -93,7 +93,7 @@ class ScheduledRouter:
     def _about(self, index: int) -> dict:
         return self._store.describe(self.releases[index].saved)
 
-    def _in_plans(self, indices):
+    def _in_plans(self, indices: Iterable[int]) -> Iterator[list[int]]:
         """The releases in groups whose models one task can hold together."""
         allowed = limits.TASK_WEIGHTS.of(self._store.spark)
         least = max(allowed // _MODELS_PER_PLAN, 1)

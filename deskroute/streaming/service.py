@@ -26,7 +26,7 @@ class Service:
 
     A model's ``model_version`` is the number of the command that built it. By default it serves the
     tickets received since that command was sent, and any of them that were routed before it was
-    ready are routed again. With ``takeover = "ready"`` it serves whatever arrives once it is stored,
+    ready are routed again. With ``takeover = "ready"`` it serves what arrives once it is stored,
     and nothing is routed twice. Replies are never taken back. All state lies in the folders that
     the settings name; ``source`` stands in for their labelled table.
     """

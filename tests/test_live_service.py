@@ -4,8 +4,6 @@ from dataclasses import replace
 from functools import partial
 from threading import Event
 
-import pytest
-
 from deskroute.models import algorithms
 from deskroute.models.logistic import OneVsRest
 from deskroute.models.naive_bayes import NaiveBayes

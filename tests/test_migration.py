@@ -104,7 +104,9 @@ def test_an_export_replaces_the_last_only_once_it_is_whole(spark, tmp_path, monk
     assert (imported.assignees, imported.weights_per_task) == (["water"], 0)
 
 
-@pytest.mark.parametrize(("tables", "exports"), [("one_class_one_fold", 4), ("no_training_rows", 0)])
+@pytest.mark.parametrize(
+    ("tables", "exports"), [("one_class_one_fold", 4), ("no_training_rows", 0)]
+)
 def test_exports_of_corpora_with_little_to_learn(spark, data_dirs, tables, exports):
     rows = rows_of(export_model(spark, data_dirs[tables]))
     assert len(rows) == exports * Tables(spark, data_dirs[tables]).incoming().count()
