@@ -30,7 +30,7 @@ from deskroute.llm.arrays import (
 )
 from deskroute.llm.components import connected_components
 from deskroute.llm.frames import each_block
-from deskroute.llm.vector_shards import HOME, VISITOR, cluster_shards, vectors_of
+from deskroute.llm.vector_shards import HOME, VISITOR, ClusterShards, vectors_of
 from deskroute.runtime.workspace import materialize
 
 _WIDENINGS = 4
@@ -44,8 +44,7 @@ class LowRecall(DeskrouteError):
 class GraphIndex:
     """How vectors are indexed and searched.
 
-    A partner at the threshold lies some way across any given border; a vector visits the shards
-    within ``margin`` standard deviations of that. The audit takes ``audit_queries`` vectors, chosen
+    ``margin`` is that of :class:`ClusterShards`. The audit takes ``audit_queries`` vectors, chosen
     by a hash, against all rows.
     """
 
@@ -152,9 +151,9 @@ def _one_per_id(embeddings: DataFrame) -> DataFrame:
 
 
 def _search(points: DataFrame, index: GraphIndex) -> DataFrame:
-    reach = index.margin * math.sqrt(2 - 2 * index.threshold)
-    seats = cluster_shards(points, index.shard_size, reach)
+    seats = ClusterShards(index.shard_size, index.threshold, index.margin).seats(points)
     is_home, is_node = F.col("role") == HOME, F.col("role") != VISITOR
+    in_core = is_home & F.col("core").isNotNull()
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     shards = seats.where(is_node).select("cell", "id", "vector").repartition(tasks, "cell")
@@ -172,9 +171,10 @@ def _search(points: DataFrame, index: GraphIndex) -> DataFrame:
         .toDF("id", "neighbours", "home", "cells")
     )
 
-    # All homes ask in the first block. Other rows are dealt out, and each block has all the nodes.
+    # Homes ask in the first block, unless they are in a core. Other rows are dealt out, and each
+    # block has all the nodes.
     sizes = seats.groupBy("cell").agg(F.ceil(F.count("*") / (2 * index.shard_size)).alias("blocks"))
-    own_block = F.when(is_home, 0).otherwise(F.pmod(F.xxhash64("id"), "blocks"))
+    own_block = F.when(in_core, -1).when(is_home, 0).otherwise(F.pmod(F.xxhash64("id"), "blocks"))
     blocks = F.when(is_node, each_block("blocks")).otherwise(F.array(own_block))
     tiles = seats.join(materialize(sizes, "shard-sizes"), "cell").join(profiles, "id")
     tiles = tiles.select(
@@ -188,7 +188,14 @@ def _search(points: DataFrame, index: GraphIndex) -> DataFrame:
     links = by_tile.applyInArrow(
         lambda rows: index.tile_links(rows), "id long, n_links long, other long"
     )
-    return materialize(links, "vector-links")
+    return materialize(links.unionByName(_core_links(seats.where(in_core))), "vector-links")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """By the triangle inequality, each member of a core is linked to all the others."""
+    cores = members.groupBy("core").agg(F.sum("copies").alias("size"), F.min("id").alias("other"))
+    others = (F.col("size") - F.col("copies")).alias("n_links")
+    return members.join(materialize(cores, "cores"), "core").select("id", others, "other")
 
 
 def _audit(points: DataFrame, counts: DataFrame, index: GraphIndex) -> float:

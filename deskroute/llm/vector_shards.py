@@ -3,8 +3,14 @@
 Each vector has one home shard and at most one spare, the next nearest, and is a node in the graphs
 of both. It also visits, as a query only, every shard whose border is so near that a partner could
 lie beyond it. The centres stay in a table, so nothing here grows in one process.
+
+A large group of near copies would be cut up and visit all its own parts. It becomes a core instead:
+a ball whose radius is half the threshold's angle, so that all its members are known to be linked.
+Its shards are visited only by the outsiders who are near enough to reach into the ball.
 """
 
+import math
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -25,7 +31,10 @@ _SAMPLE_PER_CENTRE = 48
 
 _ROWS_PER_BLOCK = 4096
 
-_CENTRES = "cell long, blocks long, centres array<double>"
+# Keeps rounding errors on the safe side of a bound on a cosine.
+_ROUNDING = 1e-12
+
+_CENTRES = "cell long, blocks long, centres array<double>, cores array<double>"
 
 
 def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -33,75 +42,123 @@ def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_vectors(list_parts(rows["vector"])[0].reshape(rows.num_rows, -1))
 
 
-def cluster_shards(points: DataFrame, shard_size: int, reach: float) -> DataFrame:
-    """``cell``, ``role`` and the columns of ``points`` for each shard that a point takes part in.
+@dataclass(frozen=True)
+class ClusterShards:
+    """Shards of at most ``size`` nodes, for finding cosines of at least ``threshold``.
 
-    ``points`` has ``id``, ``vector`` and ``scope``; points of different scopes never share a shard.
-    A point crosses borders up to ``reach / sqrt(dimensions)`` away, over all levels together.
+    A partner at the threshold lies some way across any given border. A vector crosses borders up to
+    ``margin`` standard deviations of that away, over all levels together.
     """
-    pending = points.withColumns(
-        {"cell": F.col("scope"), "role": F.lit(HOME), "slack": reach**2 / F.size("vector")}
-    )
-    settled = []
-    while True:
-        cells = pending.groupBy("cell").agg(
-            F.count_if(F.col("role") == HOME).alias("homes"),
-            F.count_if(F.col("role") != VISITOR).alias("nodes"),
-            F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("blocks"),
-        )
-        crowded = materialize(cells.where(F.col("nodes") > shard_size), "crowded-cells")
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled, pending).drop("slack")
-        settled.append(materialize(pending.join(crowded, "cell", "left_anti"), "vector-shards"))
-        pending = materialize(_split(pending, crowded, shard_size), "vector-shards")
-
-
-def _split(pending: DataFrame, crowded: DataFrame, shard_size: int) -> DataFrame:
-    """The rows of the crowded cells, moved to their children. A cell without homes needs none."""
-
-    def fit(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("draw")
-        centres = cluster_centres(vectors_of(sample), sample["children"][0].as_py())
-        return sample.select(["cell", "blocks"])[:1].append_column("centres", [[centres.ravel()]])
-
-    # With their spares, children are then half full on average.
-    children = F.ceil(4 * F.col("homes") / shard_size)
-    children = F.least(F.greatest(children, F.lit(4)), F.lit(_FAN_OUT))
-    rows = pending.join(crowded, "cell").withColumn("draw", F.xxhash64("cell", "id"))
-    sample = rows.withColumn("children", children).where(
-        (F.col("role") == HOME) & (F.pmod("draw", "homes") < F.col("children") * _SAMPLE_PER_CENTRE)
-    )
-    fitted = sample.groupBy("cell").applyInArrow(fit, _CENTRES)
-    centres = fitted.select("cell", F.explode(each_block("blocks")).alias("block"), "centres")
-    blocks = rows.select(*pending.columns, F.pmod("draw", "blocks").alias("block"))
-    both = blocks.groupBy("cell", "block").cogroup(centres.groupBy("cell", "block"))
-    return both.applyInArrow(_route, pending.schema)
-
-
-def _route(rows: pa.Table, fitted: pa.Table) -> pa.Table:
-    rows = rows.drop_columns("block")
-    if not (rows.num_rows and fitted.num_rows):
-        return rows[:0]
-    points = vectors_of(rows)
-    centres = list_parts(fitted["centres"])[0].reshape(-1, points.shape[1])
-    names = mix(np.arange(len(centres)) ^ rows["cell"][0].as_py())
+
+    size: int
+    threshold: float
+    margin: float
+
+    def seats(self, points: DataFrame) -> DataFrame:
+        """The columns of ``points`` with ``cell``, ``role`` and ``core``, once for each shard.
+
+        ``points`` has ``id``, ``vector`` and ``scope``; different scopes never share a shard.
+        ``core`` is null unless the shard is part of one.
+        """
+        slack = self.margin**2 * (2 - 2 * self.threshold) / F.size("vector")
+        at_root = {"cell": F.col("scope"), "role": F.lit(HOME), "core": F.lit(None).cast("long")}
+        pending, settled = points.withColumns({**at_root, "slack": slack}), []
+        while True:
+            cells = pending.groupBy("cell").agg(
+                F.count_if(F.col("role") == HOME).alias("homes"),
+                F.count_if(F.col("role") != VISITOR).alias("nodes"),
+                F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("blocks"),
+            )
+            crowded = materialize(cells.where(F.col("nodes") > self.size), "crowded-cells")
+            if crowded.isEmpty():
+                break
+            moved = materialize(self._split(pending, crowded), "vector-cells")
+            settled.append(pending.join(crowded, "cell", "left_anti"))
+            settled.append(self._dealt(moved.where("core IS NOT NULL")))
+            pending = moved.where("core IS NULL")
+        seats = reduce(DataFrame.unionByName, settled, pending).drop("slack")
+        return materialize(seats, "vector-shards") if settled else seats
+
+    def _split(self, pending: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The rows of the crowded cells, moved to their children. Without homes there are none."""
+        # With their spares, children are then half full on average.
+        children = F.ceil(4 * F.col("homes") / self.size)
+        children = F.least(F.greatest(children, F.lit(4)), F.lit(_FAN_OUT))
+        rows = pending.join(crowded, "cell").withColumn("draw", F.xxhash64("cell", "id"))
+        drawn = (F.col("role") == HOME) & (F.pmod("draw", "homes") < children * _SAMPLE_PER_CENTRE)
+        samples = rows.where(drawn).withColumn("children", children).groupBy("cell")
+        fitted = samples.applyInArrow(lambda sample: self._fit(sample), _CENTRES)
+        centres = fitted.withColumn("block", F.explode(each_block("blocks")))
+        blocks = rows.select(*pending.columns, F.pmod("draw", "blocks").alias("block"))
+        both = blocks.groupBy("cell", "block").cogroup(centres.groupBy("cell", "block"))
+        return both.applyInArrow(lambda block, own: self._route(block, own), pending.schema)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The members of each core dealt into half-full shards, and its visitors sent to all."""
+        at_home = F.col("role") == HOME
+        sizes = rows.where(at_home).groupBy("core").agg(F.ceil(2 * F.count("*") / self.size))
+        rows = rows.join(materialize(sizes.toDF("core", "parts"), "cores"), "core")
+        parts = F.when(at_home, F.array(F.pmod(F.xxhash64("id"), "parts")))
+        rows = rows.withColumn("part", F.explode(parts.otherwise(each_block("parts"))))
+        return rows.withColumn("cell", F.xxhash64("core", "part")).drop("part", "parts")
+
+    def _cosine(self, angles: float) -> float:
+        """The cosine of a multiple of the threshold's angle."""
+        return math.cos(min(angles * math.acos(self.threshold), math.pi))
+
+    def _fit(self, sample: pa.Table) -> pa.Table:
+        """A cell's cores, which are centres with many vectors close by, and its other centres."""
+        points, children = vectors_of(sample.sort_by("draw")), sample["children"][0].as_py()
+        centres, chosen = cluster_centres(points, children), []
+        inside, loose = points @ centres.T >= self._cosine(0.5), np.ones(len(points), bool)
+        while (members := inside[loose].sum(axis=0)).max() >= _SAMPLE_PER_CENTRE // 2:
+            chosen.append(members.argmax())
+            loose &= ~inside[:, chosen[-1]]
+        cores = centres[chosen]
+        if chosen and loose.any():
+            centres = cluster_centres(points[loose], max(math.ceil(children * loose.mean()), 4))
+        fitted = sample.select(["cell", "blocks"])[:1].append_column("centres", [[centres.ravel()]])
+        return fitted.append_column("cores", [[cores.ravel()]])
+
+    def _route(self, rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        """One block of a cell's rows, once for each child or core that they take part in."""
+        rows = rows.drop_columns("block")
+        if not (rows.num_rows and fitted.num_rows):
+            return rows[:0]
+        points, at_home = vectors_of(rows), np.asarray(rows["role"]) == HOME
+        shape = -1, points.shape[1]
+        centres, cores = (list_parts(fitted[own])[0].reshape(shape) for own in ("centres", "cores"))
+        names = mix(np.arange(len(centres) + len(cores)) ^ rows["cell"][0].as_py())
+        (nearest, second), to_border = _borders(np.asarray(rows["id"]), points, centres, names)
+        slack = np.pad(np.asarray(rows["slack"])[:, None] - to_border**2, ((0, 0), (0, len(cores))))
+
+        to_cores = np.hstack([np.full(to_border.shape, -2), points @ cores.T])
+        inside = (to_cores >= self._cosine(0.5) + _ROUNDING) & at_home[:, None]
+        in_core = inside.any(axis=1)
+        role = np.full(slack.shape, VISITOR, np.int32)
+        role[at_home, np.where(in_core, inside.argmax(axis=1), nearest)[at_home]] = HOME
+        role[at_home & ~in_core, second[at_home & ~in_core]] = SPARE
+        visits = to_cores >= self._cosine(1.5) - _ROUNDING
+        visits[~in_core, : len(centres)] = slack[~in_core, : len(centres)] >= 0
+
+        row, child = np.nonzero(visits | (role != VISITOR))
+        moved, cell = rows.take(row), names[child].view(np.int64)
+        changed = {
+            "cell": cell,
+            "core": pa.array(cell, mask=child < len(centres)),
+            "role": role[row, child],
+            "slack": np.maximum(slack[row, child], 0),
+        }
+        return pa.table({name: changed.get(name, moved[name]) for name in rows.column_names})
+
+
+def _borders(
+    ids: np.ndarray, points: np.ndarray, centres: np.ndarray, names: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's two nearest centres, and how far its border with each centre lies."""
     # A little noise deals out points that no centre can tell apart.
-    noise = mix(np.asarray(rows["id"]).view(np.uint64)[:, None] ^ names) * (1e-9 / 2**64)
+    noise = mix(ids.view(np.uint64)[:, None] ^ names[: len(centres)]) * (1e-9 / 2**64)
     closeness = points @ centres.T
-    nearest, second = np.argsort(noise - closeness, axis=1)[:, :2].T
-    every = np.arange(len(points))
-    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
-    to_border = (closeness[every, nearest][:, None] - closeness) / apart[nearest]
-    slack = np.asarray(rows["slack"])[:, None] - to_border**2
-
-    role, at_home = np.full(slack.shape, VISITOR, np.int32), np.asarray(rows["role"]) == HOME
-    role[every[at_home], nearest[at_home]] = HOME
-    role[every[at_home], second[at_home]] = SPARE
-    row, child = np.nonzero((slack >= 0) | (role != VISITOR))
-    moved = rows.take(row)
-    changed = {
-        "cell": names[child].view(np.int64),
-        "role": role[row, child],
-        "slack": np.maximum(slack[row, child], 0),
-    }
-    return pa.table({name: changed.get(name, moved[name]) for name in rows.column_names})
+    ranked = np.argsort(noise - closeness, axis=1)[:, :2]
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, _ROUNDING))[ranked[:, 0]]
+    return ranked.T, (np.take_along_axis(closeness, ranked[:, :1], axis=1) - closeness) / apart

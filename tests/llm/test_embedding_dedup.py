@@ -5,7 +5,7 @@ import pytest
 
 from deskroute.llm import vector_graph
 from deskroute.llm.embedding_dedup import GraphIndex, near_duplicate_vectors
-from deskroute.llm.vector_shards import HOME, VISITOR, cluster_shards
+from deskroute.llm.vector_shards import HOME, VISITOR, ClusterShards
 from tests.llm.corpus import least_reachable, table, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -23,7 +23,9 @@ def planted(size: int, clique: int) -> np.ndarray:
     draws = np.random.default_rng(0)
     base = vector_graph.unit_vectors(draws.normal(size=(size, 64)))
     partners = at_cosine(base[: size // 3], draws.uniform(0.92, 0.96, size // 3), draws)
-    group = at_cosine(np.tile(base[-1], (clique, 1)), np.full(clique, 0.995), draws)
+    # A tenth of the group lies at its fringe, and is linked to only some of the others.
+    spread = np.where(np.arange(clique) % 10, 0.995, draws.uniform(0.9, 0.99, clique))
+    group = at_cosine(np.tile(base[-1], (clique, 1)), spread, draws)
     return np.concatenate([base, partners, group, base[:20]]).astype(np.float32)
 
 
@@ -75,9 +77,10 @@ def test_an_empty_table_has_no_vectors(spark):
     assert near_duplicate_vectors(table(spark, [], SCHEMA)).collect() == []
 
 
-def test_shards_are_bounded_even_if_all_points_share_a_direction(spark):
+def test_points_that_share_a_direction_get_bounded_shards_and_visit_none(spark):
     points = spark.range(1, 500).selectExpr("id", "array(id, id * 2D) AS vector", "0L AS scope")
-    seats = cluster_shards(points, shard_size=100, reach=0.7).toPandas()
+    seats = ClusterShards(size=100, threshold=0.93, margin=2).seats(points).toPandas()
+    assert len(seats) == 499
     assert seats[seats["role"] != VISITOR].groupby("cell").size().max() <= 100
     assert sorted(seats[seats["role"] == HOME]["id"]) == list(range(1, 500))
 
