@@ -13,7 +13,11 @@ ALPHA = 1.2
 
 _MEDOIDS = 8
 _ROWS_AT_ONCE = 512
-_PAIRS_AT_ONCE = 2**14
+
+# The vectors of so many pairs stay in the processor's cache.
+_PAIRS_AT_ONCE = 2**10
+
+_FARTHEST = 0x7FFFFFFF << 32
 
 # Expansion also sets out from this many nearest results, in range or not.
 _NEAREST_EXPANDED = 4
@@ -94,32 +98,38 @@ def robust_prune(
 def greedy_search(
     points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> np.ndarray:
-    """The ``beam`` nearest points that each query meets by expanding its nearest open one."""
-    padding, active = len(points), np.arange(len(queries))
+    """The ``beam`` nearest points that each query meets by expanding its nearest open one.
+
+    An entry of a beam is one integer, so that a plain sort keeps the beam in order: the bits of its
+    distance, then its node, then whether it is still open.
+    """
+    padding, width = len(points), min(beam, len(points))
     seen = np.zeros((len(queries), padding + 1), bool)
     seen[:, padding] = True
-    expanded = seen.copy()
-    found = np.full((len(queries), min(beam, padding)), padding)
-    closeness = np.full(found.shape, -np.inf, points.dtype)
-    offered = starts
+    seen, vacant = seen.ravel(), _FARTHEST | padding << 1
+    beams = np.full((len(queries), width), vacant)
+    active, entries, offered = np.arange(len(queries)), beams, starts
     while len(active):
-        rows, slots = np.nonzero(~seen[active[:, None], offered])
-        askers, met = active[rows], offered[rows, slots]
-        seen[askers, met] = True
-        fresh = np.full(offered.shape, -np.inf, points.dtype)
-        fresh[rows, slots] = _cosines(queries, askers, points, met)
-        scores = np.hstack([closeness[active], fresh])
-        best = np.argsort(-scores, axis=1)[:, : found.shape[1]]
-        closeness[active] = np.take_along_axis(scores, best, axis=1)
-        found[active] = np.take_along_axis(np.hstack([found[active], offered]), best, axis=1)
-
-        is_open = ~expanded[active[:, None], found[active]]
-        going = is_open.any(axis=1)
-        active = active[going]
-        node = found[active, is_open[going].argmax(axis=1)]
-        expanded[active, node] = True
-        offered = graph[node]
-    return found
+        cells = (active[:, None] * (padding + 1) + offered).ravel()
+        fresh = np.flatnonzero(~seen[cells])
+        seen[cells[fresh]] = True
+        met = offered.ravel()[fresh]
+        distance = 2 - _cosines(queries, active[fresh // offered.shape[1]], points, met)
+        arrivals = np.full(offered.size, vacant)
+        arrivals[fresh] = distance.view(np.int32).astype(np.int64) << 32 | met << 1 | 1
+        entries = np.sort(np.hstack([entries, arrivals.reshape(offered.shape)]))[:, :width]
+
+        nearest_open = np.arange(len(active)), (entries & 1).argmax(axis=1)
+        chosen = entries[nearest_open]
+        entries[nearest_open] &= ~1
+        going = chosen & 1 == 1
+        beams[active[~going]] = entries[~going]
+        active, entries, offered = active[going], entries[going], graph[_node_of(chosen[going])]
+    return _node_of(beams)
+
+
+def _node_of(entries: np.ndarray) -> np.ndarray:
+    return (entries & 0xFFFFFFFF) >> 1
 
 
 def range_search(
