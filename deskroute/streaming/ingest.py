@@ -65,7 +65,7 @@ def _quarantine(journal: Journal, folder: str) -> bool:
     """Whether the increment has damaged lines. A repeated attempt replaces its own earlier ones."""
     if journal.timeless.isEmpty():
         return False
-    lines = journal.timeless.select(_UNREADABLE, F.lit(journal.increment).alias("increment"))
+    lines = journal.timeless.withColumn("increment", F.lit(journal.increment))
     quarantine = VersionedTable(lines.sparkSession, f"{folder}/quarantine", "increment")
     quarantine.replace(lines, [journal.increment])
     return True
