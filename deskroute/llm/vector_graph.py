@@ -149,26 +149,26 @@ def range_search(
     size, coarse, entries = len(points), points.astype(np.float32), medoids(points)
     linked = np.zeros((size + 1, size + 1), bool)
     linked[np.arange(size + 1)[:, None], graph] = True
-    linked = (linked | linked.T | np.eye(size + 1, dtype=bool)).astype(np.float32)[:size, :size]
+    linked = (linked | linked.T | np.eye(size + 1, dtype=bool))[:, :size]
+    linked[size] = False
     within = np.zeros((len(queries), size), bool)
     for start in range(0, len(queries), _ROWS_AT_ONCE):
         some = slice(start, start + _ROWS_AT_ONCE)
         asking = queries[some]
         starts = np.tile(entries, (len(asking), 1))
         found = greedy_search(coarse, graph, asking.astype(np.float32), starts, beam)
-        frontier, tested = np.zeros((2, len(asking), size + 1), bool)
         seeds = np.column_stack([found[:, :_NEAREST_EXPANDED], own_nodes[some]])
-        np.put_along_axis(frontier, seeds, True, axis=1)
-        frontier, tested = frontier[:, :size], tested[:, :size]
-        while frontier.any():
-            rows, nodes = np.flatnonzero(frontier.any(axis=1)), frontier.any(axis=0)
-            reached = frontier[rows][:, nodes].astype(np.float32) @ linked[nodes] > 0
-            askers, met = np.nonzero(reached & ~tested[rows])
-            askers = rows[askers]
-            tested[askers, met] = True
-            frontier = np.zeros_like(tested)
-            frontier[askers, met] = _cosines(asking, askers, points, met) >= threshold
-            within[some] |= frontier
+        rows, reached = np.arange(len(asking)), linked[seeds].any(axis=1)
+        tested = np.zeros_like(reached)
+        while len(rows):
+            askers, met = np.divmod(np.flatnonzero(reached & ~tested[rows]), size)
+            tested[rows] |= reached
+            frontier = np.zeros_like(reached)
+            frontier[askers, met] = _cosines(asking, rows[askers], points, met) >= threshold
+            within[start + rows] |= frontier
+            going, nodes = frontier.any(axis=1), frontier.any(axis=0)
+            steps = frontier[going][:, nodes].astype(np.float32)
+            rows, reached = rows[going], steps @ linked[:size][nodes].astype(np.float32) > 0
     return within
 
 
