@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.functions.arrays import constant_array, first_position, sparse_indices, sparse_values
-from deskroute.operators.features import TICKET_BUCKET, Hashing, add_counts, count_terms
+from deskroute.operators.features import (
+    TICKET_BUCKET,
+    Hashing,
+    add_counts,
+    count_terms,
+    count_terms_of_each,
+)
 from deskroute.runtime import limits
 from deskroute.runtime.sizing import fetch_within
 from deskroute.runtime.workspace import materialize
@@ -152,12 +158,23 @@ class Corpus:
         )
 
     def counts(self, hashing: Hashing) -> TermCounts:
-        """The term counts; the corpus is read for them once per hashing."""
-        if hashing not in self._counts:
-            counted = count_terms(self.rows, hashing, "part", "assignee")
-            self._counts[hashing] = TermCounts(counted, hashing)
+        """The term counts; the corpus is read for them only the first time."""
+        self.count_together([hashing])
         return self._counts[hashing]
 
+    def count_together(self, hashings: Iterable[Hashing]) -> None:
+        """Take the counts of all these hashings in one pass over the corpus."""
+        new = [hashing for hashing in dict.fromkeys(hashings) if hashing not in self._counts]
+        if not new:
+            return
+        if len(new) == 1:
+            tables = [count_terms(self.rows, new[0], "part", "assignee")]
+        else:
+            counted = materialize(count_terms_of_each(self.rows, new, "part", "assignee"), "counts")
+            tables = [counted.where(F.col("hashing") == i).drop("hashing") for i in range(len(new))]
+        for hashing, table in zip(new, tables, strict=True):
+            self._counts[hashing] = TermCounts(table, hashing)
+
     def numbered(self, hashing: Hashing) -> DataFrame:
         """The rows as plain numbers: ``label``, ``part``, ``row_key``, ``buckets`` and ``counts``.
 

@@ -1,5 +1,6 @@
 """From labelled text to what the classifiers learn from: tokens, hashed counts and labels."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, Tokenizer
@@ -108,7 +109,20 @@ def count_terms(frame: DataFrame, hashing: Hashing, *by: str) -> DataFrame:
     The counts add up across batches and parts of a corpus. Their number does not grow with the
     tickets, and each task sums its own rows first, so a dominant assignee costs nothing extra.
     """
-    terms = explode_terms(hashing.apply(frame), hashing.column, *by, extra_buckets=(TICKET_BUCKET,))
+    return _count_entries(hashing.apply(frame), hashing.column, *by)
+
+
+def count_terms_of_each(frame: DataFrame, hashings: Sequence[Hashing], *by: str) -> DataFrame:
+    """:func:`count_terms` for several hashings in one pass; ``hashing`` is each one's position."""
+    for hashing in hashings:
+        frame = hashing.apply(frame)
+    vectors = F.posexplode(F.array(*(hashing.column for hashing in hashings)))
+    stacked = frame.select(*by, vectors.alias("hashing", "terms"))
+    return _count_entries(stacked, "terms", "hashing", *by)
+
+
+def _count_entries(frame: DataFrame, vector: str, *by: str) -> DataFrame:
+    terms = explode_terms(frame, vector, *by, extra_buckets=(TICKET_BUCKET,))
     return terms.groupBy(*by, "bucket").agg(
         F.sum("value").cast("long").alias("term_count"), F.count("*").alias("doc_freq")
     )

@@ -102,8 +102,7 @@ def build(
     part = random_fold(rows) if fold is None else fold
     tokenized = with_clean_tokens(rows, stop_list) if stop_list else with_tokens(rows)
     with Corpus.hashed(tokenized, hashings, part).cached() as corpus:
-        for hashing in hashings:
-            corpus.counts(hashing)
+        corpus.count_together(hashings)
         log.stage("build")
         fitted = [learner.fit_each(corpus, {**HELD_OUT, "all": EVERYTHING}) for learner in grid]
         refitted = [models.pop("all") for models in fitted]

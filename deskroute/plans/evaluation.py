@@ -139,11 +139,12 @@ def tune_confidence_temperature(spark: SparkSession, data_dir: str) -> DataFrame
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate every width and smoothing, and mark the best.
 
-    The text is read once. Smoothings and folds share the counts of their width, and a fold's rows
-    are scored under all settings together.
+    The text is read once, and one pass counts it at all widths. Smoothings and folds share the
+    counts of their width, and a fold's rows are scored under all settings together.
     """
     hashings = [learner.hashing for learner in NAIVE_BAYES_GRID]
     with _folded_corpus(Tables(spark, data_dir), hashings).cached() as corpus:
+        corpus.count_together(hashings)
         fitted = [learner.fit_each(corpus, HELD_OUT) for learner in NAIVE_BAYES_GRID]
         scores = fold_scores(held_out_counts(corpus.rows, fitted))
     best = best_candidate(scores)

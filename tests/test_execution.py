@@ -19,7 +19,7 @@ from deskroute.runtime import limits
 from deskroute.runtime.sizing import spread
 from deskroute.runtime.workspace import materialize
 from deskroute.sources.tables import Tables
-from tests.support import plan_of, rows_of, sample_dir, session_settings
+from tests.support import assert_same_rows, plan_of, rows_of, sample_dir, session_settings
 
 
 def scanned_columns(result) -> list[str]:
@@ -96,6 +96,23 @@ def test_counts_that_stay_a_table_serve_any_number_of_parts(spark, awkward):
     assert from_table == margins(counts())
 
 
+def test_one_pass_counts_all_widths_as_separate_passes_would(spark, awkward):
+    hashings = [Hashing(7), Hashing(64), Hashing(64, legacy=True)]
+    rows = Tables(spark, awkward).tokenized().selectExpr("assignee", "tokens", "int(id % 2) part")
+    seen = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    together = Corpus(rows.mapInArrow(tally, rows.schema))
+    together.count_together(hashings)
+    for hashing in hashings:
+        assert_same_rows(together.counts(hashing).table, Corpus(rows).counts(hashing).table)
+    assert seen.value == rows.count()
+
+
 def test_an_assignee_that_appears_during_training_stops_it(spark, awkward):
     whole = Corpus.hashed(Tables(spark, awkward).tokenized())
     corpus = Corpus(whole.rows.where("assignee <> 'parks'"))
