@@ -31,6 +31,7 @@ RANDOM_FOREST = "random-forest"
 
 # A node's cells are searched in blocks of buckets that hold at most about this many.
 _CELLS_PER_BLOCK = 8_000_000
+_BLOCKS_PER_TASK = 100
 
 _SPLIT = record(node=INT, gain=DOUBLE, bucket=INT, at_least=INT, right=ArrayType(LONG))
 
@@ -181,9 +182,12 @@ class _Growth:
             return pa.Table.from_pylist([{"node": node, **split} for split in found], schema)
 
         per_bucket = max_bins * max(len(tickets) for tickets, _ in totals.values())
-        block = F.expr(f"bucket div {math.ceil(_CELLS_PER_BLOCK / per_bucket)}")
-        blocks = cells.withColumn("block", block).groupBy("node", "block")
-        found = blocks.applyInArrow(search, _SPLIT).toArrow().to_pylist()
+        buckets = math.ceil(_CELLS_PER_BLOCK / per_bucket)
+        blocks = cells.withColumn("block", F.expr(f"bucket div {buckets}"))
+        # A forest has many small blocks, which Spark would give to one task if it went by bytes.
+        if (tasks := len(open_nodes) * math.ceil(self._width / buckets) // _BLOCKS_PER_TASK) > 1:
+            blocks = blocks.repartition(tasks, "node", "block")
+        found = blocks.groupBy("node", "block").applyInArrow(search, _SPLIT).toArrow().to_pylist()
         found.sort(key=lambda split: (split["node"], split["gain"], -split["bucket"]))
         return list({split["node"]: split for split in found}.values())
 
