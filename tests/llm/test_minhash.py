@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -84,5 +85,12 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     assert sorted(found, key=str) == [(doc_id, "mine") for doc_id in (3, 4, 5, 7, None)]
 
 
+def test_rows_that_share_an_id_stay_once_for_each_text(spark):
+    first, second = prose(0, 50), prose(1, 50)
+    rows = [(1, first), (1, second), (2, None), (None, first), (None, second)]
+    given = table(spark, [*rows, *rows, (3, first), (3, first)], "doc_id long, text string")
+    assert Counter(map(tuple, drop_near_duplicates(given).collect())) == Counter(rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
