@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskroute.llm.salting import SaltedKey, salted_join
 from deskroute.runtime.workspace import materialize
 
 
@@ -21,17 +22,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps = []
     for step in count():
         steps.append(materialize(_first_neighbours(links, step), "component-names"))
-        links = _proper(_renamed(_renamed(links, "id", steps[-1]), "other", steps[-1]))
+        links = _proper(_between_names(links, steps[-1]))
         if links.isEmpty():
             break
     if len(steps) == 1:
         return steps[0].withColumnRenamed("name", "component_id")
     names = steps.pop()
     while steps:
-        names = _renamed(steps.pop(), "name", names)
+        names = _renamed(steps.pop(), names)
     names = materialize(names, "component-names")
     least = materialize(names.groupBy("name").agg(F.min("id").alias("component_id")), "components")
-    return names.join(least, "name").select("id", "component_id")
+    return salted_join(names, least, "name").select("id", "component_id")
 
 
 def _proper(links: DataFrame) -> DataFrame:
@@ -50,8 +51,15 @@ def _first_neighbours(links: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("id").agg(F.min_by("first.name", "first.rank").alias("name"))
 
 
-def _renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """The frame with each node in ``column`` replaced by its name, if it has one."""
-    lookup = names.select(F.col("id").alias(column), F.col("name").alias("new_name"))
-    joined = frame.join(lookup, column, "left")
-    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+def _between_names(links: DataFrame, names: DataFrame) -> DataFrame:
+    """The links with both ends replaced by their names. One node may be an end of most links."""
+    named, ends = links, ("id", "other")
+    for end in ends:
+        named = SaltedKey.measure(links, end, ends).join(named, names.toDF(end, f"{end}_name"))
+    return named.select("id_name", "other_name").toDF(*ends)
+
+
+def _renamed(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The nodes of an earlier step, under the name that their name got later if it got one."""
+    joined = salted_join(earlier, later.toDF("name", "new_name"), "name", "left")
+    return joined.select("id", F.coalesce("new_name", "name").alias("name"))

@@ -30,6 +30,7 @@ from deskroute.llm.arrays import (
 )
 from deskroute.llm.components import connected_components
 from deskroute.llm.frames import each_block
+from deskroute.llm.salting import salted_join
 from deskroute.llm.vector_shards import HOME, VISITOR, ClusterShards, vectors_of
 from deskroute.runtime.workspace import materialize
 
@@ -128,7 +129,7 @@ def near_duplicate_vectors(embeddings: DataFrame, index: GraphIndex = GraphIndex
         (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
     )
-    linkable = vectors.join(classes, "key").select("id", "n_links", "component_id")
+    linkable = salted_join(vectors, classes, "key").select("id", "n_links", "component_id")
     lone = vectors.where("key IS NULL").select("id", F.lit(0), "id")
     result = linkable.union(lone).withColumnRenamed("id", "vec_id")
     kept = F.col("vec_id") == F.col("component_id")
@@ -176,7 +177,7 @@ def _search(points: DataFrame, index: GraphIndex) -> DataFrame:
     sizes = seats.groupBy("cell").agg(F.ceil(F.count("*") / (2 * index.shard_size)).alias("blocks"))
     own_block = F.when(in_core, -1).when(is_home, 0).otherwise(F.pmod(F.xxhash64("id"), "blocks"))
     blocks = F.when(is_node, each_block("blocks")).otherwise(F.array(own_block))
-    tiles = seats.join(materialize(sizes, "shard-sizes"), "cell").join(profiles, "id")
+    tiles = salted_join(seats, materialize(sizes, "shard-sizes"), "cell").join(profiles, "id")
     tiles = tiles.select(
         *("cell", "id", "role", "copies", "vector", "home"),
         F.when(is_node, F.col("neighbours")).alias("neighbours"),
@@ -195,7 +196,7 @@ def _core_links(members: DataFrame) -> DataFrame:
     """By the triangle inequality, each member of a core is linked to all the others."""
     cores = members.groupBy("core").agg(F.sum("copies").alias("size"), F.min("id").alias("other"))
     others = (F.col("size") - F.col("copies")).alias("n_links")
-    return members.join(materialize(cores, "cores"), "core").select("id", others, "other")
+    return salted_join(members, materialize(cores, "cores"), "core").select("id", others, "other")
 
 
 def _audit(points: DataFrame, counts: DataFrame, index: GraphIndex) -> float:

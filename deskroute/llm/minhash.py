@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from deskroute.llm.arrays import list_array, mix, offsets_of, owners, ranges, run_starts
 from deskroute.llm.components import connected_components
+from deskroute.llm.salting import SaltedKey
 from deskroute.llm.texts import NOT_WHITESPACE, Texts, ids_and_texts, split_words, text_slices
 from deskroute.llm.tiles import spanning_links
 from deskroute.runtime.sizing import broadcast_if_small
@@ -167,8 +168,9 @@ def near_duplicates(documents: DataFrame, method: BBitMinHash = BBitMinHash()) -
 
     repeated = linkable.groupBy("digest").agg(F.min("id").alias("other"), F.count("*").alias("n"))
     repeated = materialize(repeated.where("n > 1").drop("n"), "repeated-texts")
-    copies = linkable.join(repeated, "digest").select("id", "other")
-    distinct = linkable.join(repeated, "digest", "left").where("other IS NULL OR other = id")
+    by_text = SaltedKey.measure(linkable, "digest")
+    copies = by_text.join(linkable, repeated).select("id", "other")
+    distinct = by_text.join(linkable, repeated, "left").where("other IS NULL OR other = id")
     distinct = distinct.dropDuplicates(["id", "digest"]).drop("digest", "other")
     distinct = materialize(distinct, "distinct-sketches")
 

@@ -21,6 +21,7 @@ from deskroute.llm.arrays import (
     run_starts,
 )
 from deskroute.llm.frames import each_block
+from deskroute.llm.salting import SaltedKey, salted_join
 from deskroute.runtime.workspace import materialize
 
 # Given the payloads of some rows, a function that tells which pairs of row numbers are linked.
@@ -48,7 +49,8 @@ def spanning_links(
         F.count("*").alias("size"), _blocks(block_weight).alias("blocks"), leader
     )
     groups = materialize(groups.where("size > 1").drop("size"), "groups")
-    placed = materialize(members.join(groups, "group"), "group-members")
+    by_group = SaltedKey.measure(members, "group")
+    placed = materialize(by_group.join(members, groups), "group-members")
 
     leads, block = F.col("id") == F.col("leader"), F.pmod(F.xxhash64("id"), "blocks")
     tiles = F.when(leads, each_block("blocks")).otherwise(F.array(block))
@@ -63,8 +65,8 @@ def spanning_links(
     party, blocks = F.pmod(F.xxhash64("id"), "parties"), F.col("blocks")
     visits = F.transform(each_block("blocks"), lambda host: party * blocks + host)
     receptions = F.transform(each_block("parties"), lambda guest: guest * blocks + block)
-    seats = _seats(strays.join(parties, "group"), visits, F.lit(_STRAY)).unionByName(
-        _seats(placed.join(parties, "group"), receptions, F.lit(_HOST))
+    seats = _seats(by_group.join(strays, parties), visits, F.lit(_STRAY)).unionByName(
+        _seats(by_group.join(placed, parties), receptions, F.lit(_HOST))
     )
     return first.unionByName(_connect(seats, payloads, test, block_weight)).select("id", "other")
 
@@ -91,7 +93,7 @@ def _connect(seats: DataFrame, payloads: DataFrame, test: PairTest, budget: int)
 
     tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        seats.join(payloads, "id")
+        salted_join(seats, payloads, "id", spread_by=("group", "tile"))
         .repartition(tasks, "group", "tile")
         .sortWithinPartitions("group", "tile", "role", "id")
         .mapInArrow(connect, "group long, id long, other long, stray boolean")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from deskroute.llm.arrays import list_parts, mix
 from deskroute.llm.frames import each_block
+from deskroute.llm.salting import SaltedKey, salted_join
 from deskroute.llm.vector_graph import cluster_centres, unit_vectors
 from deskroute.runtime.workspace import materialize
 
@@ -72,19 +73,20 @@ class ClusterShards:
             crowded = materialize(cells.where(F.col("nodes") > self.size), "crowded-cells")
             if crowded.isEmpty():
                 break
-            moved = materialize(self._split(pending, crowded), "vector-cells")
-            settled.append(pending.join(crowded, "cell", "left_anti"))
+            by_cell = SaltedKey.measure(pending, "cell")
+            moved = materialize(self._split(pending, crowded, by_cell), "vector-cells")
+            settled.append(by_cell.join(pending, crowded, "left_anti"))
             settled.append(self._dealt(moved.where("core IS NOT NULL")))
             pending = moved.where("core IS NULL")
         seats = reduce(DataFrame.unionByName, settled, pending).drop("slack")
         return materialize(seats, "vector-shards") if settled else seats
 
-    def _split(self, pending: DataFrame, crowded: DataFrame) -> DataFrame:
+    def _split(self, pending: DataFrame, crowded: DataFrame, by_cell: SaltedKey) -> DataFrame:
         """The rows of the crowded cells, moved to their children. Without homes there are none."""
         # With their spares, children are then half full on average.
         children = F.ceil(4 * F.col("homes") / self.size)
         children = F.least(F.greatest(children, F.lit(4)), F.lit(_FAN_OUT))
-        rows = pending.join(crowded, "cell").withColumn("draw", F.xxhash64("cell", "id"))
+        rows = by_cell.join(pending, crowded).withColumn("draw", F.xxhash64("cell", "id"))
         drawn = (F.col("role") == HOME) & (F.pmod("draw", "homes") < children * _SAMPLE_PER_CENTRE)
         samples = rows.where(drawn).withColumn("children", children).groupBy("cell")
         fitted = samples.applyInArrow(lambda sample: self._fit(sample), _CENTRES)
@@ -97,7 +99,7 @@ class ClusterShards:
         """The members of each core dealt into half-full shards, and its visitors sent to all."""
         at_home = F.col("role") == HOME
         sizes = rows.where(at_home).groupBy("core").agg(F.ceil(2 * F.count("*") / self.size))
-        rows = rows.join(materialize(sizes.toDF("core", "parts"), "cores"), "core")
+        rows = salted_join(rows, materialize(sizes.toDF("core", "parts"), "cores"), "core")
         parts = F.when(at_home, F.array(F.pmod(F.xxhash64("id"), "parts")))
         rows = rows.withColumn("part", F.explode(parts.otherwise(each_block("parts"))))
         return rows.withColumn("cell", F.xxhash64("core", "part")).drop("part", "parts")

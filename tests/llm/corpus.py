@@ -25,7 +25,7 @@ ODD_TEXTS = [
 CLASHING = (
     "id group key other label score kept component_id weight payload digest tile role cell shard "
     "slot size length start offset ids class lane number rule host path verdict possible winner "
-    "listed log_weight sampling_key matches n_words vector scope copies"
+    "listed log_weight sampling_key matches n_words vector scope copies salt"
 ).split()
 
 

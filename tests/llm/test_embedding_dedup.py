@@ -5,8 +5,10 @@ import pytest
 
 from deskroute.llm import vector_graph
 from deskroute.llm.embedding_dedup import GraphIndex, near_duplicate_vectors
+from deskroute.llm.salting import KEY_ROWS
 from deskroute.llm.vector_shards import HOME, VISITOR, ClusterShards
 from tests.llm.corpus import least_reachable, table, with_clashing_columns
+from tests.support import session_settings
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -53,6 +55,14 @@ def test_links_across_many_shards_are_true_and_nearly_all_found(spark):
     assert (found["kept"] == (found["component_id"] == found["vec_id"])).all()
 
 
+def test_salting_busy_keys_changes_no_link(spark):
+    given, index = embeddings(spark, planted(150, clique=300)), GraphIndex(shard_size=256)
+    plain = near_duplicate_vectors(given, index).collect()
+    with session_settings(spark, {KEY_ROWS.setting: 1}):
+        salted = near_duplicate_vectors(given, index).collect()
+    assert sorted(row[:4] for row in salted) == sorted(row[:4] for row in plain)
+
+
 def test_the_audit_widens_a_search_that_finds_too_little(spark):
     vectors = planted(600, clique=0)
     narrow = GraphIndex(shard_size=128, margin=0.8, degree=8, beam=6, least_recall=0.97)

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from deskroute.llm.minhash import BBitMinHash, drop_near_duplicates, near_duplicates
+from deskroute.llm.salting import KEY_ROWS
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -15,6 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     with_words_changed,
 )
+from tests.support import session_settings
 
 
 def shingles(text: str | None) -> set:
@@ -62,6 +64,13 @@ def test_classes_equal_brute_force(spark, method):
     assert sorted(map(tuple, found.collect())) == brute_force(texts)
 
 
+def test_salting_busy_keys_changes_no_class(spark):
+    texts, method = varied_texts(), BBitMinHash(block_signatures=8, block_shingles=2000)
+    with session_settings(spark, {KEY_ROWS.setting: 5}):
+        found = near_duplicates(documents(spark, texts), method).collect()
+    assert sorted(map(tuple, found)) == brute_force(texts)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_estimates_are_corrected_for_chance_collisions(bits):
     method, base = BBitMinHash(bands=100, band_rows=10, bits=bits), prose(0, 1000)
