@@ -20,7 +20,8 @@ from deskroute.llm.arrays import list_array, list_parts, mix
 from deskroute.runtime.limits import Limit
 from deskroute.runtime.workspace import materialize
 
-# A cascade goes to every task. It takes two to five bytes per listed key.
+# A cascade goes to every task and takes two to five bytes per listed key. Beyond this, the list is
+# shared out among several.
 CASCADE_BYTES = Limit("spark.deskroute.maxCascadeBytes", 256 * 2**20)
 
 # Each filter is sized so that the next one holds about this many times fewer keys.
@@ -57,9 +58,26 @@ class _Filter:
             yield batch.take(self.accepted(*map(np.asarray, batch.columns), np.arange(len(batch))))
 
 
+@dataclass(frozen=True)
+class _Share:
+    """The keys whose low hash leaves the remainder ``part`` when divided by ``parts``."""
+
+    part: int = 0
+    parts: int = 1
+
+    def holds[T: (Column, np.ndarray)](self, low: T) -> T:
+        return (low % self.parts + self.parts) % self.parts == self.part
+
+    def halves(self) -> list["_Share"]:
+        return [_Share(self.part + step, 2 * self.parts) for step in (0, self.parts)]
+
+
 @dataclass(frozen=True)
 class BloomCascade:
+    """The filters of one share of the keys. To it, no key of another share is listed."""
+
     filters: tuple[_Filter, ...]
+    share: _Share
 
     @property
     def nbytes(self) -> int:
@@ -70,7 +88,7 @@ class BloomCascade:
 
         def listed(highs: pa.Array, lows: pa.Array) -> pa.Array:
             (high, offsets), (low, _) = list_parts(highs), list_parts(lows)
-            rows, odd = np.arange(len(high)), np.zeros(len(high), bool)
+            rows, odd = np.flatnonzero(self.share.holds(low)), np.zeros(len(high), bool)
             for level in self.filters:
                 rows = level.accepted(high, low, rows)
                 odd[rows] = ~odd[rows]
@@ -86,22 +104,50 @@ def build_cascade(listed: DataFrame, universe: DataFrame, shrink: float = _SHRIN
     Keys are told apart by 128 hashed bits. Both tables may repeat keys or be empty, and null keys
     are ignored. The universe is only scanned: just the few keys that a filter accepts are shuffled.
     """
+    cascade = next(build_cascades(listed, universe, shrink))
+    if cascade.share != _Share():
+        raise TooLarge(f"the list outgrows {CASCADE_BYTES.setting}; use build_cascades")
+    return cascade
+
+
+def build_cascades(
+    listed: DataFrame, universe: DataFrame, shrink: float = _SHRINK
+) -> Iterator[BloomCascade]:
+    """Like :func:`build_cascade` for a list of any length: a key is listed if one cascade says so.
+
+    The hashed keys are halved until the cascade of each share is within ``CASCADE_BYTES``. Each is
+    built only when it is asked for, so no process has to hold them all.
+    """
     held = materialize(_hashed(listed).distinct(), "listed-keys")
     others = _hashed(universe)
-    held_count, other_count = held.count(), others.count()
-    filters, room = [], CASCADE_BYTES.of(listed.sparkSession)
+    other_count, shares = others.count(), [_Share()]
+    while shares:
+        share = shares.pop()
+        if cascade := _cascade_of(share, held, others, other_count // share.parts, shrink):
+            yield cascade
+        else:
+            shares += share.halves()
+
+
+def _cascade_of(
+    share: _Share, held: DataFrame, others: DataFrame, other_count: int, shrink: float
+) -> BloomCascade | None:
+    """The cascade of one share, or None if it is too large and has keys enough to be halved."""
+    held, others = (keys.where(share.holds(F.col("low"))) for keys in (held, others))
+    held_count, filters = held.count(), []
+    room = CASCADE_BYTES.of(held.sparkSession) if held_count > 1 else math.inf
     while held_count:
         probes = math.ceil(math.log2(max(2, shrink * other_count / held_count)))
         size = math.ceil(held_count * probes / math.log(2) / 64)
         room -= 8 * size
         if room < 0:
-            raise TooLarge(f"the list outgrows a cascade; see {CASCADE_BYTES.setting}")
+            return None
         filters.append(_filled(len(filters), probes, size, held))
         accepted = others.mapInArrow(filters[-1].keep_accepted, others.schema).distinct()
         mistakes = materialize(accepted.join(held, ["high", "low"], "left_anti"), "false-positives")
         held, others = mistakes, held
         held_count, other_count = mistakes.count(), held_count
-    return BloomCascade(tuple(filters))
+    return BloomCascade(tuple(filters), share)
 
 
 def _filled(level: int, probes: int, size: int, keys: DataFrame) -> _Filter:

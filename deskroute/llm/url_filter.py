@@ -3,15 +3,17 @@
 A rule can only fit a URL if its key, ``host + path``, is one of the URL's host suffixes followed by
 one of its path prefixes. The keys of all pages are therefore a complete universe, over which the
 cascade answers exactly. Pages are never joined with the rules and never shuffled, so a host with a
-third of all pages costs nothing extra.
+third of all pages costs nothing extra. A list too long for one cascade takes a pass for each of
+several, and the best rule so far is written down between the passes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.llm.bloom_cascade import build_cascade
+from deskroute.llm.bloom_cascade import build_cascades
 from deskroute.llm.frames import constant_array
 from deskroute.runtime.sizing import fetch_rows
+from deskroute.runtime.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -49,16 +51,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         & F.col("verdict").isin(ALLOW, BLOCK)
     )
     parts = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-    parts = parts.withColumn("possible", _possible_rules(rules))
+    possible = _possible_rules(rules).alias("possible")
     keys = F.transform("possible", lambda rule: _key(rule.verdict, rule.rule))
-    cascade = build_cascade(
+    cascades = build_cascades(
         listed=rules.select(_key(F.col("verdict"), F.concat("host", "path")).alias("key")),
-        universe=parts.select(F.explode(keys).alias("key")),
+        universe=parts.select(possible).select(F.explode(keys).alias("key")),
     )
-    probed = parts.withColumn("listed", cascade.contains_each(keys))
-    winner = F.array_max(F.zip_with("listed", "possible", lambda hit, rule: F.when(hit, rule)))
+    best = F.array_max(F.zip_with("listed", "possible", lambda hit, rule: F.when(hit, rule)))
+    judged = parts.withColumn("winner", F.lit(None))
+    for number, cascade in enumerate(cascades):
+        so_far = materialize(judged, "url-verdicts") if number else judged
+        probed = so_far.select("*", possible).withColumn("listed", cascade.contains_each(keys))
+        judged = probed.select(*parts.columns, F.greatest("winner", best).alias("winner"))
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    judged = probed.withColumn("winner", winner)
     return judged.select("page_id", "host", "path", "winner.rule", verdict)
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskroute.errors import TooLarge
-from deskroute.llm.bloom_cascade import CASCADE_BYTES, build_cascade
+from deskroute.llm.bloom_cascade import CASCADE_BYTES, build_cascade, build_cascades
 from deskroute.llm.queries import URL_RULES
 from deskroute.llm.url_filter import judge_urls
 from tests.llm.corpus import table, with_clashing_columns
@@ -47,7 +47,8 @@ def test_odd_urls_are_judged_without_a_join_or_a_shuffle(spark):
     assert [tuple(row) for row in judged.collect()] == [brute_force(*p, URL_RULES) for p in pages]
 
 
-def test_many_overlapping_rules_equal_brute_force(spark):
+@pytest.mark.parametrize("most_bytes", [CASCADE_BYTES.default, 80], ids=["one_cascade", "several"])
+def test_many_overlapping_rules_equal_brute_force(spark, most_bytes):
     draw = random.Random(0)
 
     def host(most: int) -> str:
@@ -58,8 +59,10 @@ def test_many_overlapping_rules_equal_brute_force(spark):
 
     rules = [(host(3), path(), draw.choice(["allow", "block"])) for _ in range(60)]
     pages = [(number, f"http://{host(4)}{path()}{path()}") for number in range(2000)]
-    judged = judge_urls(table(spark, pages, PAGE), table(spark, rules, RULE))
-    assert [tuple(row) for row in judged.collect()] == [brute_force(*p, rules) for p in pages]
+    with session_settings(spark, {CASCADE_BYTES.setting: most_bytes}):
+        judged = judge_urls(table(spark, pages, PAGE), table(spark, rules, RULE))
+    assert "Join" not in plan_of(judged) and "Exchange" not in plan_of(judged)
+    assert sorted(map(tuple, judged.collect())) == [brute_force(*p, rules) for p in pages]
 
 
 def test_without_pages_or_rules_nothing_is_blocked(spark):
@@ -76,6 +79,15 @@ def test_later_levels_undo_every_false_positive(spark):
     assert answered.where("listed <> (id % 8 = 0)").count() == 0
 
 
+def test_a_long_list_is_shared_out_among_cascades_within_the_limit(spark):
+    universe = spark.range(8000).selectExpr("id", "concat('key', id) AS key")
+    with session_settings(spark, {CASCADE_BYTES.setting: 1000}):
+        cascades = list(build_cascades(universe.where("id % 8 = 0"), universe))
+    assert len(cascades) > 1 and max(cascade.nbytes for cascade in cascades) <= 1000
+    answers = sum(cascade.contains_each(F.array("key"))[0].cast("int") for cascade in cascades)
+    assert universe.withColumn("answers", answers).where("answers <> int(id % 8 = 0)").count() == 0
+
+
 def test_a_cascade_is_not_sent_out_beyond_its_limit(spark):
     keys = spark.range(5000).selectExpr("string(id) AS key")
     with session_settings(spark, {CASCADE_BYTES.setting: 100}), pytest.raises(TooLarge):
