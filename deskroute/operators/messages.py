@@ -13,6 +13,7 @@ REPLY = "NewTicketWithProbability"
 _CAMEL_CASE = {"assignee_name": "assigneeName", "created_at": "createdAt", "closed_at": "closedAt"}
 _KEYS = {name: _CAMEL_CASE.get(name, name) for name in TICKET.names}
 _TIMES = [field.name for field in TICKET if field.dataType == INSTANT]
+_TEXT_KEYS = [_KEYS[field.name] for field in TICKET if field.dataType == TEXT]
 
 # Everything is read as text and checked afterwards. The id keeps its JSON type, since "7" is no id.
 _RAW_TICKET = record(**dict.fromkeys(_KEYS.values(), TEXT) | {"id": VariantType()})
@@ -24,6 +25,16 @@ EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
+# A JSON value that is a number with over 15 digits, or with an exponent of three.
+_LONG_NUMBER = (
+    r"(?<=[\s:,\[])(?=-?[\d.]{16}|-?[\d.]++[eE][+-]?\d{3})"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+)
+_UP_TO_LONG_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[^"])*+)({_LONG_NUMBER})'
+
+# How Spark's text of a number, an array or an object begins. It puts infinity in quotes.
+_VALUE_STARTS = '-0123456789[{"'
+
 
 def conform(messages: DataFrame) -> DataFrame:
     """The new-ticket messages, with the ticket's typed columns and a ``problem`` added.
@@ -60,15 +71,40 @@ def conform(messages: DataFrame) -> DataFrame:
 def _with_raw_ticket(messages: DataFrame) -> DataFrame:
     """Add the payload's object as ``raw``, null unless the payload is exactly one object.
 
+    Spark passes a number in a text field through a double. The few payloads that could lose digits
+    that way are parsed again, with their long numbers wrapped in marked strings.
+    """
+    raw, exact, marker = F.col("raw"), F.col("exact"), _marker()
+    not_text = F.greatest(*(F.left(raw[key], F.lit(1)).isin(*_VALUE_STARTS) for key in _TEXT_KEYS))
+    wrapper = F.concat(F.lit('$1"<'), marker, F.lit(':$2>"'))
+    wrapped = F.regexp_replace("payload", F.lit(_UP_TO_LONG_NUMBER), wrapper)
+    lossy = not_text & F.col("payload").rlike(_LONG_NUMBER)
+    parsed = _with_object(messages, F.col("payload"), "raw")
+    parsed = _with_object(parsed, F.when(lossy, wrapped), "exact")
+
+    wrapping = F.concat(F.lit('"?<'), marker, F.lit(':([^>]+)>"?'))
+    fields = {key: raw[key] for key in _RAW_TICKET.names}
+    fields |= {key: F.regexp_replace(exact[key], wrapping, F.lit("$1")) for key in _TEXT_KEYS}
+    unwrapped = F.struct(*(value.alias(key) for key, value in fields.items()))
+    return parsed.withColumn("raw", F.when(exact.isNull(), raw).otherwise(unwrapped)).drop("exact")
+
+
+def _with_object(messages: DataFrame, payload: Column, name: str) -> DataFrame:
+    """Add a payload's object, or null, under that name.
+
     Spark's parser ignores whatever follows the first value. The payload is therefore parsed inside
-    an array, followed by a marker that it cannot forge, and counts only if the marker comes next.
+    an array, followed by a marker, and counts only if the marker comes next.
     """
-    marker = F.xxhash64("payload").cast("string")
-    text = F.concat(F.lit("["), "payload", F.lit(',{"title":"'), marker, F.lit('"}]'))
-    pair = F.col("raw")
+    text = F.concat(F.lit("["), payload, F.lit(',{"title":"'), _marker(), F.lit('"}]'))
+    pair = F.col(name)
     return messages.withColumn(
-        "raw", F.from_json(text, ArrayType(_RAW_TICKET), _STRICT_JSON)
-    ).withColumn("raw", F.when(F.get(pair, 1)["title"] == marker, F.get(pair, 0)))
+        name, F.from_json(text, ArrayType(_RAW_TICKET), _STRICT_JSON)
+    ).withColumn(name, F.when(F.get(pair, 1)["title"] == _marker(), F.get(pair, 0)))
+
+
+def _marker() -> Column:
+    """A text that a payload cannot forge, since it would have to hold its own hash."""
+    return F.xxhash64("payload").cast("string")
 
 
 def _instant(text: Column) -> Column:

@@ -99,6 +99,17 @@ def test_keys_and_values(spark):
     assert (row["title"], row["description"]) == ('{"b":[1,true],"a":null}', ' é\n"q" ')
 
 
+def test_long_numbers_in_text_fields_keep_their_digits(spark):
+    long = "12345678901234567890.123"
+    values = [long, "1e400", "-1E-400", "0.12345678901234567", "9" * 50, "2.5"]
+    values += [f'{{"a":[{long},"x, {long}]",1e999],"b\\"":-{long}}}']
+    note = f'{"x" * 100_000} \\" : {long}, '
+    payloads = [f'{{"id": {2**63 - 1}, "status": "{note}", "title" : {v} }}' for v in values]
+    rows = conformed(spark, payloads)
+    assert [row["title"] for row in rows] == values
+    assert {(row["id"], row["status"]) for row in rows} == {(2**63 - 1, json.loads(f'"{note}"'))}
+
+
 def test_conformed_table_equals_a_plain_parse(spark, data_dir):
     assert_same_rows(conform_tickets(spark, data_dir), expected_tickets(data_dir))
 
