@@ -186,10 +186,19 @@ def near_duplicates(documents: DataFrame, method: BBitMinHash = BBitMinHash()) -
 
 
 def drop_near_duplicates(documents: DataFrame, method: BBitMinHash = BBitMinHash()) -> DataFrame:
-    """The kept documents with all their columns. Of rows equal in id and text, one stays."""
-    dropped = near_duplicates(documents, method).where("NOT kept").select("doc_id")
-    kept = documents.join(materialize(dropped, "dropped-documents"), "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]).to(documents.schema)
+    """The kept documents with all their columns. Of rows equal in id and text, one stays.
+
+    Only the rows of a repeated or missing id are grouped by their texts, not the whole corpus.
+    """
+    ids = near_duplicates(documents, method).groupBy("doc_id", "kept").count()
+    unusual = materialize(ids.where("NOT kept OR count > 1 OR doc_id IS NULL"), "unusual-ids")
+    numbered, shared_ids = documents.where("doc_id IS NOT NULL"), unusual.where("kept")
+    kept = numbered.join(unusual.select("doc_id"), "doc_id", "left_anti")
+    if not shared_ids.isEmpty():
+        sharing = numbered.join(shared_ids.select("doc_id"), "doc_id", "left_semi")
+        sharing = sharing.unionByName(documents.where("doc_id IS NULL"))
+        kept = kept.unionByName(sharing.dropDuplicates(["doc_id", "text"]))
+    return kept.to(documents.schema)
 
 
 def _neighbourhoods(sketched: DataFrame, method: BBitMinHash) -> DataFrame:
