@@ -11,7 +11,7 @@ from deskroute.operators.history import latest_messages
 from deskroute.operators.ordering import once_per_message, top_per_group
 from deskroute.operators.routing import UNSURE_BELOW, route
 from deskroute.plans.routing import default_model
-from deskroute.runtime.sizing import local_frame
+from deskroute.runtime.sizing import local_frame, tasks_for_words
 from deskroute.schemas import DOUBLE, INT, LONG, TEXT, record
 from deskroute.sources.tables import Tables
 
@@ -76,9 +76,11 @@ def explain_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     model = default_model(tables)
     if model is None or len(model.assignees) < 2:
         return local_frame(spark, [], _REASON)
+    feed = tables.read("incoming_tickets").select("message_id", "description")
+    tasks = tasks_for_words(feed, "description")
     # Keyed by message alone, so that counting and ranking the words need no further shuffle.
-    messages = tables.read("incoming_tickets").select("message_id", "description")
-    words = word_contributions(messages.dropDuplicates(["message_id"]), model, tables.stop_list())
+    messages = feed.dropDuplicates(["message_id"]).repartition(tasks, "message_id")
+    words = word_contributions(messages, model, tables.stop_list())
     order = [F.round("contribution", 6).desc(), "word"]
     matters = F.col("contribution") > _NEGLIGIBLE_CONTRIBUTION
     strongest = top_per_group(words, ["message_id"], order, REASONS, "word_rank", among=matters)

@@ -30,5 +30,8 @@ COUNT_CELLS = Limit("spark.deskroute.maxCountCells", 6_000_000)
 MODEL_WEIGHTS = Limit("spark.deskroute.maxModelWeights", 16_777_216)
 TASK_WEIGHTS = Limit("spark.deskroute.maxTaskWeights", 4_000_000)
 
+# Text that is about to become one row per word is dealt out at about this many bytes to a task.
+TASK_TEXT_BYTES = Limit("spark.deskroute.maxTaskTextBytes", 8 * 2**20)
+
 # Control data: assignee names, releases, commands and partition lists.
 CONTROL_ROWS = Limit("spark.deskroute.maxControlRows", 1_000_000)

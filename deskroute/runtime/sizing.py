@@ -77,6 +77,16 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup.sparkSession.createDataFrame(table, lookup.schema))
 
 
+def tasks_for_words(frame: DataFrame, text: str) -> int:
+    """How many tasks should share a text column whose words become rows.
+
+    Spark sizes a shuffle by the texts, but their words take many times that room.
+    """
+    spark, size = frame.sparkSession, frame.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    needed = math.ceil(size / limits.TASK_TEXT_BYTES.of(spark))
+    return max(needed, min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK), 1)
+
+
 def spread(frame: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small scan out to more cores before costly text work. A large one is not shuffled.
 

@@ -13,13 +13,22 @@ from deskroute.operators.features import Hashing
 from deskroute.operators.history import latest_messages
 from deskroute.operators.ordering import except_keys
 from deskroute.operators.routing import route
-from deskroute.plans import cleaning, dispatch, monitoring, quality, releases
+from deskroute.plans import cleaning, dispatch, dispatch_sql, monitoring, quality, releases
 from deskroute.plans.routing import default_model
 from deskroute.runtime import limits
 from deskroute.runtime.sizing import spread
 from deskroute.runtime.workspace import materialize
 from deskroute.sources.tables import Tables
-from tests.support import assert_same_rows, plan_of, rows_of, sample_dir, session_settings
+from tests.awkward import message, plain_corpus
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    sample_dir,
+    session_settings,
+    write_tables,
+)
 
 
 def scanned_columns(result) -> list[str]:
@@ -51,6 +60,15 @@ def test_a_description_is_cleaned_only_once(spark, awkward, job):
     assert plan_of(job(spark, awkward)).count("split(") == 1
 
 
+def test_more_text_is_explained_by_more_tasks_with_the_same_reasons(spark, tmp_path):
+    feed = [message(n % 60, n % 60, "leak pipe pressure".ljust(100)) for n in range(64)]
+    tables = write_tables(tmp_path, labeled_tickets=plain_corpus(), incoming_tickets=feed)
+    with session_settings(spark, {"spark.deskroute.maxTaskTextBytes": 500}):
+        reasons = dispatch.explain_routing(spark, tables)
+    assert reasons.rdd.getNumPartitions() == 13
+    assert_matches_sql(reasons, dispatch_sql.EXPLAIN_ROUTING, tables)
+
+
 def test_quality_reports_read_no_ticket_text(spark, awkward):
     assert scanned_columns(quality.weighted_metrics(spark, awkward)) == [
         "message_id,sent_at,ticket_id,ticket<assignee>,probability",
