@@ -7,8 +7,8 @@ but not this library.
 
 import math
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,9 @@ _DRAWS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in ra
 _MIX_INCREMENT = 0x9E3779B97F4A7C15
 _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
+# The low bits by which a tree's candidate splits are first told from other terms.
+_SIEVE_MASK = 2**16 - 1
+
 
 class Terms(NamedTuple):
     """The term counts of ``size`` tickets, one entry per ticket (``rows``) and used bucket."""
@@ -37,11 +40,17 @@ class Terms(NamedTuple):
     counts: np.ndarray
 
 
+class Postings(NamedTuple):
+    """``terms`` in order of bucket. Those of bucket b lie from ``starts[b]`` to the next start."""
+
+    terms: Terms
+    starts: np.ndarray
+
+
 class Branching(NamedTuple):
     """Trees as arrays by node. The roots come first, and a leaf is its own left child."""
 
     roots: int
-    depth: int
     width: int
     left: np.ndarray
     bucket: np.ndarray
@@ -75,17 +84,43 @@ def terms_of(buckets: pa.ListArray, counts: pa.ListArray) -> Terms:
     return Terms(len(buckets), rows, used, counts.flatten().to_numpy())
 
 
-def find_leaves(terms: Terms, trees: Branching) -> Iterator[np.ndarray]:
+def postings_of(terms: Terms, width: int) -> Postings:
+    ordered = _take(terms, _bucket_order(terms.buckets, width))
+    return Postings(ordered, _starts(terms.buckets, width))
+
+
+def _bucket_order(buckets: np.ndarray, width: int) -> np.ndarray:
+    # NumPy sorts short integers in linear time.
+    return np.argsort(buckets.astype(np.min_scalar_type(width)), kind="stable")
+
+
+def _take(terms: Terms, entries: np.ndarray) -> Terms:
+    return Terms(terms.size, terms.rows[entries], terms.buckets[entries], terms.counts[entries])
+
+
+def _starts(keys: np.ndarray, size: int) -> np.ndarray:
+    return np.append(0, np.bincount(keys, minlength=size).cumsum())
+
+
+def _entries_in(postings: Postings, buckets: np.ndarray) -> np.ndarray:
+    """Where the terms of some buckets are, found without visiting the others."""
+    buckets = np.unique(buckets)
+    ends = postings.starts[buckets + 1]
+    lengths = ends - postings.starts[buckets]
+    return np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+
+
+def find_leaves(postings: Postings, trees: Branching) -> Iterator[np.ndarray]:
     """Tree by tree, the node where each ticket ends up. Only its own terms send it right."""
-    asked = np.isin(terms.buckets, trees.bucket)
-    rows, buckets, counts = terms.rows[asked], terms.buckets[asked], terms.counts[asked]
     for root in range(trees.roots):
-        nodes = np.full(terms.size, root)
-        for _ in range(trees.depth):
-            hits = np.flatnonzero(trees.bucket[nodes][rows] == buckets)
-            going_right = rows[hits[counts[hits] >= trees.at_least[nodes[rows[hits]]]]]
+        nodes, level = np.full(postings.terms.size, root), np.array([root])
+        while len(level := level[trees.left[level] != level]):
+            asked = _take(postings.terms, _entries_in(postings, trees.bucket[level]))
+            at = nodes[asked.rows]
+            passed = (trees.bucket[at] == asked.buckets) & (asked.counts >= trees.at_least[at])
             nodes = trees.left[nodes]
-            nodes[going_right] += 1
+            nodes[asked.rows[passed]] += 1
+            level = np.append(trees.left[level], trees.left[level] + 1)
         yield nodes
 
 
@@ -105,34 +140,41 @@ def count_cells(
     shape: tuple[int, int, int],
 ) -> pa.RecordBatch:
     """``tickets`` per term ``count`` and ``cell``: an open node, bucket and label as one number."""
-    terms = terms_of(batch["buckets"], batch["counts"])
+    postings = postings_of(terms_of(batch["buckets"], batch["counts"]), trees.width)
+    terms = postings.terms
     labels, parts, keys = (batch[name].to_numpy() for name in ("label", "part", "row_key"))
     samples = {sapling.sample for sapling in saplings}
     draws = {s: 1 if s is None else bootstrap_draws(keys, s) for s in samples}
-    counts, count_numbers = np.unique(np.append(terms.counts, 0), return_inverse=True)
+    learns_from = {own: np.isin(parts, own) for own in {tuple(one.parts) for one in saplings}}
+    occurs = np.bincount(terms.counts.astype(np.intp), minlength=1) > 0
+    counts, count_numbers = np.flatnonzero(occurs), occurs.cumsum()[terms.counts.astype(np.intp)]
+    per_bucket = shape[2] * len(counts)
+    within_node = terms.buckets * per_bucket + labels[terms.rows] * len(counts) + count_numbers - 1
     cells, tickets = [], []
-    for nodes, sapling in zip(find_leaves(terms, trees), saplings, strict=True):
-        weight = draws[sapling.sample] * (is_open[nodes] & np.isin(parts, sapling.parts))
-        taken = _tried_terms(terms, nodes, sapling.tried, trees.width)
-        taken = taken[weight[terms.rows[taken]] > 0]
+    for nodes, sapling in zip(find_leaves(postings, trees), saplings, strict=True):
+        weight = draws[sapling.sample] * (is_open[nodes] & learns_from[tuple(sapling.parts)])
+        taken = _tried_terms(postings, nodes, sapling.tried, trees.width)
         rows = terms.rows[taken]
-        cell = nodes[rows], terms.buckets[taken], labels[rows], count_numbers[taken]
-        cells.append(np.ravel_multi_index(cell, (*shape, len(counts))))
+        cells.append(nodes[rows] * (shape[1] * per_bucket) + within_node[taken])
         tickets.append(weight[rows])
     repeated = np.repeat(np.concatenate(cells), np.concatenate(tickets))
     found, tickets = np.unique(repeated, return_counts=True)
     cell, number = np.divmod(found, len(counts))
-    return pa.record_batch({"cell": cell, "count": counts.astype(int)[number], "tickets": tickets})
+    return pa.record_batch({"cell": cell, "count": counts[number], "tickets": tickets})
 
 
 def _tried_terms(
-    terms: Terms, nodes: np.ndarray, tried: np.ndarray | None, width: int
-) -> np.ndarray:
+    postings: Postings, nodes: np.ndarray, tried: np.ndarray | None, width: int
+) -> np.ndarray | slice:
     if tried is None:
-        return np.arange(len(terms.rows))
-    tried_somewhere = np.bincount(tried % width, minlength=width) > 0
-    taken = np.flatnonzero(tried_somewhere[terms.buckets])
-    return taken[np.isin(nodes[terms.rows[taken]] * width + terms.buckets[taken], tried)]
+        return slice(None)
+    terms, taken = postings.terms, _entries_in(postings, tried % width)
+    held = nodes[terms.rows[taken]] * width + terms.buckets[taken]
+    sieve = np.zeros(_SIEVE_MASK + 1, bool)
+    sieve[tried & _SIEVE_MASK] = True
+    likely = np.flatnonzero(sieve[held & _SIEVE_MASK])
+    wanted, held = np.sort(tried), held[likely]
+    return taken[likely[wanted.take(np.searchsorted(wanted, held), mode="clip") == held]]
 
 
 def best_split(
@@ -173,20 +215,47 @@ def sum_log_losses(
     width = len(trials[0].weights)
     sums = np.zeros((len(trials), 2 + width))
     for batch in batches:
-        for parts, group in groupby(zip(sums, trials, strict=True), lambda pair: pair[1].parts):
+        for parts, group in groupby(range(len(trials)), lambda index: trials[index].parts):
             own = batch.filter(np.isin(batch["part"].to_numpy(), parts))
             terms, labels = terms_of(own["buckets"], own["counts"]), own["label"].to_numpy()
-            for total, trial in group:
-                total += _log_loss(terms, labels, trial)
+            by_ticket, by_bucket = _count_matrices(terms, width)
+            for pair in map(list, batched(group, 2)):
+                sums[pair] += _log_losses(by_ticket, by_bucket, labels, [trials[i] for i in pair])
     questions = pa.array([trial.question for trial in trials], pa.int32())
     yield pa.record_batch([questions, pa.array(list(sums))], ["question", "sums"])
 
 
-def _log_loss(terms: Terms, labels: np.ndarray, trial: Trial) -> np.ndarray:
-    size, rows, buckets, counts = terms
-    margins = trial.intercept + np.bincount(rows, counts * trial.weights[buckets], size)
-    signs = np.where(labels == trial.label, 1.0, -1.0)
+class _SparseRows:
+    """A matrix of counts. From its start on, a row lists each column as often as it counts it."""
+
+    def __init__(self, starts: np.ndarray, columns: np.ndarray):
+        self._size, self._filled = len(starts) - 1, np.flatnonzero(np.diff(starts))
+        self._starts, self._columns = starts[self._filled], columns
+        self._products = np.empty(len(columns), complex)
+
+    def times(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
+        """The products with one or two vectors, which share each lookup as one complex vector."""
+        packed, total = np.empty(len(vectors[0]), complex), np.zeros(self._size, complex)
+        packed.real, packed.imag = vectors[0], vectors[-1]
+        if len(self._columns):
+            packed.take(self._columns, out=self._products, mode="clip")
+            total[self._filled] = np.add.reduceat(self._products, self._starts)
+        return np.array([total.real, total.imag][: len(vectors)])
+
+
+def _count_matrices(terms: Terms, width: int) -> tuple[_SparseRows, _SparseRows]:
+    """The term counts with one row per ticket, and with one row per bucket."""
+    repeats = terms.counts.astype(np.intp)
+    rows, buckets = terms.rows.repeat(repeats), terms.buckets.repeat(repeats)
+    by_bucket = _SparseRows(_starts(buckets, width), rows.take(_bucket_order(buckets, width)))
+    return _SparseRows(_starts(rows, terms.size), buckets), by_bucket
+
+
+def _log_losses(
+    by_ticket: _SparseRows, by_bucket: _SparseRows, labels: np.ndarray, trials: list[Trial]
+) -> np.ndarray:
+    margins = by_ticket.times([one.weights for one in trials]) + [[one.intercept] for one in trials]
+    signs = np.where(labels == [[one.label] for one in trials], 1.0, -1.0)
     losses = np.logaddexp(0, -signs * margins)
     errors = signs * np.expm1(-losses)
-    by_weight = np.bincount(buckets, counts * errors[rows], len(trial.weights))
-    return np.concatenate([[losses.sum(), errors.sum()], by_weight])
+    return np.column_stack([losses.sum(axis=1), errors.sum(axis=1), by_bucket.times(errors)])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from deskroute.functions.arrays import constant_array, first_position, let
+from deskroute.functions.arrays import constant_array, let, sum_of
 from deskroute.models import kernels
 from deskroute.models.base import Model
 from deskroute.operators.features import Hashing
@@ -77,7 +77,6 @@ def branching(nodes: list[Node], width: int) -> kernels.Branching:
     """The splits of nodes ordered by depth, in the form that tasks walk."""
     return kernels.Branching(
         roots=sum(node.depth == 0 for node in nodes),
-        depth=nodes[-1].depth,
         width=width,
         left=np.array([i if node.left is None else node.left for i, node in enumerate(nodes)]),
         bucket=np.array([node.bucket or 0 for node in nodes]),
@@ -99,7 +98,7 @@ class TreeModel(Model):
     @property
     def weights_per_task(self) -> int:
         leaves = (node for node in self.nodes if node.left is None and self.trees > 1)
-        return 4 * len(self.nodes) + sum(max(leaf.tickets) + 1 for leaf in leaves)
+        return 8 * len(self.nodes) + sum(max(leaf.tickets) + 1 for leaf in leaves)
 
     @cached_property
     def trees(self) -> int:
@@ -129,38 +128,82 @@ class TreeModel(Model):
         terms = F.unwrap_udt(F.col(self.hashing.column))
         return self.hashing.apply(frame).withColumn(output, let(terms, choose))
 
-    def _leaf(self, terms: Column, root: Column) -> Column:
-        """The position of the leaf that a sparse vector of term counts reaches from a root."""
-        lefts = [i if node.left is None else node.left for i, node in enumerate(self.nodes)]
+    def _leaves(self, terms: Column) -> Column:
+        """Tree by tree, the position of the leaf that a sparse vector of term counts reaches.
+
+        A ticket passes few splits, so it starts in the leaves of a ticket without terms. Its splits
+        are then taken from the top, and each that lies on the way to its present leaf diverts it.
+        """
+        resting = self._resting_leaves()
+        diverted = [None if node.left is None else resting[node.left + 1] for node in self.nodes]
+        before, after = constant_array(resting, "int"), constant_array(diverted, "int")
+        tree_of = constant_array([tree for tree, _, _ in self.walk()], "int")
+
+        def divert(leaves: Column, split: Column) -> Column:
+            tree = tree_of[split]
+            earlier, later = F.slice(leaves, 1, tree), F.slice(leaves, tree + 2, self.trees)
+            changed = F.concat(earlier, F.array(after[split]), later)
+            return F.when(leaves[tree] == before[split], changed).otherwise(leaves)
+
+        start = constant_array(resting[: self.trees], "int")
+        return F.aggregate(self._passed_splits(terms), start, divert)
+
+    def _resting_leaves(self) -> list[int]:
+        """For each node, the leaf that a ticket without terms reaches from it."""
+        leaves = list(range(len(self.nodes)))
+        for position, node in reversed(list(enumerate(self.nodes))):
+            if node.left is not None:
+                leaves[position] = leaves[node.left + (node.at_least <= 0)]
+        return leaves
+
+    def _passed_splits(self, terms: Column) -> Column:
+        """The rising positions of all splits at which the ticket's terms would send it right."""
+        slots: list[list[int]] = [[] for _ in self.nodes]
+        for position, node in enumerate(self.nodes):
+            if node.left is not None and node.at_least > 0:
+                slots[node.bucket % len(slots)].append(position)
+        by_slot = constant_array(slots, "array<int>")
         buckets = constant_array([node.bucket for node in self.nodes], "int")
-        at_least = constant_array([node.at_least for node in self.nodes], "int")
+        at_least = constant_array([node.at_least for node in self.nodes], "double")
 
-        def descend(node: Column, _: Column) -> Column:
-            count = F.get(terms["values"], first_position(terms["indices"], buckets[node]))
-            side = F.when(F.coalesce(count, F.lit(0.0)) >= at_least[node], 1).otherwise(0)
-            return constant_array(lefts, "int")[node] + side
+        def passed(bucket: Column, count: Column) -> Column:
+            nearby = by_slot[bucket % len(slots)]
+            return F.filter(nearby, lambda at: (buckets[at] == bucket) & (count >= at_least[at]))
 
-        return F.aggregate(constant_array(range(self.nodes[-1].depth), "int"), root, descend)
+        return F.sort_array(F.flatten(F.zip_with(terms["indices"], terms["values"], passed)))
 
     def _decide(self, terms: Column) -> Column:
         labels = constant_array([node.majority for node in self.nodes], "int")
         shares = constant_array([max(n.tickets.values()) / n.size for n in self.nodes], "double")
-        return let(self._leaf(terms, F.lit(0)), lambda at: self.choice(labels[at], shares[at]))
+        return let(self._leaves(terms)[0], lambda at: self.choice(labels[at], shares[at]))
 
     def _vote(self, terms: Column) -> Column:
-        by_leaf = [node.shares if node.left is None else None for node in self.nodes]
+        """The label with the greatest sum of shares, ties to the lower.
+
+        A label that leads in none of the leaves has at most the sum of their second shares, so
+        such labels are summed only if no leader exceeds that.
+        """
+        by_leaf = [node.shares if node.left is None else [] for node in self.nodes]
         shares = constant_array(by_leaf, "array<double>")
+        leaders = constant_array([own.index(max(own)) if own else None for own in by_leaf], "int")
+        seconds = constant_array([sorted([0.0, 0.0, *own])[-2] for own in by_leaf], "double")
+        every_label = constant_array(range(max(map(len, by_leaf))), "int")
+
+        def best_of(labels: Column, leaves: Column) -> Column:
+            def standing(label: Column) -> Column:
+                votes = sum_of(leaves, lambda at: F.coalesce(F.get(shares[at], label), F.lit(0.0)))
+                return F.struct((-votes).alias("cost"), label.alias("label"))
 
-        def add_tree(votes: Column, root: Column) -> Column:
-            own = shares[self._leaf(terms, root)]
-            return F.zip_with(votes, own, lambda old, new: F.coalesce(old + new, old, new))
+            return F.array_min(F.transform(labels, standing))
 
-        def winner(votes: Column) -> Column:
-            top = F.array_max(votes)
-            return self.choice(first_position(votes, top), top / self.trees)
+        def winner(leaves: Column) -> Column:
+            leading = F.array_distinct(F.transform(leaves, lambda at: leaders[at]))
+            bound, overall = sum_of(leaves, lambda at: seconds[at]), best_of(every_label, leaves)
+            best = best_of(leading, leaves)
+            return let(best, lambda one: F.when(-one.cost > bound, one).otherwise(overall))
 
-        roots = constant_array(range(self.trees), "int")
-        return F.aggregate(roots, constant_array([], "double"), add_tree, winner)
+        chosen = let(self._leaves(terms), winner)
+        return let(chosen, lambda one: self.choice(one.label, -one.cost / self.trees))
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         idf = self.idf.tolist()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,6 +70,38 @@ class Build:
         }
 
 
+class SharedCorpus:
+    """Keeps a build's hashed and counted rows for the next builds within a ``with`` block.
+
+    ``version`` must give another value whenever the labelled table has changed; the table is then
+    read again.
+    """
+
+    def __init__(self, version: Callable[[], object]):
+        self.version = version
+        self._corpus: Corpus | None = None
+        self._made_from: tuple | None = None
+
+    def __enter__(self) -> "SharedCorpus":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release()
+
+    def reuse(self, corpus: Corpus, made_from: tuple) -> Corpus:
+        """The kept corpus if it was made from the same; else the given one, kept from now on."""
+        if made_from != self._made_from:
+            self._release()
+            corpus.rows.persist()
+            self._corpus, self._made_from = corpus, made_from
+        return self._corpus
+
+    def _release(self) -> None:
+        if self._corpus is not None:
+            self._corpus.rows.unpersist()
+        self._corpus = self._made_from = None
+
+
 def build(
     source: Source,
     store: ModelStore,
@@ -77,6 +110,7 @@ def build(
     fold: Column | None = None,
     untuned: int = 0,
     stop_list: StopList | None = None,
+    shared: SharedCorpus | None = None,
 ) -> Build:
     """Cross-validate the settings in ``grid``, and store the best as fitted on all training rows.
 
@@ -86,12 +120,13 @@ def build(
     ``stop_list`` is given.
 
     The text is read and hashed once, and the final model is learned in the same passes as those of
-    the folds.
+    the folds. Builds of an unchanged table can have that reading ``shared``.
     """
     log = log or BuildLog()
     log.stage("initialize")
     hashings = [learner.hashing for learner in grid]
     log.stage("read")
+    version = shared.version() if shared else None
     labeled = source()
     log.stage("collect")
     rows = training_rows(spread(labeled))
@@ -101,7 +136,10 @@ def build(
     log.stage("extract_features")
     part = random_fold(rows) if fold is None else fold
     tokenized = with_clean_tokens(rows, stop_list) if stop_list else with_tokens(rows)
-    with Corpus.hashed(tokenized, hashings, part).cached() as corpus:
+    corpus = Corpus.hashed(tokenized, hashings, part)
+    if shared:
+        corpus = shared.reuse(corpus, (source, version, set(hashings), str(fold), stop_list))
+    with nullcontext() if shared else corpus.cached():
         corpus.count_together(hashings)
         log.stage("build")
         fitted = [learner.fit_each(corpus, {**HELD_OUT, "all": EVERYTHING}) for learner in grid]
@@ -128,9 +166,11 @@ def retrain(
     algorithm: str = DEFAULT_ALGORITHM,
     log: BuildLog | None = None,
     stop_list: StopList | None = None,
+    shared: SharedCorpus | None = None,
 ) -> Build:
     """Build a model with the named algorithm and, once it is stored whole, publish it."""
-    built = build(source, store, [learner_named(algorithm)], log, stop_list=stop_list)
+    grid = [learner_named(algorithm)]
+    built = build(source, store, grid, log, stop_list=stop_list, shared=shared)
     store.publish(built.saved)
     return built
 

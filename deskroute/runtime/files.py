@@ -36,6 +36,10 @@ class Location:
     def size(self) -> int:
         return self._fs.getFileStatus(self._hadoop_path).getLen()
 
+    def modified(self) -> int:
+        """When the file was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():

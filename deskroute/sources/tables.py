@@ -1,6 +1,7 @@
 """Readers for the ticket tables and feeds."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,6 +72,12 @@ class Tables:
         """The labelled table with the columns it really has, so that they can be checked."""
         return self.spark.read.parquet(self.path("labeled_tickets"))
 
+    def labeled_version(self) -> frozenset[tuple[str, int, int]]:
+        """A value that changes when the labelled table gains, loses or rewrites a file."""
+        paths = self.read("labeled_tickets").inputFiles()
+        files = (Location(self.spark, unquote(path)) for path in paths)
+        return frozenset((file.path, file.size(), file.modified()) for file in files)
+
     def training_rows(self) -> DataFrame:
         return training_rows(spread(self.labeled()))
 

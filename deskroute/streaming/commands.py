@@ -9,6 +9,7 @@ import logging
 import re
 import time
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import asdict
 from datetime import UTC, datetime
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from deskroute.errors import DeskrouteError, EmptyCorpus, ModelNotFound, UnknownAlgorithm
 from deskroute.models.algorithms import DEFAULT_ALGORITHM, learner_named
-from deskroute.plans.builds import Source, build
+from deskroute.plans.builds import SharedCorpus, Source, build
 from deskroute.runtime.files import CommitLog
 from deskroute.runtime.sizing import fetch_rows, local_frame
 from deskroute.runtime.workspace import new_folder
@@ -48,9 +49,20 @@ class BuildService:
 
     A late command can change what later ones meant, so a run that finds new commands goes through
     the whole history again. That is cheap, because no finished build is ever repeated.
+
+    Given a ``source_version`` that changes with the labelled table, the builds of one run read and
+    hash an unchanged table only once. Each still trains its own models.
     """
 
-    def __init__(self, source: Source, store: ModelStore, folder: str, log_folder: str):
+    def __init__(
+        self,
+        source: Source,
+        store: ModelStore,
+        folder: str,
+        log_folder: str,
+        source_version: Callable[[], object] | None = None,
+    ):
+        self._shared = SharedCorpus(source_version) if source_version else None
         self._source, self._store, self._spark = source, store, store.spark
         self._folder, self._log_folder = folder, log_folder
         self._results_log = CommitLog(self._spark, f"{folder}/results")
@@ -90,7 +102,8 @@ class BuildService:
         report = VersionedTable(self._spark, f"{self._folder}/outcomes")
         if report.notes != {"commands": len(history), "settled": True}:
             self._retry_at = None
-            outcomes = local_frame(self._spark, self._apply(history), OUTCOME).coalesce(1)
+            with self._shared or nullcontext():
+                outcomes = local_frame(self._spark, self._apply(history), OUTCOME).coalesce(1)
             notes = {"commands": len(history), "settled": self._retry_at is None}
             report.replace(outcomes, notes=notes)
         return report.read()
@@ -129,7 +142,7 @@ class BuildService:
             try:
                 learner = learner_named(algorithm)
                 log = self._session_log(body) if manual else BuildLog()
-                return build(self._source, self._store, [learner], log).saved
+                return build(self._source, self._store, [learner], log, shared=self._shared).saved
             except (UnknownAlgorithm, BadSessionId, EmptyCorpus) as error:
                 logger.warning("command %d failed: %s", command_id, error)
                 return None
@@ -176,5 +189,7 @@ def stream_build_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the control stream with an empty store, and report what each command did."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "build-service")
     store = ModelStore(spark, f"{folder}/models")
-    service = BuildService(tables.labeled, store, f"{folder}/progress", f"{folder}/build_log")
+    service = BuildService(
+        tables.labeled, store, f"{folder}/progress", f"{folder}/build_log", tables.labeled_version
+    )
     return service.run(tables.stream("build_commands"))
