@@ -1,6 +1,6 @@
 """Applying models to tickets. The same functions serve batches and streams."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from deskroute.errors import TooLarge
 from deskroute.models.base import Model
 from deskroute.operators.cleaning import StopList, with_clean_tokens
+from deskroute.runtime.workspace import materialize
 from deskroute.schemas import DOUBLE, TEXT, TICKET, record
 
 # A routing with less confidence than this is worth a person's look.
 UNSURE_BELOW = 0.9
 
 # Columns that routing adds on its way. A ticket's own columns of these names are moved aside.
-_WORKING_COLUMNS = ("tokens", "text_key", "choice")
+_ASIDE = {name: f"given_{name}" for name in ("tokens", "text_key", "choice")}
 
 _CHOICE = record(assignee=TEXT, probability=DOUBLE)
 
@@ -66,7 +67,7 @@ def route(tickets: DataFrame, model: Model | None, stop_list: StopList) -> DataF
     """
     if tickets.isStreaming and not is_row_wise(model, stop_list):
         raise TooLarge("this model or stop list needs a join; publish through an Outbox instead")
-    routed = _assign(tickets, stop_list, lambda cleaned: predict(cleaned, model))
+    routed = _assign(tickets, predict(_cleaned(tickets, stop_list), model))
     return routed.where(F.lit(model is not None))
 
 
@@ -77,21 +78,39 @@ def route_by(
 
     A ticket that names no model is kept unchanged, with probability 0.
     """
-    return _assign(tickets, stop_list, lambda cleaned: predict_by(cleaned, selector, models))
+    return _assign(tickets, predict_by(_cleaned(tickets, stop_list), selector, models))
 
 
-def _assign(
-    tickets: DataFrame, stop_list: StopList, choose: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    aside = {name: f"given_{name}" for name in _WORKING_COLUMNS}
+class Backlog:
+    """A batch of tickets that several models route in turn.
+
+    It is cleaned once, and hashed once for all models that hash as the first one does.
+    """
+
+    def __init__(self, tickets: DataFrame, stop_list: StopList):
+        self._tickets, self._stop_list = tickets, stop_list
+        self._prepared: DataFrame | None = None
+
+    def route(self, model: Model) -> DataFrame:
+        """The rows that :func:`route` gives."""
+        if self._prepared is None:
+            hashed = model.hashing.apply(_cleaned(self._tickets, self._stop_list))
+            self._prepared = materialize(hashed, "backlog")
+        return _assign(self._tickets, predict(self._prepared, model))
+
+
+def _cleaned(tickets: DataFrame, stop_list: StopList) -> DataFrame:
+    return with_clean_tokens(tickets.withColumnsRenamed(_ASIDE), stop_list)
+
+
+def _assign(tickets: DataFrame, chosen: DataFrame) -> DataFrame:
     given = F.col("assignee") if "assignee" in tickets.columns else F.lit(None)
     assigned = {
         "assignee": F.coalesce("choice.assignee", given),
         "probability": F.coalesce("choice.probability", F.lit(0.0)),
     }
     columns = list(dict.fromkeys([*tickets.columns, *assigned]))
-    chosen = choose(with_clean_tokens(tickets.withColumnsRenamed(aside), stop_list))
-    return chosen.withColumns(assigned).select(*(aside.get(c, c) for c in columns)).toDF(*columns)
+    return chosen.withColumns(assigned).select(*(_ASIDE.get(c, c) for c in columns)).toDF(*columns)
 
 
 def nest(routed: DataFrame) -> DataFrame:

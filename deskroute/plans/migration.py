@@ -14,9 +14,9 @@ from deskroute.functions.arrays import let
 from deskroute.models.algorithms import ALGORITHMS
 from deskroute.models.linear import normalized_sigmoid
 from deskroute.operators.cleaning import as_tokens, with_clean_words
-from deskroute.operators.routing import flatten, predict
+from deskroute.operators.routing import Backlog, flatten, predict
 from deskroute.plans.builds import retrain
-from deskroute.plans.routing import CHOICE_COLUMNS, route_backlog
+from deskroute.plans.routing import CHOICE_COLUMNS, route_shared_backlog
 from deskroute.runtime.sizing import distinct_values, local_frame
 from deskroute.runtime.workspace import new_folder
 from deskroute.schemas import DOUBLE, LONG, TEXT, record
@@ -39,7 +39,7 @@ def load_legacy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     gives no rows.
     """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "migration")
-    archives, stop_list = tables.read("legacy_models"), tables.stop_list()
+    archives, backlog = tables.read("legacy_models"), Backlog(tables.incoming(), tables.stop_list())
     routed = [local_frame(spark, [], _BY_FOLDER)]
     for model_id in distinct_values(archives, "model_id"):
         try:
@@ -49,7 +49,7 @@ def load_legacy_model(spark: SparkSession, data_dir: str) -> DataFrame:
         except DeskrouteError as error:
             logger.warning("model %d is left out: %s", model_id, error)
             continue
-        written = route_backlog(tables.incoming(), model, stop_list, f"{folder}/routed/{model_id}")
+        written = route_shared_backlog(backlog, model, f"{folder}/routed/{model_id}")
         routed.append(flatten(written).select(F.lit(model_id).cast("long"), *CHOICE_COLUMNS))
     return reduce(DataFrame.union, routed)
 

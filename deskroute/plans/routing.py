@@ -13,7 +13,7 @@ from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.models.tree_growth import DecisionTree, RandomForest
 from deskroute.models.validation import fold_by_id
 from deskroute.operators.cleaning import StopList
-from deskroute.operators.routing import flatten, nest, route
+from deskroute.operators.routing import Backlog, flatten, nest, route
 from deskroute.plans.builds import build
 from deskroute.plans.evaluation import NAIVE_BAYES_GRID
 from deskroute.runtime.workspace import new_folder
@@ -41,6 +41,11 @@ def route_backlog(
     return replace_table(nest(route(tickets, model, stop_list)), output)
 
 
+def route_shared_backlog(backlog: Backlog, model: Model, output: str) -> DataFrame:
+    """:func:`route_backlog` for one of several models that route the same tickets."""
+    return replace_table(nest(backlog.route(model)), output)
+
+
 def route_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who should handle each incoming ticket, and how sure is the default model?"""
     tables, output = Tables(spark, data_dir), new_folder(spark, "routed")

@@ -13,7 +13,7 @@ from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.models.tree_growth import DecisionTree, RandomForest
 from deskroute.operators.cleaning import StopList, summarize
 from deskroute.operators.features import Hashing
-from deskroute.operators.routing import route
+from deskroute.operators.routing import Backlog, route
 from deskroute.plans.gating import ReleaseGate
 from deskroute.plans.migration import apply_exported, export_model, load_legacy_model
 from deskroute.plans.routing import CHOICE_COLUMNS
@@ -52,6 +52,19 @@ def test_each_complete_archive_routes_as_it_does_in_spark_ml(spark, tmp_path, ca
             assert_same_rows(own, [{"model_id": number, **row} for row in theirs])
 
 
+def test_a_backlog_is_cleaned_once_for_models_of_any_hashing(spark, awkward, monkeypatch):
+    tables, cleanings, remove = Tables(spark, awkward), [], StopList.remove
+    tickets, stop_list = tables.incoming().selectExpr("*", "id AS tokens"), tables.stop_list()
+    corpus = frame(spark, plain_corpus(), TICKET)
+    models = [NaiveBayes(hashing).fit(corpus) for hashing in (Hashing(32, legacy=True), NARROW)]
+    expected = [route(tickets, model, stop_list) for model in models]
+    monkeypatch.setattr(StopList, "remove", lambda *a: cleanings.append(a) or remove(*a))
+    backlog = Backlog(tickets, stop_list)
+    for model, alone in zip(models, expected, strict=True):
+        assert_same_rows(backlog.route(model), alone)
+    assert len(cleanings) == 1
+
+
 def test_broken_and_escaping_archives_are_refused(spark, tmp_path):
     # Both archives are made up for the test.
     with zipfile.ZipFile(escaping := io.BytesIO(), "w") as zipped:
