@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from deskroute.errors import DeskrouteError, EmptyCorpus
 from deskroute.functions.arrays import let
 from deskroute.models.algorithms import ALGORITHMS
-from deskroute.models.linear import normalized_sigmoid
+from deskroute.models.linear import ONE_VS_REST, normalized_sigmoid
 from deskroute.operators.cleaning import as_tokens, with_clean_words
 from deskroute.operators.routing import Backlog, flatten, predict
-from deskroute.plans.builds import retrain
+from deskroute.plans.builds import SharedCorpus, retrain
 from deskroute.plans.routing import CHOICE_COLUMNS, route_shared_backlog
 from deskroute.runtime.sizing import distinct_values, local_frame
-from deskroute.runtime.workspace import new_folder
+from deskroute.runtime.workspace import materialize, new_folder
 from deskroute.schemas import DOUBLE, LONG, TEXT, record
 from deskroute.sources.exported_models import CHOICE, export_stored
 from deskroute.sources.legacy_models import import_model, unpack
@@ -31,6 +31,9 @@ _ROUTING = {"message_id": LONG, "id": LONG, "assignee": TEXT, "probability": DOU
 _BY_FOLDER = record(model_id=LONG, **_ROUTING)
 _COMPARED = record(algorithm=TEXT, **_ROUTING, own_assignee=TEXT, own_probability=DOUBLE)
 
+# The JVM compiles no method of more bytes than this.
+_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", 8000
+
 
 def load_legacy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the incoming tickets with each zipped model folder that the old system saved.
@@ -70,20 +73,40 @@ def export_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and export all four algorithms; route with each export beside its original."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "export")
     store = ModelStore(spark, f"{folder}/models")
+    try:
+        with SharedCorpus(tables.labeled_version) as shared:
+            builds = (retrain(tables.labeled, store, name, shared=shared) for name in ALGORITHMS)
+            models = [built.model for built in builds]
+    except EmptyCorpus as error:
+        logger.warning("nothing was exported: %s", error)
+        return local_frame(spark, [], _COMPARED)
     cleaned = with_clean_words(tables.incoming(), tables.stop_list()).select(
         "message_id",
         "id",
         F.array_join("words", " ").alias("description"),
         as_tokens(F.col("words")).alias("tokens"),
     )
+    for model in models:
+        cleaned = model.hashing.apply(cleaned)
+    cleaned = materialize(cleaned.drop("tokens"), "cleaned")
     compared = [local_frame(spark, [], _COMPARED)]
-    for algorithm in ALGORITHMS:
-        try:
-            built = retrain(tables.labeled, store, algorithm)
-        except EmptyCorpus as error:
-            logger.warning("nothing was exported: %s", error)
-            break
-        exported = export_stored(store, algorithm, f"{folder}/exported")
-        both = apply_exported(predict(cleaned, built.model, "own"), exported)
-        compared.append(both.select(F.lit(algorithm), *CHOICE_COLUMNS, "own.*"))
+    for model in models:
+        exported = export_stored(store, model.algorithm, f"{folder}/exported")
+        both = apply_exported(predict(cleaned, model, "own"), exported)
+        rows = both.select(F.lit(model.algorithm), *CHOICE_COLUMNS, "own.*").toDF(*_COMPARED.names)
+        compared.append(_run_unfused(rows) if model.algorithm == ONE_VS_REST else rows)
     return reduce(DataFrame.union, compared)
+
+
+def _run_unfused(scored: DataFrame) -> DataFrame:
+    """Write out a frame whose steps Spark would fuse into a method too long to be compiled.
+
+    Spark ML's one-vs-rest makes such a frame, with one step per assignee.
+    """
+    settings = scored.sparkSession.conf
+    before = settings.get(_METHOD_LIMIT_SETTING)
+    settings.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)
+    try:
+        return materialize(scored, "scored")
+    finally:
+        settings.set(_METHOD_LIMIT_SETTING, before)

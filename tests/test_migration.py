@@ -12,7 +12,7 @@ from deskroute.models.logistic import OneVsRest
 from deskroute.models.naive_bayes import NaiveBayes
 from deskroute.models.tree_growth import DecisionTree, RandomForest
 from deskroute.operators.cleaning import StopList, summarize
-from deskroute.operators.features import Hashing
+from deskroute.operators.features import Hashing, count_terms
 from deskroute.operators.routing import Backlog, route
 from deskroute.plans.gating import ReleaseGate
 from deskroute.plans.migration import apply_exported, export_model, load_legacy_model
@@ -126,6 +126,17 @@ def test_exports_of_corpora_with_little_to_learn(spark, data_dirs, tables, expor
     assert {tuple(row.values())[3:] for row in rows} <= {("water", 1.0, "water", 1.0)}
 
 
+def test_all_exports_share_one_count_and_one_cleaning(spark, data_dirs, monkeypatch):
+    passes, limit = [], spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    monkeypatch.setattr(
+        "deskroute.models.corpus.count_terms", lambda *a: passes.append(a) or count_terms(*a)
+    )
+    compared = export_model(spark, data_dirs["one_class_one_fold"])
+    assert len(passes) == 1
+    assert not any("incoming_tickets" in path for path in compared.inputFiles())
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == limit
+
+
 def test_the_gate_releases_no_worse_model_and_decides_once(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     test = frame(spark, [ticket(n, "leak", "water" if n else "roads") for n in range(3)], TICKET)
