@@ -9,7 +9,7 @@ from deskroute.operators.cleaning import StopList
 from deskroute.operators.messages import REPLY, conform, open_replies, reply_payload
 from deskroute.operators.routing import flatten, route_by
 from deskroute.plans.routing import default_model, store_serving
-from deskroute.runtime.workspace import new_folder
+from deskroute.runtime.workspace import materialize, new_folder
 from deskroute.schemas import LONG, TEXT, TICKET_MESSAGE, record
 from deskroute.sources.model_store import ModelStore
 from deskroute.sources.tables import Tables
@@ -94,7 +94,12 @@ class ReplyOutbox(Outbox):
         return whole.select("message_id", "id", "outcome", "problem", *choice)
 
     def _respond(self, inputs: DataFrame, route: Route) -> DataFrame:
-        routed = route(conform(inputs), F.when(_is_sound(), F.col("received_at")))
+        tickets = conform(inputs)
+        if not tickets.isStreaming:
+            # A batch is filtered by release, and Spark would copy the parsing into each filter
+            # thousands of times.
+            tickets = materialize(tickets, "parsed")
+        routed = route(tickets, F.when(_is_sound(), F.col("received_at")))
         return _outgoing(routed, "model_version")
 
     def _inputs_of(self, rows: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from tests.support import (
     at,
     deliver,
     frame,
+    plan_of,
     rows_of,
     session_settings,
 )
@@ -195,6 +196,41 @@ def test_replies_are_the_same_when_they_have_to_be_deferred(spark, awkward):
     assert_same_rows(deferred, stream_route_messages(spark, awkward))
 
 
+def test_routing_does_not_parse_deferred_messages_again(spark, tmp_path, monkeypatch):
+    route_batch, batches = router.ScheduledRouter.route_batch, []
+
+    def route_parsed(self, tickets, received):
+        assert "from_json" not in plan_of(tickets)
+        batches.append(tickets.count())
+        return route_batch(self, tickets, received)
+
+    monkeypatch.setattr(router.ScheduledRouter, "route_batch", route_parsed)
+    monkeypatch.setattr(router, "_MODELS_PER_PLAN", 1)
+    store, feed = ModelStore(spark, str(tmp_path / "models")), tmp_path / "feed"
+    for hour, assignee in enumerate(["roads", "water", "parks"], start=1):
+        model = NaiveBayes().fit(frame(spark, [ticket(1, "x", assignee)], TICKET))
+        released_at = int(at(hours=hour).timestamp()) * 10**6
+        store.reschedule([Release(released_at, hour, hour, store.save("router", model))])
+    # The messages are made up for the test, and the last one is cut off on purpose.
+    payloads = [*(json.dumps({"id": 10 + hour, "description": "leak"}) for hour in range(4)), "{"]
+    rows = [
+        {"message_id": hour, "received_at": at(hours=hour), "kind": "NewTicket", "payload": payload}
+        for hour, payload in enumerate(payloads)
+    ]
+    deliver(feed, rows, TICKET_MESSAGE)
+    outbox = ReplyOutbox(spark, str(tmp_path / "out"))
+    outbox.answer(stream_files(spark, str(feed), TICKET_MESSAGE), store, StopList())
+    outcomes = rows_of(outbox.outcomes().orderBy("message_id"))
+    assert batches == [2]
+    assert [(row["id"], row["outcome"], row["assignee"]) for row in outcomes] == [
+        (10, "no_model", None),
+        (11, "answered", "roads"),
+        (12, "answered", "water"),
+        (13, "answered", "parks"),
+        (None, "quarantined", None),
+    ]
+
+
 def test_ingest_holds_each_message_once(spark, awkward, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
